@@ -1,0 +1,151 @@
+"""A Parquet sink that numbered batches can safely be written to more than once.
+
+Each write goes to a folder of its own, ``batch=<number>/write=<mode>-<id>``, and counts once Spark
+has marked it with ``_SUCCESS``. A write that dies midway stays invisible, a batch that is already
+there is skipped, and no file is ever changed or removed, so readers are never disturbed.
+"""
+
+import re
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from marketbars.sources import folders
+
+ACTION = "action"
+INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
+
+COMPACTION_INTERVAL = 16
+_MARKER = re.compile(r"(.*/batch=(\d+)/write=(\w+)-\w+)/_SUCCESS")
+
+
+class _Write(NamedTuple):
+    batch: int
+    mode: str
+    folder: str
+
+
+class BatchTable:
+    """A table at ``path`` with a DDL ``schema``; ``key`` is needed only for upserts.
+
+    The writing methods return False if the batch was there already. Without a batch number they
+    take the next free one. A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = list(key)
+        self.columns = StructType.fromDDL(schema).fieldNames()
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Add rows."""
+        return self._write(rows.select(*self.columns), batch, "append")
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Make ``rows`` the whole content."""
+        return self._write(rows.select(*self.columns), batch, "replace")
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> bool:
+        """Let ``rows`` take the place of all earlier rows with their keys.
+
+        An optional ``action`` column marks a row as deleted, or as inserted under a key that is
+        known to be new, which spares readers the search for its predecessor.
+        """
+        if not self.key:
+            raise ValueError(f"{self.path} has no key to upsert by")
+        if ACTION not in rows.columns:
+            rows = rows.withColumn(ACTION, F.lit(UPDATED))
+        written = self._write(rows.select(*self.columns, ACTION), batch, "upsert")
+        if written and self._is_worth_compacting():
+            self.compact()
+        return written
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
+        return self.read_with_origin(before).select(*self.columns)
+
+    def read_with_origin(self, before: int | None = None) -> DataFrame:
+        """Like ``read``, with the ``batch`` that wrote each row and an upsert's ``action``."""
+        writes = self._live_writes(before)
+        rows = self._scan(writes)
+        if not any(write.mode == "upsert" for write in writes):
+            return rows
+        upserts = [write for write in writes[1:] if write.mode == "upsert"]
+        if upserts:
+            changed = self._scan(upserts).where(F.col(ACTION) != INSERTED)
+            newest = changed.groupBy(*self.key).agg(F.max("batch").alias("batch"))
+            tests = ["old.batch < new.batch", *(f"old.{key} <=> new.{key}" for key in self.key)]
+            rows = rows.alias("old").join(newest.alias("new"), F.expr(" AND ".join(tests)), "anti")
+        return rows.where(~F.col(ACTION).eqNullSafe(DELETED))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote; those of an upsert come with their ``action``."""
+        writes = [write for write in self._writes(batch) if write.mode != "compact"][:1]
+        is_upsert = any(write.mode == "upsert" for write in writes)
+        return self._scan(writes).select(*self.columns, *([ACTION] if is_upsert else []))
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch has been written completely."""
+        return bool(self._writes(batch))
+
+    def next_batch(self) -> int:
+        """The number after the last complete batch."""
+        return max((write.batch for write in self._writes()), default=-1) + 1
+
+    def compact(self) -> None:
+        """Write the current rows as one snapshot, so that readers can skip all earlier writes."""
+        writes = self._live_writes()
+        if len(writes) > 1:
+            self._save(self.read(), writes[-1].batch, "compact")
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that a retention job may remove: not even a replayed last batch needs them."""
+        needed = self._live_writes(before=self.next_batch() - 1)
+        return [write.folder for write in self._writes() if needed and write.batch < needed[0].batch]
+
+    def _write(self, rows: DataFrame, batch: int | None, mode: str) -> bool:
+        if batch is not None and self.has(batch):
+            return False
+        self._save(rows, self.next_batch() if batch is None else batch, mode)
+        return True
+
+    def _save(self, rows: DataFrame, batch: int, mode: str) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/batch={batch}/write={mode}-{uuid.uuid4().hex}")
+
+    def _writes(self, batch: int | str = "*") -> list[_Write]:
+        markers = folders.matching(self.spark, self.path, f"batch={batch}/write=*/_SUCCESS")
+        found = (_MARKER.fullmatch(marker).groups() for marker in markers)
+        return sorted(_Write(int(number), mode, folder) for folder, number, mode in found)
+
+    def _live_writes(self, before: int | None = None) -> list[_Write]:
+        """One write per batch, from the last one that holds the whole table."""
+        live: dict[int, _Write] = {}
+        for write in self._writes():
+            if before is not None and write.batch >= before:
+                break
+            if write.mode in ("replace", "compact"):
+                live.clear()
+            live.setdefault(write.batch, write)
+        return list(live.values())
+
+    def _is_worth_compacting(self) -> bool:
+        """Only once the changes outweigh their base, so each row is rewritten just a few times."""
+        base, *changes = self._live_writes()
+        if not changes or len(changes) % COMPACTION_INTERVAL:
+            return False
+        changed = sum(folders.size_in_bytes(self.spark, write.folder) for write in changes)
+        return changed >= folders.size_in_bytes(self.spark, base.folder)
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        schema = f"{self.schema}, {ACTION} STRING, batch BIGINT"
+        if not writes:
+            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>")))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(write.folder for write in writes)).drop("write")
