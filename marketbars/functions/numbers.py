@@ -24,3 +24,8 @@ def side_of(value: Column, baseline: Column) -> Column:
     noise = F.greatest(F.abs(value), F.abs(baseline)) * RELATIVE_TOLERANCE
     differs = ~F.isnan(gap) & ((F.abs(gap) > noise) | (F.abs(gap) == math.inf))
     return F.when(differs, F.when(gap > 0, "up").otherwise("down"))
+
+
+def exceeds(value: Column, baseline: Column) -> Column:
+    """Whether the value is above the baseline by more than rounding noise. Never null."""
+    return side_of(value, baseline).eqNullSafe("up")

@@ -3,11 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In an escaped path these end a real folder of the key, and a piece of an over-long name.
-_FOLDER_END = "~/"
-_NAME_BREAK = ",/"
 _MAX_NAME_LENGTH = 180
 
+# Patterns and replacements that turn a URL-encoded key into a path that any file system can hold.
+_PATH_RULES = (
+    (r"\*", "%2A"),
+    # Spark does not list names that start with a dot or an underscore.
+    ("(^|/)([._])", "$1~$2"),
+    # Marking the folders that have a dot, and the files that have none, keeps the two apart.
+    (r"(?<=^|/)([^/]*\.[^/]*)?/", "$1~/"),
+    (r"/([^/.]*)\z", "/$1!"),
+    # An over-long name goes on in a subfolder; the extension stays in one piece.
+    (f"([^/]{{{_MAX_NAME_LENGTH}}})(?=[^/]{{8}})", "$1,/"),
+)
+_PATH_MARKS = "[~!]|,/"
+
 
 def decode_key(raw_key: Column) -> Column:
     """Decode a notified key once: ``+`` is a space, ``%XX`` a UTF-8 byte, other ``%`` stay."""
@@ -26,22 +36,31 @@ def sequencer_rank(sequencer: Column) -> Column:
     return F.when(sequencer.rlike(r"^[0-9A-Fa-f]+\z"), rank)
 
 
+def plain_path(bucket: Column, object_key: Column) -> Column:
+    """``bucket/object_key``, or null if a ``..`` would lead out of the bucket."""
+    path = F.concat(bucket, F.lit("/"), object_key)
+    return F.when(~path.rlike(r"(^|/)\.\.(/|\z)"), path)
+
+
 def escaped_path(bucket: Column, object_key: Column) -> Column:
-    """A relative ASCII path that any file system can hold, different for every object.
+    """A relative ASCII path that is different for every object, and plain for an ordinary one.
 
     Keys may contain ``..``, empty or endless names, names that Spark treats as hidden, and the
-    same name as both a file and a folder. The path keeps the key's depth and its extension.
+    same name as both a file and a folder.
     """
-    folders = F.regexp_replace(F.url_encode(object_key), "%2F(?=.)", _FOLDER_END)
-    path = F.concat(F.url_encode(bucket), F.lit(_FOLDER_END), folders)
-    path = F.replace(path, F.lit("*"), F.lit("%2A"))
-    path = F.regexp_replace(path, f"([^/]{{{_MAX_NAME_LENGTH}}})(?=[^/]{{8}})", f"$1{_NAME_BREAK}")
-    path = F.regexp_replace(path, r"(^|/)\.", "$1%2E")
-    return F.regexp_replace(path, "(^|/)_", "$1%5F")
-
-
-def unescaped_names(path: Column) -> tuple[Column, Column]:
-    """The bucket and the key behind an ``escaped_path``."""
-    parts = F.split(F.replace(path, F.lit(_NAME_BREAK)), _FOLDER_END, 2)
-    object_key = F.replace(F.get(parts, 1), F.lit(_FOLDER_END), F.lit("/"))
-    return F.try_url_decode(F.get(parts, 0)), F.try_url_decode(object_key)
+    key = F.replace(F.url_encode(object_key), F.lit("%2F"), F.lit("/"))
+    path = F.concat(F.url_encode(bucket), F.lit("/"), key)
+    for pattern, replacement in _PATH_RULES:
+        path = F.regexp_replace(path, pattern, replacement)
+    return path
+
+
+def split_path(path: Column, escaped: bool) -> tuple[Column, Column]:
+    """The bucket and the key behind a relative path. A file outside any folder has no bucket."""
+    if escaped:
+        path = F.regexp_replace(path, _PATH_MARKS, "")
+    bucket = F.when(path.contains("/"), F.substring_index(path, "/", 1))
+    object_key = F.substr(path, F.instr(path, "/") + 1)
+    if escaped:
+        return F.try_url_decode(bucket), F.try_url_decode(object_key)
+    return bucket, object_key

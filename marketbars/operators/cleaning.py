@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.bar_text import parse_date, parse_price, parse_volume
+from marketbars.functions.numbers import is_finite
 from marketbars.operators.columns import derive
 from marketbars.schema import (
     BAR_FIELDS,
+    LOAD_ORDER,
     MAX_SYMBOL_LENGTH,
     MEASURES,
     PRICES,
@@ -87,3 +89,10 @@ def last_of_day(
         .agg(F.max(F.struct(*order, *columns)).alias("last"))
         .select("symbol", "trade_date", *(f"last.{name}" for name in columns))
     )
+
+
+def daily_prices(stored: DataFrame) -> DataFrame:
+    """Per stock and date, the last loaded adjusted close that is finite and positive: ``price``."""
+    price = F.col("adj_close")
+    usable = stored.where(is_complete(["symbol", "trade_date"]) & is_finite(price) & (price > 0))
+    return last_of_day(usable, LOAD_ORDER, ["adj_close"]).withColumnRenamed("adj_close", "price")

@@ -20,7 +20,7 @@ def join_lookup(
     how: str = "inner",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of distinct ``rows`` with one ``lookup`` row per key.
+    """An inner, left, semi or anti join of ``rows`` with one ``lookup`` row per key.
 
     The lookup is written down and measured. A small one is broadcast. Otherwise the rows of the
     heaviest keys are salted in proportion to their number, and only those keys are replicated.
@@ -35,7 +35,7 @@ def join_lookup(
     weights = rows.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1")
     heavy = F.broadcast(materialize(weights.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), salts)
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.join(heavy, keys, "left").withColumn("_salt", own_salt).drop("_salts")
     replicated = lookup.join(heavy, keys, "left").withColumn("_salt", every_salt).drop("_salts")

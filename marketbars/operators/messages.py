@@ -40,10 +40,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
     members = parse_object(quote_numbers(text, SOURCE_NAMES), PAYLOAD_FIELDS)
+    parsed = derive(messages, {"members": members})
+    fields = (f"members.`{name}`" for name in SOURCE_NAMES)
     return normalize_columns(
-        derive(messages, {"members": members}).select(
-            *messages.columns, F.col("members").isNotNull().alias("is_object"), "members.*"
-        )
+        parsed.selectExpr(*messages.columns, "members IS NOT NULL AS is_object", *fields)
     )
 
 
@@ -54,7 +54,9 @@ def typed_messages(messages: DataFrame) -> DataFrame:
 
 def message_bars(messages: DataFrame) -> DataFrame:
     """The complete bars among the messages, resent ones included, with their arrival."""
-    return drop_incomplete(typed_messages(messages)).select(*BAR_FIELDS, *ARRIVAL_ORDER)
+    # Adding zero turns -0.0 into 0.0, which a stream's state would take for another value.
+    fields = (f"{name} + 0.0D AS {name}" if name in PRICES else name for name in BAR_FIELDS)
+    return drop_incomplete(typed_messages(messages)).selectExpr(*fields, *ARRIVAL_ORDER)
 
 
 def diagnose_messages(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketbars.operators.joins import join_lookup
 from marketbars.operators.series import Series
 from marketbars.operators.trailing import trailing_means
 from marketbars.schema import BAR_FIELDS, BAR_ORDER, MEASURES, PERIODS, sma_column
@@ -29,6 +28,20 @@ def moving_averages(
     return series.slide(step, before=max(periods, default=0))
 
 
+def closing_averages(
+    series: Series, periods: Sequence[int] = PERIODS, unit: Column | None = None
+) -> DataFrame:
+    """Each stock's last bar of every day, or of another ``unit``, with its mean closes."""
+    unit = F.col("trade_date") if unit is None else unit
+
+    def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        marked = rows.withColumn("_goes_on", F.lead(unit).over(window).eqNullSafe(unit))
+        return trailing_means(marked, window, periods, ["close"])
+
+    bars = series.slide(step, before=max(periods), after=1).rows()
+    return bars.where("NOT _goes_on").drop("_goes_on")
+
+
 def period_columns(period: int) -> list[str]:
     """SQL for the columns of one period's table, picked from a row with several periods."""
     return [*BAR_FIELDS, *(f"{sma_column(name, period)} AS {name}_sma" for name in MEASURES)]
@@ -71,26 +84,6 @@ def warmup_report(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFram
     )
 
 
-def surroundings(bars: DataFrame, wanted: Column, before: int, after: int = 0) -> DataFrame:
-    """The ``wanted`` bars and at least this many of their stock's bars on either side.
-
-    Bars are counted per stock and month to find the months within reach, however far off they
-    lie, so the rest of the history is neither shuffled nor sorted. Stretches far from any wanted
-    bar are left out, also between two wanted bars.
-    """
-    keys = ["symbol", "_month"]
-    bars = bars.withColumn("_month", F.trunc("trade_date", "month"))
-    months = bars.groupBy(*keys).agg(F.count("*").alias("n"), F.bool_or(wanted).alias("wanted"))
-    forwards = Window.partitionBy("symbol").orderBy("_month")
-    backwards = Window.partitionBy("symbol").orderBy(F.desc("_month"))
-    months = months.withColumn("end", F.sum("n").over(forwards))
-    end, start = F.col("end"), F.col("end") - F.col("n")
-    since_wanted = start - F.max(F.when(F.col("wanted"), end)).over(forwards)
-    until_wanted = F.min(F.when(F.col("wanted"), start)).over(backwards) - end
-    near = months.withColumn("near", (since_wanted < after) | (until_wanted < before))
-    return join_lookup(bars, near.where("near").select(*keys), keys, "semi").drop("_month")
-
-
 def _summarize_end(bars: DataFrame, order, length: int, aggregates: dict[str, Column]) -> DataFrame:
     """Aggregate each stock's first ``length`` bars in ``order``, numbered by ``place``.
 

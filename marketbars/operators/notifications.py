@@ -1,6 +1,6 @@
 """Bucket notifications: from JSON bodies to records, rejects and a manifest of CSV files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import utc_day

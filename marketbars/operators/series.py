@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import drop_incomplete
+from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.numbering import RANGE_COLUMN, number_rows
 from marketbars.runtime import group_row_limit, union_all
-from marketbars.schema import BAR_FIELDS, BAR_ORDER
+from marketbars.schema import BAR_ORDER
 
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -47,6 +47,18 @@ def split_by_length(rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None
     return rows.where(~is_long), rows.where(is_long)
 
 
+def split_clean_bars(rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Like ``split_by_length``, for the distinct complete bars among typed rows.
+
+    Short histories lose their repeats after the shuffle by stock, which later steps then reuse.
+    """
+    short, long = split_by_length(rows)
+    return (
+        None if short is None else clean_bars(short.repartition("symbol")),
+        None if long is None else clean_bars(long),
+    )
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows in ``order`` per stock: ``short`` histories as they are, ``long`` ones numbered."""
@@ -63,10 +75,7 @@ class Series:
     @classmethod
     def of_clean_bars(cls, rows: DataFrame) -> Series:
         """A series of the distinct complete bars among typed rows."""
-        parts = cls(*split_by_length(rows), BAR_ORDER)
-        complete = parts.map(lambda part: drop_incomplete(part).select(*BAR_FIELDS))
-        distinct = complete._each(lambda part: part.repartition("symbol").distinct(), _distinct)
-        return distinct._renumbered()
+        return cls(*split_clean_bars(rows), BAR_ORDER)._renumbered()
 
     def map(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         """Add or drop columns row by row."""
@@ -120,9 +129,5 @@ class Series:
         return Series(short, long, self.order)
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 def _block_rows(spark: SparkSession) -> int:
     return max(group_row_limit(spark) // _BLOCKS_PER_LIMIT, 1)

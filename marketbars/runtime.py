@@ -4,32 +4,43 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketbars.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_ROWS_SETTING = "spark.marketbars.maxGroupRows"
 
 # More bars than a century of daily trading gives one stock.
 DEFAULT_GROUP_ROWS = 50_000
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def group_row_limit(spark: SparkSession) -> int:
     """The most rows of one stock or join key that may meet in a task; larger groups are split."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    configured = configured or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder()
 
@@ -43,7 +54,21 @@ def _local_folder() -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, and remove that folder afterwards."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = folders.resolve(spark, folder)
+    file_system.mkdirs(location)
+    token = _scratch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -58,6 +83,16 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the block. The lineage stays, so a lost partition is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly parsing; large scans stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -69,9 +104,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Call ``action`` on a few items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Call a few independent actions at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        calls = [pool.submit(copy_context().run, target) for target in targets]
         return [call.result() for call in calls]

@@ -10,6 +10,7 @@ LOAD_ORDER = ("loaded_at", "bar_id")
 ARRIVAL_ORDER = ("published_at", "message_id")
 UPLOAD_ORDER = ("uploaded_at", "version_id")
 FILE_KEY = ("bucket", "object_key")
+FILE_FIELDS = "bucket STRING, object_key STRING"
 
 PERIODS = (20, 50, 200)
 MAX_SYMBOL_LENGTH = 20

@@ -7,6 +7,7 @@ from marketbars.schema import BAR_SCHEMA
 
 MESSAGE_SCHEMA = "message_id BIGINT, published_at TIMESTAMP, message_key BINARY, payload BINARY"
 NOTICE_SCHEMA = "notice_id STRING, sent_at TIMESTAMP, body STRING"
+UPLOAD_LOG_SCHEMA = "version_id STRING, uploaded_at TIMESTAMP"
 
 SCHEMAS = {
     "stock_bars": f"bar_id BIGINT, {BAR_SCHEMA}, loaded_at TIMESTAMP",

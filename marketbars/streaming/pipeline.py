@@ -1,0 +1,50 @@
+"""The main job, from the topic to the moving-average tables, and the whole chain before it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from marketbars.jobs.sma_tables import SmaTables
+from marketbars.operators.messages import message_bars
+from marketbars.schema import BAR_FIELDS
+from marketbars.sources.buckets import Buckets
+from marketbars.sources.topics import Topic
+from marketbars.streaming.file_feed import FilePublisher
+from marketbars.streaming.runner import for_each_batch
+
+
+class SmaTableKeeper:
+    """Keep the moving-average tables current from the topic; a late bar takes its proper place.
+
+    The stream has no state of its own. The tables tell which bars are repeats, so the job can
+    also carry on from tables that a backfill wrote.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.output = output
+        self.tables = SmaTables(spark, output)
+
+    def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+        bars = message_bars(messages).select(*BAR_FIELDS)
+        return for_each_batch(bars, self.tables.add, self.output, interval)
+
+    def read(self) -> DataFrame:
+        return self.tables.read()
+
+
+class Pipeline:
+    """Upload notices, listed CSV files, topic messages, clean bars, moving-average tables."""
+
+    def __init__(self, buckets: Buckets, topic: Topic, output: str):
+        self.topic = topic
+        self.publisher = FilePublisher(buckets, topic, f"{output}/files")
+        self.keeper = SmaTableKeeper(buckets.spark, f"{output}/averages")
+
+    def start(self, notices: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start both streams and return the second; without an interval, one after the other."""
+        publishing = self.publisher.start(notices, interval)
+        if not interval:
+            publishing.awaitTermination()
+        return self.keeper.start(self.topic.subscribe(), interval)
+
+    def read(self) -> DataFrame:
+        return self.keeper.read()
