@@ -14,7 +14,7 @@ _PATH_RULES = (
     (r"(?<=^|/)([^/]*\.[^/]*)?/", "$1~/"),
     (r"/([^/.]*)\z", "/$1!"),
     # An over-long name goes on in a subfolder; the extension stays in one piece.
-    (f"([^/]{{{_MAX_NAME_LENGTH}}})(?=[^/]{{8}})", "$1,/"),
+    (f"([^/]{{{_MAX_NAME_LENGTH}}})(?=[^/]{{8}})", "$1,/~"),
 )
 _PATH_MARKS = "[~!]|,/"
 
