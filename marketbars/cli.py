@@ -126,10 +126,11 @@ def publish(spark: SparkSession, args: Args) -> StreamingQuery:
 
 
 @command(*_BUCKETS, *_STREAM)
-def discover(spark: SparkSession, args: Args) -> StreamingQuery:
+def discover(spark: SparkSession, args: Args) -> None:
     """Ingest each new CSV file in a folder tree, without notices."""
     watcher = FolderWatcher(_buckets(spark, args), args.output)
-    return watcher.start(args.interval, **dict(args.source_option))
+    with watcher.buckets.bulk_listing():
+        watcher.start(args.interval, **dict(args.source_option)).awaitTermination()
 
 
 @command(*_NOTICES, *_STREAM)

@@ -31,7 +31,9 @@ def parse_object(text: Column, fields: str) -> Column:
 def quote_numbers(text: Column, members: Iterable[str]) -> Column:
     """Quote the bare numbers of these members, so that ``10.50`` is not read back as ``10.5``."""
     names = "|".join(re.escape(member) for member in members)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    # Most texts have no bare number, and looking for one costs a third of the replacing.
+    return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), quoted).otherwise(text)
 
 
 def to_json_with_nulls(value: Column) -> Column:

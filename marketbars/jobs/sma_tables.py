@@ -107,3 +107,4 @@ class SmaTables:
     def _write_all(self, write_period: Callable[[int], object], write_counts: Callable) -> None:
         writes = (partial(write_period, period) for period in self.periods)
         in_parallel(self.spark, *writes, write_counts)
+        self.counts.compact_if_due()

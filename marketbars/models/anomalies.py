@@ -5,7 +5,9 @@ bars after. Only a value that stands out from both in the same direction deviate
 real jump agrees with the bars after it, and so does the sound bar that follows a bad one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_finite
@@ -30,17 +32,16 @@ def deviations(series: Series) -> DataFrame:
     logs = {f"log_{name}": F.when(is_finite(value), F.log(value)) for name, value in values.items()}
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frames = window.rowsBetween(-NEIGHBOURS, -1), window.rowsBetween(1, NEIGHBOURS)
-
-        def deviation(log: str) -> Column:
-            gaps = [F.col(log) - F.avg(log).over(frame) for frame in frames]
-            beyond_both = F.greatest(F.least(*gaps), -F.greatest(*gaps))
-            return F.when(beyond_both < 0, 0.0).otherwise(beyond_both)
-
-        return rows.withColumns({f"{name}_deviation": deviation(f"log_{name}") for name in MEASURES})
+        # Logarithms are small, so the neighbours' totals can safely come from running ones.
+        earlier, later = (
+            _totals(logs, window.rowsBetween(Window.unboundedPreceding, end))
+            for end in (-NEIGHBOURS - 1, NEIGHBOURS)
+        )
+        now = _totals(logs, window.rowsBetween(Window.unboundedPreceding, 0))
+        summed = rows.withColumns(logs).withColumns({"earlier": earlier, "now": now, "later": later})
+        return summed.select(*rows.columns, *map(_deviation, MEASURES))
 
-    logged = series.map(lambda rows: rows.withColumns(logs))
-    return logged.slide(step, before=NEIGHBOURS, after=NEIGHBOURS).rows().drop(*logs)
+    return series.slide(step, before=NEIGHBOURS, after=NEIGHBOURS).rows()
 
 
 class BadPrintModel:
@@ -76,7 +77,10 @@ class BadPrintModel:
             "impossible_range": F.when(is_outside, IMPOSSIBLE_SCORE),
             "impossible_value": F.when(~is_possible, IMPOSSIBLE_SCORE),
         }
-        findings = (F.struct(value.alias("score"), F.lit(name).alias("reason")) for name, value in scores.items())
+        findings = (
+            F.struct(value.alias("score"), F.lit(name).alias("reason"))
+            for name, value in scores.items()
+        )
         score = F.least(F.coalesce("worst.score", F.lit(0.0)), F.lit(IMPOSSIBLE_SCORE))
         is_anomaly = score >= ANOMALY_SCORE
         return bars.withColumn("worst", F.greatest(*findings)).select(
@@ -85,3 +89,17 @@ class BadPrintModel:
             is_anomaly.alias("is_anomaly"),
             F.when(is_anomaly, F.col("worst.reason")).alias("reason"),
         )
+
+
+def _totals(names: Iterable[str], frame: WindowSpec) -> Column:
+    sums = (F.zeroifnull(F.sum(name).over(frame)).alias(f"sum_{name}") for name in names)
+    return F.struct(*sums, *(F.count(name).over(frame).alias(f"n_{name}") for name in names))
+
+
+def _deviation(measure: str) -> Column:
+    log = f"log_{measure}"
+    mean_before = f"now.sum_{log} - earlier.sum_{log} - {log}, now.n_{log} - earlier.n_{log} - 1"
+    mean_after = f"later.sum_{log} - now.sum_{log}, later.n_{log} - now.n_{log}"
+    gaps = [F.expr(f"{log} - try_divide({mean})") for mean in (mean_before, mean_after)]
+    beyond_both = F.greatest(F.least(*gaps), -F.greatest(*gaps))
+    return F.when(beyond_both < 0, 0.0).otherwise(beyond_both).alias(f"{measure}_deviation")

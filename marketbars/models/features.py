@@ -2,21 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import daily_prices
+from marketbars.operators.cleaning import daily_prices, day_by_day
 from marketbars.operators.trailing import trailing_means
 from marketbars.schema import PERIODS, sma_column
 
 TREND_FEATURES = tuple(f"trend_{period}" for period in PERIODS)
 
 
-def day_by_day() -> WindowSpec:
-    """A stock's history, for rows that are one per stock and date and so bounded by the calendar."""
-    return Window.partitionBy("symbol").orderBy("trade_date")
-
-
 def trend_features(stored: DataFrame) -> DataFrame:
     """From a stock's 200th daily price on: ``trend_<n>``, the log of the price over its mean."""
     averaged = trailing_means(daily_prices(stored), day_by_day(), PERIODS, ["price"])

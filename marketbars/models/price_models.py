@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import exceeds
-from marketbars.models.features import TREND_FEATURES, all_finite, day_by_day, with_next_move
+from marketbars.models.features import TREND_FEATURES, all_finite, with_next_move
 from marketbars.models.least_squares import LeastSquares, prediction
+from marketbars.operators.cleaning import day_by_day
 from marketbars.runtime import cached, materialize, union_all
 from marketbars.schema import sma_column
 from marketbars.sources.tables import ParquetTable

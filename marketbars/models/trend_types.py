@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.models.features import TREND_FEATURES, all_finite, day_by_day
+from marketbars.models.features import TREND_FEATURES, all_finite
+from marketbars.operators.cleaning import day_by_day
 from marketbars.operators.numbering import number_rows
 from marketbars.runtime import scratch_space
 from marketbars.schema import PERIODS, sma_column

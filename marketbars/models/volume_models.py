@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketbars.models.features import day_by_day
 from marketbars.models.least_squares import LeastSquares, prediction
-from marketbars.operators.cleaning import is_complete, last_of_day
+from marketbars.operators.cleaning import day_by_day, is_complete, last_of_day
 from marketbars.operators.trailing import trailing_means
 from marketbars.schema import LOAD_ORDER, sma_column
 from marketbars.sources.tables import ParquetTable

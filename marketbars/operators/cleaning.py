@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.bar_text import parse_date, parse_price, parse_volume
@@ -80,10 +80,7 @@ def count_copies(stored: DataFrame) -> DataFrame:
 def last_of_day(
     rows: DataFrame, order: Sequence[str], columns: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """One row per stock and date, with ``columns`` of the row that comes last in ``order``.
-
-    Afterwards the calendar bounds a stock's rows, so a window over a whole stock is safe.
-    """
+    """One row per stock and date, with ``columns`` of the row that comes last in ``order``."""
     return (
         rows.groupBy("symbol", "trade_date")
         .agg(F.max(F.struct(*order, *columns)).alias("last"))
@@ -91,6 +88,11 @@ def last_of_day(
     )
 
 
+def day_by_day() -> WindowSpec:
+    """A stock's whole history. Only for one row per stock and date, which the calendar bounds."""
+    return Window.partitionBy("symbol").orderBy("trade_date")
+
+
 def daily_prices(stored: DataFrame) -> DataFrame:
     """Per stock and date, the last loaded adjusted close that is finite and positive: ``price``."""
     price = F.col("adj_close")

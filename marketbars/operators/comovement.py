@@ -13,11 +13,11 @@ import math
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions import vectors
-from marketbars.operators.cleaning import daily_prices
+from marketbars.operators.cleaning import daily_prices, day_by_day
 from marketbars.operators.components import component_roots
 from marketbars.operators.joins import join_lookup
 from marketbars.runtime import materialize
@@ -63,7 +63,7 @@ ALL = Search(miss_rate=1e-12)
 
 def return_vectors(stored: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Per year and stock with enough log returns: their ``days`` and ``moves``, scaled to length 1."""
-    previous = F.lag("price").over(Window.partitionBy("symbol").orderBy("trade_date"))
+    previous = F.lag("price").over(day_by_day())
     returns = daily_prices(stored).select(
         "symbol",
         F.year("trade_date").alias("year"),

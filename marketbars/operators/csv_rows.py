@@ -13,20 +13,33 @@ from marketbars.operators.cleaning import cast_bars
 from marketbars.operators.columns import derive
 from marketbars.schema import SOURCE_NAMES, SPELLINGS, TEXT_COLUMNS
 
+PIECE_BYTES = 1 << 20
+
 (_SYMBOL_NAME,) = SPELLINGS["symbol"]
 
 
-def object_pieces(objects: DataFrame) -> DataFrame:
-    """Turn objects whose bytes lie in a ``content`` column into one piece each."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    halves = derive(objects, {"halves": F.split(text, "\n", 2)}, drop=["content"])
-    parts = {"header": F.get("halves", 0), "body": F.get("halves", 1)}
-    return halves.withColumns(parts).drop("halves")
+def object_pieces(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Turn objects whose bytes lie in a ``content`` column into pieces.
+
+    Only the pieces of large objects are shuffled, to share their parsing among the tasks.
+    """
+
+    def headed(rows: DataFrame) -> DataFrame:
+        text = F.make_valid_utf8(F.col("content").cast("string"))
+        halves = derive(rows, {"halves": F.split(text, "\n", 2)}, drop=["content"])
+        parts = {"header": F.get("halves", 0), "body": F.get("halves", 1)}
+        return halves.withColumns(parts).drop("halves")
+
+    is_large = F.length("content") > piece_bytes
+    runs_of_lines = F.regexp_extract_all("body", F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*+\n?"), 0)
+    cut = headed(objects.where(is_large)).withColumn("body", F.explode_outer(runs_of_lines))
+    cores = objects.sparkSession.sparkContext.defaultParallelism
+    return headed(objects.where(~is_large)).union(cut.repartition(cores))
 
 
 def with_header_names(pieces: DataFrame) -> DataFrame:
-    """Replace the ``header`` bytes by the array of column ``names``."""
-    return derive(pieces, {"names": csv_text.header_names(F.col("header"))}, drop=["header"])
+    """Add the array of column ``names`` in the ``header``."""
+    return derive(pieces, {"names": csv_text.header_names(F.col("header"))})
 
 
 def names_the_symbol() -> Column:
@@ -34,8 +47,11 @@ def names_the_symbol() -> Column:
     return F.array_contains("names", _SYMBOL_NAME)
 
 
-def text_rows(pieces: DataFrame) -> DataFrame:
-    """One row per data line, with ``symbol``, the ``*_text`` columns and ``is_ragged``."""
+def text_rows(pieces: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per data line, with ``symbol``, the ``*_text`` columns and ``is_ragged``.
+
+    With ``keep_empty`` a piece without data lines gives one row, whose ``is_ragged`` is null.
+    """
     positions = {name: f"position_{number}" for number, name in enumerate(SOURCE_NAMES)}
     layout = {
         "width": F.size("names"),
@@ -44,7 +60,7 @@ def text_rows(pieces: DataFrame) -> DataFrame:
             for name, column in positions.items()
         },
     }
-    rows = _cell_rows(derive(with_header_names(pieces), layout, drop=["names"]))
+    rows = _cell_rows(pieces, layout, keep_empty)
 
     def cell(name: str) -> Column:
         return csv_text.cell_at(F.col("cells"), F.col(positions[name]))
@@ -54,7 +70,7 @@ def text_rows(pieces: DataFrame) -> DataFrame:
     }
     needs_tag = F.col(positions[_SYMBOL_NAME]).isNull()
     fields["symbol"] = F.when(needs_tag, F.col("symbol_tag")).otherwise(fields["symbol"])
-    fields["is_ragged"] = F.size("cells") != F.col("width")
+    fields["is_ragged"] = F.array_size("cells") != F.col("width")
     return rows.withColumns(fields).drop("cells", "symbol_tag", *layout)
 
 
@@ -71,7 +87,7 @@ def row_messages(pieces: DataFrame) -> DataFrame:
     members = F.array_distinct(F.array_append("names", _SYMBOL_NAME))
     positions = F.transform(members, lambda name: csv_text.last_index_of(F.col("names"), name))
     layout = {"positions": F.map_from_arrays(members, positions)}
-    rows = _cell_rows(derive(with_header_names(pieces), layout, drop=["names"]))
+    rows = _cell_rows(pieces, layout)
 
     def value(position: Column) -> Column:
         cell = csv_text.cell_at(F.col("cells"), position)
@@ -84,6 +100,9 @@ def row_messages(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _cell_rows(pieces: DataFrame) -> DataFrame:
-    lines = pieces.withColumn("line", F.explode(csv_text.lines(F.col("body")))).drop("body")
+def _cell_rows(pieces: DataFrame, layout: dict[str, Column], keep_empty: bool = False) -> DataFrame:
+    """The ``cells`` of each line, beside the ``layout`` that is worked out once per piece."""
+    laid_out = derive(with_header_names(pieces), layout, drop=["header", "names"])
+    explode = F.explode_outer if keep_empty else F.explode
+    lines = laid_out.withColumn("line", explode(csv_text.lines(F.col("body")))).drop("body")
     return derive(lines, {"cells": csv_text.cells(F.col("line"))}, drop=["line"])

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.runtime import group_row_limit, materialize, new_folder
-from marketbars.sources import folders
+from marketbars.runtime import group_row_limit, materialize, materialized_bytes
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_SALTED_KEYS = 10_000
@@ -26,16 +25,18 @@ def join_lookup(
     heaviest keys are salted in proportion to their number, and only those keys are replicated.
     """
     spark, keys = rows.sparkSession, list(keys)
-    folder = new_folder(spark, "lookup")
-    lookup = materialize(lookup, folder)
-    if folders.size_in_bytes(spark, folder) <= max_broadcast_bytes:
+    lookup = materialize(lookup)
+    if materialized_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
 
     needed = F.least(F.ceil(F.count("*") / group_row_limit(spark)), F.lit(MAX_SALTS))
     weights = rows.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1")
     heavy = F.broadcast(materialize(weights.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    # Rows with a null key match nothing, so they can go anywhere.
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    own_salt = F.when(has_key, F.pmod(lot, salts)).otherwise(lot)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.join(heavy, keys, "left").withColumn("_salt", own_salt).drop("_salts")
     replicated = lookup.join(heavy, keys, "left").withColumn("_salt", every_salt).drop("_salts")

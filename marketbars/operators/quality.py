@@ -1,9 +1,9 @@
 """What is wrong with the stored bars: faults, conflicts and gaps that reach the averages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import drop_incomplete, is_complete, symbol_fits
+from marketbars.operators.cleaning import day_by_day, drop_incomplete, is_complete, symbol_fits
 from marketbars.operators.numbering import number_rows
 from marketbars.schema import BAR_FIELDS, BAR_ORDER, LOAD_ORDER, PRICES
 
@@ -64,19 +64,18 @@ def gaps(stored: DataFrame, trading_days: DataFrame) -> DataFrame:
     """
     # The calendar has at most one row per date, whatever the amount of bars.
     open_days = F.broadcast(number_rows(trading_days.select("trade_date"), ["trade_date"], "day_no"))
-    in_order = Window.partitionBy("symbol").orderBy("trade_date")
     missing = (
         drop_incomplete(stored)
         .select("symbol", "trade_date")
         .distinct()
-        .withColumn("next_date", F.lead("trade_date").over(in_order))
+        .withColumn("next_date", F.lead("trade_date").over(day_by_day()))
         .where("datediff(next_date, trade_date) > 1")
         .selectExpr("symbol", "trade_date", "explode(sequence(1, datediff(next_date, trade_date) - 1))")
         .selectExpr("symbol", "date_add(trade_date, col) AS trade_date")
         .join(open_days, "trade_date")
     )
     return (
-        missing.withColumn("run", F.col("day_no") - F.row_number().over(in_order))
+        missing.withColumn("run", F.col("day_no") - F.row_number().over(day_by_day()))
         .groupBy("symbol", "run")
         .agg(
             F.min("trade_date").alias("gap_start"),

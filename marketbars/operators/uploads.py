@@ -1,14 +1,16 @@
 """The history of uploads: which version of a file counts, and checks against notices and topic."""
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import drop_incomplete, is_complete
+from marketbars.operators.cleaning import cast_bars, drop_incomplete, is_complete
 from marketbars.operators.csv_rows import (
     names_the_symbol,
     object_pieces,
+    text_rows,
     typed_rows,
     with_header_names,
 )
@@ -36,24 +38,16 @@ def audit_files(objects: DataFrame) -> DataFrame:
         .when(F.col("symbol_tag").isNotNull(), "tag")
         .otherwise("none")
     )
-    headers = with_header_names(pieces).select(
-        "version_id",
-        reduce(lambda left, right: left & right, named).alias("header_ok"),
-        symbol_source.alias("symbol_source"),
-    )
+    verdicts = {"header_ok": reduce(and_, named), "symbol_source": symbol_source}
+    rows = cast_bars(text_rows(with_header_names(pieces).withColumns(verdicts), keep_empty=True))
     usable_date = F.when(is_complete(), F.col("trade_date"))
-    contents = (
-        typed_rows(pieces)
-        .groupBy("version_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if("is_ragged").alias("n_ragged"),
-            F.count(usable_date).alias("n_complete"),
-            F.min(usable_date).alias("first_date"),
-            F.max(usable_date).alias("last_date"),
-        )
+    return rows.groupBy("version_id", *verdicts).agg(
+        F.count("is_ragged").alias("n_rows"),
+        F.count_if("is_ragged").alias("n_ragged"),
+        F.count(usable_date).alias("n_complete"),
+        F.min(usable_date).alias("first_date"),
+        F.max(usable_date).alias("last_date"),
     )
-    return headers.join(contents, "version_id", "left").fillna(0)
 
 
 def rewrite_changes(objects: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ HISTORY_SQL = f"PARTITION BY symbol ORDER BY {', '.join(BAR_ORDER)}"
 IS_COMPLETE_SQL = f"""coalesce(
     symbol IS NOT NULL AND trade_date IS NOT NULL AND volume IS NOT NULL
     AND {" AND ".join(f"NOT isnan({price})" for price in PRICES)}, false)"""
+IS_LAST_OF_DAY_SQL = """row_number() OVER (
+    PARTITION BY symbol, trade_date ORDER BY loaded_at DESC, bar_id DESC) = 1"""
 
 
 def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:

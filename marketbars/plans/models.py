@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.models.anomalies import BadPrintModel, deviations
+from marketbars.models.backtest import crossover_strategy
 from marketbars.models.features import trend_features
 from marketbars.models.price_models import NextCloseModel, TrendAheadModel, compare_versions
 from marketbars.models.trend_types import TrendTypes, month_ends
@@ -40,6 +41,11 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_versions(trend_features(stored_rows(spark, data_dir)))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stock, what following the 50/200-day crossings would have earned against just holding."""
+    return crossover_strategy(trend_features(stored_rows(spark, data_dir)))
+
+
 def per_stock_volume_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a model per stock that forecasts the next day's volume."""
     models = VolumeModels(spark, new_folder(spark, "models"))

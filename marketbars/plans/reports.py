@@ -13,6 +13,7 @@ from marketbars.plans.common import (
     CALENDAR_MEANS_SQL,
     IS_COMPLETE_SQL,
     IS_IN_NEW_LOAD_SQL,
+    IS_LAST_OF_DAY_SQL,
     NEW_LOAD_NAME,
     PERIODS_SQL,
     STORED_BARS_SQL,
@@ -146,11 +147,7 @@ def calendar_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CALENDAR_BARS_SQL = f"""
-WITH bars AS (
-    SELECT * FROM stock_bars WHERE {IS_COMPLETE_SQL}
-    QUALIFY row_number() OVER (
-        PARTITION BY symbol, trade_date ORDER BY loaded_at DESC, bar_id DESC) = 1
-), {PERIODS_SQL}
+WITH bars AS (FROM stock_bars WHERE {IS_COMPLETE_SQL} QUALIFY {IS_LAST_OF_DAY_SQL}), {PERIODS_SQL}
 SELECT symbol, level, year, quarter, month, week, arg_min(open, trade_date) AS open,
     max(high) AS high, min(low) AS low, arg_max(close, trade_date) AS close,
     arg_max(adj_close, trade_date) AS adj_close, TRY_CAST(sum(volume) AS BIGINT) AS volume,

@@ -33,6 +33,7 @@ from marketbars.streaming.settled_averages import SettledAverages
 
 LATENESS_DAYS = 2
 DOWNTIME_START = datetime(2024, 6, 1, tzinfo=UTC)
+_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
 # ``seen`` adds to each arrival the newest date among its stock's earlier ones.
 SEEN_SQL = f"""{MESSAGE_ROWS_SQL}, seen AS (
@@ -116,9 +117,9 @@ QUALIFY direction != lag(direction) OVER (PARTITION BY symbol ORDER BY bar_no)
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw topic across a downtime; gives each archived payload's size and digest."""
     archive = TopicArchive(spark, new_folder(spark, "archive"))
-    downtime = int(DOWNTIME_START.timestamp()) * SECOND_MICROS
-    topic = replay_messages(topic_messages(spark, data_dir), archive.start, cuts=[downtime])
-    archive.start(topic.subscribe()).awaitTermination()
+    # The first run ends at the downtime, the second catches up, and the third finds nothing new.
+    cuts = [int(instant.timestamp()) * SECOND_MICROS for instant in (DOWNTIME_START, _END_OF_TIME)]
+    replay_messages(topic_messages(spark, data_dir), archive.start, cuts)
     return archive.read().selectExpr(
         "message_id",
         "published_at",

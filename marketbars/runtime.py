@@ -4,11 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, reduce
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ GROUP_ROWS_SETTING = "spark.marketbars.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def group_row_limit(spark: SparkSession) -> int:
@@ -29,6 +31,19 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the block, those of the settings for which the session has made no choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
     return spark.sparkContext.master.startswith("local")
@@ -71,16 +86,24 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back, unless they were just read from there.
 
     This cuts the lineage in a way that survives the loss of any executor, and unlike an RDD
     checkpoint it keeps column pruning and gives the planner the true size.
     """
-    spark = rows.sparkSession
-    folder = folder or new_folder(spark, "stage")
+    if rows in _folder_of:
+        return rows
+    folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of[written] = folder
+    return written
+
+
+def materialized_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a result of ``materialize``."""
+    return folders.size_in_bytes(rows.sparkSession, _folder_of[rows])
 
 
 @contextmanager
@@ -96,7 +119,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly parsing; large scans stay put."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ through the application, and one huge file is shared among many tasks.
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketbars.functions.object_keys import escaped_path, plain_path, split_path
-from marketbars.runtime import materialize
+from marketbars.operators.csv_rows import PIECE_BYTES
+from marketbars.runtime import default_settings, materialize
 from marketbars.schema import FILE_KEY
 from marketbars.sources import file_io, folders
 
-PIECE_BYTES = 1 << 20
 TASK_BYTES = 128 << 20
 # What opening a file costs, as the bytes that could be read in that time.
 OPEN_COST_BYTES = 64 << 10
@@ -49,7 +50,7 @@ class Buckets:
         """Buckets that can hold these distinct objects under any names, and know their tags."""
         tags = objects.where(F.col("symbol_tag").isNotNull()).select(*FILE_KEY, "symbol_tag")
         folders.create(objects.sparkSession, root)
-        return cls(objects.sparkSession, root, tags=tags, escaped=True)
+        return cls(objects.sparkSession, root, tags=materialize(tags), escaped=True)
 
     def upload(self, objects: DataFrame) -> None:
         """Write the ``content`` of distinct objects as files."""
@@ -60,13 +61,19 @@ class Buckets:
     def csv_files(self) -> DataFrame:
         """Every CSV file at any depth, as ``bucket``, ``object_key``, ``path`` and ``length``."""
         reader = self.spark.read.format("binaryFile").options(**_ALL_CSV_FILES)
-        return self._named(reader.load(self.root))
+        with self.bulk_listing():
+            return materialize(self._named(reader.load(self.root)))
 
     def watch_csv_files(self, **options: str) -> DataFrame:
         """Like ``csv_files``, as a stream in which each path appears once."""
         reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
         return self._named(reader.options(**_ALL_CSV_FILES, **options).load(self.root))
 
+    def bulk_listing(self) -> AbstractContextManager:
+        """For the block, let Spark list with one task per core instead of one per path."""
+        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+        return default_settings(self.spark, {setting: self.spark.sparkContext.defaultParallelism})
+
     def look_up(self, manifest: DataFrame) -> DataFrame:
         """Like ``csv_files``, for just the listed files; a missing one has a null ``length``."""
         files = manifest.select(*FILE_KEY, self._path().alias("path"))

@@ -1,6 +1,7 @@
 """Playing recorded traffic through a streaming job, unchanged and in the order of its arrival.
 
 The traffic comes in waves. After each one the job starts, catches up from its checkpoint and stops.
+The topics and queues that carry it exist only during the replay.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.operators.uploads import first_uploads, last_uploads
-from marketbars.runtime import new_folder
+from marketbars.runtime import materialize, new_folder, scratch_space
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.dataset import NOTICE_SCHEMA, UPLOAD_LOG_SCHEMA
 from marketbars.sources.inbox import Inbox
@@ -38,39 +39,39 @@ def in_waves(rows: DataFrame, time_column: str, cuts: Sequence[int]) -> Iterator
     yield remaining
 
 
-def replay_messages(
-    messages: DataFrame, job: StreamJob, cuts: Sequence[int] | None = None
-) -> FolderTopic:
-    """Publish messages to a new topic, for ``job(messages)``."""
+def replay_messages(messages: DataFrame, job: StreamJob, cuts: Sequence[int] | None = None) -> None:
+    """Publish messages to a topic, for ``job(messages)``."""
     spark = messages.sparkSession
-    topic = FolderTopic(spark, new_folder(spark, "topic"))
     cuts = even_cuts(messages, "published_at") if cuts is None else cuts
-    for wave in in_waves(messages, "published_at", cuts):
-        topic.publish(wave)
-        job(topic.subscribe()).awaitTermination()
-    return topic
+    with scratch_space(spark):
+        topic = FolderTopic(spark, new_folder(spark, "topic"))
+        for wave in in_waves(messages, "published_at", cuts):
+            topic.publish(wave)
+            job(topic.subscribe()).awaitTermination()
 
 
 def replay_notices(notices: DataFrame, job: StreamJob) -> None:
-    """Deliver notices to a new queue, for ``job(notices)``."""
+    """Deliver notices to a queue, for ``job(notices)``."""
     spark = notices.sparkSession
-    queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
-    for wave in in_waves(notices, "sent_at", even_cuts(notices, "sent_at")):
-        queue.deliver(wave)
-        job(queue.stream()).awaitTermination()
+    with scratch_space(spark):
+        queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
+        for wave in in_waves(notices, "sent_at", even_cuts(notices, "sent_at")):
+            queue.deliver(wave)
+            job(queue.stream()).awaitTermination()
 
 
 def replay_uploads_with_notices(uploads: DataFrame, notices: DataFrame, job: StreamJob) -> None:
     """Deliver a log of uploads and their notices on one clock, for ``job(uploads, notices)``."""
     spark = uploads.sparkSession
-    log = Inbox(spark, new_folder(spark, "uploads"), UPLOAD_LOG_SCHEMA)
-    queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
     cuts = even_cuts(uploads, "uploaded_at")
     logged = in_waves(uploads.select("version_id", "uploaded_at"), "uploaded_at", cuts)
-    for uploaded, sent in zip(logged, in_waves(notices, "sent_at", cuts)):
-        log.deliver(uploaded)
-        queue.deliver(sent)
-        job(log.stream(), queue.stream()).awaitTermination()
+    with scratch_space(spark):
+        log = Inbox(spark, new_folder(spark, "uploads"), UPLOAD_LOG_SCHEMA)
+        queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
+        for uploaded, sent in zip(logged, in_waves(notices, "sent_at", cuts)):
+            log.deliver(uploaded)
+            queue.deliver(sent)
+            job(log.stream(), queue.stream()).awaitTermination()
 
 
 def replay_uploads(objects: DataFrame, buckets: Buckets, job: StreamJob) -> None:
@@ -78,7 +79,9 @@ def replay_uploads(objects: DataFrame, buckets: Buckets, job: StreamJob) -> None
     firsts = first_uploads(objects)
     rewrites = objects.join(firsts.select("version_id"), "version_id", "anti")
     cuts = even_cuts(objects, "uploaded_at")
-    for new, rewritten in zip(*(in_waves(rows, "uploaded_at", cuts) for rows in (firsts, rewrites))):
-        buckets.upload(new)
-        job().awaitTermination()
-        buckets.upload(last_uploads(rewritten))
+    waves = (in_waves(materialize(rows), "uploaded_at", cuts) for rows in (firsts, rewrites))
+    with scratch_space(objects.sparkSession), buckets.bulk_listing():
+        for new, rewritten in zip(*waves):
+            buckets.upload(new)
+            job().awaitTermination()
+            buckets.upload(last_uploads(rewritten))

@@ -64,8 +64,7 @@ class ParquetTable:
             raise ValueError(f"{self.path} has no key to upsert by")
         action = ACTION if ACTION in rows.columns else f"'{UPDATED}' AS {ACTION}"
         written = self._write(rows.selectExpr(*self.columns, action), "upsert", load)
-        if written and self._is_worth_compacting():
-            self.compact()
+        self.compact_if_due()
         return written
 
     def has(self, load: str | None) -> bool:
@@ -94,12 +93,22 @@ class ParquetTable:
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(f"{self.path}/*.append.*")
 
-    def compact(self) -> None:
-        """Write the current rows as one load, so that readers can skip all earlier ones."""
-        self.replace(self.read())
+    def compact_if_due(self) -> None:
+        """Write the current rows as one load, so that readers can skip all earlier ones.
+
+        That is due only once the changes outweigh their base, so a row is rewritten a few times.
+        """
+        loads = self._live_loads()
+        if len(loads) > 1 and (len(loads) - 1) % COMPACTION_INTERVAL == 0:
+            base, *changes = (folders.size_in_bytes(self.spark, load.folder) for load in loads)
+            if sum(changes) >= base:
+                self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a retention job may remove: not even a replayed last load needs them."""
+        """Folders that a retention job may remove: not even a replayed last load needs them.
+
+        Without its folder, the table no longer knows a load's name.
+        """
         loads = self._loads()
         last_named = next((load.name for load in reversed(loads) if load.name), None)
         needed = self._live_loads(before=last_named)
@@ -133,14 +142,6 @@ class ParquetTable:
             live.append(load)
         return live
 
-    def _is_worth_compacting(self) -> bool:
-        """Only once the changes outweigh their base, so each row is rewritten just a few times."""
-        base, *changes = self._live_loads()
-        if not changes or len(changes) % COMPACTION_INTERVAL:
-            return False
-        changed = sum(folders.size_in_bytes(self.spark, load.folder) for load in changes)
-        return changed >= folders.size_in_bytes(self.spark, base.folder)
-
     def _scan(self, loads: Sequence[_Load]) -> DataFrame:
         schema = f"{self.schema}, {ACTION} STRING, {_VERSION} BIGINT"
         if not loads:

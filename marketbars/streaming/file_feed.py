@@ -75,9 +75,11 @@ class FilePublisher:
         return self.monitor.start(notices, interval)
 
     def _publish(self, listed: DataFrame, load: str) -> None:
-        files = self.buckets.look_up(listed)
-        self.missing.append(files.where("length IS NULL"), load)
-        self.topic.publish(row_messages(self.buckets.pieces(files)), load)
+        """The report comes last and so also shows a replay that the broker has the messages."""
+        if not self.missing.has(load):
+            files = self.buckets.look_up(listed)
+            self.topic.publish(row_messages(self.buckets.pieces(files)), load)
+            self.missing.append(files.where("length IS NULL"), load)
 
 
 class FolderWatcher:

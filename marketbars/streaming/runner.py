@@ -9,10 +9,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketbars.runtime import cached, scratch_space
+from marketbars.runtime import cached, default_settings, scratch_space
 
 BatchHandler = Callable[[DataFrame, str], object]
 
+# State that grows with the bars belongs on the executors' disks, not on their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 def for_each_batch(
     rows: DataFrame,
@@ -35,14 +43,16 @@ def for_each_batch(
             if batch.count():
                 handle(batch, f"{stream_id}-{number}")
 
-    return _writer(rows, output, interval).outputMode(mode).foreachBatch(on_batch).start()
+    with default_settings(rows.sparkSession, STATE_SETTINGS):
+        return _writer(rows, output, interval).outputMode(mode).foreachBatch(on_batch).start()
 
 
 def append_to_parquet(
     rows: DataFrame, output: str, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the rows to the Parquet folder ``<output>/<table>``, exactly once."""
-    return _writer(rows, output, interval).format("parquet").start(f"{output}/{table}")
+    with default_settings(rows.sparkSession, STATE_SETTINGS):
+        return _writer(rows, output, interval).format("parquet").start(f"{output}/{table}")
 
 
 def _writer(rows: DataFrame, output: str, interval: str | None) -> DataStreamWriter:

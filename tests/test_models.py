@@ -60,6 +60,19 @@ def test_versions_are_tested_on_each_quarter_after_training_on_the_earlier_ones(
     assert_same_rows(models.compare_model_versions(spark, data_dir), expected)
 
 
+def test_backtest_equals_trading_day_by_day(spark, data_dir):
+    expected = []
+    for days in filter(lambda days: len(days) > 1, trend_days(data_dir)):
+        held = [day.ratios[2] / day.ratios[1] > 1 + 1e-9 for day in days[:-1]]
+        steps = (after.price / day.price if h else 1 for h, day, after in zip(held, days, days[1:]))
+        wealth = np.cumprod([1.0, *steps])
+        purchases = sum(now and not before for before, now in zip([False, *held], held))
+        drawdown = max(1 - wealth / np.maximum.accumulate(wealth))
+        growths = wealth[-1], days[-1].price / days[0].price
+        expected.append((days[0].symbol, len(held), sum(held), purchases, *growths, drawdown))
+    assert_same_rows(models.crossover_backtest(spark, data_dir), expected)
+
+
 def test_volume_models_are_each_stocks_least_squares_fit(spark, data_dir):
     expected = []
     for symbol, days in brute_force.daily_values(data_dir, "volume").items():
