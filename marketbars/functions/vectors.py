@@ -1,7 +1,7 @@
 """Matrix arithmetic on one batch or tile of yearly return vectors, inside a task.
 
-A tile has a row per stock: ``symbol``, ``days``, ``moves``, ``signature``, and the flags ``is_left``
-and ``is_right``. Each stock on the left is compared with each one on the right.
+A tile has a row per stock: ``symbol``, ``days``, ``moves``, ``signature``, and the flags
+``is_left`` and ``is_right``. Each stock on the left is compared with each one on the right.
 """
 
 from collections.abc import Iterator

@@ -15,7 +15,7 @@ UNCHANGED = "unchanged"
 
 
 class CurrentBars:
-    """Of the complete bars for a stock and date the last one counts; over-long symbols are left out."""
+    """Of a stock's complete bars for a date the last one counts. Over-long symbols are left out."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = ParquetTable(spark, path, BAR_SCHEMA, DAY_KEY)

@@ -18,7 +18,7 @@ class SortedMessages(NamedTuple):
 
 
 def sort_messages(messages: DataFrame, output: str) -> SortedMessages:
-    """Write every message to exactly one of the tables ``bars`` and ``quarantine`` in ``output``."""
+    """Write every message to exactly one of the tables ``bars`` and ``quarantine``."""
     spark = messages.sparkSession
     bars = ParquetTable(
         spark, f"{output}/bars", f"message_id BIGINT, published_at TIMESTAMP, {BAR_SCHEMA}"

@@ -86,10 +86,10 @@ class SmaTables:
             fresh = materialize(fresh.withColumn(ACTION, F.lit(UPDATED)))
             stored = self._bars(before=load).where(F.col("trade_date").between(first, last))
             stale = stored.join(fresh, list(BAR_FIELDS), "anti").withColumn(ACTION, F.lit(DELETED))
-            changes = union_all([fresh, materialize(stale)])
+            both = union_all([fresh, materialize(stale)])
             gained = F.when(F.col(ACTION).isNull(), -1).otherwise(1)
             self._write_all(
-                lambda n: self.tables[n].upsert(changes.selectExpr(*period_columns(n), ACTION), load),
+                lambda n: self.tables[n].upsert(both.selectExpr(*period_columns(n), ACTION), load),
                 lambda: self.counts.append(month_counts(union_all([fresh, stored]), gained), load),
             )
 

@@ -38,7 +38,8 @@ def deviations(series: Series) -> DataFrame:
             for end in (-NEIGHBOURS - 1, NEIGHBOURS)
         )
         now = _totals(logs, window.rowsBetween(Window.unboundedPreceding, 0))
-        summed = rows.withColumns(logs).withColumns({"earlier": earlier, "now": now, "later": later})
+        totals = {"earlier": earlier, "now": now, "later": later}
+        summed = rows.withColumns(logs).withColumns(totals)
         return summed.select(*rows.columns, *map(_deviation, MEASURES))
 
     return series.slide(step, before=NEIGHBOURS, after=NEIGHBOURS).rows()
@@ -70,7 +71,8 @@ class BadPrintModel:
         scales = self.table.read().first()
         if scales is None:
             raise ValueError(f"there is no trained model at {self.table.path}")
-        is_possible = (F.least(*PRICES) > 0) & is_finite(F.greatest(*PRICES)) & (F.col("volume") >= 0)
+        has_prices = (F.least(*PRICES) > 0) & is_finite(F.greatest(*PRICES))
+        is_possible = has_prices & (F.col("volume") >= 0)
         is_outside = F.expr("least(open, close) < low OR greatest(open, close) > high")
         scores = {
             **{name: F.col(f"{name}_deviation") / scales[name] for name in MEASURES},

@@ -16,7 +16,7 @@ from marketbars.functions.numbers import exceeds
 from marketbars.models.features import TREND_FEATURES, all_finite, with_next_move
 from marketbars.models.least_squares import LeastSquares, prediction
 from marketbars.operators.cleaning import day_by_day
-from marketbars.runtime import cached, materialize, union_all
+from marketbars.runtime import materialize, union_all
 from marketbars.schema import sma_column
 from marketbars.sources.tables import ParquetTable
 
@@ -64,16 +64,18 @@ class TrendAheadModel(_LinearModel):
     """Estimate the chance that the tenth next price stands above its 50-day mean."""
 
     def train(self, days: DataFrame, before: date) -> None:
-        """Fit a logistic regression to the ``trend_features`` whose outcome is known before a day."""
-        known = _labelled(days).where(F.col("label_date") < before).where(all_finite(TREND_FEATURES))
+        """Fit a logistic regression to the ``trend_features`` with an outcome before a day."""
+        known = _labelled(days).where(F.col("label_date") < before)
         features = array_to_vector(F.array(*TREND_FEATURES)).alias("features")
-        with cached(known.select(features, F.col("label").cast("double"))) as examples:
-            n_true, n_false = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-            if n_true and n_false:
-                fitted = LogisticRegression(tol=1e-5).fit(examples)
-                coefficients = [fitted.intercept, *map(float, fitted.coefficients)]
-            else:
-                coefficients = [math.log((n_true + 1) / (n_false + 1))] + [0.0] * len(TREND_FEATURES)
+        examples = known.where(all_finite(TREND_FEATURES)).select(features, "label")
+        n_true, n_false = examples.selectExpr("count_if(label)", "count_if(NOT label)").first()
+        if n_true and n_false:
+            numeric = examples.withColumn("label", F.col("label").cast("double"))
+            fitted = LogisticRegression(tol=1e-5).fit(numeric)
+            coefficients = [fitted.intercept, *map(float, fitted.coefficients)]
+        else:
+            smoothed_odds = (n_true + 1) / (n_false + 1)
+            coefficients = [math.log(smoothed_odds)] + [0.0] * len(TREND_FEATURES)
         self._save(days.sparkSession.sql("SELECT ? AS coefficients", [coefficients]), before)
 
     def score(self, days: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ class TrendTypes:
             cluster = _nearest(centres)
             moved = F.count_if(cluster != _nearest(previous or [])).alias("moved")
             clusters = points.groupBy(cluster.alias("cluster")).agg(means, moved).collect()
-            if previous is not None and sum(c.moved for c in clusters) <= UNSETTLED_SHARE * n_points:
+            n_moved = sum(row.moved for row in clusters)
+            if previous is not None and n_moved <= UNSETTLED_SHARE * n_points:
                 return previous
             updated = {row.cluster: row.centre for row in clusters}
             previous, centres = centres, [updated.get(n, old) for n, old in enumerate(centres)]

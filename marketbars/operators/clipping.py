@@ -60,10 +60,11 @@ def _clip_in_passes(values: DataFrame) -> DataFrame:
     """The kept values are always an interval, so one row per group says which they are."""
     values = materialize(values)
     value, mean, radius = F.col("value"), F.col("clipped_mean"), F.col("radius")
+    tolerance = RELATIVE_TOLERANCE * F.abs(F.avg(value))
     summary = (
         F.count("*").alias("n_kept"),
         F.avg(value).alias("clipped_mean"),
-        (DEVIATIONS * F.stddev_pop(value) + RELATIVE_TOLERANCE * F.abs(F.avg(value))).alias("radius"),
+        (DEVIATIONS * F.stddev_pop(value) + tolerance).alias("radius"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
     )

@@ -14,4 +14,5 @@ def derive(rows: DataFrame, columns: Mapping[str, Column], drop: Iterable[str] =
     """
     gone = {*drop, *columns}
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in gone), F.inline(F.array(values)))
+    kept = (name for name in rows.columns if name not in gone)
+    return rows.select(*kept, F.inline(F.array(values)))

@@ -62,7 +62,7 @@ ALL = Search(miss_rate=1e-12)
 
 
 def return_vectors(stored: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """Per year and stock with enough log returns: their ``days`` and ``moves``, scaled to length 1."""
+    """Per year and stock with enough log returns: their ``days`` and ``moves``, of length 1."""
     previous = F.lag("price").over(day_by_day())
     returns = daily_prices(stored).select(
         "symbol",
@@ -73,14 +73,17 @@ def return_vectors(stored: DataFrame, min_returns: int = MIN_RETURNS) -> DataFra
     return (
         returns.where("move IS NOT NULL")
         .groupBy(*_STOCK)
-        .agg(F.expr("collect_list(struct(day, move)) AS r"), F.expr("sqrt(sum(move * move)) AS norm"))
+        .agg(
+            F.expr("collect_list(struct(day, move)) AS r"),
+            F.expr("sqrt(sum(move * move)) AS norm"),
+        )
         .where(f"size(r) >= {min_returns} AND norm > 0")
         .selectExpr(*_STOCK, "r.day AS days", "transform(r.move, move -> move / norm) AS moves")
     )
 
 
 def similar_pairs(stocks: DataFrame, search: Search = NEARLY_ALL) -> DataFrame:
-    """The pairs of ``return_vectors`` that reach the threshold, once each, with their true cosine."""
+    """The pairs of ``return_vectors`` that reach the threshold, once each, with their cosine."""
     stocks = _signed(materialize(stocks), search)
     members = _bucket_members(stocks).withColumn("is_core", F.lit(False))
 
@@ -140,7 +143,7 @@ def _bucket_members(stocks: DataFrame) -> DataFrame:
 
 
 def _chunks(members: DataFrame, search: Search) -> DataFrame:
-    """Deal a bucket's members into ``n_chunks``; the first ``n_open`` hold those outside its core."""
+    """Deal a bucket's members into ``n_chunks``; the core's come after the first ``n_open``."""
     n_open, n_core = (
         f"ceil(count_if({test}) / {search.chunk_size})" for test in ("NOT is_core", "is_core")
     )

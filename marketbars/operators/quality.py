@@ -16,7 +16,8 @@ def quality_report(stored: DataFrame) -> DataFrame:
     """Per stock: the rows that cleaning removes, and the suspect bars that it lets through."""
     complete = F.col("complete")
     fields = (F.when(complete, F.col(field)).alias(field) for field in BAR_ORDER)
-    bars = stored.withColumn("complete", is_complete()).groupBy("symbol", "complete", *fields).count()
+    checked = stored.withColumn("complete", is_complete())
+    bars = checked.groupBy("symbol", "complete", *fields).count()
 
     lowest, highest = F.least(*PRICES), F.greatest(*PRICES)
     suspicions = {
@@ -62,17 +63,17 @@ def gaps(stored: DataFrame, trading_days: DataFrame) -> DataFrame:
     Only the days between two neighbouring bars are looked up, so no stock is paired with the
     whole calendar.
     """
-    # The calendar has at most one row per date, whatever the amount of bars.
-    open_days = F.broadcast(number_rows(trading_days.select("trade_date"), ["trade_date"], "day_no"))
+    open_days = number_rows(trading_days.select("trade_date"), ["trade_date"], "day_no")
     missing = (
         drop_incomplete(stored)
         .select("symbol", "trade_date")
         .distinct()
-        .withColumn("next_date", F.lead("trade_date").over(day_by_day()))
-        .where("datediff(next_date, trade_date) > 1")
-        .selectExpr("symbol", "trade_date", "explode(sequence(1, datediff(next_date, trade_date) - 1))")
-        .selectExpr("symbol", "date_add(trade_date, col) AS trade_date")
-        .join(open_days, "trade_date")
+        .withColumn("step", F.datediff(F.lead("trade_date").over(day_by_day()), "trade_date"))
+        .where("step > 1")
+        .selectExpr("symbol", "trade_date", "explode(sequence(1, step - 1)) AS days_later")
+        .selectExpr("symbol", "date_add(trade_date, days_later) AS trade_date")
+        # The calendar has at most one row per date, whatever the number of bars.
+        .join(F.broadcast(open_days), "trade_date")
     )
     return (
         missing.withColumn("run", F.col("day_no") - F.row_number().over(day_by_day()))

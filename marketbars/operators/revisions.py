@@ -35,7 +35,10 @@ def action_column(period: int) -> str:
 
 
 def revised_averages(
-    stored: DataFrame, stored_counts: DataFrame, arrived: DataFrame, periods: Sequence[int] = PERIODS
+    stored: DataFrame,
+    stored_counts: DataFrame,
+    arrived: DataFrame,
+    periods: Sequence[int] = PERIODS,
 ) -> DataFrame:
     """The bars whose averages change when the distinct bars ``arrived`` join the ``stored`` ones.
 

@@ -57,7 +57,7 @@ def heavy_names(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def publish_delays(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Per month, the seconds from the market's close until a day's bars were published."""
-    # The calendar has at most one row per date, whatever the amount of bars.
+    # The calendar has at most one row per date, whatever the number of bars.
     dated = bars.join(F.broadcast(trading_days), "trade_date")
     delay = whole_units(F.unix_micros("published_at") - F.unix_micros("closes_at"), SECOND_MICROS)
     percents = (50, 95, 99)
@@ -70,7 +70,7 @@ def publish_delays(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay"),
             F.percentile_approx(delay, shares, DELAY_ACCURACY).alias("delays"),
         )
-        .withColumns({f"delay_p{percent}": F.col("delays")[n] for n, percent in enumerate(percents)})
+        .withColumns({f"delay_p{p}": F.col("delays")[n] for n, p in enumerate(percents)})
         .drop("delays")
     )
 

@@ -62,7 +62,7 @@ def rewrite_changes(objects: DataFrame) -> DataFrame:
             "stack(2, first.version_id, false, last.version_id, true) AS (version_id, is_last)"
         )
     )
-    versions = objects.join(ends, "version_id").select(*FILE_KEY, "is_last", "symbol_tag", "content")
+    versions = objects.join(ends, "version_id").drop(*UPLOAD_ORDER)
     return (
         drop_incomplete(typed_rows(object_pieces(versions)))
         .groupBy(*FILE_KEY, *BAR_FIELDS)

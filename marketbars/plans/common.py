@@ -136,7 +136,8 @@ def means_sql(extra_rows: int = 0) -> str:
     """Select all moving averages from rows that have a ``bar_no``."""
     return ", ".join(
         f"IF(bar_no >= {period + extra_rows}, avg({measure}) OVER (PARTITION BY symbol"
-        f" ORDER BY bar_no ROWS {period + extra_rows - 1} PRECEDING), NULL) AS {measure}_sma_{period}"
+        f" ORDER BY bar_no ROWS {period + extra_rows - 1} PRECEDING), NULL)"
+        f" AS {measure}_sma_{period}"
         for period in PERIODS
         for measure in MEASURES
     )

@@ -56,7 +56,7 @@ def notification_records(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_LOG_SQL = rf"""
 WITH {ITEMS_SQL}
 SELECT notice_id, record_no,
-    TRY_CAST(regexp_extract(record ->> 'eventTime', '^\d+-\d+-\d+T.*') AS TIMESTAMPTZ) AS event_time,
+    TRY_CAST(regexp_extract(record ->> 'eventTime', '^[\d-]+T.*') AS TIMESTAMPTZ) AS event_time,
     event_name, record ->> 'awsRegion' AS region,
     record ->> '$.userIdentity.principalId' AS principal_id,
     record ->> '$.requestParameters.sourceIPAddress' AS source_ip,

@@ -30,7 +30,8 @@ _ALL_ROWS_BY_PERIOD = f"WITH bars AS (FROM stock_bars), {PERIODS_SQL}"
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row's year, quarter, month and Sunday-based week."""
-    return calendar_reports.with_calendar(stored_rows(spark, data_dir).select("bar_id", "trade_date"))
+    dates = stored_rows(spark, data_dir).select("bar_id", "trade_date")
+    return calendar_reports.with_calendar(dates)
 
 
 CALENDAR_PARTS_SQL = f"SELECT bar_id, trade_date, {CALENDAR_KEYS_SQL} FROM stock_bars"

@@ -94,7 +94,8 @@ def stream_sma_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SETTLED_AVERAGES_SQL = f"""
 WITH {SEEN_SQL}, bars AS (
-    SELECT DISTINCT {FIELDS_SQL} FROM seen WHERE newest IS NULL OR newest - trade_date < {LATENESS_DAYS}
+    SELECT DISTINCT {FIELDS_SQL} FROM seen
+    WHERE newest IS NULL OR newest - trade_date < {LATENESS_DAYS}
 ), {AVERAGED_SQL}
 SELECT * EXCLUDE (bar_no) FROM averaged
 """

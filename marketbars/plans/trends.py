@@ -37,7 +37,8 @@ def crossover_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FORWARD_RETURNS_SQL = f"""
-WITH {CROSSINGS_SQL}, events AS (SELECT *, unnest({list(trends.HORIZONS)}) AS horizon FROM crossings)
+WITH {CROSSINGS_SQL},
+events AS (SELECT *, unnest({list(trends.HORIZONS)}) AS horizon FROM crossings)
 SELECT year(e.trade_date)::INT AS year, direction, horizon, count(*) AS n_events,
     count(*) FILTER (later.adj_close > e.adj_close) AS n_gains,
     avg(later.adj_close / e.adj_close) AS avg_growth
@@ -75,7 +76,8 @@ WITH {STORED_BARS_SQL}, {AVERAGED_SQL}, month_ends AS (
     FROM averaged QUALIFY bar_no = max(bar_no) OVER (PARTITION BY symbol, year, month)
 )
 SELECT year, month,
-    row_number() OVER (PARTITION BY year, month ORDER BY round(strength, 9) DESC, symbol)::INT AS rank,
+    row_number() OVER (PARTITION BY year, month ORDER BY round(strength, 9) DESC, symbol)::INT
+        AS rank,
     symbol, trade_date, strength
 FROM month_ends WHERE isfinite(close_sma_200) AND close_sma_200 > 0 QUALIFY rank <= 10
 """

@@ -80,7 +80,7 @@ class Buckets:
         return materialize(files.mapInArrow(file_io.add_lengths, _extended(files, "length BIGINT")))
 
     def pieces(self, files: DataFrame) -> DataFrame:
-        """Read files as pieces: ``bucket``, ``object_key``, ``symbol_tag``, ``header``, ``body``."""
+        """Read files as pieces: their names, ``symbol_tag``, ``header`` and ``body``."""
         files = files.where("length > 0")
         (cost,) = files.agg(F.sum(F.col("length") + OPEN_COST_BYTES)).first()
         tasks = max(math.ceil((cost or 0) / TASK_BYTES), self.spark.sparkContext.defaultParallelism)
@@ -90,7 +90,8 @@ class Buckets:
             .withColumn("end", F.expr(f"least(start + {self.piece_bytes}L, length)"))
             .repartition(tasks, "path", "start")
         )
-        read = ranges.mapInArrow(file_io.add_pieces, _extended(ranges, "header BINARY, body BINARY"))
+        schema = _extended(ranges, "header BINARY, body BINARY")
+        read = ranges.mapInArrow(file_io.add_pieces, schema)
         return read.select(*FILE_KEY, "symbol_tag", "header", "body")
 
     def all_pieces(self) -> DataFrame:

@@ -28,7 +28,7 @@ _ARRIVAL = ["published_at", "message_id"]
 def follow_stocks(
     bars: DataFrame, measures: Sequence[str], depth: int, describe: Describe, fields: str
 ) -> DataFrame:
-    """The accepted bars with the DDL ``fields`` from ``describe``, which sees ``depth`` bars back."""
+    """The accepted bars, with the DDL ``fields`` that ``describe`` finds ``depth`` bars back."""
     measures = list(measures)
 
     def advance(_, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -53,7 +53,9 @@ def follow_stocks(
     return (
         thin_out(numeric, ["symbol", "trade_date"], _ARRIVAL)
         .groupBy("symbol")
-        .applyInPandasWithState(advance, schema, _STATE_FIELDS, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(
+            advance, schema, _STATE_FIELDS, "append", GroupStateTimeout.NoTimeout
+        )
         .withColumn("trade_date", F.date_from_unix_date("trade_date"))
         .withColumn("published_at", F.timestamp_micros("published_at"))
     )

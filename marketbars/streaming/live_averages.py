@@ -52,7 +52,7 @@ class LiveAverages:
         """Every new bar has one row, and an accepted one a second row with its means."""
         # A NaN comes back from pandas as null; the depth tells it from a mean that is missing.
         means = (
-            F.expr(f"IF(max(depth) >= {period}, coalesce(max({name}), double('NaN')), NULL) AS {name}")
+            F.when(F.max("depth") >= period, F.coalesce(F.max(name), F.lit(np.nan))).alias(name)
             for period in PERIODS
             for name in (sma_column(measure, period) for measure in MEASURES)
         )

@@ -63,7 +63,10 @@ class SilentStocks:
             ["symbol", "silent_from"],
         )
         self.last_seen = ParquetTable(
-            spark, f"{output}/last_seen", "symbol STRING, last BIGINT, has_alert BOOLEAN", ["symbol"]
+            spark,
+            f"{output}/last_seen",
+            "symbol STRING, last BIGINT, has_alert BOOLEAN",
+            ["symbol"],
         )
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:

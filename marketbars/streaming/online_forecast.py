@@ -47,7 +47,8 @@ class OnlineForecast:
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         priced = message_bars(messages).where(is_finite(F.col("close")) & (F.col("close") > 0))
-        fields = ", ".join(f"{name} DOUBLE" for name in (*TREND_FEATURES, *_FIT.features, _FIT.target))
+        described = (*TREND_FEATURES, *_FIT.features, _FIT.target)
+        fields = ", ".join(f"{name} DOUBLE" for name in described)
         bars = follow_stocks(priced, ["close"], max(PERIODS), _trends_and_moves, fields)
         dated = bars.withColumn("day", utc_day(F.col("published_at")))
         return for_each_batch(dated, self._advance, self.output, interval)

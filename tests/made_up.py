@@ -48,14 +48,17 @@ def day(number: int) -> date:
 def bar(symbol: str, day_number: int, close: float, volume: int = 1000) -> Bar:
     """A sound bar whose six measures all differ."""
     close = float(close)
-    return Bar(symbol, day(day_number), close + 0.25, close + 1, close - 0.5, close, close / 2, volume)
+    prices = (close + 0.25, close + 1, close - 0.5, close, close / 2)
+    return Bar(symbol, day(day_number), *prices, volume)
 
 
 def csv_file(bars: Iterable[Bar]) -> bytes:
     return "\n".join([HEADER, *(one.csv_line() for one in bars), ""]).encode()
 
 
-def record(key: str, event: str = "ObjectCreated:Put", bucket: str | None = "prices", **more) -> dict:
+def record(
+    key: str, event: str = "ObjectCreated:Put", bucket: str | None = "prices", **more
+) -> dict:
     stored = {"key": quote_plus(key, safe="/"), **more}
     return {"eventName": event, "s3": {"bucket": {"name": bucket}, "object": stored}}
 
@@ -83,7 +86,9 @@ def message_frame(spark: SparkSession, bars: Iterable[Bar], first_id: int = 0) -
     return frame(spark, rows, MESSAGE_SCHEMA)
 
 
-def notice_frame(spark: SparkSession, bodies: dict[str, str], sent_at: datetime = START) -> DataFrame:
+def notice_frame(
+    spark: SparkSession, bodies: dict[str, str], sent_at: datetime = START
+) -> DataFrame:
     return frame(spark, ((name, sent_at, text) for name, text in bodies.items()), NOTICE_SCHEMA)
 
 

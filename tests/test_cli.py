@@ -82,7 +82,8 @@ def test_database_jobs_take_their_connection_from_the_settings(spark, tmp_path,
         run("from-database --table stock --output @copy")
     with embedded_database(spark) as database:
         setting("spark.marketbars.jdbc.url", database.url)
-        export_stock_table(bar_frame(spark, BARS).selectExpr("*", "bigint(close) AS bar_id"), database, "stock")
+        stored = bar_frame(spark, BARS).selectExpr("*", "bigint(close) AS bar_id")
+        export_stock_table(stored, database, "stock")
         run("from-database --table stock --output @copy")
         run("to-database --bars @bars --table sma --first 2024-01-20 --last 2024-01-31 --load-id 1")
         assert DatabaseAverages(database).read().count() == 9

@@ -22,7 +22,10 @@ from marketbars.sources.database import embedded_database
 from tests.compare import assert_same_rows
 from tests.made_up import bar, bar_frame, csv_file, day, frame, message_frame
 
-HISTORY = [bar("A", n, 10 + n % 17) for n in range(1500)] + [bar("B", n * 9, n + 1) for n in range(230)]
+HISTORY = [
+    *(bar("A", number, 10 + number % 17) for number in range(1500)),
+    *(bar("B", number * 9, number + 1) for number in range(230)),
+]
 
 
 def full_rebuild(spark, bars):
@@ -64,7 +67,8 @@ def test_rebuilding_a_range_replaces_it_and_nothing_else(spark, folder):
     assert_same_rows(tables.read().where(in_range), full_rebuild(spark, HISTORY).where(in_range))
     outside = f"NOT {in_range}"
     assert_same_rows(tables.read().where(outside), full_rebuild(spark, stale).where(outside))
-    assert tables.counts.read().selectExpr("sum(n_bars)").first()[0] == tables.read_period(20).count()
+    (counted,) = tables.counts.read().selectExpr("sum(n_bars)").first()
+    assert counted == tables.read_period(20).count()
 
 
 def test_a_lookup_takes_the_name_as_plain_text_and_refuses_bad_arguments(spark, folder):
@@ -128,7 +132,7 @@ def test_merging_the_topic_again_changes_no_bar(spark, folder):
     assert_same_rows(table.with_actions("second"), expected)
 
 
-def test_every_message_lands_in_one_table_and_the_quarantine_keeps_its_bytes(spark, odd_dir, folder):
+def test_every_message_lands_in_one_table_and_a_dropped_one_keeps_its_bytes(spark, odd_dir, folder):
     messages = topic_messages(spark, odd_dir)
     bars, quarantine = (table.read() for table in sort_messages(messages, folder))
     landed = bars.select("message_id").union(quarantine.select("message_id"))
@@ -138,7 +142,8 @@ def test_every_message_lands_in_one_table_and_the_quarantine_keeps_its_bytes(spa
 
 def test_database_loads_add_up_can_be_repeated_and_serve_exact_lookups(spark, capsys):
     bars = [*HISTORY[:60], bar("A ", 0, 1)]
-    averaged = storable_averages(bar_frame(spark, [*bars, bar("A", 5, math.inf), bar("X" * 21, 0, 1)]))
+    unstorable = [bar("A", 5, math.inf), bar("X" * 21, 0, 1)]
+    averaged = storable_averages(bar_frame(spark, bars + unstorable))
     early = averaged["trade_date"] < day(25)
     with embedded_database(spark) as database:
         tables = DatabaseAverages(database)

@@ -82,7 +82,8 @@ def test_volume_models_are_each_stocks_least_squares_fit(spark, data_dir):
             rmse = forecast = None
             if (weights := least_squares(rows[:-1], rows[1:, 0])) is not None:
                 fitted = with_intercept(rows) @ weights
-                rmse, forecast = np.sqrt(np.mean((fitted[:-1] - rows[1:, 0]) ** 2)), np.exp(fitted[-1])
+                rmse = np.sqrt(np.mean((fitted[:-1] - rows[1:, 0]) ** 2))
+                forecast = np.exp(fitted[-1])
             expected.append((symbol, len(rows) - 1, days[-1][0], rmse, forecast))
     assert_same_rows(models.per_stock_volume_models(spark, data_dir), expected)
 
@@ -114,7 +115,8 @@ def test_trend_classifier_is_as_good_as_an_exact_logistic_regression(spark, data
 
 
 def test_trend_types_are_settled_and_beat_a_plain_cut(spark, data_dir):
-    ends = {(d.symbol, d.trade_date.replace(day=1)): d for days in trend_days(data_dir) for d in days}
+    days = (day for stock in trend_days(data_dir) for day in stock)
+    ends = {(day.symbol, day.trade_date.replace(day=1)): day for day in days}
     result = models.cluster_stock_trends(spark, data_dir).toArrow()
     assert_same_rows(result.drop("cluster"), [(*day[:2], *day.ratios) for day in ends.values()])
 
@@ -124,7 +126,8 @@ def test_trend_types_are_settled_and_beat_a_plain_cut(spark, data_dir):
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     cut = np.array_split(points[points[:, 2].argsort()], 5)
     assert np.mean(nearest == clusters) >= 0.95
-    assert ((points - centres[clusters]) ** 2).sum() <= sum(len(p) * p.var(axis=0).sum() for p in cut)
+    squares_of_cut = sum(len(group) * group.var(axis=0).sum() for group in cut)
+    assert ((points - centres[clusters]) ** 2).sum() <= squares_of_cut
 
 
 def test_a_market_that_stands_still_has_no_unique_fit_and_one_class(spark, folder):
@@ -164,7 +167,7 @@ def test_bad_prints_are_found_in_unseen_stocks_but_splits_are_not(spark, folder)
     model.train(deviations(Series.of(bar_frame(spark, walks(random, range(10), 300)))))
 
     unseen = walks(random, range(10, 15), 300)
-    unseen[150:300] = [bar(b.symbol, n, b.close / 4, b.volume) for n, b in enumerate(unseen)][150:300]
+    unseen[150:300] = [bar("S10", n, unseen[n].close / 4, 20_000) for n in range(150, 300)]
     faults = {
         300: ("high", {"high": unseen[300].high * 10}),
         400: ("adj_close", {"adj_close": unseen[400].adj_close / 10}),
@@ -197,7 +200,8 @@ def test_online_forecast_learns_a_rule_whatever_the_batches(spark, folder):
             pull = math.log(np.mean(past[-20:]) / past[-1])
             past.append(past[-1] * math.exp(0.8 * pull + random.gauss(0, 0.01)))
             payload = bar(symbol, number, past[-1]).payload()
-            rows.append((len(rows), START + timedelta(days=number, seconds=len(rows)), None, payload))
+            published_at = START + timedelta(days=number, seconds=len(rows))
+            rows.append((len(rows), published_at, None, payload))
     messages = frame(spark, rows, MESSAGE_SCHEMA)
     at_once, in_steps = (OnlineForecast(spark, f"{folder}/{name}") for name in ("once", "steps"))
     replay_messages(messages, at_once.start, cuts=[])

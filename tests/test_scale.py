@@ -35,7 +35,9 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
-@pytest.mark.parametrize("query", [averages.sma_all_periods, trends.sma_crossovers, trends.trend_streaks])
+@pytest.mark.parametrize(
+    "query", [averages.sma_all_periods, trends.sma_crossovers, trends.trend_streaks]
+)
 def test_cleaning_and_all_windows_share_one_shuffle_and_one_sort(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert (steps(plan, "Exchange"), steps(plan, "Sort"), steps(plan, "Scan")) == (1, 1, 1)
@@ -121,7 +123,8 @@ def crowded_market() -> dict:
     """A third of the stocks move as one crowd, and the others in short chains."""
     random = np.random.default_rng(2)
     crowd = random.standard_normal(366) + 0.3 * random.standard_normal((200, 366))
-    chains = random.standard_normal((100, 1, 366)) + 0.47 * random.standard_normal((100, 4, 366)).cumsum(1)
+    drifts = 0.47 * random.standard_normal((100, 4, 366)).cumsum(axis=1)
+    chains = random.standard_normal((100, 1, 366)) + drifts
     vectors = random.permutation(np.vstack([crowd, chains.reshape(-1, 366)]))
     return {(2024, f"S{n}"): vector / np.linalg.norm(vector) for n, vector in enumerate(vectors)}
 
@@ -129,12 +132,13 @@ def crowded_market() -> dict:
 @pytest.mark.parametrize("bits", [0, 3], ids=["tiles", "hyperplanes"])
 def test_similar_stocks_are_found_across_tiles(spark, monkeypatch, crowded_market, bits):
     monkeypatch.setattr(Search, "cheapest_bits", lambda self, n_stocks: bits)
-    rows = [(*stock, range(1, 367), vector) for stock, vector in crowded_market.items()]
-    rows = [(year, symbol, list(days), vector) for year, symbol, days, vector in rows]
-    stocks = frame(spark, rows, "year INT, symbol STRING, days ARRAY<SMALLINT>, moves ARRAY<DOUBLE>")
-    search = Search(miss_rate=1e-9, chunk_size=100)
-    assert_same_rows(comovement.similar_pairs(stocks, search), brute_force.similar_pairs(crowded_market))
-    assert_same_rows(comovement.linked_groups(stocks, search), brute_force.linked_groups(crowded_market))
+    rows = [(*stock, list(range(1, 367)), vector) for stock, vector in crowded_market.items()]
+    schema = "year INT, symbol STRING, days ARRAY<SMALLINT>, moves ARRAY<DOUBLE>"
+    stocks, search = frame(spark, rows, schema), Search(miss_rate=1e-9, chunk_size=100)
+    pairs = comovement.similar_pairs(stocks, search)
+    groups = comovement.linked_groups(stocks, search)
+    assert_same_rows(pairs, brute_force.similar_pairs(crowded_market))
+    assert_same_rows(groups, brute_force.linked_groups(crowded_market))
 
 
 def test_buckets_stay_small_as_the_market_grows():

@@ -48,7 +48,8 @@ def test_upserts_update_delete_and_revive_rows_also_under_a_null_key(spark, tabl
 
 def test_a_load_that_dies_midway_is_invisible_and_can_be_done_again(spark, table, rows):
     table.append(rows(("a", 1)))
-    failing = spark.range(8).selectExpr("'a' AS name", "int(IF(id < 7, id, raise_error('stop'))) AS amount")
+    amount = "int(IF(id < 7, id, raise_error('stop'))) AS amount"
+    failing = spark.range(8).selectExpr("'a' AS name", amount)
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing, "load")
     assert_same_rows(table.read(), [("a", 1)])
@@ -90,7 +91,8 @@ def test_a_kafka_topic_is_read_from_its_start_with_unique_ids(spark):
     }
     records = [(None, b"", partition, offset, START) for partition in (0, 1) for offset in (0, 1)]
     schema = "key BINARY, value BINARY, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    assert from_kafka_records(frame(spark, records, schema)).select("message_id").distinct().count() == 4
+    messages = from_kafka_records(frame(spark, records, schema))
+    assert messages.select("message_id").distinct().count() == 4
     with pytest.raises(ValueError, match="kafka://"):
         open_topic(spark, "kafka://one:9092")
 
@@ -127,9 +129,14 @@ def test_a_plain_folder_tree_is_read_with_tags_and_a_default_symbol(spark, tmp_p
 def test_a_notice_cannot_name_a_file_outside_the_buckets(spark, tmp_path):
     put(tmp_path, "outside.csv", b"x")
     put(tmp_path, "root/b/inside.csv", b"xy")
-    listed = [("b", "inside.csv"), ("b", "../../outside.csv"), ("..", "outside.csv"), (None, "a.csv")]
-    files = Buckets(spark, str(tmp_path / "root")).look_up(frame(spark, listed, FILE_FIELDS))
-    assert {file[:2]: file.length for file in files.collect()} == dict.fromkeys(listed) | {listed[0]: 2}
+    lengths = {
+        ("b", "inside.csv"): 2,
+        ("b", "../../outside.csv"): None,
+        ("..", "outside.csv"): None,
+        (None, "inside.csv"): None,
+    }
+    files = Buckets(spark, str(tmp_path / "root")).look_up(frame(spark, lengths, FILE_FIELDS))
+    assert {file[:2]: file.length for file in files.collect()} == lengths
 
 
 def test_a_database_load_is_redone_if_a_task_wrote_twice(spark, monkeypatch):

@@ -98,9 +98,10 @@ def crashing_once(monkeypatch):
         pytest.param(SilentStocks, streams.SILENCES_SQL, id="silences"),
     ],
 )
-def test_a_replayed_batch_loses_and_repeats_nothing(spark, odd_dir, folder, crashing_once, job_type, sql):
+def test_a_replayed_batch_changes_nothing(spark, odd_dir, folder, crashing_once, job_type, sql):
     job, messages = job_type(spark, folder), topic_messages(spark, odd_dir)
-    replay_messages(messages, crashing_once(job.start), even_cuts(messages, "published_at", waves=2))
+    cuts = even_cuts(messages, "published_at", waves=2)
+    replay_messages(messages, crashing_once(job.start), cuts)
     if job_type is SettledAverages:
         job.finish()
         job.finish()
@@ -117,13 +118,14 @@ def test_the_whole_chain_survives_failures(spark, odd_dir, folder, topic, crashi
     assert topic.read().count() == run_sql(files.LISTED_CSV_TEXT_SQL, odd_dir).num_rows
 
 
-def test_only_listed_files_are_published_once_and_missing_ones_reported(spark, tmp_path, topic, queue):
+def test_listed_files_are_published_once_and_missing_ones_reported(spark, tmp_path, topic, queue):
     (tmp_path / "in/prices").mkdir(parents=True)
     for name in ("listed", "unlisted"):
         (tmp_path / f"in/prices/{name} file.csv").write_bytes(csv_file([bar(name, 0, 1)] * 2))
     publisher = FilePublisher(Buckets(spark, str(tmp_path / "in")), topic, str(tmp_path / "out"))
+    notice = body(record("listed file.csv"), record("lost.csv"))
     for notice_id in ("first", "second"):
-        queue.deliver(notice_frame(spark, {notice_id: body(record("listed file.csv"), record("lost.csv"))}))
+        queue.deliver(notice_frame(spark, {notice_id: notice}))
         finished(publisher.start(queue.stream()))
     assert [message.message_key for message in topic.read().collect()] == [b"listed"] * 2
     assert_same_rows(publisher.missing.read(), [("prices", "lost.csv")])
@@ -143,7 +145,12 @@ def test_a_watched_folder_gives_each_csv_file_once_and_ignores_rewrites(spark, t
 
 def test_a_late_creation_notice_does_not_revive_a_removed_object(spark, folder, queue):
     inventory = BucketInventory(spark, folder)
-    events = [("Created", "0F", 1), ("Removed", "100", 0), ("Created", "00ff", 0), ("Created", "101", 1)]
+    events = [
+        ("Created", "0F", 1),
+        ("Removed", "100", 0),
+        ("Created", "00ff", 0),
+        ("Created", "101", 1),
+    ]
     for kind, sequencer, n_present in events:
         notice = body(record("a.jpg", f"Object{kind}:Any", sequencer=sequencer))
         queue.deliver(notice_frame(spark, {sequencer: notice}))
@@ -183,7 +190,8 @@ def test_live_averages_leave_at_once_and_parse_each_message_once(spark, folder,
     job = LiveAverages(spark, folder)
     query = send(job, *(bar("A", close, close) for close in range(1, 20)))
     assert query.lastProgress["numInputRows"] == job.read().count() == 19
-    send(job, bar("A", 19, 99), bar("A", 5, 5), bar("A", 21, 20), bar("A", 20, 77), bar("A", 21, 20))
+    arrivals = [(19, 99), (5, 5), (21, 20), (20, 77), (21, 20)]
+    send(job, *(bar("A", number, close) for number, close in arrivals))
     added = job.read().where("close > 19").select("close", "is_late", "close_sma_20")
     assert_same_rows(added, [(99.0, True, None), (20.0, False, 10.5), (77.0, True, None)])
 
@@ -222,14 +230,18 @@ def test_settled_averages_hold_only_what_later_means_need(spark, folder, send):
     job = SettledAverages(spark, folder)
     for first in (0, 300):
         send(job, *(bar("A", number, 1) for number in range(first, first + 300)))
-        assert dict(job.held.read().groupBy("is_released").count().collect()) == {True: 199, False: 2}
+        held = dict(job.held.read().groupBy("is_released").count().collect())
+        assert held == {True: 199, False: 2}
 
 
 def test_a_silence_is_reported_before_the_stock_resumes(spark, folder, topic):
     job = SilentStocks(spark, folder)
 
     def alerts_after(*signs: tuple[str, float]):
-        rows = [(0, START + timedelta(hours=h), None, bar(name, 0, 1).payload()) for name, h in signs]
+        rows = [
+            (0, START + timedelta(hours=hours), None, bar(symbol, 0, 1).payload())
+            for symbol, hours in signs
+        ]
         topic.publish(frame(spark, rows, MESSAGE_SCHEMA))
         finished(job.start(topic.subscribe()))
         return job.read()
@@ -243,10 +255,12 @@ def test_a_silence_is_reported_before_the_stock_resumes(spark, folder, topic):
 
 def test_an_upload_keeps_its_first_timely_notice_and_is_then_forgotten(spark, folder, queue):
     match, log = UploadNoticeMatch(spark, folder), Inbox(spark, f"{folder}/log", UPLOAD_LOG_SCHEMA)
-    for minutes, upload, announced in ((0, "v1", "v0"), (30, "v2", "v1"), (60, "v3", "v1"), (600, "v4", "v2")):
+    traffic = [(0, "v1", "v0"), (30, "v2", "v1"), (60, "v3", "v1"), (600, "v4", "v2")]
+    for minutes, uploaded, announced in traffic:
         when = START + timedelta(minutes=minutes)
-        log.deliver(frame(spark, [(upload, when)], UPLOAD_LOG_SCHEMA))
-        queue.deliver(notice_frame(spark, {f"at {minutes}": body(record("a", versionId=announced))}, when))
+        notice = body(record("a", versionId=announced))
+        log.deliver(frame(spark, [(uploaded, when)], UPLOAD_LOG_SCHEMA))
+        queue.deliver(notice_frame(spark, {f"at {minutes}": notice}, when))
         query = finished(match.start(log.stream(), queue.stream()))
     notices = dict(match.read().select("version_id", "notice_id").collect())
     assert notices == {"v1": "at 30", "v2": None, "v3": None, "v4": None}

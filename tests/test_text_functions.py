@@ -41,7 +41,11 @@ def test_dates(spark):
 
 def test_prices(spark):
     expected = {
-        **{" 10.50 ": 10.5, "+.5": 0.5, "5.": 5.0, "-1E-2": -0.01, "-Infinity": -math.inf},
+        " 10.50 ": 10.5,
+        "+.5": 0.5,
+        "5.": 5.0,
+        "-1E-2": -0.01,
+        "-Infinity": -math.inf,
         **dict.fromkeys(["12,50", "$12.50", "NA", "-", ".", "1d", "1f", "inf", "nan", "0x1p3", ""]),
     }
     assert evaluated(spark, bar_text.parse_price, expected) == expected
@@ -49,9 +53,15 @@ def test_prices(spark):
 
 def test_volumes_are_cut_off_without_rounding(spark):
     expected = {
-        **{"100.0": 100, " 1.5E3 ": 1500, "-7.9": -7, "15e-1": 1, ".9": 0, "0e999": 0, "+007": 7},
-        **{"9223372036854775807.9": 2**63 - 1, "-9223372036854775808": -(2**63), "0." + "9" * 50: 0},
-        **dict.fromkeys(["9223372036854775808", "1e19", "1e99999999999", "NaN", "Infinity", "e5", ""]),
+        "100.0": 100,
+        " 1.5E3 ": 1500,
+        "-7.9": -7,
+        "15e-1": 1,
+        "+007": 7,
+        "9223372036854775807.9": 2**63 - 1,
+        "-9223372036854775808": -(2**63),
+        **dict.fromkeys([".9", "0e999", "0." + "9" * 50], 0),
+        **dict.fromkeys([str(2**63), "1e19", "1e99999999999", "NaN", "Infinity", "e5", ""]),
     }
     assert evaluated(spark, bar_text.parse_volume, expected) == expected
 
@@ -62,9 +72,9 @@ def test_weeks_start_on_sunday(spark):
 
 
 def test_keys_are_decoded_as_the_standard_library_does(spark):
-    pieces = ["%", "%2B", "%25", "+", "a", "é", "𝒳", "%C3", "%a9", "%E2%82", "%FF", "%2", "%-1", "/"]
-    keys = random_texts(pieces, 2000, 5)
-    assert evaluated(spark, object_keys.decode_key, keys) == {key: unquote_plus(key) for key in keys}
+    pieces = [*"%+aé𝒳/", "%2B", "%25", "%C3", "%a9", "%E2%82", "%FF", "%2", "%-1"]
+    expected = {key: unquote_plus(key) for key in random_texts(pieces, 2000, 5)}
+    assert evaluated(spark, object_keys.decode_key, expected) == expected
 
 
 def test_escaped_paths_are_safe_and_lead_back_to_their_keys(spark):
