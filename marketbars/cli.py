@@ -266,7 +266,8 @@ def query(spark: SparkSession, args: Args) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, in the session that Spark's settings describe."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"marketbars {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"marketbars {args.command}")
+    spark = builder.config("spark.ui.enabled", args.ui).getOrCreate()
     stream = args.job(spark, args)
     if stream and args.interval:
         spark.streams.awaitAnyTermination()
@@ -276,6 +277,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketbars", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI during the job")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="job")
 
     def add(name: str, job: Callable, options: Sequence[str], documented: object) -> None:

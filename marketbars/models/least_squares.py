@@ -54,7 +54,8 @@ class LeastSquares:
         for p in range(last):
             floor = f"{_DEPENDENT_SHARE}D * {_moment(terms[p], terms[p])}"
             floor += f" + {_NOISE_VARIANCE}D * {self.count_column}"
-            scale = f"IF({cell[p, p]} > {floor}, 1 / {cell[p, p]}, 0D)"
+            adds_something = f"{self.count_column} > {p} AND {cell[p, p]} > {floor}"
+            scale = f"IF({adds_something}, 1 / {cell[p, p]}, 0D)"
             reduced = {
                 (i, j): f"{cell[i, j]} - {cell[p, i]} * {cell[p, j]} * {scale} AS _cell_{p}_{i}_{j}"
                 for i in range(p + 1, last)

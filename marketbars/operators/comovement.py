@@ -57,7 +57,7 @@ class Search:
         return min(range(_MAX_BITS + 1), key=cost) if self.miss_rate else 0
 
 
-NEARLY_ALL = Search(miss_rate=0.01)
+NEARLY_ALL = Search(miss_rate=0.001)
 ALL = Search(miss_rate=1e-12)
 
 

@@ -113,8 +113,11 @@ class Series:
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
-        parts = (part for part in (self.short, self.long) if part is not None)
-        return union_all(part.drop(_POSITION, RANGE_COLUMN) for part in parts)
+        return self.per_stock(lambda rows: rows.drop(_POSITION, RANGE_COLUMN))
+
+    def per_stock(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of a computation that keeps stocks apart; short histories need no shuffle."""
+        return union_all(summarize(part) for part in (self.short, self.long) if part is not None)
 
     def _whole_history(self) -> WindowSpec:
         return Window.partitionBy("symbol").orderBy(*self.order)

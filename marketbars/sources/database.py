@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.runtime import is_local
@@ -52,11 +52,10 @@ class Database:
     def scan(self, name: str, split_by: str) -> DataFrame:
         """A whole table, read in parallel ranges of the integer column ``split_by``."""
         column = self._quoted(split_by)
-        low = self._number(f"SELECT MIN({column}) FROM {name}")
-        high = self._number(f"SELECT MAX({column}) FROM {name}")
+        low, high = self._answer(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}")
         properties = {"fetchsize": "10000", **self.options}
         return self.spark.read.jdbc(
-            self.url, name, split_by, low, high, self.connections, properties=properties
+            self.url, name, split_by, low or 0, high or 0, self.connections, properties=properties
         )
 
     def load(
@@ -73,10 +72,9 @@ class Database:
         self._append(tagged.where("false"), name, column_types)
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
-            with self._statement() as statement:
-                statement.executeUpdate(f"DELETE {of_this_load}")
+            self._execute(f"DELETE {of_this_load}")
             self._append(tagged, name, column_types)
-            if self._number(f"SELECT COUNT(*) {of_this_load}") == expected:
+            if self._answer(f"SELECT COUNT(*) AS n_rows {of_this_load}")[0] == expected:
                 return
         raise RuntimeError(f"load {load_id} of {name} did not end with its {expected} rows")
 
@@ -90,20 +88,16 @@ class Database:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
-    def _number(self, query: str) -> int:
-        """The integer that a query gives; 0 for null."""
-        with self._statement() as statement:
-            result = statement.executeQuery(query)
-            result.next()
-            return result.getLong(1)
+    def _answer(self, query: str) -> Row:
+        return self.table(f"({query}) answer").first()
 
-    @contextmanager
-    def _statement(self) -> Iterator:
+    def _execute(self, statement: str) -> None:
+        """Spark's JDBC source can only read and insert, so this takes a connection of its own."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            yield connection.createStatement()
+            connection.createStatement().executeUpdate(statement)
 
 
 @contextmanager

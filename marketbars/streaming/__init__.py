@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep tables current and resume after a stop."""
+"""Structured Streaming jobs that keep tables current and resume after a stop.
+
+A job is built on an ``output`` folder for its tables and its checkpoint. ``start`` takes the input
+stream and returns the running query, and ``read`` or the job's tables give the result so far.
+"""

@@ -19,7 +19,7 @@ from marketbars.sources.buckets import Buckets
 from marketbars.sources.tables import ACTION, DELETED, UPDATED, ParquetTable
 from marketbars.sources.topics import Topic
 from marketbars.streaming.repeats import drop_repeats
-from marketbars.streaming.runner import BatchHandler, for_each_batch
+from marketbars.streaming.runner import BatchHandler, for_each_batch, rereading
 
 
 class FileMonitor:
@@ -46,7 +46,7 @@ class FileMonitor:
             )
         )
         new = drop_repeats(findings, ["notice_id", "record_no", *FILE_KEY])
-        return for_each_batch(new, self._record, self.output, interval)
+        return for_each_batch(new, rereading(self._record), self.output, interval)
 
     def _record(self, findings: DataFrame, load: str) -> None:
         files = findings.where("reason IS NULL").select(*FILE_KEY)
@@ -96,7 +96,7 @@ class FolderWatcher:
 
     def start(self, interval: str | None = None, **source_options: str) -> StreamingQuery:
         files = self.buckets.watch_csv_files(**source_options)
-        return for_each_batch(files, self._ingest, self.output, interval)
+        return for_each_batch(files, rereading(self._ingest), self.output, interval)
 
     def _ingest(self, files: DataFrame, load: str) -> None:
         self.raw_rows.append(text_rows(self.buckets.pieces(files)), load)

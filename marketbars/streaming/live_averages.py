@@ -48,7 +48,7 @@ class LiveAverages:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _append(self, both: DataFrame, load: str) -> None:
+    def _append(self, both: DataFrame, load: str) -> bool:
         """Every new bar has one row, and an accepted one a second row with its means."""
         # A NaN comes back from pandas as null; the depth tells it from a mean that is missing.
         means = (
@@ -57,7 +57,7 @@ class LiveAverages:
             for name in (sma_column(measure, period) for measure in MEASURES)
         )
         is_late = (F.count("depth") == 0).alias("is_late")
-        self.table.append(both.groupBy(*BAR_FIELDS).agg(is_late, *means), load)
+        return self.table.append(both.groupBy(*BAR_FIELDS).agg(is_late, *means), load)
 
 
 @dataclass(frozen=True)

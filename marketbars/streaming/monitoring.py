@@ -11,7 +11,7 @@ from marketbars.operators.notifications import filter_created, notification_reco
 from marketbars.runtime import in_parallel, materialize, union_all
 from marketbars.sources.tables import ACTION, DELETED, INSERTED, UPDATED, ParquetTable
 from marketbars.streaming.repeats import thin_out
-from marketbars.streaming.runner import for_each_batch
+from marketbars.streaming.runner import for_each_batch, rereading
 
 STALE_DAYS = 2
 
@@ -156,7 +156,8 @@ class UploadNoticeMatch:
             f" AND sent_at <= uploaded_at + INTERVAL {self.hours} HOURS"
         )
         matches = waiting.join(announcements, is_timely).select(*self.table.columns)
-        return for_each_batch(union_all([uploads, matches]), self._record, self.output, interval)
+        outcomes = union_all([uploads, matches])
+        return for_each_batch(outcomes, rereading(self._record), self.output, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -20,7 +20,7 @@ from marketbars.runtime import materialize, union_all
 from marketbars.schema import PERIODS
 from marketbars.sources.tables import ParquetTable
 from marketbars.streaming.in_order import follow_stocks, last_means
-from marketbars.streaming.runner import for_each_batch
+from marketbars.streaming.runner import for_each_batch, rereading
 
 # A larger log return is a split or a bad print, and is not learnt from. Features are cut off at it.
 MAX_MOVE = 0.4
@@ -51,7 +51,7 @@ class OnlineForecast:
         fields = ", ".join(f"{name} DOUBLE" for name in described)
         bars = follow_stocks(priced, ["close"], max(PERIODS), _trends_and_moves, fields)
         dated = bars.withColumn("day", utc_day(F.col("published_at")))
-        return for_each_batch(dated, self._advance, self.output, interval)
+        return for_each_batch(dated, rereading(self._advance), self.output, interval)
 
     def read(self) -> DataFrame:
         return self.forecasts.read()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketbars.runtime import cached, default_settings, scratch_space
 
-BatchHandler = Callable[[DataFrame, str], object]
+BatchHandler = Callable[[DataFrame, str], bool | None]
 
 # State that grows with the bars belongs on the executors' disks, not on their heaps.
 STATE_SETTINGS = {
@@ -29,7 +29,7 @@ def for_each_batch(
     interval: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle(batch, load)`` on every batch that has rows.
+    """Call ``handle(batch, load)`` on every batch. It returns False if it left the batch unread.
 
     ``load`` names the batch. It is the same when a batch is replayed after a failure and differs
     between streams, so a table can tell from it what it already has.
@@ -38,15 +38,26 @@ def for_each_batch(
     def on_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with scratch_space(spark), cached(batch):
-            # Counting runs the whole batch once, which a stream needs in order to save its state.
-            if batch.count():
-                handle(batch, f"{stream_id}-{number}")
+        with scratch_space(spark):
+            if handle(batch, f"{stream_id}-{number}") is False:
+                # A stream saves its state only when the whole batch has run.
+                batch.write.format("noop").mode("append").save()
 
     with default_settings(rows.sparkSession, STATE_SETTINGS):
         return _writer(rows, output, interval).outputMode(mode).foreachBatch(on_batch).start()
 
 
+def rereading(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads its batch several times: run the batch once, and skip empty ones."""
+
+    def on_cached(batch: DataFrame, load: str) -> None:
+        with cached(batch):
+            if batch.count():
+                handle(batch, load)
+
+    return on_cached
+
+
 def append_to_parquet(
     rows: DataFrame, output: str, table: str, interval: str | None = None
 ) -> StreamingQuery:
