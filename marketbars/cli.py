@@ -11,7 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.jobs.csv_loads import backfill_sma_tables, build_stock_reports, file_bars
 from marketbars.jobs.current_bars import CurrentBars
-from marketbars.jobs.database_sync import DatabaseAverages, import_stock_table, storable_averages
+from marketbars.jobs.database_sync import (
+    DatabaseAverages,
+    export_stock_table,
+    import_stock_table,
+    storable_averages,
+)
 from marketbars.jobs.lookup_service import answer_requests, export_payloads
 from marketbars.jobs.quarantine import sort_messages
 from marketbars.jobs.sma_tables import SmaTables
@@ -239,7 +244,7 @@ def payloads(spark: SparkSession, args: Args) -> None:
 
 
 @command("bars", "table", "first", "last", "load-id")
-def to_database(spark: SparkSession, args: Args) -> None:
+def averages_to_database(spark: SparkSession, args: Args) -> None:
     """Append the moving averages of a date range to three database tables."""
     tables = DatabaseAverages(_database(spark), args.table)
     with scratch_space(spark):
@@ -248,8 +253,14 @@ def to_database(spark: SparkSession, args: Args) -> None:
         tables.append(averaged.where(in_range), args.load_id)
 
 
+@command("bars", "table")
+def bars_to_database(spark: SparkSession, args: Args) -> None:
+    """Fill a database's stock table from a typed table with a bar_id, for SQL users."""
+    export_stock_table(spark.read.parquet(args.bars), _database(spark), args.table)
+
+
 @command("table", "output")
-def from_database(spark: SparkSession, args: Args) -> None:
+def bars_from_database(spark: SparkSession, args: Args) -> None:
     """Copy a database's stock table to Parquet."""
     import_stock_table(_database(spark), args.table, args.output)
 

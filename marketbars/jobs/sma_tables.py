@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import clean_bars
+from marketbars.operators.cleaning import drop_incomplete
 from marketbars.operators.moving_averages import moving_averages, period_columns
 from marketbars.operators.revisions import (
     MONTH_COUNTS_SCHEMA,
@@ -57,7 +57,7 @@ class SmaTables:
     def rebuild(self, rows: DataFrame, load: str | None = None) -> None:
         """Replace the tables' content by the averages of the distinct complete bars in ``rows``."""
         with scratch_space(self.spark):
-            averaged = materialize(moving_averages(Series.of_clean_bars(rows), self.periods).rows())
+            averaged = materialize(moving_averages(Series.of(rows), self.periods).rows())
             self._write_all(
                 lambda n: self.tables[n].replace(averaged.selectExpr(*period_columns(n)), load),
                 lambda: self.counts.replace(month_counts(averaged), load),
@@ -66,7 +66,7 @@ class SmaTables:
     def add(self, rows: DataFrame, load: str) -> None:
         """Insert the complete bars that the tables lack, and repair the means that cover them."""
         with scratch_space(self.spark):
-            arrived = materialize(clean_bars(rows))
+            arrived = materialize(drop_incomplete(rows).select(*BAR_FIELDS))
             stored, counts = self._bars(before=load), self.counts.read(before=load)
             revised = materialize(revised_averages(stored, counts, arrived, self.periods))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import RELATIVE_TOLERANCE, is_finite
+from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.joins import join_lookup
-from marketbars.operators.series import split_clean_bars
+from marketbars.operators.series import split_by_length
 from marketbars.runtime import materialize, union_all
 
 DEVIATIONS = 3
@@ -24,7 +25,7 @@ def clipped_means(rows: DataFrame) -> DataFrame:
     An ordinary stock's year is clipped in one go. A long history never meets in one task: each
     pass over it is an aggregation of its own.
     """
-    short, long = split_clean_bars(rows)
+    short, long, _ = split_by_length(rows, clean_bars)
     parts = ((short, _clip_in_memory), (long, _clip_in_passes))
     return union_all(clip(_values(bars)) for bars, clip in parts if bars is not None)
 

@@ -12,21 +12,21 @@ from marketbars.schema import BAR_FIELDS
 RANGE_COLUMN = "_range"
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, ranges: int | None = None
+) -> DataFrame:
     """Add each row's position in ``order`` as ``name``, and the sorted range it fell into.
 
     The rows are sorted into ranges and written down, which fixes the ranges for good. A position
     is the row's place in its range plus the size of all earlier ranges; only one count per range
     is collected.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({RANGE_COLUMN: F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    ranges = sorted(ranged.groupBy(RANGE_COLUMN).agg(F.min(name), F.count("*")).collect())
-    starts = accumulate((size for _, _, size in ranges), initial=start)
-    shifts = {number: first - serial for (number, serial, _), first in zip(ranges, starts)}
+    cut = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
+    places = {RANGE_COLUMN: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranged = materialize(cut.sortWithinPartitions(*order).withColumns(places))
+    summaries = sorted(ranged.groupBy(RANGE_COLUMN).agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in summaries), initial=start)
+    shifts = {number: first - serial for (number, serial, _), first in zip(summaries, starts)}
     by_range = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
     return ranged.withColumn(name, F.col(name) + F.expr(f"array({by_range})[{RANGE_COLUMN}]"))
 

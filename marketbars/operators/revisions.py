@@ -40,19 +40,18 @@ def revised_averages(
     arrived: DataFrame,
     periods: Sequence[int] = PERIODS,
 ) -> DataFrame:
-    """The bars whose averages change when the distinct bars ``arrived`` join the ``stored`` ones.
+    """The bars whose averages change when the complete bars ``arrived`` join the ``stored`` ones.
 
     ``stored_counts`` are the ``month_counts`` of the stored bars. ``action_<period>`` is inserted
     for a bar that was not stored, updated for one whose mean covers such a bar, and else null.
     """
     reach = max(periods) - 1
-    months = union_all([stored_counts, month_counts(arrived).withColumn("wanted", F.lit(True))])
-    near = _in_months(stored, _months_in_reach(months, before=reach, after=reach))
-    bars = (
-        union_all([near.withColumn("is_stored", F.lit(True)), arrived])
-        .groupBy(*BAR_FIELDS)
-        .agg((F.count("is_stored") == 0).alias("is_new"))
-    )
+    counts = union_all([stored_counts, month_counts(arrived).withColumn("wanted", F.lit(True))])
+    months = _months_in_reach(counts, before=reach, after=reach)
+    bars = union_all([_in_months(stored, months).withColumn("is_stored", F.lit(True)), arrived])
+
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*BAR_FIELDS).agg((F.count("is_stored") == 0).alias("is_new"))
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
         placed = rows.withColumn("place", F.row_number().over(window))
@@ -67,7 +66,8 @@ def revised_averages(
         return F.when(F.col("is_new"), INSERTED).when(covers_new, UPDATED)
 
     actions = {action_column(period): action(period) for period in periods}
-    revised = Series.of(materialize(bars)).slide(step, before=reach).rows().withColumns(actions)
+    series = Series.of(bars, merge_copies, weights=months)
+    revised = series.slide(step, before=reach).rows().withColumns(actions)
     return revised.where(F.coalesce(*actions).isNotNull()).drop("since_new")
 
 
@@ -84,7 +84,7 @@ def averages_between(
     months = month_counts(complete.select("symbol", "trade_date").distinct())
     months = months.withColumn("wanted", F.col("month") >= first.replace(day=1))
     near = _in_months(complete, _months_in_reach(months, before=max(periods) - 1, after=0))
-    averaged = moving_averages(Series.of_clean_bars(near), periods).rows()
+    averaged = moving_averages(Series.of(near), periods).rows()
     return averaged.where(F.col("trade_date") >= first)
 
 
@@ -102,17 +102,16 @@ def _months_in_reach(months: DataFrame, before: int, after: int) -> DataFrame:
     end, start = F.col("end"), F.col("end") - F.col("n_bars")
     since_wanted = start - F.max(F.when(F.col("wanted"), end)).over(forwards)
     until_wanted = F.min(F.when(F.col("wanted"), start)).over(backwards) - end
-    return (
+    return materialize(
         totals.withColumn("end", F.sum("n_bars").over(forwards))
         .withColumn("in_reach", (since_wanted < after) | (until_wanted < before))
         .where("in_reach")
-        .select(*MONTH_KEY)
+        .select(*MONTH_KEY, "n_bars")
     )
 
 
 def _in_months(bars: DataFrame, months: DataFrame) -> DataFrame:
     """The bars of these stock months. The plain date filter lets the scan skip older files."""
-    months = materialize(months)
     (earliest,) = months.agg(F.min("month")).first()
     recent = _with_month(bars.where(F.col("trade_date") >= F.lit(earliest)))
     return join_lookup(recent, months, MONTH_KEY, "semi").drop("month")

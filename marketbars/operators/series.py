@@ -7,92 +7,97 @@ counts the rows per stock first and treats the two kinds differently:
 * An ordinary stock is one window partition. All its steps share a single shuffle and sort.
 * A long history is numbered by a range sort and cut into blocks of equal size, however its rows
   fall on dates. Each block also gets a copy of the rows that its windows reach outside of it.
+
+The counts also set the number of tasks. Left to go by bytes, adaptive execution would merge the
+blocks of a busy stock again, because its bars compress so well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import clean_bars
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.numbering import RANGE_COLUMN, number_rows
-from marketbars.runtime import group_row_limit, union_all
-from marketbars.schema import BAR_ORDER
+from marketbars.runtime import group_row_limit, materialize, tasks_for, union_all
+from marketbars.schema import BAR_FIELDS, BAR_ORDER
 
+Change = Callable[[DataFrame], DataFrame]
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
 MAX_LISTED_SYMBOLS = 1_000
-_BLOCKS_PER_LIMIT = 5
+_BLOCKS_PER_LIMIT = 10
 _POSITION = "_position"
 _BLOCK = "_block"
 
 
-def split_by_length(rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of stocks that fit one task and the rows of those that don't; None for no rows.
+class Histories(NamedTuple):
+    """The stocks that fit one task, and those that don't with their rows; None for no stocks."""
 
-    If there are too many long histories to list, all stocks are treated as long.
-    """
-    too_long = F.col("count") > group_row_limit(rows.sparkSession)
-    lengths = rows.where(F.col("symbol").isNotNull()).groupBy("symbol").count()
-    symbols = [row.symbol for row in lengths.where(too_long).take(MAX_LISTED_SYMBOLS + 1)]
-    if not symbols:
-        return rows, None
-    if len(symbols) > MAX_LISTED_SYMBOLS:
-        return None, rows
-    is_long = F.col("symbol").isin(symbols)
-    return rows.where(~is_long), rows.where(is_long)
+    short: DataFrame | None
+    long: DataFrame | None
+    long_rows: int
 
 
-def split_clean_bars(rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """Like ``split_by_length``, for the distinct complete bars among typed rows.
+def split_by_length(
+    rows: DataFrame, prepare: Change, weights: DataFrame | None = None
+) -> Histories:
+    """Tell the long histories from the short ones, and ``prepare`` both.
 
-    Short histories lose their repeats after the shuffle by stock, which later steps then reuse.
+    Short histories are shuffled by stock first, so ``prepare`` can group them without another
+    shuffle. ``weights`` spares the counting pass: rows of ``symbol`` and ``n_bars`` that add up to
+    at least each stock's rows. If too many histories are long to list, all are treated as long.
     """
-    short, long = split_by_length(rows)
-    return (
-        None if short is None else clean_bars(short.repartition("symbol")),
-        None if long is None else clean_bars(long),
-    )
+    spark = rows.sparkSession
+    weights = rows.selectExpr("symbol", "1 AS n_bars") if weights is None else weights
+    lengths = weights.dropna(subset="symbol").groupBy("symbol").agg(F.sum("n_bars").alias("length"))
+    long_symbol = F.when(F.col("length") > group_row_limit(spark), F.col("symbol"))
+    long_lengths = dict(lengths.groupBy(long_symbol).sum("length").take(MAX_LISTED_SYMBOLS + 2))
+    short_tasks = tasks_for(spark, long_lengths.pop(None, 0))
+    if not long_lengths:
+        return Histories(prepare(rows.repartition(short_tasks, "symbol")), None, 0)
+    if len(long_lengths) > MAX_LISTED_SYMBOLS:
+        return Histories(None, prepare(rows), lengths.agg(F.sum("length")).first()[0])
+    is_long = F.col("symbol").isin(list(long_lengths))
+    short = rows.where(~is_long).repartition(short_tasks, "symbol")
+    return Histories(prepare(short), prepare(rows.where(is_long)), sum(long_lengths.values()))
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in ``order`` per stock: ``short`` histories as they are, ``long`` ones numbered."""
+    """Distinct bars in order per stock: ``short`` histories as they are, ``long`` ones numbered."""
 
     short: DataFrame | None
     long: DataFrame | None
-    order: tuple[str, ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, order: tuple[str, ...] = BAR_ORDER) -> Series:
-        """A series of rows that ``symbol`` and ``order`` already tell apart."""
-        return cls(*split_by_length(rows), order)._renumbered()
+    long_tasks: int
 
     @classmethod
-    def of_clean_bars(cls, rows: DataFrame) -> Series:
-        """A series of the distinct complete bars among typed rows."""
-        return cls(*split_clean_bars(rows), BAR_ORDER)._renumbered()
-
-    def map(self, change: Callable[[DataFrame], DataFrame]) -> Series:
-        """Add or drop columns row by row."""
-        return self._each(change, change)
+    def of(
+        cls, rows: DataFrame, prepare: Change = clean_bars, weights: DataFrame | None = None
+    ) -> Series:
+        """The distinct complete bars among typed rows; see ``split_by_length`` for the options."""
+        short, long, long_rows = split_by_length(rows, prepare, weights)
+        tasks = tasks_for(rows.sparkSession, long_rows)
+        return cls(short, None if long is None else _with_positions(long, tasks), tasks)
 
     def slide(self, step: Step, before: int = 0, after: int = 0) -> Series:
         """Add columns with ``step(rows, window)``, whose frames reach this many rows each way."""
 
         def over_blocks(rows: DataFrame) -> DataFrame:
-            size = max(_block_rows(rows.sparkSession), before, after)
+            size = max(group_row_limit(rows.sparkSession) // _BLOCKS_PER_LIMIT, before, after, 1)
             first = F.expr(f"greatest({_POSITION} - {after}, 0) DIV {size}")
             last = F.expr(f"({_POSITION} + {before}) DIV {size}")
             blocks = rows.withColumn(_BLOCK, F.explode(F.sequence(first, last)))
+            blocks = blocks.repartition(self.long_tasks, "symbol", _BLOCK)
             stepped = step(blocks, Window.partitionBy("symbol", _BLOCK).orderBy(_POSITION))
             return stepped.where(f"{_BLOCK} = {_POSITION} DIV {size}").drop(_BLOCK)
 
-        return self._each(lambda rows: step(rows, self._whole_history()), over_blocks)
+        return self._each(lambda rows: step(rows, _whole_history()), over_blocks)
 
     def numbered(self, name: str) -> Series:
         """Add each row's position in its stock, from 1."""
@@ -104,33 +109,33 @@ class Series:
             joined = join_lookup(rows, starts, keys)
             return joined.withColumn(name, F.col(_POSITION) - F.col(name) + 1)
 
-        row_number = F.row_number().over(self._whole_history()).cast("bigint")
+        row_number = F.row_number().over(_whole_history()).cast("bigint")
         return self._each(lambda rows: rows.withColumn(name, row_number), from_positions)
 
     def keep(self, condition: Column) -> Series:
         """Keep some rows. They become each other's neighbours in later steps."""
-        return self.map(lambda rows: rows.where(condition))._renumbered()
+        return self._each(
+            lambda rows: rows.where(condition),
+            lambda rows: _with_positions(materialize(rows.where(condition))),
+        )
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
         return self.per_stock(lambda rows: rows.drop(_POSITION, RANGE_COLUMN))
 
-    def per_stock(self, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def per_stock(self, summarize: Change) -> DataFrame:
         """The result of a computation that keeps stocks apart; short histories need no shuffle."""
         return union_all(summarize(part) for part in (self.short, self.long) if part is not None)
 
-    def _whole_history(self) -> WindowSpec:
-        return Window.partitionBy("symbol").orderBy(*self.order)
-
-    def _renumbered(self) -> Series:
-        order = ("symbol", *self.order)
-        return self._each(lambda rows: rows, lambda rows: number_rows(rows, order, _POSITION, 0))
-
-    def _each(self, on_short: Callable, on_long: Callable) -> Series:
+    def _each(self, on_short: Change, on_long: Change) -> Series:
         short = None if self.short is None else on_short(self.short)
         long = None if self.long is None else on_long(self.long)
-        return Series(short, long, self.order)
+        return replace(self, short=short, long=long)
+
+
+def _with_positions(rows: DataFrame, ranges: int | None = None) -> DataFrame:
+    return number_rows(rows, BAR_FIELDS, _POSITION, start=0, ranges=ranges)
 
 
-def _block_rows(spark: SparkSession) -> int:
-    return max(group_row_limit(spark) // _BLOCKS_PER_LIMIT, 1)
+def _whole_history() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy(*BAR_ORDER)

@@ -41,7 +41,7 @@ def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_series(spark: SparkSession, data_dir: str) -> Series:
     """The distinct complete bars of the typed table, in order per stock."""
-    return Series.of_clean_bars(stored_rows(spark, data_dir))
+    return Series.of(stored_rows(spark, data_dir))
 
 
 STORED_BARS_SQL = f"bars AS (SELECT DISTINCT {FIELDS_SQL} FROM stock_bars WHERE {IS_COMPLETE_SQL})"

@@ -23,11 +23,11 @@ from marketbars.plans.common import (
     csv_buckets,
     topic_messages,
 )
-from marketbars.plans.notifications import ITEMS_SQL, deliveries, file_manifest
+from marketbars.plans.notifications import ITEMS_SQL, file_manifest
 from marketbars.runtime import new_folder
 from marketbars.schema import BAR_ORDER, FILE_KEY, MAX_SYMBOL_LENGTH, TEXT_COLUMNS
 from marketbars.sources.buckets import Buckets
-from marketbars.sources.dataset import read_for_parsing
+from marketbars.sources.dataset import read_for_parsing, read_table
 from marketbars.sources.replay import replay_notices, replay_uploads
 from marketbars.sources.topics import FolderTopic, as_text
 from marketbars.streaming.file_feed import FilePublisher, FolderWatcher
@@ -74,7 +74,7 @@ def publish_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row of each announced CSV file once; gives the messages and their fields."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     publisher = FilePublisher(csv_buckets(spark, data_dir), topic, new_folder(spark, "publisher"))
-    replay_notices(deliveries(spark, data_dir), publisher.start)
+    replay_notices(read_table(spark, data_dir, "queue_messages"), publisher.start)
     return decode_messages(as_text(topic.read())).select("message_key", "payload", *_VALUE_TEXTS)
 
 
@@ -82,7 +82,7 @@ def notifications_to_sma_tables(spark: SparkSession, data_dir: str) -> DataFrame
     """Run the whole chain from upload notices to the three moving-average tables."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     pipeline = Pipeline(csv_buckets(spark, data_dir), topic, new_folder(spark, "pipeline"))
-    replay_notices(deliveries(spark, data_dir), pipeline.start)
+    replay_notices(read_table(spark, data_dir, "queue_messages"), pipeline.start)
     return pipeline.read()
 
 

@@ -121,7 +121,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_new_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the queue as a stream and keep a manifest that lists every new CSV file once."""
     monitor = FileMonitor(spark, new_folder(spark, "monitor"))
-    replay_notices(deliveries(spark, data_dir), monitor.start)
+    replay_notices(read_table(spark, data_dir, "queue_messages"), monitor.start)
     return monitor.manifest.read()
 
 
@@ -131,7 +131,7 @@ MANIFEST_SQL = f"WITH {ITEMS_SQL} SELECT DISTINCT bucket, object_key FROM listin
 def bucket_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an inventory of the present objects from the stream of creations and removals."""
     inventory = BucketInventory(spark, new_folder(spark, "inventory"))
-    replay_notices(deliveries(spark, data_dir), inventory.start)
+    replay_notices(read_table(spark, data_dir, "queue_messages"), inventory.start)
     return inventory.objects.read()
 
 

@@ -15,9 +15,8 @@ from marketbars.plans.common import (
     PERIODS_SQL,
     SMA_TABLES_SQL,
     side_sql,
-    topic_messages,
 )
-from marketbars.plans.notifications import ITEMS_SQL, deliveries
+from marketbars.plans.notifications import ITEMS_SQL
 from marketbars.runtime import new_folder
 from marketbars.schema import WIDE_SMA_COLUMNS
 from marketbars.sources.dataset import read_table
@@ -48,7 +47,7 @@ bars AS (SELECT * FROM seen WHERE newest IS NULL OR trade_date > newest), {AVERA
 def _after_replay(job_type: type, spark: SparkSession, data_dir: str, **settings):
     """A new job of this type, after it has consumed the whole topic."""
     job = job_type(spark, new_folder(spark, "stream"), **settings)
-    replay_messages(topic_messages(spark, data_dir), job.start)
+    replay_messages(read_table(spark, data_dir, "bar_messages"), job.start)
     return job
 
 
@@ -120,7 +119,7 @@ def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = TopicArchive(spark, new_folder(spark, "archive"))
     # The first run ends at the downtime, the second catches up, and the third finds nothing new.
     cuts = [int(instant.timestamp()) * SECOND_MICROS for instant in (DOWNTIME_START, _END_OF_TIME)]
-    replay_messages(topic_messages(spark, data_dir), archive.start, cuts)
+    replay_messages(read_table(spark, data_dir, "bar_messages"), archive.start, cuts)
     return archive.read().selectExpr(
         "message_id",
         "published_at",
@@ -197,7 +196,7 @@ def stream_upload_notice_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match uploads with notices as both stream in, to spot those not announced within an hour."""
     match = UploadNoticeMatch(spark, new_folder(spark, "match"))
     uploads = read_table(spark, data_dir, "bucket_objects")
-    replay_uploads_with_notices(uploads, deliveries(spark, data_dir), match.start)
+    replay_uploads_with_notices(uploads, read_table(spark, data_dir, "queue_messages"), match.start)
     return match.read()
 
 

@@ -21,6 +21,8 @@ GROUP_ROWS_SETTING = "spark.marketbars.maxGroupRows"
 
 # More bars than a century of daily trading gives one stock.
 DEFAULT_GROUP_ROWS = 50_000
+_MIN_TASK_ROWS = 5_000
+_FULL_TASK_ROWS = 500_000
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -116,10 +118,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of costly parsing; large scans stay put."""
+def spread(rows: DataFrame, parts: int = 1) -> DataFrame:
+    """Give every core a share of a small scan ahead of costly parsing; large scans stay put.
+
+    ``parts`` says that the rows will be worked on in this many portions, one after the other.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores * parts else rows
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for these rows to fill the cores, up to the session's shuffle partitions."""
+    to_fill_cores = min(n_rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
+    wanted = max(to_fill_cores, n_rows // _FULL_TASK_ROWS, 1)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

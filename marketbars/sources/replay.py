@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketbars.operators.uploads import first_uploads, last_uploads
-from marketbars.runtime import materialize, new_folder, scratch_space
+from marketbars.runtime import materialize, new_folder, scratch_space, spread
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.dataset import NOTICE_SCHEMA, UPLOAD_LOG_SCHEMA
 from marketbars.sources.inbox import Inbox
@@ -45,7 +45,7 @@ def replay_messages(messages: DataFrame, job: StreamJob, cuts: Sequence[int] | N
     cuts = even_cuts(messages, "published_at") if cuts is None else cuts
     with scratch_space(spark):
         topic = FolderTopic(spark, new_folder(spark, "topic"))
-        for wave in in_waves(messages, "published_at", cuts):
+        for wave in in_waves(spread(messages, parts=len(cuts) + 1), "published_at", cuts):
             topic.publish(wave)
             job(topic.subscribe()).awaitTermination()
 
@@ -55,7 +55,7 @@ def replay_notices(notices: DataFrame, job: StreamJob) -> None:
     spark = notices.sparkSession
     with scratch_space(spark):
         queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
-        for wave in in_waves(notices, "sent_at", even_cuts(notices, "sent_at")):
+        for wave in in_waves(spread(notices, WAVES), "sent_at", even_cuts(notices, "sent_at")):
             queue.deliver(wave)
             job(queue.stream()).awaitTermination()
 
@@ -68,7 +68,7 @@ def replay_uploads_with_notices(uploads: DataFrame, notices: DataFrame, job: Str
     with scratch_space(spark):
         log = Inbox(spark, new_folder(spark, "uploads"), UPLOAD_LOG_SCHEMA)
         queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
-        for uploaded, sent in zip(logged, in_waves(notices, "sent_at", cuts)):
+        for uploaded, sent in zip(logged, in_waves(spread(notices, WAVES), "sent_at", cuts)):
             log.deliver(uploaded)
             queue.deliver(sent)
             job(log.stream(), queue.stream()).awaitTermination()

@@ -5,7 +5,7 @@ each stock has a watermark of its own, the newest date among its bars, and a bus
 any number of bars waiting. So they wait in a table, with the last released bars before them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,61 +51,63 @@ class SettledAverages:
         return self.table.read()
 
     def _advance(self, messages: DataFrame, load: str) -> None:
-        # A held bar has nulls for its arrival, which sort before that of any message.
-        rows = union_all([messages, self.held.read(before=load)])
-        bars = materialize(
-            rows.groupBy(*BAR_FIELDS).agg(
-                F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"),
-                F.bool_or("is_released").alias("is_released"),
-            )
-        )
-        kept = (
-            join_lookup(bars, self._deadlines(bars), _DAY_KEY)
-            .where("deadline IS NULL OR arrival <= deadline")
-            .selectExpr(*BAR_FIELDS, "is_released", "deadline IS NOT NULL AS is_final")
-        )
-        self._release(kept, load)
-
-    def _deadlines(self, bars: DataFrame) -> DataFrame:
-        """Per date of a stock with new bars: the first arrival that closed the date, if any did."""
+        arrived = materialize(messages.withColumn("arrival", F.struct(*ARRIVAL_ORDER)))
+        held = self.held.read(before=load)
+        days = materialize(self._days(arrived, held))
+        in_time = F.expr("deadline IS NULL OR arrival < deadline")
+        kept = join_lookup(arrived, days, _DAY_KEY).where(in_time)
+        affected = join_lookup(held, days.select("symbol", "newest").distinct(), ["symbol"])
+        is_final = F.datediff("newest", "trade_date") >= self.lateness_days
+        self._release(union_all([kept, affected]).withColumn("is_final", is_final), load, days)
+
+    def _days(self, arrived: DataFrame, held: DataFrame) -> DataFrame:
+        """Per date of a stock with new bars: its ``deadline``, the first arrival that closed it.
+
+        The held bars count as one row on their newest date, with an arrival before all others.
+        """
+        earliest = F.struct(*(F.lit(None).alias(name) for name in ARRIVAL_ORDER))
+        n_bars = F.count("*").alias("n_bars")
+        new = arrived.groupBy(*_DAY_KEY).agg(F.min("arrival").alias("first"), n_bars)
+        old = held.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"), n_bars)
         stock = Window.partitionBy("symbol")
         closing = stock.orderBy(F.desc(F.unix_date("trade_date")))
         closing = closing.rangeBetween(Window.unboundedPreceding, -self.lateness_days)
         return (
-            bars.groupBy(*_DAY_KEY)
-            .agg(F.min("arrival").alias("arrival"), F.bool_or(_is_new()).alias("has_news"))
+            union_all([new, old.join(new, "symbol", "semi").withColumn("first", earliest)])
+            .groupBy(*_DAY_KEY)
+            .agg(F.min("first").alias("first"), F.sum("n_bars").alias("n_bars"))
             .select(
                 *_DAY_KEY,
-                F.min("arrival").over(closing).alias("deadline"),
-                F.bool_or("has_news").over(stock).alias("has_news"),
+                "n_bars",
+                F.min("first").over(closing).alias("deadline"),
+                F.max("trade_date").over(stock).alias("newest"),
             )
-            .where("has_news")
-            .drop("has_news")
         )
 
-    def _release(self, bars: DataFrame, load: str) -> None:
+    def _release(self, bars: DataFrame, load: str, weights: DataFrame | None = None) -> None:
         """Append the bars that have become final, and hold those that later means will need."""
 
+        def merge_copies(rows: DataFrame) -> DataFrame:
+            is_released = F.bool_or("is_released").alias("is_released")
+            return rows.groupBy(*BAR_FIELDS, "is_final").agg(is_released)
+
         def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
             is_spent = F.lead("is_final", _REACH, False).over(window)
             return trailing_means(rows.withColumn("is_spent", is_spent), window)
 
+        # Only a bar that was held before says whether it is released.
+        is_new = F.col("is_released").isNull()
         is_due = F.col("is_final") & ~F.col("is_released").eqNullSafe(True)
         action = (
-            F.when(_is_new(), F.when(~F.col("is_spent"), INSERTED))
+            F.when(is_new, F.when(~F.col("is_spent"), INSERTED))
             .when(F.col("is_spent"), DELETED)
             .otherwise(UPDATED)
         )
-        averaged = Series.of(bars).slide(step, before=_REACH, after=_REACH).rows()
-        changed = materialize(averaged.where(is_due | _is_new() | F.col("is_spent")))
+        series = Series.of(bars, merge_copies, weights).slide(step, before=_REACH, after=_REACH)
+        changed = materialize(series.rows().where(is_due | is_new | F.col("is_spent")))
         held = changed.withColumn(ACTION, action).withColumn("is_released", F.col("is_final"))
         in_parallel(
             self.spark,
             lambda: self.table.append(changed.where(is_due), load),
             lambda: self.held.upsert(held.dropna(subset=ACTION), load),
         )
-
-
-def _is_new() -> Column:
-    """Only a bar that was held says whether it is released."""
-    return F.col("is_released").isNull()

@@ -6,7 +6,7 @@ import uuid
 import pytest
 
 from marketbars.cli import TOPIC_CONSUMERS, main
-from marketbars.jobs.database_sync import DatabaseAverages, export_stock_table
+from marketbars.jobs.database_sync import DatabaseAverages
 from marketbars.jobs.sma_tables import SmaTables
 from marketbars.sources.database import embedded_database
 from marketbars.sources.topics import FolderTopic
@@ -23,7 +23,8 @@ def run(spark, tmp_path):
     notice = {"notice_id": "n", "sent_at": START.isoformat(), "body": body(record("2024/a b.csv"))}
     (tmp_path / "notices").mkdir()
     (tmp_path / "notices/1.json").write_text(json.dumps(notice))
-    bar_frame(spark, [*BARS, bar("A", 0, 42)]).write.parquet(str(tmp_path / "bars"))
+    stored = bar_frame(spark, [*BARS, bar("A", 0, 42)]).selectExpr("*", "bigint(close) AS bar_id")
+    stored.write.parquet(str(tmp_path / "bars"))
     return lambda command: main([word.replace("@", f"{tmp_path}/") for word in command.split()])
 
 
@@ -79,15 +80,15 @@ def test_republishing_under_one_name_sends_the_bars_once(spark, tmp_path, run):
 
 def test_database_jobs_take_their_connection_from_the_settings(spark, tmp_path, run, setting):
     with pytest.raises(SystemExit, match="jdbc.url"):
-        run("from-database --table stock --output @copy")
+        run("bars-from-database --table stock --output @copy")
     with embedded_database(spark) as database:
         setting("spark.marketbars.jdbc.url", database.url)
-        stored = bar_frame(spark, BARS).selectExpr("*", "bigint(close) AS bar_id")
-        export_stock_table(stored, database, "stock")
-        run("from-database --table stock --output @copy")
-        run("to-database --bars @bars --table sma --first 2024-01-20 --last 2024-01-31 --load-id 1")
+        run("bars-to-database --bars @bars --table stock")
+        run("bars-from-database --table stock --output @copy")
+        load = "--first 2024-01-20 --last 2024-01-31 --load-id 1"
+        run(f"averages-to-database --bars @bars --table sma {load}")
         assert DatabaseAverages(database).read().count() == 9
-    assert spark.read.parquet(f"{tmp_path}/copy/*").count() == 21
+    assert spark.read.parquet(f"{tmp_path}/copy/*").count() == 22
 
 
 def test_a_ready_made_query(spark, tmp_path, run, sample_dir):

@@ -29,7 +29,7 @@ HISTORY = [
 
 
 def full_rebuild(spark, bars):
-    return stack_periods(moving_averages(Series.of_clean_bars(bar_frame(spark, bars))).rows())
+    return stack_periods(moving_averages(Series.of(bar_frame(spark, bars))).rows())
 
 
 def fail(*_):

@@ -19,7 +19,7 @@ from tests.made_up import bar, bar_frame
 @pytest.fixture(params=[50_000, 30], ids=["whole", "split"])
 def series_of(request, spark, setting):
     setting(GROUP_ROWS_SETTING, request.param)
-    return lambda bars: Series.of_clean_bars(bar_frame(spark, Random(0).sample(bars, len(bars))))
+    return lambda bars: Series.of(bar_frame(spark, Random(0).sample(bars, len(bars))))
 
 
 def means_by_close(series: Series, **options) -> dict:

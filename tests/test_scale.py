@@ -13,6 +13,7 @@ from marketbars.operators.comovement import Search
 from marketbars.operators.components import component_roots
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.messages import message_bars
+from marketbars.operators.moving_averages import moving_averages
 from marketbars.plans import averages, reports, stored_bars, trends
 from marketbars.plans.common import topic_messages
 from marketbars.runtime import GROUP_ROWS_SETTING
@@ -86,6 +87,14 @@ def test_no_window_holds_a_long_history_even_if_it_is_all_on_one_day(
     assert result == (5002, 5002, True)
 
 
+def test_the_blocks_of_a_long_history_stay_in_separate_tasks_however_well_they_compress(spark):
+    one = bar_frame(spark, [bar("BUSY", 0, 1)])
+    bars = one.withColumn("volume", F.expr("explode(sequence(1L, 300000L))"))
+    averaged = moving_averages(series.Series.of(bars), [20], ["close"]).rows()
+    per_task = averaged.groupBy(F.spark_partition_id()).agg(F.count("close_sma_20")).collect()
+    assert max(n_rows for _, n_rows in per_task) < 75_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, setting, how):
     setting(GROUP_ROWS_SETTING, 100)
