@@ -22,7 +22,12 @@ from marketbars.jobs.quarantine import sort_messages
 from marketbars.jobs.sma_tables import SmaTables
 from marketbars.jobs.stock_report import StockReport
 from marketbars.jobs.stock_table import StockTable
+from marketbars.models.anomalies import BadPrintModel, deviations
+from marketbars.models.features import trend_features
+from marketbars.models.price_models import NextCloseModel, TrendAheadModel
+from marketbars.models.trend_types import TrendTypes, month_ends
 from marketbars.operators.messages import encode_messages
+from marketbars.operators.series import Series
 from marketbars.runtime import scratch_space
 from marketbars.schema import PERIODS
 from marketbars.sources.buckets import Buckets
@@ -47,6 +52,26 @@ from marketbars.streaming.settled_averages import SettledAverages
 
 Args = argparse.Namespace
 
+TOPIC_CONSUMERS = {
+    "keep-averages": SmaTableKeeper,
+    "archive": TopicArchive,
+    "live-averages": LiveAverages,
+    "crossover-alerts": CrossoverAlerts,
+    "live-report": LiveCalendarReport,
+    "latest-bars": LatestBars,
+    "feed-health": FeedHealth,
+    "silent-stocks": SilentStocks,
+    "online-forecast": OnlineForecast,
+}
+
+# Each kind of model, and how its input follows from the typed table.
+MODELS = {
+    "next-close": (NextCloseModel, trend_features),
+    "trend-ahead": (TrendAheadModel, trend_features),
+    "trend-types": (TrendTypes, lambda stored: month_ends(trend_features(stored))),
+    "bad-prints": (BadPrintModel, lambda stored: deviations(Series.of(stored))),
+}
+
 # An option is required unless it has a default.
 OPTIONS = {
     "output": {"help": "folder for the job's tables and, for a stream, its checkpoint"},
@@ -78,6 +103,8 @@ OPTIONS = {
     "period": {"type": int, "choices": PERIODS},
     "database": {"help": "name of the database in Spark's catalog"},
     "table": {"help": f"name, or name prefix, in the database at {SETTINGS_PREFIX}url"},
+    "kind": {"choices": MODELS},
+    "model": {"help": "folder of the saved model"},
     "name": {"help": "a function in marketbars.plans, such as trends.sma_crossovers"},
     "data": {"help": "folder with the input tables"},
 }
@@ -85,18 +112,6 @@ _STREAM = ("output", "interval", "source-option")
 _NOTICES = ("notices", "inbox-format")
 _BUCKETS = ("buckets", "tags", "default-symbol")
 
-TOPIC_CONSUMERS = {
-    "keep-averages": SmaTableKeeper,
-    "archive": TopicArchive,
-    "live-averages": LiveAverages,
-    "crossover-alerts": CrossoverAlerts,
-    "live-report": LiveCalendarReport,
-    "latest-bars": LatestBars,
-    "feed-health": FeedHealth,
-    "silent-stocks": SilentStocks,
-    "online-forecast": OnlineForecast,
-}
-
 _commands: dict[str, tuple[Callable, Sequence[str]]] = {}
 
 
@@ -227,14 +242,14 @@ def republish(spark: SparkSession, args: Args) -> None:
 @command("tables", "symbol", "period", "output")
 def lookup(spark: SparkSession, args: Args) -> None:
     """Write one stock's stored moving averages as JSON lines."""
-    rows = SmaTables(spark, args.tables).lookup(args.symbol, args.period)
+    rows = _stored_tables(spark, args).lookup(args.symbol, args.period)
     rows.write.json(args.output, ignoreNullFields=False)
 
 
 @command("requests", "tables", "output")
 def answer(spark: SparkSession, args: Args) -> None:
     """Answer a table of lookup requests."""
-    answer_requests(spark.read.parquet(args.requests), SmaTables(spark, args.tables), args.output)
+    answer_requests(spark.read.parquet(args.requests), _stored_tables(spark, args), args.output)
 
 
 @command("bars", "output")
@@ -265,6 +280,24 @@ def bars_from_database(spark: SparkSession, args: Args) -> None:
     import_stock_table(_database(spark), args.table, args.output)
 
 
+@command("kind", "bars", "last", "model")
+def train(spark: SparkSession, args: Args) -> None:
+    """Train a model on the typed table up to a date, and save it."""
+    model_type, features_of = MODELS[args.kind]
+    bars = spark.read.parquet(args.bars)
+    with scratch_space(spark):
+        model_type(spark, args.model).train(features_of(bars.where(bars.trade_date <= args.last)))
+
+
+@command("kind", "bars", "model", "output")
+def score(spark: SparkSession, args: Args) -> None:
+    """Score the typed table with a saved model."""
+    model_type, features_of = MODELS[args.kind]
+    with scratch_space(spark):
+        features = features_of(spark.read.parquet(args.bars))
+        model_type(spark, args.model).score(features).write.parquet(args.output)
+
+
 @command("name", "data", "output")
 def query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query and write its result as Parquet."""
@@ -328,6 +361,13 @@ def _buckets(spark: SparkSession, args: Args) -> Buckets:
     return Buckets(spark, args.buckets, tags, args.default_symbol)
 
 
+def _stored_tables(spark: SparkSession, args: Args) -> SmaTables:
+    tables = SmaTables(spark, args.tables)
+    if tables.counts.last_load() is None:
+        raise SystemExit(f"there are no moving-average tables in {args.tables}")
+    return tables
+
+
 def _database(spark: SparkSession) -> Database:
     if database := Database.from_settings(spark):
         return database

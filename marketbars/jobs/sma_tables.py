@@ -1,5 +1,6 @@
 """The stored moving averages: one table per period, kept equal to a rebuild from all bars."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -25,8 +26,9 @@ from marketbars.sources.tables import ACTION, DELETED, UPDATED, ParquetTable
 class SmaTables:
     """The tables ``sma_<period>`` in ``folder``, and their number of bars per stock and month.
 
-    Give a change a ``load`` name to make it safe to repeat: if a run stopped between two tables,
-    the next one works from the state before that load and writes only what is missing.
+    A change's ``load`` name makes it safe to repeat: if a run stopped between two tables, the next
+    one works from the state before that load and writes only what is missing. Until then, or until
+    a rebuild, the tables take no other load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, periods: Sequence[int] = PERIODS):
@@ -54,8 +56,9 @@ class SmaTables:
             raise ValueError("a stock name is required")
         return self.read_period(period).where(F.col("symbol") == F.lit(symbol))
 
-    def rebuild(self, rows: DataFrame, load: str | None = None) -> None:
+    def rebuild(self, rows: DataFrame) -> None:
         """Replace the tables' content by the averages of the distinct complete bars in ``rows``."""
+        load = f"rebuild-{uuid.uuid4().hex}"
         with scratch_space(self.spark):
             averaged = materialize(moving_averages(Series.of(rows), self.periods).rows())
             self._write_all(
@@ -65,6 +68,7 @@ class SmaTables:
 
     def add(self, rows: DataFrame, load: str) -> None:
         """Insert the complete bars that the tables lack, and repair the means that cover them."""
+        self._require_finished_loads(besides=load)
         with scratch_space(self.spark):
             arrived = materialize(drop_incomplete(rows).select(*BAR_FIELDS))
             stored, counts = self._bars(before=load), self.counts.read(before=load)
@@ -81,6 +85,7 @@ class SmaTables:
 
     def rebuild_range(self, rows: DataFrame, first: date, last: date, load: str) -> None:
         """Replace the dates from ``first`` through ``last`` by those of a rebuild from ``rows``."""
+        self._require_finished_loads(besides=load)
         with scratch_space(self.spark):
             fresh = averages_between(rows, first, last, self.periods)
             fresh = materialize(fresh.withColumn(ACTION, F.lit(UPDATED)))
@@ -100,6 +105,12 @@ class SmaTables:
             for period, table in self.tables.items()
         )
 
+    def _require_finished_loads(self, besides: str) -> None:
+        tables = [*self.tables.values(), self.counts]
+        for load in {table.last_load() for table in tables} - {None, besides}:
+            if not all(table.has(load) for table in tables):
+                raise RuntimeError(f"the load {load!r} stopped midway; run it again first")
+
     def _bars(self, before: str) -> DataFrame:
         """Every table has all bars; the shortest period's has the fewest revisions to merge."""
         return self.tables[min(self.periods)].read(before).select(*BAR_FIELDS)

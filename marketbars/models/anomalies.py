@@ -11,16 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketbars.functions.numbers import is_finite
+from marketbars.operators.quality import has_bad_range
 from marketbars.operators.series import Series
-from marketbars.schema import BAR_FIELDS, MEASURES, PRICES
+from marketbars.schema import MEASURES, PRICES
 from marketbars.sources.tables import ParquetTable
 
 NEIGHBOURS = 20
 # The deviation that this share of all bars stays within counts as normal: a score of 1.
 NORMAL_SHARE = 0.95
 ANOMALY_SCORE = 10.0
-# The score of a bar that no market can print, and the highest that any bar gets.
-IMPOSSIBLE_SCORE = 1_000.0
 
 # Keeps a market that stands still from making every move an anomaly.
 _SMALLEST_SCALE = 0.01
@@ -66,31 +65,31 @@ class BadPrintModel:
     def score(self, bars: DataFrame) -> DataFrame:
         """Each bar's ``score``, its largest deviation in units of the normal one.
 
-        An anomaly has a ``reason``: ``impossible_value``, ``impossible_range``, or the measure.
+        A bar that no market can print gets ``ANOMALY_SCORE`` on top. An anomaly's ``reason`` is
+        ``impossible_value``, the measure that stands out, or else ``impossible_range``.
         """
         scales = self.table.read().first()
         if scales is None:
             raise ValueError(f"there is no trained model at {self.table.path}")
-        has_prices = (F.least(*PRICES) > 0) & is_finite(F.greatest(*PRICES))
-        is_possible = has_prices & (F.col("volume") >= 0)
-        is_outside = F.expr("least(open, close) < low OR greatest(open, close) > high")
-        scores = {
-            **{name: F.col(f"{name}_deviation") / scales[name] for name in MEASURES},
-            "impossible_range": F.when(is_outside, IMPOSSIBLE_SCORE),
-            "impossible_value": F.when(~is_possible, IMPOSSIBLE_SCORE),
-        }
         findings = (
-            F.struct(value.alias("score"), F.lit(name).alias("reason"))
-            for name, value in scores.items()
+            F.expr(f"struct({name}_deviation / {scales[name]!r}D AS score, '{name}' AS measure)")
+            for name in MEASURES
         )
-        score = F.least(F.coalesce("worst.score", F.lit(0.0)), F.lit(IMPOSSIBLE_SCORE))
-        is_anomaly = score >= ANOMALY_SCORE
-        return bars.withColumn("worst", F.greatest(*findings)).select(
-            *BAR_FIELDS,
-            score.alias("score"),
-            is_anomaly.alias("is_anomaly"),
-            F.when(is_anomaly, F.col("worst.reason")).alias("reason"),
+        has_prices = (F.least(*PRICES) > 0) & is_finite(F.greatest(*PRICES))
+        has_bad_value = ~has_prices | (F.col("volume") < 0)
+        penalty = F.when(has_bad_value | has_bad_range(), ANOMALY_SCORE).otherwise(0.0)
+        reason = (
+            F.when(has_bad_value, "impossible_value")
+            .when(F.col("worst.score") >= ANOMALY_SCORE, F.col("worst.measure"))
+            .when(has_bad_range(), "impossible_range")
         )
+        verdict = {
+            "score": F.zeroifnull("worst.score") + penalty,
+            "is_anomaly": reason.isNotNull(),
+            "reason": reason,
+        }
+        scored = bars.withColumn("worst", F.greatest(*findings)).withColumns(verdict)
+        return scored.drop("worst", *(f"{name}_deviation" for name in MEASURES))
 
 
 def _totals(names: Iterable[str], frame: WindowSpec) -> Column:

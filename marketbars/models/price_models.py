@@ -47,7 +47,7 @@ class _LinearModel:
 class NextCloseModel(_LinearModel):
     """Forecast the next daily price by least squares on the log return."""
 
-    def train(self, days: DataFrame, before: date) -> None:
+    def train(self, days: DataFrame, before: date = date.max) -> None:
         """Fit to the ``trend_features`` whose next price is dated before a day."""
         examples = with_next_move(days).where(F.col("next_date") < before)
         fit = LeastSquares(TREND_FEATURES, "next_move")
@@ -63,7 +63,7 @@ class NextCloseModel(_LinearModel):
 class TrendAheadModel(_LinearModel):
     """Estimate the chance that the tenth next price stands above its 50-day mean."""
 
-    def train(self, days: DataFrame, before: date) -> None:
+    def train(self, days: DataFrame, before: date = date.max) -> None:
         """Fit a logistic regression to the ``trend_features`` with an outcome before a day."""
         known = _labelled(days).where(F.col("label_date") < before)
         features = array_to_vector(F.array(*TREND_FEATURES)).alias("features")

@@ -1,6 +1,6 @@
 """What is wrong with the stored bars: faults, conflicts and gaps that reach the averages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import day_by_day, drop_incomplete, is_complete, symbol_fits
@@ -12,6 +12,11 @@ NARROW_PRICE_LIMIT = 10_000
 NARROW_VOLUME_RANGE = (-(2**31), 2**31 - 1)
 
 
+def has_bad_range() -> Column:
+    """Whether a bar opens or closes outside of its own low and high."""
+    return F.expr("least(open, close) < low OR greatest(open, close) > high")
+
+
 def quality_report(stored: DataFrame) -> DataFrame:
     """Per stock: the rows that cleaning removes, and the suspect bars that it lets through."""
     complete = F.col("complete")
@@ -21,7 +26,7 @@ def quality_report(stored: DataFrame) -> DataFrame:
 
     lowest, highest = F.least(*PRICES), F.greatest(*PRICES)
     suspicions = {
-        "n_bad_range": F.expr("least(open, close) < low OR greatest(open, close) > high"),
+        "n_bad_range": has_bad_range(),
         "n_bad_sign": (lowest <= 0) | (F.col("volume") < 0),
         "n_too_large": (F.greatest(highest, -lowest) >= NARROW_PRICE_LIMIT)
         | ~F.col("volume").between(*NARROW_VOLUME_RANGE)

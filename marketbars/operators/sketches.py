@@ -9,8 +9,8 @@ from marketbars.operators.calendar_reports import PERIOD_KEY, by_level, with_cal
 
 # A KLL sketch of this size misplaces a quantile by about 0.15% of the rows.
 QUANTILE_SKETCH_SIZE = 2_000
-# A theta sketch counts exactly up to 2**15 values, and with a standard error of 0.55% beyond.
-DISTINCT_SKETCH_BITS = 15
+# A theta sketch counts exactly up to 2**14 values, and with a standard error of 0.8% beyond.
+DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of this size miscounts by less than 0.1% of the rows.
 TRACKED_NAMES = 10_000
 DELAY_ACCURACY = 10_000

@@ -92,12 +92,15 @@ _TYPED_FIELDS = rf"""
 """
 
 # From ``files`` to their ``headers``, ``file_text`` and typed ``file_rows``.
-FILE_ROWS_SQL = rf"""lines AS (
+FILE_ROWS_SQL = rf"""texts AS (
+    SELECT version_id,
+        string_split_regex(ltrim(decode(content, 'replace'), chr(65279)), '\r?\n') AS cut
+    FROM files
+), lines AS (
     SELECT version_id, line_no, line, list_transform(
         regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
         lambda cell: nullif(IF(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell), '')) AS cells
-    FROM files, unnest(string_split_regex(ltrim(decode(content, 'replace'), chr(65279)), '\r?\n'))
-        WITH ORDINALITY AS split(line, line_no)
+    FROM (SELECT version_id, unnest(cut) AS line, generate_subscripts(cut, 1) AS line_no FROM texts)
 ), headers AS (
     SELECT version_id, bucket, object_key, symbol_tag, cells AS names
     FROM files JOIN lines USING (version_id) WHERE line_no = 1

@@ -11,7 +11,9 @@ from marketbars.models.features import trend_features
 from marketbars.models.price_models import NextCloseModel, TrendAheadModel, compare_versions
 from marketbars.models.trend_types import TrendTypes, month_ends
 from marketbars.models.volume_models import VolumeModels
-from marketbars.plans.common import stored_rows, stored_series
+from marketbars.operators.cleaning import count_copies
+from marketbars.operators.series import Series
+from marketbars.plans.common import stored_rows
 from marketbars.runtime import materialize, new_folder
 
 # The price models learn from the time before this day and score the time from it on.
@@ -63,7 +65,7 @@ def cluster_stock_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_anomalous_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how far bars normally stray from their neighbours, and score each clean bar."""
-    bars = materialize(deviations(stored_series(spark, data_dir)))
+    bars = materialize(deviations(Series.of(stored_rows(spark, data_dir), count_copies)))
     model = BadPrintModel(spark, new_folder(spark, "model"))
     model.train(bars)
     return model.score(bars)

@@ -67,9 +67,13 @@ class ParquetTable:
         self.compact_if_due()
         return written
 
-    def has(self, load: str | None) -> bool:
+    def has(self, load: str) -> bool:
         """Whether a load of this name has been written completely."""
-        return bool(load and self._loads(load))
+        return bool(self._loads(load))
+
+    def last_load(self) -> str | None:
+        """The name of the latest named load."""
+        return next((load.name for load in reversed(self._loads()) if load.name), None)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a load, if the table has it."""
@@ -109,10 +113,8 @@ class ParquetTable:
 
         Without its folder, the table no longer knows a load's name.
         """
-        loads = self._loads()
-        last_named = next((load.name for load in reversed(loads) if load.name), None)
-        needed = self._live_loads(before=last_named)
-        return [load.folder for load in loads if needed and load < needed[0]]
+        needed = self._live_loads(before=self.last_load())
+        return [load.folder for load in self._loads() if needed and load < needed[0]]
 
     def _write(self, rows: DataFrame, mode: str, load: str | None) -> bool:
         if load is not None and not _LOAD_NAME.fullmatch(load):

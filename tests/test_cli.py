@@ -5,7 +5,7 @@ import uuid
 
 import pytest
 
-from marketbars.cli import TOPIC_CONSUMERS, main
+from marketbars.cli import MODELS, TOPIC_CONSUMERS, main
 from marketbars.jobs.database_sync import DatabaseAverages
 from marketbars.jobs.sma_tables import SmaTables
 from marketbars.sources.database import embedded_database
@@ -91,6 +91,19 @@ def test_database_jobs_take_their_connection_from_the_settings(spark, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/copy/*").count() == 22
 
 
+@pytest.mark.parametrize("kind", MODELS)
+def test_a_saved_model_scores_another_table(spark, tmp_path, run, sample_dir, odd_dir, kind):
+    model = f"--kind {kind} --model @model"
+    run(f"train {model} --bars {sample_dir}/stock_bars.parquet --last 2023-12-31")
+    run(f"score {model} --bars {odd_dir}/stock_bars.parquet --output @out")
+    assert not spark.read.parquet(str(tmp_path / "out")).where("symbol = 'AAA'").isEmpty()
+
+
+def test_a_lookup_in_a_wrong_folder_is_refused(run):
+    with pytest.raises(SystemExit, match="no moving-average tables"):
+        run("lookup --tables @nowhere --symbol A --period 20 --output @answer")
+
+
 def test_a_ready_made_query(spark, tmp_path, run, sample_dir):
     run(f"query --name reports.avg_yearly --data {sample_dir} --output @out")
     assert "avg_close" in spark.read.parquet(str(tmp_path / "out")).columns

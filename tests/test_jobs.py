@@ -53,6 +53,8 @@ def test_a_repair_that_stopped_between_two_tables_is_completed(spark, folder, mo
     monkeypatch.setattr(tables.tables[200], "upsert", fail)
     with pytest.raises(RuntimeError, match="stopped"):
         tables.add(bar_frame(spark, HISTORY[:1]), "load")
+    with pytest.raises(RuntimeError, match="run it again first"):
+        SmaTables(spark, folder).add(bar_frame(spark, HISTORY[:1]), "another")
     SmaTables(spark, folder).add(bar_frame(spark, HISTORY[:1]), "load")
     assert_same_rows(tables.read(), full_rebuild(spark, HISTORY))
 

@@ -138,7 +138,7 @@ def test_a_market_that_stands_still_has_no_unique_fit_and_one_class(spark, folde
     with pytest.raises(ValueError, match="no trained model"):
         forecaster.score(days)
     for model in (forecaster, classifier):
-        model.train(days, before=date.max)
+        model.train(days)
     assert {row.forecast for row in forecaster.score(days).collect()} == {None}
     assert all(0 < row.probability < 0.05 for row in classifier.score(days).collect())
 
@@ -171,6 +171,7 @@ def test_bad_prints_are_found_in_unseen_stocks_but_splits_are_not(spark, folder)
     faults = {
         300: ("high", {"high": unseen[300].high * 10}),
         400: ("adj_close", {"adj_close": unseen[400].adj_close / 10}),
+        450: ("close", {"close": unseen[450].close * 10}),
         500: ("impossible_value", {"close": 0.0}),
         700: ("impossible_value", {"volume": -1}),
         800: ("impossible_range", {"low": unseen[800].high + 1}),
@@ -187,7 +188,7 @@ def test_every_clean_bar_gets_a_score_and_few_are_anomalies(spark, data_dir):
     bars = [one for history in brute_force.histories(data_dir).values() for one in history]
     scored = models.detect_anomalous_bars(spark, data_dir).collect()
     assert sorted(row[:8] for row in scored) == sorted(bars)
-    assert all(0 <= row.score <= 1000 for row in scored)
+    assert all(0 <= row.score < math.inf and row.is_anomaly == (row.score >= 10) for row in scored)
     assert all(row.is_anomaly for row in scored if row.close <= 0 or row.high < row.low)
     assert np.mean([row.is_anomaly for row in scored if row.low > 0]) < 0.01
 
