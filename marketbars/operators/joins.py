@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketbars.runtime import group_row_limit, materialize, materialized_bytes
 
 MAX_BROADCAST_BYTES = 8 << 20
+# Parquet can hold millions of regular rows in a few bytes, so the rows are bounded as well.
+MAX_BROADCAST_ROWS = 500_000
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 10_000
 
@@ -26,7 +28,7 @@ def join_lookup(
     """
     spark, keys = rows.sparkSession, list(keys)
     lookup = materialize(lookup)
-    if materialized_bytes(lookup) <= max_broadcast_bytes:
+    if materialized_bytes(lookup) <= max_broadcast_bytes and lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
 
     needed = F.least(F.ceil(F.count("*") / group_row_limit(spark)), F.lit(MAX_SALTS))

@@ -119,17 +119,19 @@ def daily_outcomes(notices: DataFrame) -> DataFrame:
     Items are counted per file and day first. One item of a file's earliest day is the listed one,
     so a file that is announced again and again never brings its notices together in one task.
     """
-    items = notification_items(notices.select("notice_id", "sent_at", "body").distinct())
     refusal = (
         F.when(F.col("reason").isNotNull(), "rejected")
         .when(~is_creation(), "not_creation")
         .when(~is_csv(F.col("object_key")), "not_csv")
     )
-    per_file_and_day = items.groupBy(
+    items = notification_items(notices).select(
+        "notice_id",
+        "record_no",
         refusal.alias("refusal"),
         F.when(refusal.isNull(), F.struct(*FILE_KEY)).alias("file"),
         utc_day(F.col("sent_at")).alias("sent_date"),
-    ).count()
+    )
+    per_file_and_day = items.distinct().groupBy("refusal", "file", "sent_date").count()
     first_day = F.min("sent_date").over(Window.partitionBy("refusal", "file"))
     n_listed = (F.col("refusal").isNull() & (F.col("sent_date") == first_day)).cast("bigint")
     return (

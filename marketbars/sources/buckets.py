@@ -59,7 +59,10 @@ class Buckets:
         written.write.format("noop").mode("append").save()
 
     def csv_files(self) -> DataFrame:
-        """Every CSV file at any depth, as ``bucket``, ``object_key``, ``path`` and ``length``."""
+        """Every CSV file at any depth, as ``bucket``, ``object_key``, ``path`` and ``length``.
+
+        Like any of Spark's listings it skips plain names that start with a dot or an underscore.
+        """
         reader = self.spark.read.format("binaryFile").options(**_ALL_CSV_FILES)
         with self.bulk_listing():
             return materialize(self._named(reader.load(self.root)))
