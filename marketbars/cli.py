@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -36,6 +37,7 @@ from marketbars.sources.dataset import NOTICE_SCHEMA, UPLOAD_LOG_SCHEMA
 from marketbars.sources.inbox import Inbox
 from marketbars.sources.topics import Topic, open_topic
 from marketbars.streaming.archive import TopicArchive
+from marketbars.streaming.chain import SmaTableKeeper, UploadChain
 from marketbars.streaming.clean_bars import CleanBars
 from marketbars.streaming.file_feed import (
     BucketInventory,
@@ -46,7 +48,6 @@ from marketbars.streaming.file_feed import (
 from marketbars.streaming.live_averages import CrossoverAlerts, LiveAverages
 from marketbars.streaming.monitoring import FeedHealth, SilentStocks, UploadNoticeMatch
 from marketbars.streaming.online_forecast import OnlineForecast
-from marketbars.streaming.pipeline import Pipeline, SmaTableKeeper
 from marketbars.streaming.serving import LatestBars, LiveCalendarReport
 from marketbars.streaming.settled_averages import SettledAverages
 
@@ -126,10 +127,10 @@ def command(*options: str) -> Callable:
 
 
 @command(*_NOTICES, *_BUCKETS, "topic", *_STREAM)
-def pipeline(spark: SparkSession, args: Args) -> StreamingQuery:
+def chain(spark: SparkSession, args: Args) -> StreamingQuery:
     """Run the whole chain from upload notices to the moving-average tables."""
-    chain = Pipeline(_buckets(spark, args), _topic(spark, args), args.output)
-    return chain.start(_notices(spark, args), args.interval)
+    job = UploadChain(_buckets(spark, args), _topic(spark, args), args.output)
+    return job.start(_notices(spark, args), args.interval)
 
 
 @command(*_NOTICES, *_STREAM)
@@ -306,6 +307,8 @@ def query(spark: SparkSession, args: Args) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, in the session that Spark's settings describe."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("marketbars").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"marketbars {args.command}")
     spark = builder.config("spark.ui.enabled", args.ui).getOrCreate()
     with scratch_space(spark):

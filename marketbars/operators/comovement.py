@@ -10,6 +10,7 @@ and no pair can be missed.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -109,7 +110,8 @@ def linked_groups(stocks: DataFrame, search: Search = ALL) -> DataFrame:
         def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
             return vectors.spanning_links(tile, search.threshold).assign(year=key[0])
 
-        return _per_tile(tiles, stocks, compare, "year INT, node STRING, root STRING")
+        schema = "year INT, node STRING, root STRING"
+        return _per_tile(tiles, stocks.drop("signature"), compare, schema)
 
     chunks = _chunks(members.withColumn("is_core", F.lit(False)), search)
     roots = component_roots(links(chunks.withColumn("partner", F.col("chunk"))), ["year"])
@@ -161,7 +163,7 @@ def _tiles(members: DataFrame, search: Search) -> DataFrame:
     return _chunks(members, search).where("n_open > 0").selectExpr("*", partners)
 
 
-def _per_tile(tiles: DataFrame, stocks: DataFrame, compare, schema: str) -> DataFrame:
+def _per_tile(tiles: DataFrame, stocks: DataFrame, compare: Callable, schema: str) -> DataFrame:
     placed = tiles.selectExpr(
         *_BUCKET,
         "symbol",

@@ -14,6 +14,7 @@ blocks of a busy stock again, because its bars compress so well.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -27,6 +28,8 @@ from marketbars.operators.numbering import RANGE_COLUMN, number_rows
 from marketbars.runtime import group_row_limit, materialize, tasks_for, union_all
 from marketbars.schema import BAR_FIELDS, BAR_ORDER
 
+log = logging.getLogger(__name__)
+
 Change = Callable[[DataFrame], DataFrame]
 Step = Callable[[DataFrame, WindowSpec], DataFrame]
 
@@ -61,6 +64,7 @@ def split_by_length(
     short_tasks = tasks_for(spark, long_lengths.pop(None, 0))
     if not long_lengths:
         return Histories(prepare(rows.repartition(short_tasks, "symbol")), None, 0)
+    log.info("splitting long histories, such as those of %s", sorted(long_lengths)[:10])
     if len(long_lengths) > MAX_LISTED_SYMBOLS:
         return Histories(None, prepare(rows), lengths.agg(F.sum("length")).first()[0])
     is_long = F.col("symbol").isin(list(long_lengths))

@@ -30,8 +30,8 @@ from marketbars.sources.buckets import Buckets
 from marketbars.sources.dataset import read_for_parsing, read_table
 from marketbars.sources.replay import replay_notices, replay_uploads
 from marketbars.sources.topics import FolderTopic, as_text
+from marketbars.streaming.chain import UploadChain
 from marketbars.streaming.file_feed import FilePublisher, FolderWatcher
-from marketbars.streaming.pipeline import Pipeline
 
 _VALUE_TEXTS = [TEXT_COLUMNS[field] for field in BAR_ORDER]
 
@@ -81,9 +81,9 @@ def publish_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def notifications_to_sma_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from upload notices to the three moving-average tables."""
     topic = FolderTopic(spark, new_folder(spark, "topic"))
-    pipeline = Pipeline(csv_buckets(spark, data_dir), topic, new_folder(spark, "pipeline"))
-    replay_notices(read_table(spark, data_dir, "queue_messages"), pipeline.start)
-    return pipeline.read()
+    chain = UploadChain(csv_buckets(spark, data_dir), topic, new_folder(spark, "chain"))
+    replay_notices(read_table(spark, data_dir, "queue_messages"), chain.start)
+    return chain.read()
 
 
 LISTED_FILE_AVERAGES_SQL = f"WITH {LISTED_UPLOADS_SQL}, {FILE_BARS_SQL}, {SMA_TABLES_SQL}"

@@ -22,11 +22,11 @@ from marketbars.schema import WIDE_SMA_COLUMNS
 from marketbars.sources.dataset import read_table
 from marketbars.sources.replay import replay_messages, replay_uploads_with_notices
 from marketbars.streaming.archive import TopicArchive
+from marketbars.streaming.chain import SmaTableKeeper
 from marketbars.streaming.clean_bars import CleanBars
 from marketbars.streaming.live_averages import CrossoverAlerts, LiveAverages
 from marketbars.streaming.monitoring import FeedHealth, SilentStocks, UploadNoticeMatch
 from marketbars.streaming.online_forecast import OnlineForecast
-from marketbars.streaming.pipeline import SmaTableKeeper
 from marketbars.streaming.serving import LatestBars, LiveCalendarReport
 from marketbars.streaming.settled_averages import SettledAverages
 

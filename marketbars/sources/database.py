@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketbars.runtime import is_local
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.marketbars.jdbc."
 DEFAULT_CONNECTIONS = 8
 LOAD_ATTEMPTS = 3
@@ -74,8 +77,10 @@ class Database:
         for _ in range(LOAD_ATTEMPTS):
             self._execute(f"DELETE {of_this_load}")
             self._append(tagged, name, column_types)
-            if self._answer(f"SELECT COUNT(*) AS n_rows {of_this_load}")[0] == expected:
+            (loaded,) = self._answer(f"SELECT COUNT(*) AS n_rows {of_this_load}")
+            if loaded == expected:
                 return
+            log.warning("load %d of %s has %d rows instead of %d", load_id, name, loaded, expected)
         raise RuntimeError(f"load {load_id} of {name} did not end with its {expected} rows")
 
     def _append(self, rows: DataFrame, name: str, column_types: str | None) -> None:

@@ -5,6 +5,7 @@ own and counts once Spark has marked it with ``_SUCCESS``. A load that dies midw
 and no file is ever changed or removed, so readers are never disturbed.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from marketbars.sources import folders
 
+log = logging.getLogger(__name__)
+
 ACTION = "action"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
@@ -121,11 +124,13 @@ class ParquetTable:
             raise ValueError(f"a load's name has only letters, digits, '_' and '-', got {load!r}")
         loads = self._loads()
         if any(earlier.name == load for earlier in loads):
+            log.info("%s already has the load %s", self.path, load)
             return False
         version = loads[-1].version + 1 if loads else 0
         writer = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010}.{mode}.{load or ''}.{uuid.uuid4().hex}")
+        log.info("%s is at version %d after the %s %s", self.path, version, mode, load or "")
         return True
 
     def _loads(self, name: str = "*") -> list[_Load]:

@@ -31,7 +31,7 @@ class SmaTableKeeper:
         return self.tables.read()
 
 
-class Pipeline:
+class UploadChain:
     """Upload notices, listed CSV files, topic messages, clean bars, moving-average tables."""
 
     def __init__(self, buckets: Buckets, topic: Topic, output: str):

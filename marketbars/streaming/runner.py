@@ -5,11 +5,12 @@ it keeps running and looks for new input that often.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketbars.runtime import cached, default_settings, scratch_space
+from marketbars.runtime import cached, default_settings, is_local, scratch_space
 
 BatchHandler = Callable[[DataFrame, str], bool | None]
 
@@ -43,7 +44,7 @@ def for_each_batch(
                 # A stream saves its state only when the whole batch has run.
                 batch.write.format("noop").mode("append").save()
 
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    with _stream_defaults(rows.sparkSession):
         return _writer(rows, output, interval).outputMode(mode).foreachBatch(on_batch).start()
 
 
@@ -62,10 +63,16 @@ def append_to_parquet(
     rows: DataFrame, output: str, table: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the rows to the Parquet folder ``<output>/<table>``, exactly once."""
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    with _stream_defaults(rows.sparkSession):
         return _writer(rows, output, interval).format("parquet").start(f"{output}/{table}")
 
 
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
+    """A stream copies the settings at its start, and never merges the partitions of its state."""
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    return default_settings(spark, STATE_SETTINGS | (one_per_core if is_local(spark) else {}))
+
+
 def _writer(rows: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
     writer = rows.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     if interval:

@@ -29,9 +29,9 @@ def run(spark, tmp_path):
 
 
 def test_from_notices_to_a_lookup(spark, tmp_path, run):
-    chain = "--notices @notices --inbox-format json --buckets @buckets --topic @topic --output @out"
-    run(f"pipeline {chain}")
-    run(f"pipeline {chain}")
+    where = "--notices @notices --inbox-format json --buckets @buckets --topic @topic --output @out"
+    run(f"chain {where}")
+    run(f"chain {where}")
     run("repair --bars @bars --tables @out/averages --load late")
     run("lookup --tables @out/averages --symbol A --period 20 --output @answer")
     answer = spark.read.json(str(tmp_path / "answer")).orderBy("trade_date").collect()

@@ -14,11 +14,11 @@ from marketbars.sources.inbox import Inbox
 from marketbars.sources.replay import even_cuts, replay_messages, replay_notices
 from marketbars.sources.tables import ParquetTable
 from marketbars.sources.topics import FolderTopic
+from marketbars.streaming.chain import SmaTableKeeper, UploadChain
 from marketbars.streaming.clean_bars import CleanBars
 from marketbars.streaming.file_feed import BucketInventory, FilePublisher, FolderWatcher
 from marketbars.streaming.live_averages import CrossoverAlerts, LiveAverages
 from marketbars.streaming.monitoring import SilentStocks, UploadNoticeMatch
-from marketbars.streaming.pipeline import Pipeline, SmaTableKeeper
 from marketbars.streaming.serving import LiveCalendarReport
 from marketbars.streaming.settled_averages import SettledAverages
 from tests.compare import assert_same_rows, run_sql
@@ -109,10 +109,10 @@ def test_a_replayed_batch_changes_nothing(spark, odd_dir, folder, crashing_once,
 
 
 def test_the_whole_chain_survives_failures(spark, odd_dir, folder, topic, crashing_once):
-    pipeline = Pipeline(csv_buckets(spark, odd_dir), topic, folder)
-    replay_notices(notifications.deliveries(spark, odd_dir), crashing_once(pipeline.start))
-    monitor = pipeline.publisher.monitor
-    assert_same_rows(pipeline.read(), run_sql(files.LISTED_FILE_AVERAGES_SQL, odd_dir))
+    chain = UploadChain(csv_buckets(spark, odd_dir), topic, folder)
+    replay_notices(notifications.deliveries(spark, odd_dir), crashing_once(chain.start))
+    monitor = chain.publisher.monitor
+    assert_same_rows(chain.read(), run_sql(files.LISTED_FILE_AVERAGES_SQL, odd_dir))
     assert_same_rows(monitor.manifest.read(), run_sql(notifications.MANIFEST_SQL, odd_dir))
     assert_same_rows(monitor.rejects.read(), run_sql(notifications.REJECTS_SQL, odd_dir))
     assert topic.read().count() == run_sql(files.LISTED_CSV_TEXT_SQL, odd_dir).num_rows
@@ -172,6 +172,8 @@ def test_a_job_with_an_interval_keeps_running(spark, folder, topic):
     try:
         for close in (1, 2):
             topic.publish(message_frame(spark, [bar("A", 0, 1), bar("A", 0, close)]))
+            # The first wait can end with a look at the topic that began before the publishing.
+            query.processAllAvailable()
             query.processAllAvailable()
             assert job.read().count() == close
     finally:
