@@ -19,9 +19,13 @@ def create(spark: SparkSession, path: str) -> None:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = resolve(spark, f"{literal}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name that sorts last among those in ``folder`` that match a glob pattern."""
+    statuses = _glob(spark, folder, pattern)
+    return statuses[-1].getPath().getName() if statuses else None
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -35,3 +39,10 @@ def resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """Hadoop's statuses of the matching paths, sorted by name."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = resolve(spark, f"{literal}/{pattern}")
+    return file_system.globStatus(location) or ()

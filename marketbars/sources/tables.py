@@ -122,11 +122,11 @@ class ParquetTable:
     def _write(self, rows: DataFrame, mode: str, load: str | None) -> bool:
         if load is not None and not _LOAD_NAME.fullmatch(load):
             raise ValueError(f"a load's name has only letters, digits, '_' and '-', got {load!r}")
-        loads = self._loads()
-        if any(earlier.name == load for earlier in loads):
+        if load and self.has(load):
             log.info("%s already has the load %s", self.path, load)
             return False
-        version = loads[-1].version + 1 if loads else 0
+        latest = folders.last_name(self.spark, self.path, "[0-9]*.*.*.*")
+        version = int(latest.partition(".")[0]) + 1 if latest else 0
         writer = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{version:010}.{mode}.{load or ''}.{uuid.uuid4().hex}")
