@@ -146,6 +146,12 @@ def publish(spark: SparkSession, args: Args) -> StreamingQuery:
     return publisher.start(_notices(spark, args), args.interval)
 
 
+@command(*_BUCKETS, "topic", "output", "load")
+def sweep(spark: SparkSession, args: Args) -> None:
+    """Publish the CSV files that a stopped publish job with this output has missed."""
+    FilePublisher(_buckets(spark, args), _topic(spark, args), args.output).sweep(args.load)
+
+
 @command(*_BUCKETS, *_STREAM)
 def discover(spark: SparkSession, args: Args) -> None:
     """Ingest each new CSV file in a folder tree, without notices."""

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import drop_incomplete, last_of_day, symbol_fits
 from marketbars.operators.messages import message_bars
-from marketbars.schema import ARRIVAL_ORDER, BAR_SCHEMA, LOAD_ORDER, MEASURES
+from marketbars.schema import ARRIVAL_ORDER, BAR_SCHEMA, DAY_KEY, LOAD_ORDER, MEASURES
 from marketbars.sources.tables import ACTION, INSERTED, UPDATED, ParquetTable
 
-DAY_KEY = ["symbol", "trade_date"]
 UNCHANGED = "unchanged"
 
 
@@ -29,13 +28,14 @@ class CurrentBars:
         target = self.table.read().select(*DAY_KEY, F.struct(*MEASURES).alias("stored"))
         stored = F.col("stored")
         action = F.when(stored.isNull(), INSERTED).when(stored != F.struct(*MEASURES), UPDATED)
-        matched = _last_bars(message_bars(messages), ARRIVAL_ORDER).join(target, DAY_KEY, "left")
+        source = _last_bars(message_bars(messages), ARRIVAL_ORDER)
+        matched = source.join(target, list(DAY_KEY), "left")
         self.table.upsert(matched.withColumn(ACTION, action).dropna(subset=ACTION), load)
 
     def with_actions(self, load: str) -> DataFrame:
         """The table's content, with what the merge of that name did to each row."""
         actions = self.table.changes(load).select(*DAY_KEY, ACTION)
-        return self.table.read().join(actions, DAY_KEY, "left").fillna({ACTION: UNCHANGED})
+        return self.table.read().join(actions, list(DAY_KEY), "left").fillna({ACTION: UNCHANGED})
 
 
 def _last_bars(rows: DataFrame, order: Sequence[str]) -> DataFrame:

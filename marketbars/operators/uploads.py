@@ -1,4 +1,4 @@
-"""The history of uploads: which version of a file counts, and checks against notices and topic."""
+"""The history of uploads: which version of a file counts, and what is wrong with the files."""
 
 from functools import reduce
 from operator import and_
@@ -93,26 +93,10 @@ def compare_with_notices(objects: DataFrame, notices: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_topic(objects: DataFrame, topic_bars: DataFrame) -> DataFrame:
-    """Per stock: the distinct bars found in both the CSV files and the topic, or in just one."""
+def uploaded_bars(objects: DataFrame) -> DataFrame:
+    """The complete bars in the first uploads of the CSV files, repeats included."""
     files = first_uploads(filter_csv(objects)).select("symbol_tag", "content")
-    file_bars = drop_incomplete(typed_rows(object_pieces(files)))
-    sides = [
-        file_bars.selectExpr(*BAR_FIELDS, "true AS from_file"),
-        topic_bars.selectExpr(*BAR_FIELDS, "false AS from_file"),
-    ]
-    return (
-        union_all(sides)
-        .groupBy(*BAR_FIELDS)
-        .agg(F.expr("bool_or(from_file) AS in_files"), F.expr("bool_or(NOT from_file) AS in_topic"))
-        .groupBy("symbol")
-        .agg(
-            F.expr("count_if(in_files AND in_topic) AS n_both"),
-            F.expr("count_if(NOT in_topic) AS n_files_only"),
-            F.expr("count_if(NOT in_files) AS n_topic_only"),
-            F.expr("min(IF(in_files != in_topic, trade_date, NULL)) AS first_mismatch_date"),
-        )
-    )
+    return drop_incomplete(typed_rows(object_pieces(files))).select(*BAR_FIELDS)
 
 
 def _leading_uploads(objects: DataFrame, order: list[Column]) -> DataFrame:

@@ -9,6 +9,7 @@ from marketbars.jobs.csv_loads import backfill_sma_tables, build_stock_reports,
 from marketbars.jobs.stock_table import StockTable
 from marketbars.operators import uploads
 from marketbars.operators.csv_rows import text_rows
+from marketbars.operators.delivery import compare_sources
 from marketbars.operators.messages import decode_messages, message_bars
 from marketbars.plans.common import (
     CALENDAR_MEANS_SQL,
@@ -72,10 +73,29 @@ SELECT bucket, object_key, symbol, {", ".join(_VALUE_TEXTS)} FROM file_text
 
 def publish_listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row of each announced CSV file once; gives the messages and their fields."""
+    messages = as_text(_publisher_after_replay(spark, data_dir).topic.read())
+    return decode_messages(messages).select("message_key", "payload", *_VALUE_TEXTS)
+
+
+def publish_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sweep the buckets for CSV files whose notice was lost and publish them; gives those files."""
+    publisher = _publisher_after_replay(spark, data_dir)
+    publisher.sweep(load="sweep")
+    return publisher.recovered.read()
+
+
+MISSED_FILES_SQL = f"""
+WITH {ITEMS_SQL}, {FIRST_UPLOADS_SQL}
+SELECT bucket, object_key, octet_length(content) AS length
+FROM files ANTI JOIN listings USING (bucket, object_key) WHERE length > 0
+"""
+
+
+def _publisher_after_replay(spark: SparkSession, data_dir: str) -> FilePublisher:
     topic = FolderTopic(spark, new_folder(spark, "topic"))
     publisher = FilePublisher(csv_buckets(spark, data_dir), topic, new_folder(spark, "publisher"))
     replay_notices(read_table(spark, data_dir, "queue_messages"), publisher.start)
-    return decode_messages(as_text(topic.read())).select("message_key", "payload", *_VALUE_TEXTS)
+    return publisher
 
 
 def notifications_to_sma_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +207,10 @@ GROUP BY ALL HAVING count(DISTINCT upload_no) = 1
 
 def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per stock that no bar was lost or altered between the CSV files and the topic."""
-    topic_bars = message_bars(topic_messages(spark, data_dir))
-    return uploads.compare_with_topic(bucket_objects(spark, data_dir), topic_bars)
+    return compare_sources(
+        files=uploads.uploaded_bars(bucket_objects(spark, data_dir)),
+        topic=message_bars(topic_messages(spark, data_dir)),
+    )
 
 
 FILES_AGAINST_TOPIC_SQL = f"""

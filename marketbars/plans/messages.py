@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marketbars.jobs.current_bars import CurrentBars
 from marketbars.jobs.quarantine import sort_messages
 from marketbars.operators import messages
+from marketbars.operators.cleaning import drop_incomplete
+from marketbars.operators.delivery import LATENESS_CHOICES, compare_sources, lateness_losses
 from marketbars.plans.common import (
     FIELDS_SQL,
     IS_COMPLETE_SQL,
     MESSAGE_ROWS_SQL,
+    SEEN_SQL,
+    STORED_BARS_SQL,
     stored_rows,
     topic_messages,
 )
@@ -111,3 +115,40 @@ SELECT {FIELDS_SQL},
 FROM lasts WINDOW same_day AS (PARTITION BY symbol, trade_date)
 QUALIFY is_source = bool_or(is_source) OVER same_day
 """
+
+
+def reconcile_topic_with_stock_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check per stock which published bars never reached the typed table, and the reverse."""
+    return compare_sources(
+        topic=messages.message_bars(topic_messages(spark, data_dir)),
+        stored=drop_incomplete(stored_rows(spark, data_dir)),
+    )
+
+
+TOPIC_AGAINST_TABLE_SQL = f"""
+WITH {MESSAGE_ROWS_SQL}, {STORED_BARS_SQL}
+SELECT symbol, count(*) FILTER (in_topic AND in_table) AS n_both,
+    count(*) FILTER (in_table IS NULL) AS n_topic_only,
+    count(*) FILTER (in_topic IS NULL) AS n_stored_only,
+    min(trade_date) FILTER (in_topic IS NULL OR in_table IS NULL) AS first_mismatch_date
+FROM (SELECT *, true AS in_table FROM bars)
+FULL JOIN (SELECT DISTINCT {FIELDS_SQL}, true AS in_topic FROM arrivals) USING ({FIELDS_SQL})
+GROUP BY symbol
+"""
+
+
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bars the settled averages would drop each month, for several choices of lateness."""
+    return lateness_losses(messages.message_bars(topic_messages(spark, data_dir)))
+
+
+LATENESS_LOSSES_SQL = f"""
+WITH {SEEN_SQL}, bars AS (
+    SELECT trade_date, min(coalesce(newest - trade_date, 0)) AS days_behind,
+        unnest({list(LATENESS_CHOICES)}) AS lateness_days
+    FROM seen GROUP BY {FIELDS_SQL}
+)
+SELECT date_trunc('month', trade_date)::DATE AS month_start, lateness_days, count(*) AS n_bars,
+    count(*) FILTER (days_behind >= lateness_days) AS n_dropped
+FROM bars GROUP BY ALL
+"""

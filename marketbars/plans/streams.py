@@ -13,6 +13,7 @@ from marketbars.plans.common import (
     MESSAGE_BARS_SQL,
     MESSAGE_ROWS_SQL,
     PERIODS_SQL,
+    SEEN_SQL,
     SMA_TABLES_SQL,
     side_sql,
 )
@@ -34,12 +35,6 @@ LATENESS_DAYS = 2
 DOWNTIME_START = datetime(2024, 6, 1, tzinfo=UTC)
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
-# ``seen`` adds to each arrival the newest date among its stock's earlier ones.
-SEEN_SQL = f"""{MESSAGE_ROWS_SQL}, seen AS (
-    SELECT *, max(trade_date) OVER (PARTITION BY symbol ORDER BY published_at, message_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-    FROM arrivals
-)"""
 ACCEPTED_SQL = f"""{SEEN_SQL},
 bars AS (SELECT * FROM seen WHERE newest IS NULL OR trade_date > newest), {AVERAGED_SQL}"""
 

@@ -9,6 +9,7 @@ BAR_ORDER = ("trade_date", *MEASURES)
 LOAD_ORDER = ("loaded_at", "bar_id")
 ARRIVAL_ORDER = ("published_at", "message_id")
 UPLOAD_ORDER = ("uploaded_at", "version_id")
+DAY_KEY = ("symbol", "trade_date")
 FILE_KEY = ("bucket", "object_key")
 FILE_FIELDS = "bucket STRING, object_key STRING"
 

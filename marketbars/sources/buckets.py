@@ -61,7 +61,7 @@ class Buckets:
     def csv_files(self) -> DataFrame:
         """Every CSV file at any depth, as ``bucket``, ``object_key``, ``path`` and ``length``.
 
-        Like any of Spark's listings it skips plain names that start with a dot or an underscore.
+        Spark's listing skips empty files, and plain names that start with a dot or an underscore.
         """
         reader = self.spark.read.format("binaryFile").options(**_ALL_CSV_FILES)
         with self.bulk_listing():

@@ -13,7 +13,7 @@ from marketbars.operators.notifications import (
     notification_items,
     notification_records,
 )
-from marketbars.runtime import in_parallel
+from marketbars.runtime import in_parallel, materialize, scratch_space
 from marketbars.schema import FILE_FIELDS, FILE_KEY, TEXT_COLUMNS
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.tables import ACTION, DELETED, UPDATED, ParquetTable
@@ -70,14 +70,33 @@ class FilePublisher:
         self.topic = topic
         self.monitor = FileMonitor(buckets.spark, output, on_new_files=self._publish)
         self.missing = ParquetTable(buckets.spark, f"{output}/missing", FILE_FIELDS)
+        schema = f"{FILE_FIELDS}, length BIGINT"
+        self.recovered = ParquetTable(buckets.spark, f"{output}/recovered", schema)
 
     def start(self, notices: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self.monitor.start(notices, interval)
 
+    def sweep(self, load: str) -> None:
+        """List the buckets and publish the files that no notice led to, or that came after theirs.
+
+        They are noted in the table ``recovered``. Run this while the stream is stopped.
+        """
+        if self.recovered.has(load):
+            return
+        with scratch_space(self.buckets.spark):
+            found = self.monitor.manifest.read().join(self.missing.read(), list(FILE_KEY), "anti")
+            unread = self.buckets.csv_files().join(found, list(FILE_KEY), "anti")
+            files = materialize(self._not_recovered(unread.dropna(subset="bucket")))
+            self.topic.publish(row_messages(self.buckets.pieces(files)), load)
+            self.recovered.append(files, load)
+
+    def _not_recovered(self, files: DataFrame) -> DataFrame:
+        return files.join(self.recovered.read(), list(FILE_KEY), "anti")
+
     def _publish(self, listed: DataFrame, load: str) -> None:
         """The report comes last and so also shows a replay that the broker has the messages."""
         if not self.missing.has(load):
-            files = self.buckets.look_up(listed)
+            files = self.buckets.look_up(self._not_recovered(listed))
             self.topic.publish(row_messages(self.buckets.pieces(files)), load)
             self.missing.append(files.where("length IS NULL"), load)
 

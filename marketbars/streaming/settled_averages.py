@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketbars.operators.delivery import deadline
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.messages import message_bars
 from marketbars.operators.series import Series
 from marketbars.operators.trailing import trailing_means
 from marketbars.runtime import in_parallel, materialize, scratch_space, union_all
-from marketbars.schema import ARRIVAL_ORDER, BAR_FIELDS, BAR_SCHEMA, PERIODS, WIDE_SMA_FIELDS
+from marketbars.schema import (
+    ARRIVAL_ORDER,
+    BAR_FIELDS,
+    BAR_SCHEMA,
+    DAY_KEY,
+    PERIODS,
+    WIDE_SMA_FIELDS,
+)
 from marketbars.sources.tables import ACTION, DELETED, INSERTED, UPDATED, ParquetTable
 from marketbars.streaming.runner import for_each_batch
 
 _REACH = max(PERIODS) - 1
-_DAY_KEY = ("symbol", "trade_date")
 
 
 class SettledAverages:
@@ -55,7 +62,7 @@ class SettledAverages:
         held = self.held.read(before=load)
         days = materialize(self._days(arrived, held))
         in_time = F.expr("deadline IS NULL OR arrival < deadline")
-        kept = join_lookup(arrived, days, _DAY_KEY).where(in_time)
+        kept = join_lookup(arrived, days, DAY_KEY).where(in_time)
         affected = join_lookup(held, days.select("symbol", "newest").distinct(), ["symbol"])
         is_final = F.datediff("newest", "trade_date") >= self.lateness_days
         self._release(union_all([kept, affected]).withColumn("is_final", is_final), load, days)
@@ -67,20 +74,17 @@ class SettledAverages:
         """
         earliest = F.struct(*(F.lit(None).alias(name) for name in ARRIVAL_ORDER))
         n_bars = F.count("*").alias("n_bars")
-        new = arrived.groupBy(*_DAY_KEY).agg(F.min("arrival").alias("first"), n_bars)
+        new = arrived.groupBy(*DAY_KEY).agg(F.min("arrival").alias("first"), n_bars)
         old = held.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"), n_bars)
-        stock = Window.partitionBy("symbol")
-        closing = stock.orderBy(F.desc(F.unix_date("trade_date")))
-        closing = closing.rangeBetween(Window.unboundedPreceding, -self.lateness_days)
         return (
             union_all([new, old.join(new, "symbol", "semi").withColumn("first", earliest)])
-            .groupBy(*_DAY_KEY)
+            .groupBy(*DAY_KEY)
             .agg(F.min("first").alias("first"), F.sum("n_bars").alias("n_bars"))
             .select(
-                *_DAY_KEY,
+                *DAY_KEY,
                 "n_bars",
-                F.min("first").over(closing).alias("deadline"),
-                F.max("trade_date").over(stock).alias("newest"),
+                deadline("first", self.lateness_days).alias("deadline"),
+                F.max("trade_date").over(Window.partitionBy("symbol")).alias("newest"),
             )
         )
 

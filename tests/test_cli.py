@@ -53,6 +53,7 @@ def test_backfill_then_rebuild_a_range_then_answer_requests(spark, tmp_path, run
         "publish --notices @notices --inbox-format json --buckets @buckets --topic @out/topic",
         "inventory --notices @notices --inbox-format json",
         "match-uploads --uploads @uploads --notices @notices --inbox-format json",
+        "sweep --buckets @buckets --topic @out/topic --load first",
         "discover --buckets @buckets",
         "stock-reports --buckets @buckets",
         f"store --buckets @buckets --database market_{uuid.uuid4().hex}",

@@ -131,6 +131,28 @@ def test_listed_files_are_published_once_and_missing_ones_reported(spark, tmp_pa
     assert_same_rows(publisher.missing.read(), [("prices", "lost.csv")])
 
 
+def test_a_sweep_publishes_missed_files_once_despite_a_late_notice(spark, tmp_path, topic, queue):
+    (tmp_path / "in/prices").mkdir(parents=True)
+    publisher = FilePublisher(Buckets(spark, str(tmp_path / "in")), topic, str(tmp_path / "out"))
+
+    def upload(*names: str) -> None:
+        for name in names:
+            (tmp_path / f"in/prices/{name}.csv").write_bytes(csv_file([bar(name, 0, 1)]))
+
+    def announce(*names: str) -> None:
+        queue.deliver(notice_frame(spark, {name: body(record(f"{name}.csv")) for name in names}))
+        finished(publisher.start(queue.stream()))
+
+    upload("usual", "quiet")
+    announce("usual", "slow")
+    upload("slow")
+    for load in ("first", "first", "second"):
+        publisher.sweep(load)
+    announce("quiet")
+    keys = sorted(message.message_key for message in topic.read().collect())
+    assert keys == [b"quiet", b"slow", b"usual"]
+
+
 def test_a_watched_folder_gives_each_csv_file_once_and_ignores_rewrites(spark, tmp_path):
     bucket = tmp_path / "in/prices"
     (bucket / "d/e").mkdir(parents=True)
