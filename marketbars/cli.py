@@ -93,7 +93,7 @@ OPTIONS = {
     },
     "lateness-days": {"default": None, "type": int, "help": "how long to wait for stragglers"},
     "finish": {"default": False, "action": "store_true", "help": "then release all waiting bars"},
-    "bars": {"help": "Parquet table with the typed bar fields"},
+    "bars": {"help": "Parquet table of typed bars; the models also need bar_id and loaded_at"},
     "tables": {"help": "folder of the moving-average tables"},
     "load": {"help": "name of this change; a repeat under the same name does nothing"},
     "load-id": {"type": int, "help": "number of this load; a repeat replaces it"},

@@ -25,6 +25,7 @@ def join_lookup(
 
     The lookup is written down and measured. A small one is broadcast. Otherwise the rows of the
     heaviest keys are salted in proportion to their number, and only those keys are replicated.
+    The salt is a hash of the row, so a task that is run again sends every row the same way.
     """
     spark, keys = rows.sparkSession, list(keys)
     lookup = materialize(lookup)
@@ -35,7 +36,7 @@ def join_lookup(
     weights = rows.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1")
     heavy = F.broadcast(materialize(weights.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
     salts = F.coalesce("_salts", F.lit(1))
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    lot = F.xxhash64(*rows.columns)
     # Rows with a null key match nothing, so they can go anywhere.
     has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     own_salt = F.when(has_key, F.pmod(lot, salts)).otherwise(lot)

@@ -1,7 +1,7 @@
 """Recomputing just the moving averages that some bars affect, however far their windows reach.
 
-Bars are counted per stock and month. The counts tell which months lie within reach, so the rest
-of the history is neither shuffled nor sorted.
+Bars are counted per stock and month. The counts tell which months lie within reach, so only
+those are averaged again and files from before the earliest one are not read.
 """
 
 from collections.abc import Sequence

@@ -12,8 +12,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketbars.runtime import is_local
-
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.marketbars.jdbc."
@@ -108,7 +106,7 @@ class Database:
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty in-memory Derby database for the block. Only this one process can see it."""
-    if not is_local(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
@@ -123,7 +121,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[Database]:
-    """The database in the session's settings or, on a single machine, an embedded one."""
+    """The database in the session's settings or, if it is a single process, an embedded one."""
     if configured := Database.from_settings(spark):
         yield configured
     else:
