@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.runtime import group_row_limit, materialize, materialized_bytes
@@ -29,7 +29,7 @@ def join_lookup(
     """
     spark, keys = rows.sparkSession, list(keys)
     lookup = materialize(lookup)
-    if materialized_bytes(lookup) <= max_broadcast_bytes and lookup.count() <= MAX_BROADCAST_ROWS:
+    if _is_small(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
 
     needed = F.least(F.ceil(F.count("*") / group_row_limit(spark)), F.lit(MAX_SALTS))
@@ -44,3 +44,20 @@ def join_lookup(
     salted = rows.join(heavy, keys, "left").withColumn("_salt", own_salt).drop("_salts")
     replicated = lookup.join(heavy, keys, "left").withColumn("_salt", every_salt).drop("_salts")
     return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``key``, which should be nearly unique, is not in the one column ``unwanted``.
+
+    No column of the rows is added, moved or renamed. They are shuffled only if the keys are too
+    many to broadcast.
+    """
+    unwanted = materialize(unwanted)
+    keys = unwanted.toDF("key")
+    keys = F.broadcast(keys) if _is_small(unwanted, MAX_BROADCAST_BYTES) else keys
+    packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    return packed.join(keys, "key", "anti").select("row.*")
+
+
+def _is_small(written: DataFrame, max_bytes: int) -> bool:
+    return materialized_bytes(written) <= max_bytes and written.count() <= MAX_BROADCAST_ROWS
