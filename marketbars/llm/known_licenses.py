@@ -51,7 +51,7 @@ _FAMILIES = {
 _LEAD_INS = (
     ("", "This work is", "This project is", "This software is", "This file is"),
     ("licensed under", "released under", "distributed under"),
-    ("", "a", "the", "the terms of the"),
+    ("", "the", "the terms of the"),
 )
 
 _MIT = """

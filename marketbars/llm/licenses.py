@@ -25,6 +25,8 @@ def canonical_lines(text: Column | str) -> Column:
     """The text as lines of lower-case letters and digits, in one spelling and without holders."""
     lines = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
     lines = F.replace(F.regexp_replace(lines, _COPYRIGHT_LINE, ""), F.lit("&"), F.lit("and"))
+    # Without its blanks, "under a GPL" would read like "under AGPL".
+    lines = F.regexp_replace(lines, r"(under\s+)an?(?=\s)", "$1the")
     lines = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         lines = F.replace(lines, F.lit(variant), F.lit(spelling))
