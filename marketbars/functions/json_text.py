@@ -1,13 +1,14 @@
 """Strict JSON parsing and lossless JSON writing."""
 
-import re
-from collections.abc import Iterable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "__end_of_text__"
+# A name that no sender can know, and so cannot forge.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
@@ -28,14 +29,27 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.get(F.transform(F.array(elements), sole_object), 0)
 
 
-def quote_numbers(text: Column, members: Iterable[str]) -> Column:
-    """Quote the bare numbers of these members, so that ``10.50`` is not read back as ``10.5``."""
-    names = "|".join(re.escape(member) for member in members)
-    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+def quote_numbers(text: Column) -> Column:
+    """Quote the bare numbers of all members, so that ``10.50`` is not read back as ``10.5``.
+
+    Each match goes on where the last one ended and steps over whole strings.
+    """
+    skipped = rf'(?:[^"]++|"{_STRING_REST}(?!\s*+:\s*+[-\d]))*+'
+    up_to_number = rf'\G({skipped}"{_STRING_REST}\s*+:\s*+)({_JSON_NUMBER})'
+    quoted = F.regexp_replace(text, up_to_number, '$1"$2"')
     # Most texts have no bare number, and looking for one costs a third of the replacing.
     return F.when(text.rlike(r'"\s*+:\s*+[-\d]'), quoted).otherwise(text)
 
 
+def mark_quoted_elements(text: Column) -> Column:
+    """Put a ``!`` at the start of every string in an array that could itself be read as JSON.
+
+    Spark returns an object in an ``ARRAY<STRING>`` as its text, just like a string with that text.
+    """
+    opening = rf'([\[,]\s*+")(?= *+[\\{{\[])(?={_STRING_REST}\s*+[,\]])'
+    return F.regexp_replace(text, opening, "$1!")
+
+
 def to_json_with_nulls(value: Column) -> Column:
     """Compact JSON in which null members are spelled out instead of left away."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -33,8 +33,10 @@ def object_pieces(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFra
     is_large = F.length("content") > piece_bytes
     runs_of_lines = F.regexp_extract_all("body", F.lit(rf"(?s).{{1,{piece_bytes}}}+[^\n]*+\n?"), 0)
     cut = headed(objects.where(is_large)).withColumn("body", F.explode_outer(runs_of_lines))
-    cores = objects.sparkSession.sparkContext.defaultParallelism
-    return headed(objects.where(~is_large)).union(cut.repartition(cores))
+    spark = objects.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_tasks)
+    return headed(objects.where(~is_large)).union(cut.repartition(tasks))
 
 
 def with_header_names(pieces: DataFrame) -> DataFrame:

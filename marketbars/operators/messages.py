@@ -39,7 +39,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A payload that is not one complete UTF-8 JSON object has no fields, not even before a cut.
     """
     text = F.try_validate_utf8(F.col("payload").cast("string"))
-    members = parse_object(quote_numbers(text, SOURCE_NAMES), PAYLOAD_FIELDS)
+    members = parse_object(quote_numbers(text), PAYLOAD_FIELDS)
     parsed = derive(messages, {"members": members})
     fields = (f"members.`{name}`" for name in SOURCE_NAMES)
     return normalize_columns(

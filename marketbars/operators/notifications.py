@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.functions.calendar import utc_day
-from marketbars.functions.json_text import parse_object
+from marketbars.functions.json_text import mark_quoted_elements, parse_object
 from marketbars.functions.object_keys import decode_key, is_csv
 from marketbars.operators.columns import derive
 from marketbars.schema import FILE_KEY
@@ -42,7 +42,8 @@ def parse_notifications(notices: DataFrame) -> DataFrame:
 
     The elements are parsed one by one, so that a faulty one leaves its neighbours intact.
     """
-    parsed = derive(notices, {"envelope": parse_object(F.col("body"), "Records ARRAY<STRING>")})
+    envelope = parse_object(mark_quoted_elements(F.col("body")), "Records ARRAY<STRING>")
+    parsed = derive(notices, {"envelope": envelope})
     records = F.transform("envelope.Records", lambda text: F.from_json(text, RECORD_SCHEMA))
     columns = {"is_object": F.col("envelope").isNotNull(), "records": records}
     return derive(parsed, columns, drop=["envelope"])

@@ -13,6 +13,8 @@ def splits(stored: DataFrame, min_ratio: float = 1.2) -> DataFrame:
 
     ``ratio`` is 2 for a two-for-one split and 0.1 for a one-for-ten. Each day's factor is replaced
     by the median with its two neighbours first, which keeps a step and removes a single bad print.
+    A stock's first and newest days lack a neighbour, so a step next to them may yet be a bad print:
+    it is reported with ``is_confirmed`` false.
     """
     closes = ("close", "adj_close")
     usable = drop_incomplete(stored).where((F.least(*closes) > 0) & is_finite(F.greatest(*closes)))
@@ -22,10 +24,12 @@ def splits(stored: DataFrame, min_ratio: float = 1.2) -> DataFrame:
     return (
         last_of_day(usable, LOAD_ORDER, closes)
         .withColumn("ordered", F.sort_array(around))
-        .withColumn("factor", F.when(ordered[0].isNotNull(), ordered[1]))
+        .withColumn("is_inner", ordered[0].isNotNull())
+        .withColumn("factor", F.when(F.col("is_inner"), ordered[1]).otherwise(factor))
+        .withColumn("is_confirmed", F.col("is_inner") & F.lag("is_inner").over(day_by_day()))
         .withColumn("ratio", F.try_divide(F.lag("factor").over(day_by_day()), "factor"))
         .where((F.col("ratio") >= min_ratio) | (F.col("ratio") <= 1 / min_ratio))
-        .select("symbol", "trade_date", "close", "ratio")
+        .select("symbol", "trade_date", "close", "ratio", "is_confirmed")
     )
 
 

@@ -69,9 +69,12 @@ def gaps(stored: DataFrame, trading_days: DataFrame) -> DataFrame:
     whole calendar.
     """
     open_days = number_rows(trading_days.select("trade_date"), ["trade_date"], "day_no")
+    # A bar far outside the calendar counts as lying just outside, which leaves the same gaps.
+    before, after = open_days.selectExpr("min(trade_date) - 1", "max(trade_date) + 1").first()
+    clamped = F.least(F.greatest("trade_date", F.lit(before)), F.lit(after))
     missing = (
         drop_incomplete(stored)
-        .select("symbol", "trade_date")
+        .select("symbol", clamped.alias("trade_date"))
         .distinct()
         .withColumn("step", F.datediff(F.lead("trade_date").over(day_by_day()), "trade_date"))
         .where("step > 1")

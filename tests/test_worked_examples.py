@@ -77,7 +77,13 @@ def test_a_bar_on_a_closed_day_does_not_break_a_gap(spark):
 def test_a_split_is_found_but_a_tenfold_print_is_none(spark):
     unadjusted = [8.0, 8.0, 80.0, 8.0, 8.0, 2.0, 2.0, 2.0]
     bars = [bar("A", n, 4)._replace(close=close) for n, close in enumerate(unadjusted)]
-    assert_same_rows(price_events.splits(loaded(spark, bars)), [("A", day(5), 2.0, 4.0)])
+    assert_same_rows(price_events.splits(loaded(spark, bars)), [("A", day(5), 2.0, 4.0, True)])
+
+
+def test_a_split_on_the_second_or_the_newest_day_is_reported_as_unconfirmed(spark):
+    bars = [bar("A", n, 1)._replace(close=close) for n, close in enumerate([8.0, 4.0, 4.0, 4.0, 1.0])]
+    expected = [("A", day(1), 4.0, 2.0, False), ("A", day(4), 1.0, 4.0, False)]
+    assert_same_rows(price_events.splits(loaded(spark, bars)), expected)
 
 
 def test_prices_are_frozen_whatever_the_volume_does(spark):
