@@ -1,121 +1,144 @@
 """The stored moving averages: one table per period, kept equal to a rebuild from all bars."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import drop_incomplete
-from marketbars.operators.moving_averages import moving_averages, period_columns
+from marketbars.operators.moving_averages import moving_averages, stack_periods
 from marketbars.operators.revisions import (
     MONTH_COUNTS_SCHEMA,
+    MONTH_KEY,
     action_column,
+    affected_months,
     averages_between,
     month_counts,
     revised_averages,
 )
 from marketbars.operators.series import Series
-from marketbars.runtime import in_parallel, materialize, scratch_space, union_all
+from marketbars.runtime import in_parallel, materialize, scratch_space, symbol_buckets, union_all
 from marketbars.schema import BAR_FIELDS, PERIODS, SMA_SCHEMA
-from marketbars.sources.tables import ACTION, DELETED, UPDATED, ParquetTable
+from marketbars.sources.tables import ACTION, DELETED, INSERTED, UPDATED, ParquetTable
 
 
 class SmaTables:
-    """The tables ``sma_<period>`` in ``folder``, and their number of bars per stock and month.
+    """The period tables in ``folder``, and their number of bars per stock and month.
 
-    A change's ``load`` name makes it safe to repeat: if a run stopped between two tables, the next
-    one works from the state before that load and writes only what is missing. Until then, or until
-    a rebuild, the tables take no other load.
+    The period tables are the partitions ``sma=<period>`` of ``averages``, so they change together.
+    Each is divided further by year and by a hash of the symbol. A change or a lookup reads only the
+    partitions of its own stocks, and a change only the years that its windows reach.
+
+    A change's ``load`` name makes it safe to repeat: if a run stopped between the averages and the
+    counts, the next one works from the state before that load and writes only what is missing.
+    Until then, or until a rebuild, the tables take no other load.
     """
 
     def __init__(self, spark: SparkSession, folder: str, periods: Sequence[int] = PERIODS):
         self.spark = spark
         self.periods = tuple(periods)
-        self.tables = {
-            period: ParquetTable(spark, f"{folder}/sma_{period}", SMA_SCHEMA, BAR_FIELDS)
-            for period in periods
-        }
-        self.counts = ParquetTable(spark, f"{folder}/month_counts", MONTH_COUNTS_SCHEMA)
+        self.averages = ParquetTable(
+            spark,
+            f"{folder}/averages",
+            f"period INT, {SMA_SCHEMA}",
+            key=("period", *BAR_FIELDS),
+            partition_by={"sma": "period", "year": "year(trade_date)", **symbol_buckets(spark)},
+        )
+        self.counts = ParquetTable(
+            spark, f"{folder}/month_counts", MONTH_COUNTS_SCHEMA, MONTH_KEY, symbol_buckets(spark)
+        )
 
     def read(self) -> DataFrame:
         """All tables stacked, with a ``period`` column."""
-        return union_all(self.read_period(period) for period in self.periods)
+        return self.averages.read()
 
     def read_period(self, period: int) -> DataFrame:
         """One table, with a ``period`` column."""
-        if period not in self.tables:
-            raise ValueError(f"the period must be one of {self.periods}, got {period!r}")
-        return self.tables[period].read().selectExpr(f"{period} AS period", "*")
+        return self.averages.read(near=self._pattern(period))
 
     def lookup(self, symbol: str, period: int) -> DataFrame:
         """All rows of one stock, warm-up included. The name is matched exactly, as plain text."""
         if symbol is None:
             raise ValueError("a stock name is required")
-        return self.read_period(period).where(F.col("symbol") == F.lit(symbol))
+        is_asked = F.col("symbol") == F.lit(symbol)
+        return self.averages.read(where=is_asked, near=self._pattern(period, symbol))
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the tables' content by the averages of the distinct complete bars in ``rows``."""
         load = f"rebuild-{uuid.uuid4().hex}"
         with scratch_space(self.spark):
-            averaged = materialize(moving_averages(Series.of(rows), self.periods).rows())
-            self._write_all(
-                lambda n: self.tables[n].replace(averaged.selectExpr(*period_columns(n)), load),
-                lambda: self.counts.replace(month_counts(averaged), load),
-            )
+            averaged = moving_averages(Series.of(rows), self.periods).rows()
+            self.averages.replace(stack_periods(averaged, self.periods), load)
+            self.counts.replace(month_counts(self.read_period(min(self.periods))), load)
+
+    def add(self, rows: DataFrame, load: str, withdrawn: DataFrame | None = None) -> None:
+        """Insert the complete bars that the tables lack, and repair the means that cover them.
 
-    def add(self, rows: DataFrame, load: str) -> None:
-        """Insert the complete bars that the tables lack, and repair the means that cover them."""
+        The ``withdrawn`` bars, none of which may be among the rows, are deleted in the same change.
+        """
         self._require_finished_loads(besides=load)
         with scratch_space(self.spark):
             arrived = materialize(drop_incomplete(rows).select(*BAR_FIELDS))
-            stored, counts = self._bars(before=load), self.counts.read(before=load)
-            revised = materialize(revised_averages(stored, counts, arrived, self.periods))
-
-            def changes(period: int) -> DataFrame:
-                action = f"{action_column(period)} AS {ACTION}"
-                return revised.selectExpr(*period_columns(period), action).dropna(subset=ACTION)
-
-            self._write_all(
-                lambda n: self.tables[n].upsert(changes(n), load),
-                lambda: self.counts.append(month_counts(revised.where("is_new")), load),
-            )
+            changed = arrived if withdrawn is None else union_all([arrived, withdrawn])
+            counts = self.counts.read(before=load, near=changed)
+            months = affected_months(counts, changed, self.periods)
+            stored = self._bars(load, near=months.withColumnRenamed("month", "trade_date"))
+            revised = revised_averages(stored, months, arrived, withdrawn, self.periods)
+            changes = stack_periods(revised, self.periods, **{ACTION: action_column})
+            self.averages.upsert(changes.dropna(subset=ACTION), load)
+
+            each_bar = self.changes(load).where(F.col("period") == min(self.periods))
+            gained = F.when(F.col(ACTION) == INSERTED, 1).otherwise(-1)
+            self._count(each_bar.where(F.col(ACTION) != UPDATED), gained, counts, load)
 
     def rebuild_range(self, rows: DataFrame, first: date, last: date, load: str) -> None:
         """Replace the dates from ``first`` through ``last`` by those of a rebuild from ``rows``."""
         self._require_finished_loads(besides=load)
         with scratch_space(self.spark):
-            fresh = averages_between(rows, first, last, self.periods)
-            fresh = materialize(fresh.withColumn(ACTION, F.lit(UPDATED)))
-            stored = self._bars(before=load).where(F.col("trade_date").between(first, last))
+            fresh = materialize(averages_between(rows, first, last, self.periods))
+            years = F.lit([date(year, 1, 1) for year in range(first.year, last.year + 1)])
+            near = self._pattern(min(self.periods)).withColumn("trade_date", F.explode(years))
+            stored = self._bars(load, near, where=F.col("trade_date").between(first, last))
             stale = stored.join(fresh, list(BAR_FIELDS), "anti").withColumn(ACTION, F.lit(DELETED))
-            both = union_all([fresh, materialize(stale)])
-            gained = F.when(F.col(ACTION).isNull(), -1).otherwise(1)
-            self._write_all(
-                lambda n: self.tables[n].upsert(both.selectExpr(*period_columns(n), ACTION), load),
-                lambda: self.counts.append(month_counts(union_all([fresh, stored]), gained), load),
+            changes = [
+                stack_periods(fresh, self.periods).withColumn(ACTION, F.lit(UPDATED)),
+                stale.withColumn("period", F.explode(F.lit(list(self.periods)))),
+            ]
+            both = union_all([fresh, stored.withColumn("is_stored", F.lit(True))])
+            gained = F.when(F.col("is_stored"), -1).otherwise(1)
+            in_parallel(
+                self.spark,
+                lambda: self.averages.upsert(union_all(changes), load),
+                lambda: self._count(both, gained, self.counts.read(before=load), load),
             )
 
     def changes(self, load: str) -> DataFrame:
         """The rows that a load wrote to the tables, with their ``period`` and ``action``."""
-        return union_all(
-            table.changes(load).selectExpr(f"{period} AS period", "*")
-            for period, table in self.tables.items()
-        )
+        return self.averages.changes(load)
 
     def _require_finished_loads(self, besides: str) -> None:
-        tables = [*self.tables.values(), self.counts]
+        tables = (self.averages, self.counts)
         for load in {table.last_load() for table in tables} - {None, besides}:
             if not all(table.has(load) for table in tables):
                 raise RuntimeError(f"the load {load!r} stopped midway; run it again first")
 
-    def _bars(self, before: str) -> DataFrame:
-        """Every table has all bars; the shortest period's has the fewest revisions to merge."""
-        return self.tables[min(self.periods)].read(before).select(*BAR_FIELDS)
+    def _pattern(self, period: int, symbol: str | None = None) -> DataFrame:
+        """A row that stands for all dates of one period, and for one stock or all."""
+        if period not in self.periods:
+            raise ValueError(f"the period must be one of {self.periods}, got {period!r}")
+        row = "VALUES (?, CAST(? AS STRING), CAST(NULL AS DATE)) AS t(period, symbol, trade_date)"
+        return self.spark.sql(row, [period, symbol])
 
-    def _write_all(self, write_period: Callable[[int], object], write_counts: Callable) -> None:
-        writes = (partial(write_period, period) for period in self.periods)
-        in_parallel(self.spark, *writes, write_counts)
-        self.counts.compact_if_due()
+    def _bars(self, before: str, near: DataFrame, where: Column | None = None) -> DataFrame:
+        """Every table has all bars; the shortest period's has the fewest revisions to merge."""
+        near = near.withColumn("period", F.lit(min(self.periods)))
+        return self.averages.read(before, where, near).select(*BAR_FIELDS)
+
+    def _count(self, bars: DataFrame, gained: Column, counts: DataFrame, load: str) -> None:
+        """Update the ``counts`` of the months in which the bars lie."""
+        gains = month_counts(bars, gained).withColumn("is_changed", F.lit(True))
+        by_month = union_all([counts, gains]).groupBy(*MONTH_KEY)
+        totals = by_month.agg(F.sum("n_bars").alias("n_bars"), F.max("is_changed").alias("is_changed"))
+        self.counts.upsert(totals.where("is_changed"), load)

@@ -1,6 +1,6 @@
 """Simple moving averages per stock. A day is a bar: gaps in the calendar take no place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,10 +47,19 @@ def period_columns(period: int) -> list[str]:
     return [*BAR_FIELDS, *(f"{sma_column(name, period)} AS {name}_sma" for name in MEASURES)]
 
 
-def stack_periods(averaged: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Turn rows with several periods side by side into one row per ``period`` and bar."""
-    rows = (f"struct({n} AS period, {', '.join(period_columns(n))})" for n in periods)
-    return averaged.selectExpr(f"inline(array({', '.join(rows)}))")
+def stack_periods(
+    averaged: DataFrame, periods: Sequence[int] = PERIODS, **more: Callable[[int], str]
+) -> DataFrame:
+    """Turn rows with several periods side by side into one row per ``period`` and bar.
+
+    Each of ``more`` adds a column, and says which of the given ones holds it for a period.
+    """
+
+    def row(period: int) -> str:
+        further = (f"{column_of(period)} AS {name}" for name, column_of in more.items())
+        return f"struct({', '.join([f'{period} AS period', *period_columns(period), *further])})"
+
+    return averaged.selectExpr(f"inline(array({', '.join(map(row, periods))}))")
 
 
 def latest_averages(bars: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:

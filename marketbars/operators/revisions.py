@@ -1,7 +1,7 @@
 """Recomputing just the moving averages that some bars affect, however far their windows reach.
 
 Bars are counted per stock and month. The counts tell which months lie within reach, so only
-those are averaged again and files from before the earliest one are not read.
+those are read and averaged again.
 """
 
 from collections.abc import Sequence
@@ -10,14 +10,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketbars.operators.cleaning import drop_incomplete
+from marketbars.operators.cleaning import clean_bars, drop_incomplete
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.moving_averages import moving_averages
 from marketbars.operators.series import Series
 from marketbars.operators.trailing import trailing_means
 from marketbars.runtime import materialize, union_all
-from marketbars.schema import BAR_FIELDS, PERIODS, sma_column
-from marketbars.sources.tables import INSERTED, UPDATED
+from marketbars.schema import BAR_FIELDS, PERIODS
+from marketbars.sources.tables import DELETED, INSERTED, UPDATED
 
 MONTH_KEY = ("symbol", "month")
 MONTH_COUNTS_SCHEMA = "symbol STRING, month DATE, n_bars BIGINT"
@@ -34,41 +34,52 @@ def action_column(period: int) -> str:
     return f"action_{period}"
 
 
+def affected_months(
+    stored_counts: DataFrame, changed: DataFrame, periods: Sequence[int] = PERIODS
+) -> DataFrame:
+    """The stock months that it takes to revise the averages around the ``changed`` bars."""
+    counts = union_all([stored_counts, month_counts(changed).withColumn("wanted", F.lit(True))])
+    return _months_in_reach(counts, before=max(periods) - 1, after=max(periods) - 1)
+
+
 def revised_averages(
     stored: DataFrame,
-    stored_counts: DataFrame,
+    months: DataFrame,
     arrived: DataFrame,
+    withdrawn: DataFrame | None = None,
     periods: Sequence[int] = PERIODS,
 ) -> DataFrame:
-    """The bars whose averages change when the complete bars ``arrived`` join the ``stored`` ones.
+    """The bars whose averages change when ``stored`` loses some bars and gains the ``arrived``.
 
-    ``stored_counts`` are the ``month_counts`` of the stored bars. ``action_<period>`` is inserted
-    for a bar that was not stored, updated for one whose mean covers such a bar, and else null.
+    ``months`` are the ``affected_months``, and no bar is both withdrawn and arrived.
+    ``action_<period>`` is inserted or deleted for such a bar, updated for one whose mean covers or
+    covered one, and else null.
     """
     reach = max(periods) - 1
-    counts = union_all([stored_counts, month_counts(arrived).withColumn("wanted", F.lit(True))])
-    months = _months_in_reach(counts, before=reach, after=reach)
-    bars = union_all([_in_months(stored, months).withColumn("is_stored", F.lit(True)), arrived])
+    kept, gone = _in_months(stored, months).withColumn("is_stored", F.lit(True)), []
+    if withdrawn is not None:
+        marks = withdrawn.select(*BAR_FIELDS).distinct().withColumn("is_gone", F.lit(True))
+        old = Series.of(kept.join(marks, list(BAR_FIELDS), "left"), lambda rows: rows, months)
+        old = old.slide(lambda rows, window: _look_back(rows, window, "gone"), before=reach)
+        old = materialize(old.rows())
+        deleted = {action_column(period): F.lit(DELETED) for period in periods}
+        kept, gone = old.where("is_gone IS NULL"), [old.where("is_gone").withColumns(deleted)]
 
     def merge_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*BAR_FIELDS).agg((F.count("is_stored") == 0).alias("is_new"))
+        carried = [F.max(name).alias(name) for name in rows.columns if name.startswith("gone_")]
+        return rows.groupBy(*BAR_FIELDS).agg((F.count("is_stored") == 0).alias("is_new"), *carried)
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        placed = rows.withColumn("place", F.row_number().over(window))
-        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-        last_new = F.max(F.when(F.col("is_new"), F.col("place"))).over(so_far)
-        marked = placed.withColumn("since_new", F.col("place") - last_new).drop("place")
-        return trailing_means(marked, window, periods)
+        return trailing_means(_look_back(rows, window, "new"), window, periods)
 
     def action(period: int) -> Column:
-        has_mean = F.col(sma_column("close", period)).isNotNull()
-        covers_new = has_mean & (F.col("since_new") < period)
-        return F.when(F.col("is_new"), INSERTED).when(covers_new, UPDATED)
+        is_revised = _covers("new", period) | (_covers("gone", period) if gone else F.lit(False))
+        return F.when(F.col("is_new"), INSERTED).when(is_revised, UPDATED)
 
     actions = {action_column(period): action(period) for period in periods}
-    series = Series.of(bars, merge_copies, weights=months)
+    series = Series.of(union_all([kept, arrived]), merge_copies, weights=months)
     revised = series.slide(step, before=reach).rows().withColumns(actions)
-    return revised.where(F.coalesce(*actions).isNotNull()).drop("since_new")
+    return union_all([revised.where(F.coalesce(*actions).isNotNull()), *gone])
 
 
 def averages_between(
@@ -83,20 +94,36 @@ def averages_between(
     complete = drop_incomplete(rows).where(F.col("trade_date") <= last)
     months = month_counts(complete.select("symbol", "trade_date").distinct())
     months = months.withColumn("wanted", F.col("month") >= first.replace(day=1))
-    near = _in_months(complete, _months_in_reach(months, before=max(periods) - 1, after=0))
-    averaged = moving_averages(Series.of(near), periods).rows()
+    months = _months_in_reach(months, before=max(periods) - 1, after=0)
+    (earliest,) = months.agg(F.min("month")).first()
+    # Copies go before the join, which could not spread them over tasks.
+    recent = clean_bars(complete.where(F.col("trade_date") >= F.lit(earliest)))
+    averaged = moving_averages(Series.of(materialize(_in_months(recent, months))), periods).rows()
     return averaged.where(F.col("trade_date") >= first)
 
 
+def _look_back(rows: DataFrame, window: WindowSpec, mark: str) -> DataFrame:
+    """Add how many bars lead up to each one, and how far back the last with ``is_<mark>`` lies."""
+    depth = F.col(f"{mark}_depth")
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    last_marked = F.max(F.when(F.col(f"is_{mark}"), depth)).over(so_far)
+    placed = rows.withColumn(f"{mark}_depth", F.row_number().over(window))
+    return placed.withColumn(f"{mark}_distance", depth - last_marked)
+
+
+def _covers(mark: str, period: int) -> Column:
+    """Whether a bar has a mean over this period, and a marked bar is in it."""
+    return (F.col(f"{mark}_depth") >= period) & (F.col(f"{mark}_distance") < period)
+
+
 def _with_month(bars: DataFrame) -> DataFrame:
     return bars.withColumn("month", F.trunc("trade_date", "month"))
 
 
 def _months_in_reach(months: DataFrame, before: int, after: int) -> DataFrame:
     """The ``wanted`` months, and those with one of this many bars before or after such a month."""
-    totals = months.groupBy(*MONTH_KEY).agg(
-        F.sum("n_bars").alias("n_bars"), F.bool_or("wanted").alias("wanted")
-    )
+    totals = months.repartition("symbol").groupBy(*MONTH_KEY)
+    totals = totals.agg(F.sum("n_bars").alias("n_bars"), F.bool_or("wanted").alias("wanted"))
     forwards = Window.partitionBy("symbol").orderBy("month")
     backwards = Window.partitionBy("symbol").orderBy(F.desc("month"))
     end, start = F.col("end"), F.col("end") - F.col("n_bars")
@@ -111,7 +138,4 @@ def _months_in_reach(months: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def _in_months(bars: DataFrame, months: DataFrame) -> DataFrame:
-    """The bars of these stock months. The plain date filter lets the scan skip older files."""
-    (earliest,) = months.agg(F.min("month")).first()
-    recent = _with_month(bars.where(F.col("trade_date") >= F.lit(earliest)))
-    return join_lookup(recent, months, MONTH_KEY, "semi").drop("month")
+    return join_lookup(_with_month(bars), months, MONTH_KEY).select(*bars.columns)

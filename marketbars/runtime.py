@@ -18,9 +18,11 @@ from marketbars.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_ROWS_SETTING = "spark.marketbars.maxGroupRows"
+SYMBOL_BUCKETS_SETTING = "spark.marketbars.symbolBuckets"
 
 # More bars than a century of daily trading gives one stock.
 DEFAULT_GROUP_ROWS = 50_000
+DEFAULT_SYMBOL_BUCKETS = 8
 _MIN_TASK_ROWS = 5_000
 _FULL_TASK_ROWS = 500_000
 
@@ -33,6 +35,15 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def symbol_buckets(spark: SparkSession) -> dict[str, str]:
+    """How a new table is partitioned by stock. The number of buckets should be a power of two.
+
+    Shuffles by stock use the same hash, so a task's rows then fall into few buckets and few files.
+    """
+    count = int(spark.conf.get(SYMBOL_BUCKETS_SETTING, str(DEFAULT_SYMBOL_BUCKETS)))
+    return {"stocks": f"nvl2(symbol, pmod(hash(symbol), {count}), NULL)"}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the block, those of the settings for which the session has made no choice."""
@@ -128,10 +139,14 @@ def spread(rows: DataFrame, parts: int = 1) -> DataFrame:
 
 
 def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks for these rows to fill the cores, up to the session's shuffle partitions."""
+    """A power of two of tasks: enough for these rows to fill the cores, and none overfull."""
     to_fill_cores = min(n_rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism)
-    wanted = max(to_fill_cores, n_rows // _FULL_TASK_ROWS, 1)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return 1 << (max(to_fill_cores, n_rows // _FULL_TASK_ROWS, 1) - 1).bit_length()
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame with a DDL schema, which the optimizer knows to be empty."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").where("false")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

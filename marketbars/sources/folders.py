@@ -1,6 +1,7 @@
-"""Looking at folders on any file system that the session can reach."""
+"""Folders and small files on any file system that the session can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,39 @@ def create(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = resolve(spark, path)
+    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not rename {path} to {target}; is another job writing there?")
+
+
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's modification time, in milliseconds since 1970."""
+    file_system, location = resolve(spark, path)
+    file_system.setTimes(location, millis, -1)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]

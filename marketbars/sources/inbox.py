@@ -1,11 +1,29 @@
-"""A folder in which files of rows keep landing, such as the deliveries of a notification queue."""
+"""Folders in which files of rows keep landing, such as the deliveries of a notification queue."""
 
-from collections.abc import Mapping
+import re
+import time
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from marketbars.operators.numbering import number_rows
 from marketbars.sources import folders
+from marketbars.sources.journal import checked_name
+
+FILES_PER_BATCH = 1_000
+
+
+def stream_options(chosen: Mapping[str, object]) -> dict[str, object]:
+    """Options for a file stream. Unless ``chosen`` says otherwise, a batch is bounded.
+
+    By itself Spark would take any backlog as one batch, skip files that are a week older than the
+    newest, and forget after a week which files it has read.
+    """
+    has_bound = any(name.lower().endswith("pertrigger") for name in chosen)
+    bound = {} if has_bound else {"maxFilesPerTrigger": FILES_PER_BATCH}
+    return {"maxFileAge": "36500d", **bound, **chosen}
 
 
 @dataclass(frozen=True)
@@ -22,8 +40,76 @@ class Inbox:
         """Land rows as new files."""
         rows.write.format(self.file_format).mode("append").save(self.path)
 
+    def read(self) -> DataFrame:
+        """All rows that have landed."""
+        return self.spark.read.load(self.path, self.file_format, self.schema)
+
     def stream(self) -> DataFrame:
         """The rows as a stream in which every file appears once."""
         folders.create(self.spark, self.path)
         reader = self.spark.readStream.format(self.file_format).schema(self.schema)
-        return reader.options(**self.options).load(self.path)
+        return reader.options(**stream_options(self.options)).load(self.path)
+
+
+@dataclass(frozen=True)
+class OrderedInbox:
+    """Parquet files that a stream reads load by load, and within a load in the ``order`` of rows.
+
+    Spark takes files in the order of their modification times. So a load is written in sorted
+    ranges where no reader looks, its files get ascending times, and one rename then shows all of
+    it. That needs a file system which renames a folder in one step, and one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    order: Sequence[str]
+
+    def has(self, load: str) -> bool:
+        """Whether a load of this name has landed."""
+        return bool(folders.matching(self.spark, self._loads, f"*.{checked_name(load)}"))
+
+    def deliver(self, rows: DataFrame, load: str | None = None, is_sorted: bool = False) -> None:
+        """Land rows, unless a load of this name is there. Sorted ones need no shuffle."""
+        if load is None or not self.has(load):
+            if not is_sorted:
+                cores = self.spark.sparkContext.defaultParallelism
+                rows = rows.repartitionByRange(max(rows.rdd.getNumPartitions(), cores), *self.order)
+            self._land(rows.write, load)
+
+    def deliver_batches(self, rows: DataFrame, load: str, batch_rows: int, n_files: int) -> None:
+        """Like ``deliver``, such that every ``n_files`` files hold exactly ``batch_rows`` rows."""
+        if not 0 < n_files <= batch_rows:
+            raise ValueError(f"{batch_rows} rows cannot fill {n_files} files")
+        if not self.has(load):
+            numbered = number_rows(rows, self.order, "_position", start=0)
+            filed = numbered.selectExpr(*rows.columns, f"_position * {n_files} DIV {batch_rows} file")
+            self._land(filed.repartition(n_files, "file").write.partitionBy("file"), load)
+
+    def read(self) -> DataFrame:
+        """All rows that have landed."""
+        folders.create(self.spark, self._loads)
+        return self.spark.read.schema(self.schema).parquet(self._loads, recursiveFileLookup=True)
+
+    def stream(self, **options: object) -> DataFrame:
+        """The rows as a stream: no batch holds a row while an earlier one still waits."""
+        folders.create(self.spark, self._loads)
+        reader = self.spark.readStream.schema(self.schema).options(**stream_options(options))
+        return reader.parquet(self._loads, recursiveFileLookup=True)
+
+    @property
+    def _loads(self) -> str:
+        return f"{self.path}/loads"
+
+    def _land(self, writer: DataFrameWriter, load: str | None) -> None:
+        draft = f"{self.path}/drafts/{uuid.uuid4().hex}"
+        writer.option("maxRecordsPerFile", 0).parquet(draft)
+        files = folders.matching(self.spark, draft, "{part-*,file=*/part-*}")
+        files.sort(key=lambda file: int(re.search(r"\d+", file.rpartition(draft[-32:])[2])[0]))
+        # A load's folder is named after the time of its last file.
+        latest = folders.last_name(self.spark, self._loads, "*.*") or "0"
+        first = max(time.time_ns() // 10**6, int(latest.partition(".")[0]) + 1)
+        for millis, file in enumerate(files, first + 1):
+            folders.set_modified(self.spark, file, millis)
+        folders.create(self.spark, self._loads)
+        folders.rename(self.spark, draft, f"{self._loads}/{first + len(files):015}.{load or ''}")

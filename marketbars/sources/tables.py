@@ -1,21 +1,23 @@
 """A Parquet table that takes named loads and ignores a load that it already has.
 
 That makes a repeated job or a replayed stream batch harmless. Each load goes to a folder of its
-own and counts once Spark has marked it with ``_SUCCESS``. A load that dies midway stays invisible,
-and no file is ever changed or removed, so readers are never disturbed.
+own and counts once the journal lists it. A load that dies midway stays invisible, and no file is
+ever changed or removed, so readers are never disturbed.
 """
 
 import logging
-import re
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketbars.runtime import default_settings, no_rows
 from marketbars.sources import folders
+from marketbars.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -24,30 +26,36 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 COMPACTION_INTERVAL = 16
 _VERSION = "_version"
-_LOAD_NAME = re.compile(r"[A-Za-z0-9_-]+")
-_MARKER = re.compile(r"(.*/(\d+)\.(\w+)\.([\w-]*)\.\w+)/_SUCCESS")
+# Listing this many folders takes less time than starting a job for it.
+_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 512}
 
-
-class _Load(NamedTuple):
-    version: int
-    mode: str
-    name: str
-    folder: str
+# Per partition, the folders of the loads that hold its rows, oldest first.
+Pieces = dict[str, list[str]]
 
 
 class ParquetTable:
     """A table at ``path`` with a DDL ``schema``; ``key`` is needed only for upserts.
 
-    The writing methods return False if a load of that name was there already; a load without a
-    name is always written. A table has one writer at a time.
+    ``partition_by`` names integer SQL expressions over the key. A stored table keeps the ones that
+    it has until its content is replaced. The writing methods return False if a load of that name
+    was there already; a load without a name is always written. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        partition_by: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.partition_by = dict(partition_by or {})
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self.journal = Journal(spark, f"{path}/_journal")
 
     def append(self, rows: DataFrame, load: str | None = None) -> bool:
         """Add rows."""
@@ -55,7 +63,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame, load: str | None = None) -> bool:
         """Make ``rows`` the whole content."""
-        return self._write(rows.selectExpr(*self.columns), "replace", load)
+        return self._write(rows.selectExpr(*self.columns), "replace", load, {})
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> bool:
         """Let ``rows`` take the place of the earlier rows with their keys.
@@ -72,86 +80,122 @@ class ParquetTable:
 
     def has(self, load: str) -> bool:
         """Whether a load of this name has been written completely."""
-        return bool(self._loads(load))
+        return self.journal.find(load) is not None
 
     def last_load(self) -> str | None:
         """The name of the latest named load."""
-        return next((load.name for load in reversed(self._loads()) if load.name), None)
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a load, if the table has it."""
-        loads = self._live_loads(before)
-        rows = self._scan(loads)
-        upserts = [load for load in loads[1:] if load.mode == "upsert"]
-        if upserts:
-            changed = self._scan(upserts).where(F.col(ACTION) != INSERTED)
-            newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-            same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.key)
-            outdated = F.expr(f"{same_key} AND old.{_VERSION} < new.{_VERSION}")
-            rows = rows.alias("old").join(newest.alias("new"), outdated, "anti")
-        return rows.where(~F.col(ACTION).eqNullSafe(DELETED)).selectExpr(*self.columns)
+        names = (self.journal.entry(n)["name"] for n in reversed(range(len(self.journal))))
+        return next(filter(None, names), None)
+
+    def read(
+        self, before: str | None = None, where: Column | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before a load, if the table has it.
+
+        ``where`` is a condition on the key, which every scan applies. With ``near``, only the
+        partitions are read that those rows would lie in; a null there stands for any value.
+        """
+        pieces = self._live_pieces(before)
+        if near is not None and pieces and (layout := self._layout()):
+            steps = (f"concat('{name}=', {value})" for name, value in layout.items())
+            wanted = set(map(tuple, near.selectExpr(*steps).distinct().collect()))
+            patterns = {at: product(*((step, None) for step in at.split("/"))) for at in pieces}
+            pieces = {at: pieces[at] for at in pieces if not wanted.isdisjoint(patterns[at])}
+        return self._merged(pieces, where).selectExpr(*self.columns)
 
     def changes(self, load: str) -> DataFrame:
         """The rows that one load wrote, with an upsert's ``action``."""
-        return self._scan(self._loads(load)).selectExpr(*self.columns, ACTION)
-
-    def stream_appends(self, **options: str) -> DataFrame:
-        """The appended rows as a stream. It may repeat rows of a load that died midway."""
-        reader = self.spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(f"{self.path}/*.append.*")
+        number = self.journal.find(load)
+        pieces = {} if number is None else {"": [self.journal.entry(number)["folder"]]}
+        return self._scan(pieces).selectExpr(*self.columns, ACTION)
 
     def compact_if_due(self) -> None:
-        """Write the current rows as one load, so that readers can skip all earlier ones.
+        """In each partition with too many pieces, write the newer ones as one.
 
-        That is due only once the changes outweigh their base, so a row is rewritten a few times.
+        A piece joins in only once the later ones are a quarter of its size, so rewrites stay few.
         """
-        loads = self._live_loads()
-        if len(loads) > 1 and (len(loads) - 1) % COMPACTION_INTERVAL == 0:
-            base, *changes = (folders.size_in_bytes(self.spark, load.folder) for load in loads)
-            if sum(changes) >= base:
-                self.replace(self.read())
+        kept, whole, tails = self._live_pieces(), {}, {}
+        for at, loads in kept.items():
+            if len(loads) > COMPACTION_INTERVAL:
+                sizes = [folders.size_in_bytes(self.spark, f"{self.path}/{n}/{at}") for n in loads]
+                first = next((n for n, own in enumerate(sizes) if own <= 4 * sum(sizes[n + 1 :])), 0)
+                kept[at], (tails if first else whole)[at] = loads[:first], loads[first:]
+        if whole or tails:
+            settled = self._merged(whole).withColumn(ACTION, F.lit(INSERTED))
+            mode = "upsert" if _upserts(tails) else "append"
+            self._write(settled.unionByName(self._scan(tails)), mode, None, kept)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a retention job may remove: not even a replayed last load needs them.
-
-        Without its folder, the table no longer knows a load's name.
-        """
-        needed = self._live_loads(before=self.last_load())
-        return [load.folder for load in self._loads() if needed and load < needed[0]]
-
-    def _write(self, rows: DataFrame, mode: str, load: str | None) -> bool:
-        if load is not None and not _LOAD_NAME.fullmatch(load):
-            raise ValueError(f"a load's name has only letters, digits, '_' and '-', got {load!r}")
-        if load and self.has(load):
+        """Folders that a retention job may remove: not even a replayed last load needs them."""
+        last = self.last_load()
+        needed = {load for loads in self._live_pieces(before=last).values() for load in loads}
+        earlier = range(self.journal.find(last) if last else len(self.journal))
+        written = (self.journal.entry(number)["folder"] for number in earlier)
+        paths = (f"{self.path}/{load}" for load in written if load not in needed)
+        return [path for path in paths if folders.exists(self.spark, path)]
+
+    def _write(
+        self, rows: DataFrame, mode: str, load: str | None, kept: Pieces | None = None
+    ) -> bool:
+        """Write a load. With ``kept``, only those of the earlier pieces stay in the table."""
+        if load is not None and self.has(load):
             log.info("%s already has the load %s", self.path, load)
             return False
-        latest = folders.last_name(self.spark, self.path, "[0-9]*.*.*.*")
-        version = int(latest.partition(".")[0]) + 1 if latest else 0
-        writer = rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:010}.{mode}.{load or ''}.{uuid.uuid4().hex}")
+        version = len(self.journal)
+        layout = self.partition_by if mode == "replace" else self._layout()
+        folder = f"{version:010}.{mode}.{load or ''}.{uuid.uuid4().hex}"
+        if _VERSION not in rows.columns:
+            rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
+        if layout:
+            placed = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
+            rows = placed.sortWithinPartitions(*layout, *self.key)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(layout))
+
+        found = folders.matching(self.spark, f"{self.path}/{folder}", "*=*/" * len(layout))
+        partitions = [path.partition(folder)[2].strip("/") for path in found]
+        written = {"folder": folder, "layout": layout, "partitions": partitions}
+        self.journal.add(version, {"name": load, **written, "kept": kept})
         log.info("%s is at version %d after the %s %s", self.path, version, mode, load or "")
         return True
 
-    def _loads(self, name: str = "*") -> list[_Load]:
-        markers = folders.matching(self.spark, self.path, f"*.*.{name}.*/_SUCCESS")
-        found = (_MARKER.fullmatch(marker).groups() for marker in markers)
-        return sorted(_Load(int(version), *details, folder) for folder, version, *details in found)
-
-    def _live_loads(self, before: str | None = None) -> list[_Load]:
-        """The loads from the last one that holds the whole table."""
-        live: list[_Load] = []
-        for load in self._loads():
-            if load.name == before:
+    def _layout(self) -> dict[str, str]:
+        n_loads = len(self.journal)
+        return self.journal.entry(n_loads - 1)["layout"] if n_loads else self.partition_by
+
+    def _live_pieces(self, before: str | None = None) -> Pieces:
+        """Go back through the journal to the latest entry that says what it kept."""
+        end = None if before is None else self.journal.find(before)
+        newest_first = defaultdict(list)
+        for number in reversed(range(len(self.journal) if end is None else end)):
+            entry = self.journal.entry(number)
+            for at in entry["partitions"]:
+                newest_first[at].append(entry["folder"])
+            if entry["kept"] is not None:
+                for at, loads in entry["kept"].items():
+                    newest_first[at] += reversed(loads)
                 break
-            if load.mode == "replace":
-                live.clear()
-            live.append(load)
-        return live
+        return {at: loads[::-1] for at, loads in newest_first.items()}
+
+    def _merged(self, pieces: Pieces, where: Column | None = None) -> DataFrame:
+        where = F.lit(True) if where is None else where
+        rows = self._scan(pieces).where(where)
+        if upserts := _upserts({at: loads[1:] for at, loads in pieces.items()}):
+            changed = self._scan(upserts).where(where & (F.col(ACTION) != INSERTED))
+            newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+            same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.key)
+            outdated = F.expr(f"{same_key} AND old.{_VERSION} < new.{_VERSION}")
+            rows = rows.alias("old").join(newest.alias("new"), outdated, "anti")
+        return rows.where(~F.col(ACTION).eqNullSafe(DELETED))
 
-    def _scan(self, loads: Sequence[_Load]) -> DataFrame:
+    def _scan(self, pieces: Pieces) -> DataFrame:
         schema = f"{self.schema}, {ACTION} STRING, {_VERSION} BIGINT"
-        if not loads:
-            no_rows = f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))"
-            return self.spark.range(0).selectExpr(no_rows).where("false")
-        return self.spark.read.schema(schema).parquet(*(load.folder for load in loads))
+        paths = [f"{self.path}/{load}/{at}" for at, loads in pieces.items() for load in loads]
+        if not paths:
+            return no_rows(self.spark, schema)
+        with default_settings(self.spark, _LISTING):
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _upserts(pieces: Pieces) -> Pieces:
+    found = {at: [n for n in loads if n.split(".")[1] == "upsert"] for at, loads in pieces.items()}
+    return {at: loads for at, loads in found.items() if loads}

@@ -9,9 +9,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketbars.sources.tables import ParquetTable
+from marketbars.sources.inbox import OrderedInbox
 
 KAFKA_SCHEME = "kafka://"
+MESSAGES_PER_BATCH = 10_000_000
 
 _KEY_AND_VALUE = ("CAST(message_key AS BINARY) AS key", "CAST(payload AS BINARY) AS value")
 _PARTITION_BITS = 16
@@ -54,33 +55,36 @@ class KafkaTopic:
         return from_kafka_records(reader.load())
 
     def subscribe(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options)
+        bounded = {"maxOffsetsPerTrigger": MESSAGES_PER_BATCH, **self.read_options}
+        reader = self.spark.readStream.format("kafka").options(**bounded)
         return from_kafka_records(reader.load())
 
 
 class FolderTopic:
     """A folder of Parquet files with Kafka's columns. A named load is published only once.
 
-    Messages that come with ``published_at`` and ``message_id``, as from an archive, keep both.
+    Subscribers see a load whole or not at all, and get its messages in arrival order. Messages
+    that come with ``published_at`` and ``message_id``, as from an archive, keep both.
     """
 
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         schema = "key BINARY, value BINARY, timestamp TIMESTAMP, offset BIGINT"
-        self.records = ParquetTable(spark, path, schema)
+        self.records = OrderedInbox(spark, path, schema, order=("timestamp", "offset"))
         self.options = options or {}
 
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
-        if "published_at" in messages.columns:
-            arrival = ("published_at AS timestamp", "message_id AS offset")
-        else:
+        is_new = "published_at" not in messages.columns
+        if is_new:
             arrival = ("now() AS timestamp", "monotonically_increasing_id() AS offset")
-        self.records.append(messages.selectExpr(*_KEY_AND_VALUE, *arrival), load)
+        else:
+            arrival = ("published_at AS timestamp", "message_id AS offset")
+        self.records.deliver(messages.selectExpr(*_KEY_AND_VALUE, *arrival), load, is_sorted=is_new)
 
     def read(self) -> DataFrame:
         return _messages(self.records.read(), "offset")
 
     def subscribe(self) -> DataFrame:
-        return _messages(self.records.stream_appends(**self.options), "offset")
+        return _messages(self.records.stream(**self.options), "offset")
 
 
 def open_topic(

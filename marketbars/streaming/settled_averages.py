@@ -14,7 +14,7 @@ from marketbars.operators.joins import join_lookup
 from marketbars.operators.messages import message_bars
 from marketbars.operators.series import Series
 from marketbars.operators.trailing import trailing_means
-from marketbars.runtime import in_parallel, materialize, scratch_space, union_all
+from marketbars.runtime import in_parallel, materialize, scratch_space, symbol_buckets, union_all
 from marketbars.schema import (
     ARRIVAL_ORDER,
     BAR_FIELDS,
@@ -42,9 +42,8 @@ class SettledAverages:
         self.output = output
         self.lateness_days = lateness_days
         self.table = ParquetTable(spark, f"{output}/averages", f"{BAR_SCHEMA}, {WIDE_SMA_FIELDS}")
-        self.held = ParquetTable(
-            spark, f"{output}/held_bars", f"{BAR_SCHEMA}, is_released BOOLEAN", BAR_FIELDS
-        )
+        schema, buckets = f"{BAR_SCHEMA}, is_released BOOLEAN", symbol_buckets(spark)
+        self.held = ParquetTable(spark, f"{output}/held_bars", schema, BAR_FIELDS, buckets)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(message_bars(messages), self._advance, self.output, interval)
@@ -59,7 +58,9 @@ class SettledAverages:
 
     def _advance(self, messages: DataFrame, load: str) -> None:
         arrived = materialize(messages.withColumn("arrival", F.struct(*ARRIVAL_ORDER)))
-        held = self.held.read(before=load)
+        stocks = materialize(arrived.select("symbol").distinct())
+        nearby = self.held.read(before=load, near=stocks)
+        held = materialize(join_lookup(nearby, stocks, ["symbol"], "semi"))
         days = materialize(self._days(arrived, held))
         in_time = F.expr("deadline IS NULL OR arrival < deadline")
         kept = join_lookup(arrived, days, DAY_KEY).where(in_time)
@@ -77,7 +78,7 @@ class SettledAverages:
         new = arrived.groupBy(*DAY_KEY).agg(F.min("arrival").alias("first"), n_bars)
         old = held.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"), n_bars)
         return (
-            union_all([new, old.join(new, "symbol", "semi").withColumn("first", earliest)])
+            union_all([new, old.withColumn("first", earliest)])
             .groupBy(*DAY_KEY)
             .agg(F.min("first").alias("first"), F.sum("n_bars").alias("n_bars"))
             .select(

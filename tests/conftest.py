@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -68,6 +70,17 @@ def data_dir(request, setting) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """The formatted physical plan of a DataFrame."""
+
+    def explained(rows) -> str:
+        rows.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
