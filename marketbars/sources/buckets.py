@@ -7,16 +7,15 @@ through the application, and one huge file is shared among many tasks.
 from __future__ import annotations
 
 import math
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketbars.functions.object_keys import escaped_path, plain_path, split_path
+from marketbars.functions.object_keys import escaped_path, is_csv, plain_path, split_path
 from marketbars.operators.csv_rows import PIECE_BYTES
-from marketbars.runtime import default_settings, materialize
+from marketbars.runtime import materialize, union_all
 from marketbars.schema import FILE_KEY
 from marketbars.sources import file_io, folders
 
@@ -24,9 +23,6 @@ TASK_BYTES = 128 << 20
 # What opening a file costs, as the bytes that could be read in that time.
 OPEN_COST_BYTES = 64 << 10
 
-_LISTING_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_ALL_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-
 
 @dataclass(frozen=True)
 class Buckets:
@@ -61,21 +57,17 @@ class Buckets:
     def csv_files(self) -> DataFrame:
         """Every CSV file at any depth, as ``bucket``, ``object_key``, ``path`` and ``length``.
 
-        Spark's listing skips empty files, and plain names that start with a dot or an underscore.
+        Tasks walk the tree, and share out the folders that they leave over. No name is skipped.
         """
-        reader = self.spark.read.format("binaryFile").options(**_ALL_CSV_FILES)
-        with self.bulk_listing():
-            return materialize(self._named(reader.load(self.root)))
-
-    def watch_csv_files(self, **options: str) -> DataFrame:
-        """Like ``csv_files``, as a stream in which each path appears once."""
-        reader = self.spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        return self._named(reader.options(**_ALL_CSV_FILES, **options).load(self.root))
-
-    def bulk_listing(self) -> AbstractContextManager:
-        """For the block, let Spark list with one task per core instead of one per path."""
-        setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-        return default_settings(self.spark, {setting: self.spark.sparkContext.defaultParallelism})
+        if not folders.exists(self.spark, self.root):
+            raise FileNotFoundError(f"there is no folder {self.root}")
+        unlisted = self.spark.range(1, numPartitions=1).select(F.lit(self._prefix()).alias("path"))
+        listings, cores = [], self.spark.sparkContext.defaultParallelism
+        while not listings or not listings[-1].where("length IS NULL").isEmpty():
+            found = unlisted.mapInArrow(file_io.list_folders, "path STRING, length BIGINT")
+            listings.append(materialize(found))
+            unlisted = listings[-1].where("length IS NULL").repartition(cores, "path")
+        return self._named(union_all(listings).where(is_csv(F.col("path"))))
 
     def look_up(self, manifest: DataFrame) -> DataFrame:
         """Like ``csv_files``, for just the listed files; a missing one has a null ``length``."""

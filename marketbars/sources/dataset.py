@@ -7,6 +7,9 @@ from marketbars.schema import BAR_SCHEMA
 
 MESSAGE_SCHEMA = "message_id BIGINT, published_at TIMESTAMP, message_key BINARY, payload BINARY"
 NOTICE_SCHEMA = "notice_id STRING, sent_at TIMESTAMP, body STRING"
+REQUEST_SCHEMA = (
+    "request_id BIGINT, requested_at TIMESTAMP, caller STRING, route STRING, stockname STRING"
+)
 UPLOAD_LOG_SCHEMA = "version_id STRING, uploaded_at TIMESTAMP"
 
 SCHEMAS = {
@@ -17,9 +20,7 @@ SCHEMAS = {
         "symbol_tag STRING, content BINARY"
     ),
     "queue_messages": NOTICE_SCHEMA,
-    "lookup_requests": (
-        "request_id BIGINT, requested_at TIMESTAMP, caller STRING, route STRING, stockname STRING"
-    ),
+    "lookup_requests": REQUEST_SCHEMA,
     "trading_days": "trade_date DATE, closes_at TIMESTAMP",
 }
 

@@ -1,4 +1,4 @@
-"""What a task does with single files: measure them, read byte ranges and write them.
+"""What a task does with single files: find and measure them, read byte ranges and write them.
 
 Spark's file sources take their paths from the application and cannot repeat a file's header for
 each split. These functions take paths from the rows of a DataFrame, by way of ``mapInArrow``.
@@ -8,12 +8,14 @@ import io
 import posixpath
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 
 BATCH_BYTES = 16 << 20
+FOLDERS_PER_TASK = 1_000
 
 _LOCATION = re.compile(r"(\w+):(?://([^/]*))?(/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -32,6 +34,26 @@ class _FileSystems(dict):
         return system, top.rstrip("/") + path
 
 
+def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``path`` and ``length`` of the files below each folder, whose path ends in a slash.
+
+    A task goes into only so many subfolders. It returns the others with a null length.
+    """
+    systems = _FileSystems()
+    schema = pa.schema({"path": pa.string(), "length": pa.int64()})
+    for batch in batches:
+        waiting = deque(batch["path"].to_pylist())
+        for _ in range(len(waiting) + FOLDERS_PER_TASK):
+            if not waiting:
+                break
+            system, path = systems.locate(folder := waiting.popleft())
+            found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+            waiting += (f"{folder}{f.base_name}/" for f in found if f.type == fs.FileType.Directory)
+            if files := {folder + file.base_name: file.size for file in found if file.is_file}:
+                yield pa.record_batch([list(files), list(files.values())], schema)
+        yield pa.record_batch([list(waiting), [None] * len(waiting)], schema)
+
+
 def add_lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the ``length`` of the file at each ``path``, or null if there is none."""
     systems = _FileSystems()

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketbars.operators.uploads import first_uploads, last_uploads
 from marketbars.runtime import materialize, new_folder, scratch_space, spread
 from marketbars.sources.buckets import Buckets
-from marketbars.sources.dataset import NOTICE_SCHEMA, UPLOAD_LOG_SCHEMA
-from marketbars.sources.inbox import Inbox
+from marketbars.sources.dataset import NOTICE_SCHEMA, REQUEST_SCHEMA, UPLOAD_LOG_SCHEMA
+from marketbars.sources.inbox import Inbox, OrderedInbox
 from marketbars.sources.topics import FolderTopic
 
 WAVES = 3
@@ -45,11 +45,25 @@ def replay_messages(messages: DataFrame, job: StreamJob, cuts: Sequence[int] | N
     cuts = even_cuts(messages, "published_at") if cuts is None else cuts
     with scratch_space(spark):
         topic = FolderTopic(spark, new_folder(spark, "topic"))
-        for wave in in_waves(spread(messages, parts=len(cuts) + 1), "published_at", cuts):
+        for wave in in_waves(messages, "published_at", cuts):
             topic.publish(wave)
             job(topic.subscribe()).awaitTermination()
 
 
+def replay_messages_with_requests(messages: DataFrame, requests: DataFrame, job: StreamJob) -> None:
+    """Publish messages and deliver requests on one clock, for ``job(messages, requests)``."""
+    spark = messages.sparkSession
+    cuts, order = even_cuts(messages, "published_at"), ("requested_at", "request_id")
+    published = in_waves(messages, "published_at", cuts)
+    with scratch_space(spark):
+        topic = FolderTopic(spark, new_folder(spark, "topic"))
+        calls = OrderedInbox(spark, new_folder(spark, "requests"), REQUEST_SCHEMA, order)
+        for wave, asked in zip(published, in_waves(requests, "requested_at", cuts)):
+            topic.publish(wave)
+            calls.deliver(asked)
+            job(topic.subscribe(), calls.stream()).awaitTermination()
+
+
 def replay_notices(notices: DataFrame, job: StreamJob) -> None:
     """Deliver notices to a queue, for ``job(notices)``."""
     spark = notices.sparkSession
@@ -80,7 +94,7 @@ def replay_uploads(objects: DataFrame, buckets: Buckets, job: StreamJob) -> None
     rewrites = objects.join(firsts.select("version_id"), "version_id", "anti")
     cuts = even_cuts(objects, "uploaded_at")
     waves = (in_waves(materialize(rows), "uploaded_at", cuts) for rows in (firsts, rewrites))
-    with scratch_space(objects.sparkSession), buckets.bulk_listing():
+    with scratch_space(objects.sparkSession):
         for new, rewritten in zip(*waves):
             buckets.upload(new)
             job().awaitTermination()

@@ -13,6 +13,7 @@ from marketbars.operators.notifications import (
     notification_items,
     notification_records,
 )
+from marketbars.operators.numbering import number_rows
 from marketbars.runtime import in_parallel, materialize, scratch_space
 from marketbars.schema import FILE_FIELDS, FILE_KEY, TEXT_COLUMNS
 from marketbars.sources.buckets import Buckets
@@ -85,7 +86,8 @@ class FilePublisher:
             return
         with scratch_space(self.buckets.spark):
             found = self.monitor.manifest.read().join(self.missing.read(), list(FILE_KEY), "anti")
-            unread = self.buckets.csv_files().join(found, list(FILE_KEY), "anti")
+            present = self.buckets.csv_files().where("length > 0")
+            unread = present.join(found, list(FILE_KEY), "anti")
             files = materialize(self._not_recovered(unread.dropna(subset="bucket")))
             self.topic.publish(row_messages(self.buckets.pieces(files)), load)
             self.recovered.append(files, load)
@@ -104,21 +106,40 @@ class FilePublisher:
 class FolderWatcher:
     """Append the rows of each new CSV file to the table ``raw_rows``, as text, with their file.
 
-    A file that is rewritten under its old name is not read again.
+    The table ``files`` lists every file that was ever found, so neither a file's time nor its name
+    matters, and one that is rewritten under its old name is not read again. New files are read
+    ``files_per_load`` at a time, and a failure repeats only the unfinished ones.
     """
 
-    def __init__(self, buckets: Buckets, output: str):
+    def __init__(self, buckets: Buckets, output: str, files_per_load: int = 100_000):
         self.buckets = buckets
         self.output = output
+        self.files_per_load = files_per_load
         schema = ", ".join([FILE_FIELDS, *(f"{name} STRING" for name in TEXT_COLUMNS.values())])
         self.raw_rows = ParquetTable(buckets.spark, f"{output}/raw_rows", schema)
-
-    def start(self, interval: str | None = None, **source_options: str) -> StreamingQuery:
-        files = self.buckets.watch_csv_files(**source_options)
-        return for_each_batch(files, rereading(self._ingest), self.output, interval)
-
-    def _ingest(self, files: DataFrame, load: str) -> None:
-        self.raw_rows.append(text_rows(self.buckets.pieces(files)), load)
+        listing = f"{FILE_FIELDS}, path STRING, length BIGINT, number BIGINT"
+        self.files = ParquetTable(buckets.spark, f"{output}/files", listing)
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        # Spark's own file source lists in the application and hides names like _a.csv, so the
+        # stream only sets the pace.
+        ticks = self.buckets.spark.readStream.format("rate-micro-batch")
+        ticks = ticks.load(rowsPerBatch=1, numPartitions=1)
+        return for_each_batch(ticks, self._ingest, self.output, interval)
+
+    def _ingest(self, _: DataFrame, load: str) -> None:
+        if not self.files.has(load):
+            found, known = self.buckets.csv_files().alias("found"), self.files.read().alias("known")
+            same_file = F.expr(" AND ".join(f"found.{key} <=> known.{key}" for key in FILE_KEY))
+            new = number_rows(found.join(known, same_file, "anti"), ["path"], "number", start=0)
+            if new.isEmpty():
+                return
+            self.files.append(new, load)
+        new = self.files.changes(load)
+        for first in range(0, new.count(), self.files_per_load):
+            some = new.where(F.col("number").between(first, first + self.files_per_load - 1))
+            self.raw_rows.append(text_rows(self.buckets.pieces(some)), f"{load}-{first}")
+        self.files.compact_if_due()
 
 
 class BucketInventory:
