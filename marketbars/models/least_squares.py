@@ -36,10 +36,10 @@ class LeastSquares:
         """The moment that is the number of examples."""
         return _moment("1", "1")
 
-    def moments(self) -> list[Column]:
-        """Aggregates that give the moments of the rows that have a target."""
+    def moments(self, weight: str = "1D") -> list[Column]:
+        """Aggregates that give the moments of the rows that have a target, each with a weight."""
         return [
-            F.expr(f"sum(IF({self.target} IS NULL, 0D, {a} * {b})) AS {_moment(a, b)}")
+            F.expr(f"sum(IF({self.target} IS NULL, 0D, {weight} * {a} * {b})) AS {_moment(a, b)}")
             for a, b in combinations_with_replacement(self._terms, 2)
         ]
 

@@ -1,10 +1,10 @@
 """Stocks whose daily returns point the same way in a year, measured by their cosine.
 
-Random hyperplanes sort the stocks into buckets, several times over, so that similar stocks almost
-surely share one (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002).
-Buckets are cut into tiles of bounded size, and a tile's true cosines are one matrix product. Only
-the pairs that qualify leave a task. As long as that is cheaper, there is just one bucket per year
-and no pair can be missed.
+The caller chooses the method, and it is the same at every size. An exact search takes each year as
+one bucket. An approximate one lets random hyperplanes sort the stocks into buckets, several times
+over, so that similar stocks almost surely share one (Charikar, "Similarity Estimation Techniques
+from Rounding Algorithms", 2002). Buckets are cut into tiles of bounded size, and a tile's true
+cosines are one matrix product. Only the pairs that qualify leave a task.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ MIN_SIMILARITY = 0.9
 
 _STOCK = ["year", "symbol"]
 _BUCKET = ["year", "band", "bucket"]
-_MAX_BITS = 30
+_BITS = range(4, 31)
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,11 @@ class Search:
             size = n_stocks / 2**bits
             return self.bands(bits) * (math.ceil(size / self.chunk_size) * self.chunk_size + size)
 
-        return min(range(_MAX_BITS + 1), key=cost) if self.miss_rate else 0
+        return min(_BITS, key=cost) if self.miss_rate else 0
 
 
 NEARLY_ALL = Search(miss_rate=0.001)
-ALL = Search(miss_rate=1e-12)
+ALL = Search(miss_rate=0, chunk_size=10_000)
 
 
 def return_vectors(stored: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:

@@ -5,16 +5,20 @@ first message of a stock and date can be, so the others are thinned out ahead of
 the calendar bounds what a task holds, however busy a stock is.
 """
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketbars.streaming.repeats import thin_out
+from marketbars.operators.columns import derive
+from marketbars.runtime import union_all
+from marketbars.schema import ARRIVAL_ORDER, BAR_FIELDS, DAY_KEY
+from marketbars.streaming.repeats import thin_and_mark, thin_out
 
 # Takes the number of newly accepted bars, a matrix of measures that ends with them, and the
 # number that it returned for the stock last time. Returns the new bars' columns and that number.
@@ -22,16 +26,51 @@ Describe = Callable[[int, np.ndarray, int], tuple[dict[str, np.ndarray], int]]
 
 _STATE_FIELDS = "last_day INT, recent BINARY, memo INT"
 _NO_STATE = (-(2**31), b"", 0)
-_ARRIVAL = ["published_at", "message_id"]
 
 
 def follow_stocks(
     bars: DataFrame, measures: Sequence[str], depth: int, describe: Describe, fields: str
 ) -> DataFrame:
     """The accepted bars, with the DDL ``fields`` that ``describe`` finds ``depth`` bars back."""
+    firsts = thin_out(bars.select(*DAY_KEY, *measures, *ARRIVAL_ORDER), DAY_KEY, ARRIVAL_ORDER)
+    return _follow(firsts, measures, depth, describe, fields)
+
+
+def follow_all_bars(
+    bars: DataFrame,
+    measures: Sequence[str],
+    depth: int,
+    describe: Describe,
+    fields: str,
+    is_usable: Column | None = None,
+) -> DataFrame:
+    """Like ``follow_stocks`` on the usable bars, plus a row for every new bar; see ``split_batch``."""
+    marked = bars.withColumn("is_usable", F.lit(True) if is_usable is None else is_usable)
+    marked = marked.select(*BAR_FIELDS, *ARRIVAL_ORDER, "is_usable")
+    thinned = thin_and_mark(marked, BAR_FIELDS, ARRIVAL_ORDER, group=[*DAY_KEY, "is_usable"])
+    # Both branches read this one shuffle, so the messages are parsed only once. For that the
+    # filter has to stay above it.
+    shared = thinned.repartition(*BAR_FIELDS)
+    firsts = derive(shared, {"leads": F.col("is_first") & F.col("is_usable")}).where("leads")
+    accepted = _follow(firsts.select(*BAR_FIELDS, *ARRIVAL_ORDER), measures, depth, describe, fields)
+    new = shared.dropDuplicates(list(BAR_FIELDS))
+    return union_all([accepted.withColumn("is_accepted", F.lit(True)), new])
+
+
+def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch of ``follow_all_bars`` as its accepted bars, and the fields of its other new bars."""
+    accepted, new = batch.where("is_accepted"), batch.where("is_accepted IS NULL")
+    return accepted, new.select(*BAR_FIELDS).join(accepted, list(BAR_FIELDS), "anti")
+
+
+def _follow(
+    firsts: DataFrame, measures: Sequence[str], depth: int, describe: Describe, fields: str
+) -> DataFrame:
     measures = list(measures)
 
     def advance(_, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # Spark pads what this yields with empty rows, about which pandas warns in every task.
+        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
         last_day, recent, memo = state.getOption or _NO_STATE
         new = _accepted(chunks, last_day)
         if len(new):
@@ -42,17 +81,11 @@ def follow_stocks(
             yield pd.concat([new, pd.DataFrame(columns, index=new.index)], axis=1)
 
     # Dates and times travel as integers, which pandas can hold for any year and time zone.
-    numeric = bars.selectExpr(
-        "symbol",
-        "unix_date(trade_date) AS trade_date",
-        *measures,
-        "unix_micros(published_at) AS published_at",
-        "message_id",
-    )
+    integers = {"trade_date": F.unix_date("trade_date"), "published_at": F.unix_micros("published_at")}
+    numeric = firsts.withColumns(integers)
     schema = ", ".join([*(f"{name} {kind}" for name, kind in numeric.dtypes), fields])
     return (
-        thin_out(numeric, ["symbol", "trade_date"], _ARRIVAL)
-        .groupBy("symbol")
+        numeric.groupBy("symbol")
         .applyInPandasWithState(
             advance, schema, _STATE_FIELDS, "append", GroupStateTimeout.NoTimeout
         )
@@ -74,7 +107,7 @@ def _accepted(chunks: Iterable[pd.DataFrame], last_day: int) -> pd.DataFrame:
     accepted = None
     for chunk in chunks:
         rows = chunk if accepted is None else pd.concat([accepted, chunk], ignore_index=True)
-        order = np.lexsort([rows[name].to_numpy() for name in reversed(_ARRIVAL)])
+        order = np.lexsort([rows[name].to_numpy() for name in reversed(ARRIVAL_ORDER)])
         days = rows["trade_date"].to_numpy()[order]
         newest_before = np.maximum.accumulate(np.append(last_day, days[:-1]))
         accepted = rows.take(order[days > newest_before])

@@ -11,7 +11,6 @@ from marketbars.functions.numbers import RELATIVE_TOLERANCE
 from marketbars.operators.messages import message_bars
 from marketbars.runtime import union_all
 from marketbars.schema import (
-    ARRIVAL_ORDER,
     BAR_FIELDS,
     BAR_SCHEMA,
     MEASURES,
@@ -21,9 +20,8 @@ from marketbars.schema import (
     sma_column,
 )
 from marketbars.sources.tables import ParquetTable
-from marketbars.streaming.in_order import follow_stocks, last_means
-from marketbars.streaming.repeats import thin_out
-from marketbars.streaming.runner import append_to_parquet, for_each_batch
+from marketbars.streaming.in_order import follow_all_bars, follow_stocks, last_means, split_batch
+from marketbars.streaming.runner import append_to_parquet, for_each_batch, rereading
 
 
 class LiveAverages:
@@ -38,26 +36,23 @@ class LiveAverages:
         self.table = ParquetTable(spark, f"{output}/averages", schema)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # Both branches read this one shuffle, so the messages are parsed only once.
-        bars = thin_out(message_bars(messages), BAR_FIELDS, ARRIVAL_ORDER).repartition(*BAR_FIELDS)
         fields = f"depth INT, {WIDE_SMA_FIELDS}"
-        accepted = follow_stocks(bars, MEASURES, max(PERIODS), _all_means, fields)
-        both = union_all([bars.dropDuplicates(list(BAR_FIELDS)), accepted])
-        return for_each_batch(both, self._append, self.output, interval)
+        bars = follow_all_bars(message_bars(messages), MEASURES, max(PERIODS), _all_means, fields)
+        return for_each_batch(bars, rereading(self._append), self.output, interval)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _append(self, both: DataFrame, load: str) -> bool:
-        """Every new bar has one row, and an accepted one a second row with its means."""
+    def _append(self, batch: DataFrame, load: str) -> None:
+        accepted, late = split_batch(batch)
         # A NaN comes back from pandas as null; the depth tells it from a mean that is missing.
         means = (
-            F.when(F.max("depth") >= period, F.coalesce(F.max(name), F.lit(np.nan))).alias(name)
+            f"IF(depth >= {period}, coalesce({name}, double('NaN')), NULL) AS {name}"
             for period in PERIODS
             for name in (sma_column(measure, period) for measure in MEASURES)
         )
-        is_late = (F.count("depth") == 0).alias("is_late")
-        return self.table.append(both.groupBy(*BAR_FIELDS).agg(is_late, *means), load)
+        averaged = accepted.selectExpr(*BAR_FIELDS, "false AS is_late", *means)
+        self.table.append(union_all([averaged, late.withColumn("is_late", F.lit(True))]), load)
 
 
 @dataclass(frozen=True)

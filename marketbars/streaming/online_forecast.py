@@ -5,6 +5,8 @@ return since. A bar is forecast by the least-squares fit to all examples publish
 day. So no forecast sees its own future, and batches and restarts do not change the result.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,76 +17,83 @@ from marketbars.functions.numbers import is_finite
 from marketbars.models.features import TREND_FEATURES
 from marketbars.models.least_squares import LeastSquares, prediction
 from marketbars.models.price_models import MIN_TRAINING_EXAMPLES
+from marketbars.operators.joins import join_lookup
 from marketbars.operators.messages import message_bars
 from marketbars.runtime import materialize, union_all
-from marketbars.schema import PERIODS
+from marketbars.schema import BAR_SCHEMA, PERIODS
 from marketbars.sources.tables import ParquetTable
-from marketbars.streaming.in_order import follow_stocks, last_means
+from marketbars.streaming.in_order import follow_all_bars, last_means, split_batch
 from marketbars.streaming.runner import for_each_batch, rereading
 
-# A larger log return is a split or a bad print, and is not learnt from. Features are cut off at it.
-MAX_MOVE = 0.4
-
 _FIT = LeastSquares([f"last_{name}" for name in TREND_FEATURES], "move")
-_FORECAST_SCHEMA = (
-    "message_id BIGINT, symbol STRING, trade_date DATE, close DOUBLE, forecast DOUBLE, "
-    "n_examples BIGINT"
-)
+_TOTALS = [*_FIT.moment_columns, "n_examples"]
+_FORECAST_SCHEMA = f"message_id BIGINT, {BAR_SCHEMA}, forecast DOUBLE, n_examples BIGINT"
 
 
 class OnlineForecast:
-    """Append a forecast of the next close for each bar that advances its stock's date.
+    """Append every distinct bar with a forecast of the next close.
 
     The model is the table ``moments`` with what each day has taught. Until it has enough
     examples the forecast is the close itself. An average that is still warming up counts as level.
+    A bar that does not advance its stock's date, or has no finite and positive close, has no
+    averages of its own: its forecast is its close, without ``message_id`` and ``n_examples``.
+
+    A log return or trend far beyond ``outlier_scale`` is a split or a bad print. Such an example
+    gets little weight, and such a bar's forecast stays near its close.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, outlier_scale: float = 0.4):
         self.output = output
+        self.outlier_scale = outlier_scale
         self.forecasts = ParquetTable(spark, f"{output}/forecasts", _FORECAST_SCHEMA)
-        fields = ", ".join(f"{name} DOUBLE" for name in _FIT.moment_columns)
+        fields = ", ".join(f"{name} DOUBLE" for name in _TOTALS)
         self.moments = ParquetTable(spark, f"{output}/moments", f"day DATE, {fields}")
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
-        priced = message_bars(messages).where(is_finite(F.col("close")) & (F.col("close") > 0))
-        described = (*TREND_FEATURES, *_FIT.features, _FIT.target)
+        is_priced = is_finite(F.col("close")) & (F.col("close") > 0)
+        described = (*TREND_FEATURES, *_FIT.features, _FIT.target, "weight", "trust")
         fields = ", ".join(f"{name} DOUBLE" for name in described)
-        bars = follow_stocks(priced, ["close"], max(PERIODS), _trends_and_moves, fields)
-        dated = bars.withColumn("day", utc_day(F.col("published_at")))
-        return for_each_batch(dated, rereading(self._advance), self.output, interval)
+        describe = partial(_trends_and_moves, self.outlier_scale)
+        bars = message_bars(messages)
+        bars = follow_all_bars(bars, ["close"], max(PERIODS), describe, fields, is_priced)
+        return for_each_batch(bars, rereading(self._advance), self.output, interval)
 
     def read(self) -> DataFrame:
         return self.forecasts.read()
 
-    def _advance(self, bars: DataFrame, load: str) -> None:
-        days = union_all([self.moments.read(before=load), bars.groupBy("day").agg(*_FIT.moments())])
-        totals = (F.sum(name).alias(name) for name in _FIT.moment_columns)
+    def _advance(self, batch: DataFrame, load: str) -> None:
+        bars, others = split_batch(batch.withColumn("day", utc_day(F.col("published_at"))))
+        taught = bars.groupBy("day").agg(*_FIT.moments("weight"), F.count("move").alias("n_examples"))
+        days = union_all([self.moments.read(before=load), taught])
+        totals = (F.sum(name).alias(name) for name in _TOTALS)
         self.moments.replace(days.groupBy("day").agg(*totals), load)
 
-        # There is one row per day, whatever the number of bars.
-        models = F.broadcast(materialize(_daily_models(self.moments.read())))
         is_trained = F.col("n_examples") >= MIN_TRAINING_EXAMPLES
-        move = F.when(is_trained, prediction(TREND_FEATURES)).otherwise(0.0)
-        forecasts = bars.join(models, "day").withColumn("forecast", F.col("close") * F.exp(move))
-        self.forecasts.append(forecasts, load)
+        move = F.when(is_trained, F.col("trust") * prediction(TREND_FEATURES)).otherwise(0.0)
+        modelled = join_lookup(bars, _daily_models(self.moments.read()), ["day"])
+        forecast = F.col("close") * F.exp(move)
+        self.forecasts.append(union_all([modelled, others]).withColumn("forecast", forecast), load)
 
 
 def _daily_models(days: DataFrame) -> DataFrame:
-    """For each day, the fit to the days before it."""
+    """For each day, the fit to the days before it. The calendar bounds this one window."""
     past = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    totals = (F.sum(name).over(past).alias(name) for name in _FIT.moment_columns)
-    return _FIT.solve(days.select("day", *totals).fillna(0.0)).select(
-        "day", "coefficients", F.col(_FIT.count_column).cast("bigint").alias("n_examples")
-    )
+    totals = (F.sum(name).over(past).alias(name) for name in _TOTALS)
+    solved = _FIT.solve(days.select("day", *totals).fillna(0.0))
+    return solved.select("day", "coefficients", F.col("n_examples").cast("bigint"))
+
 
+def _trends_and_moves(scale: float, count: int, closes: np.ndarray, memo: int) -> tuple[dict, int]:
+    def weight(values: np.ndarray) -> np.ndarray:
+        return 1 / (1 + (np.abs(values).max(axis=1) / scale) ** 4)
 
-def _trends_and_moves(count: int, closes: np.ndarray, memo: int) -> tuple[dict, int]:
-    prices = last_means(closes, 1, count + 1)
-    means = np.hstack([last_means(closes, period, count + 1) for period in PERIODS])
-    trends = np.clip(np.nan_to_num(np.log(prices / means)), -MAX_MOVE, MAX_MOVE)
-    moves = np.diff(np.log(prices[:, 0]))
+    prices = np.log(last_means(closes, 1, count + 1))
+    means = np.log(np.hstack([last_means(closes, period, count + 1) for period in PERIODS]))
+    trends, moves = np.nan_to_num(prices - means, neginf=0), np.diff(prices, axis=0)
     return {
         **dict(zip(TREND_FEATURES, trends[1:].T)),
         **dict(zip(_FIT.features, trends[:-1].T)),
-        _FIT.target: np.where(np.abs(moves) <= MAX_MOVE, moves, np.nan),
+        _FIT.target: moves[:, 0],
+        "weight": weight(np.hstack([trends[:-1], moves])),
+        "trust": weight(trends[1:]),
     }, memo

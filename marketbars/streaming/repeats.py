@@ -1,30 +1,67 @@
-"""Removing repeats from a stream without sending every copy of a busy key to one task."""
+"""Removing repeats from a stream without sending every copy of a busy key to one task.
 
-from collections.abc import Iterator, Sequence
+Spark's stateful operators have no partial step ahead of their shuffle. These are such steps.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 
 def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Keep the first row of each key in ``order``, and perhaps a few later ones, with no shuffle.
+    """Keep, in every input partition, only the first row of each key in ``order``."""
+
+    def thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for firsts in _partition_firsts(batches, keys, order):
+            yield from firsts.to_batches()
+
+    return rows.mapInArrow(thin_partition, rows.schema)
 
-    Spark's stateful operators have no partial step ahead of their shuffle. This is one: of the
-    copies in an Arrow batch, some ten thousand rows, only one goes on.
-    """
-    keys = list(keys)
 
-    def first_per_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ordered = batch.sort_by([(name, "ascending") for name in order]) if order else batch
-            places = pa.array(np.arange(len(ordered)))
-            groups = pa.table(ordered.append_column("_place", places)).group_by(keys, False)
-            yield ordered.take(groups.aggregate([("_place", "min")])["_place_min"].to_numpy())
+def thin_and_mark(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], group: Sequence[str]
+) -> DataFrame:
+    """Like ``thin_out``, and add ``is_first``: whether a row also leads its coarser ``group``."""
 
-    return rows.mapInArrow(first_per_key, rows.schema)
+    def thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for firsts in _partition_firsts(batches, keys, order):
+            yield from firsts.append_column("is_first", [_leads(firsts, group)]).to_batches()
+
+    schema = StructType([*rows.schema, StructField("is_first", BooleanType())])
+    return rows.mapInArrow(thin_partition, schema)
 
 
 def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key, however much later a repeat comes. The state holds every key."""
     return thin_out(rows, keys).dropDuplicates(list(keys))
+
+
+def _partition_firsts(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], order: Sequence[str]
+) -> list[pa.Table]:
+    """The first row of each key as one table in ``order``; no table if there are no batches."""
+
+    def firsts(tables: list[pa.Table]) -> pa.Table:
+        rows = pa.concat_tables(tables)
+        rows = rows.sort_by([(name, "ascending") for name in order]) if order else rows
+        return rows.filter(_leads(rows, keys))
+
+    held = []
+    for batch in batches:
+        held.append(pa.table(batch))
+        # Thinning whenever the rows have doubled keeps the time linear and the memory small.
+        if sum(map(len, held)) >= 2 * len(held[0]):
+            held = [firsts(held)]
+    return [firsts(held)] if held else []
+
+
+def _leads(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Whether each row is the first of its key."""
+    placed = rows.select(list(keys)).append_column("_place", [np.arange(len(rows))])
+    places = placed.group_by(list(keys), use_threads=False).aggregate([("_place", "min")])
+    leads = np.zeros(len(rows), bool)
+    leads[places["_place_min"].to_numpy()] = True
+    return leads

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, timedelta
 from random import Random
 
 import numpy as np
@@ -15,12 +15,13 @@ from marketbars.models.price_models import NextCloseModel, TrendAheadModel
 from marketbars.operators.series import Series
 from marketbars.plans import models, streams
 from marketbars.plans.models import SCORING_START
+from marketbars.schema import BAR_FIELDS
 from marketbars.sources.dataset import MESSAGE_SCHEMA
 from marketbars.sources.replay import even_cuts, replay_messages
 from marketbars.streaming.online_forecast import OnlineForecast
 from tests import brute_force
 from tests.brute_force import least_squares, trend_days, with_intercept
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.made_up import START, bar, bar_frame, frame
 
 
@@ -217,12 +218,20 @@ def test_online_forecast_learns_a_rule_whatever_the_batches(spark, folder):
     assert [row.n_examples for row in forecasts[:: len(closes)][:4]] == [0, 0, 12, 24]
 
 
-def test_online_forecast_covers_every_bar_that_advances_its_stock(spark, data_dir):
+def test_online_forecast_covers_every_bar_and_learns_from_all_that_advance(spark, data_dir):
     advancing, newest = [], defaultdict(lambda: date.min)
     for message in brute_force.arrivals(data_dir):
         if 0 < message["close"] < math.inf and message["trade_date"] > newest[message["symbol"]]:
+            advancing.append(message | {"is_example": newest[message["symbol"]] > date.min})
             newest[message["symbol"]] = message["trade_date"]
-            advancing.append((message["message_id"],))
     forecasts = streams.stream_online_forecast(spark, data_dir)
-    assert_same_rows(forecasts.select("message_id"), advancing)
-    assert forecasts.where("NOT (forecast / close BETWEEN 0.5 AND 2) <=> true").isEmpty()
+    assert_same_rows(forecasts.select(*BAR_FIELDS), run_sql(streams.TOPIC_BARS_SQL, data_dir))
+    assert forecasts.where("message_id IS NULL AND NOT forecast <=> close").isEmpty()
+
+    modelled = forecasts.where("message_id IS NOT NULL")
+    assert_same_rows(modelled.select("message_id"), [(one["message_id"],) for one in advancing])
+    assert modelled.where("NOT (forecast / close BETWEEN 0.5 AND 2) <=> true").isEmpty()
+    last_day = advancing[-1]["published_at"].astimezone(UTC).date()
+    earlier = [one for one in advancing if one["published_at"].astimezone(UTC).date() < last_day]
+    (n_examples,) = modelled.selectExpr("max(n_examples)").first()
+    assert n_examples == sum(one["is_example"] for one in earlier)

@@ -17,21 +17,12 @@ from marketbars.operators.moving_averages import moving_averages
 from marketbars.plans import averages, reports, stored_bars, trends
 from marketbars.plans.common import topic_messages
 from marketbars.runtime import GROUP_ROWS_SETTING
-from marketbars.streaming.repeats import thin_out
+from marketbars.streaming.repeats import thin_and_mark, thin_out
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.made_up import bar, bar_frame, frame
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
-
-
 def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
@@ -116,8 +107,15 @@ def test_a_salted_join_spreads_the_heavy_key(spark, setting):
 def test_copies_are_thinned_out_before_a_stateful_shuffle(spark):
     rows = spark.range(40_000, numPartitions=2).selectExpr("id % 2 AS key", "-id AS arrival")
     kept = thin_out(rows, ["key"], ["arrival"]).collect()
-    assert len(kept) <= 8
-    assert {(0, -39_998), (1, -39_999)} <= set(kept)
+    assert sorted(kept) == [(0, -39_998), (0, -19_998), (1, -39_999), (1, -19_999)]
+
+
+def test_a_busy_stock_sends_its_state_one_row_per_date_and_partition(spark):
+    bars = spark.range(60_000, numPartitions=2).selectExpr("id % 3 day", "id DIV 6 close", "-id at")
+    marked = thin_and_mark(bars, ["day", "close"], ["at"], group=["day"])
+    assert marked.count() == 30_000
+    firsts = {-row.at for row in marked.where("is_first").collect()}
+    assert firsts == {29_997, 29_998, 29_999, 59_997, 59_998, 59_999}
 
 
 def test_components_join_a_long_chain(spark):
@@ -150,10 +148,11 @@ def test_similar_stocks_are_found_across_tiles(spark, monkeypatch, crowded_marke
     assert_same_rows(groups, brute_force.linked_groups(crowded_market))
 
 
-def test_buckets_stay_small_as_the_market_grows():
-    assert comovement.ALL.cheapest_bits(5_000) == Search(miss_rate=0).cheapest_bits(10**9) == 0
-    for n_stocks in (10**6, 10**9):
-        assert n_stocks / 2 ** comovement.ALL.cheapest_bits(n_stocks) <= comovement.ALL.chunk_size
+def test_the_method_is_the_same_at_every_size_and_its_buckets_stay_small():
+    exact, approximate = comovement.ALL, comovement.NEARLY_ALL
+    for n_stocks in (10, 5_000, 10**6, 10**9):
+        assert exact.cheapest_bits(n_stocks) == 0 < approximate.cheapest_bits(n_stocks)
+        assert n_stocks / 2 ** approximate.cheapest_bits(n_stocks) <= approximate.chunk_size
 
 
 def test_sketches_keep_to_their_error_beyond_their_capacity(spark):
