@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
@@ -19,6 +19,18 @@ DEFAULT_CONNECTIONS = 8
 LOAD_ATTEMPTS = 3
 
 
+@dataclass(frozen=True)
+class TableDesign:
+    """A table's primary ``key``, its ``indexes`` on single columns, and any special SQL types.
+
+    Spark must know that the key is never null.
+    """
+
+    key: str | None = None
+    indexes: Sequence[str] = ()
+    column_types: str | None = None
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC ``url``; ``options`` such as ``user`` go to Spark's JDBC source.
@@ -60,26 +72,69 @@ class Database:
         )
 
     def load(
-        self, rows: DataFrame, name: str, load_id: int, column_types: str | None = None
+        self, rows: DataFrame, name: str, load_id: int | None, design: TableDesign = TableDesign()
     ) -> None:
-        """Append rows under a ``load_id`` column, creating the table if it is missing.
+        """Append rows under a ``load_id`` column; without an id, make them the whole table.
 
-        Spark commits every partition by itself, so a failed run leaves part of a load behind and
-        a retried task can write its rows twice. Whatever the table has under this id is therefore
-        removed first, and the load is done again unless it ends with the right number of rows.
+        Spark commits every partition by itself, so a failed run leaves part of a load behind, and
+        a retried task writes its rows twice or runs into their keys. Whatever the table has under
+        this id is therefore removed first, and the load is done again unless it ends with the
+        right number of rows. A missing table is created.
         """
-        tagged = rows.withColumn("load_id", F.lit(load_id))
-        of_this_load = f"FROM {name} WHERE {self._quoted('load_id')} = {int(load_id)}"
-        self._append(tagged.where("false"), name, column_types)
-        expected = rows.count()
+        of_this_load = f"FROM {name}"
+        if load_id is not None:
+            rows = rows.withColumn("load_id", F.lit(load_id))
+            of_this_load += f" WHERE {self._quoted('load_id')} = {int(load_id)}"
+        self.create(rows, name, design)
+        expected, failure = rows.count(), None
         for _ in range(LOAD_ATTEMPTS):
             self._execute(f"DELETE {of_this_load}")
-            self._append(tagged, name, column_types)
+            try:
+                self._append(rows, name, design.column_types)
+            except Py4JJavaError as error:
+                failure = error
             (loaded,) = self._answer(f"SELECT COUNT(*) AS n_rows {of_this_load}")
             if loaded == expected:
                 return
-            log.warning("load %d of %s has %d rows instead of %d", load_id, name, loaded, expected)
-        raise RuntimeError(f"load {load_id} of {name} did not end with its {expected} rows")
+            log.warning("load %s of %s has %d rows instead of %d", load_id, name, loaded, expected)
+        raise RuntimeError(f"load {load_id} of {name} did not end with {expected} rows") from failure
+
+    def upsert(self, rows: DataFrame, name: str, design: TableDesign) -> None:
+        """Let rows take the place of those with their keys, all at once or not at all.
+
+        The executors fill ``<name>_staged``, and the database then moves the rows over.
+        """
+        staged, key = f"{name}_staged", self._quoted(design.key)
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self.create(rows, name, design)
+        self.load(rows, staged, None, TableDesign(design.key, (), design.column_types))
+        self._execute(
+            f"DELETE FROM {name} WHERE {key} IN (SELECT {key} FROM {staged})",
+            f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {staged}",
+        )
+
+    def indexed_columns(self, name: str) -> dict[str, bool]:
+        """The columns of a table that have an index, and whether that is a unique one."""
+        with closing(self._connect()) as connection:
+            catalog, columns = connection.getMetaData(), {}
+            name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
+            schema, _, table = name.rpartition(".")
+            found = catalog.getIndexInfo(connection.getCatalog(), schema or None, table, False, True)
+            while found.next():
+                columns[found.getString("COLUMN_NAME")] = not found.getBoolean("NON_UNIQUE")
+            return columns
+
+    def create(self, rows: DataFrame, name: str, design: TableDesign) -> None:
+        """Add whatever is missing of a table for such rows, its key and its indexes."""
+        self._append(rows.where("false"), name, design.column_types)
+        indexed = self.indexed_columns(name)
+        if design.key and design.key not in indexed:
+            self._execute(f"ALTER TABLE {name} ADD PRIMARY KEY ({self._quoted(design.key)})")
+        for column in design.indexes:
+            if column not in indexed:
+                index = f"{name.rpartition('.')[2]}_by_{column}"
+                self._execute(f"CREATE INDEX {index} ON {name} ({self._quoted(column)})")
 
     def _append(self, rows: DataFrame, name: str, column_types: str | None) -> None:
         options = {"batchsize": "10000", "numPartitions": str(self.connections), **self.options}
@@ -94,13 +149,22 @@ class Database:
     def _answer(self, query: str) -> Row:
         return self.table(f"({query}) answer").first()
 
-    def _execute(self, statement: str) -> None:
-        """Spark's JDBC source can only read and insert, so this takes a connection of its own."""
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction. Spark's JDBC source can only read and insert."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.options))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+        return java.sql.DriverManager.getConnection(self.url, properties)
 
 
 @contextmanager

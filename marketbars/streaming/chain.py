@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketbars.jobs.database_sync import DatabaseAverages, is_storable
 from marketbars.jobs.sma_tables import SmaTables
 from marketbars.operators.messages import message_bars
 from marketbars.schema import BAR_FIELDS
@@ -16,16 +17,24 @@ class SmaTableKeeper:
     """Keep the moving-average tables current from the topic; a late bar takes its proper place.
 
     The stream has no state of its own. The tables tell which bars are repeats, so the job can
-    also carry on from tables that a backfill wrote.
+    also carry on from tables that a backfill wrote. With a ``database``, every batch's new and
+    revised rows go there too, and the bars that a database cannot hold are left out of both.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, database: DatabaseAverages | None = None):
         self.output = output
+        self.database = database
         self.tables = SmaTables(spark, output)
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         bars = message_bars(messages).select(*BAR_FIELDS)
-        return for_each_batch(bars, self.tables.add, self.output, interval)
+        bars = bars.where(is_storable()) if self.database else bars
+        return for_each_batch(bars, self._add, self.output, interval)
+
+    def _add(self, bars: DataFrame, load: str) -> None:
+        self.tables.add(bars, load)
+        if self.database:
+            self.database.upsert(self.tables.changes(load))
 
     def read(self) -> DataFrame:
         return self.tables.read()
