@@ -18,6 +18,7 @@ from marketbars.jobs.database_sync import (
     import_stock_table,
     storable_averages,
 )
+from marketbars.jobs.file_rewrites import FileAverages
 from marketbars.jobs.lookup_service import answer_requests, export_payloads
 from marketbars.jobs.quarantine import sort_messages
 from marketbars.jobs.sma_tables import SmaTables
@@ -33,10 +34,11 @@ from marketbars.runtime import scratch_space
 from marketbars.schema import PERIODS
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.database import SETTINGS_PREFIX, Database
-from marketbars.sources.dataset import NOTICE_SCHEMA, UPLOAD_LOG_SCHEMA
+from marketbars.sources.dataset import NOTICE_SCHEMA, REQUEST_SCHEMA, UPLOAD_LOG_SCHEMA
 from marketbars.sources.inbox import Inbox
 from marketbars.sources.topics import Topic, open_topic
 from marketbars.streaming.archive import TopicArchive
+from marketbars.streaming.backlog import QUEUE, TOPIC, Backlog
 from marketbars.streaming.chain import SmaTableKeeper, UploadChain
 from marketbars.streaming.clean_bars import CleanBars
 from marketbars.streaming.file_feed import (
@@ -46,6 +48,7 @@ from marketbars.streaming.file_feed import (
     FolderWatcher,
 )
 from marketbars.streaming.live_averages import CrossoverAlerts, LiveAverages
+from marketbars.streaming.live_lookups import LiveLookups
 from marketbars.streaming.monitoring import FeedHealth, SilentStocks, UploadNoticeMatch
 from marketbars.streaming.online_forecast import OnlineForecast
 from marketbars.streaming.serving import LatestBars, LiveCalendarReport
@@ -54,7 +57,6 @@ from marketbars.streaming.settled_averages import SettledAverages
 Args = argparse.Namespace
 
 TOPIC_CONSUMERS = {
-    "keep-averages": SmaTableKeeper,
     "archive": TopicArchive,
     "live-averages": LiveAverages,
     "crossover-alerts": CrossoverAlerts,
@@ -92,14 +94,18 @@ OPTIONS = {
         "help": "passed to the stream's source, such as maxFilesPerTrigger 1000",
     },
     "lateness-days": {"default": None, "type": int, "help": "how long to wait for stragglers"},
-    "finish": {"default": False, "action": "store_true", "help": "then release all waiting bars"},
+    "finish": {"default": False, "action": "store_true", "help": "then release all that waits"},
     "bars": {"help": "Parquet table of typed bars; the models also need bar_id and loaded_at"},
     "tables": {"help": "folder of the moving-average tables"},
     "load": {"help": "name of this change; a repeat under the same name does nothing"},
     "load-id": {"type": int, "help": "number of this load; a repeat replaces it"},
     "first": {"type": date.fromisoformat, "help": "first date, as yyyy-mm-dd"},
     "last": {"type": date.fromisoformat, "help": "last date, included"},
-    "requests": {"help": "Parquet table of lookup requests"},
+    "requests": {"help": "folder of lookup requests"},
+    "files": {"default": None, "help": "Parquet table of the rewritten bucket and object_key"},
+    "queue-limit": {"type": int, "help": "notices per batch"},
+    "topic-limit": {"type": int, "help": "messages per batch"},
+    "to-table": {"default": None, "help": f"also keep these tables at {SETTINGS_PREFIX}url"},
     "symbol": {"help": "the stock's exact name"},
     "period": {"type": int, "choices": PERIODS},
     "database": {"help": "name of the database in Spark's catalog"},
@@ -133,6 +139,32 @@ def chain(spark: SparkSession, args: Args) -> StreamingQuery:
     return job.start(_notices(spark, args), args.interval)
 
 
+@command("topic", "to-table", *_STREAM)
+def keep_averages(spark: SparkSession, args: Args) -> StreamingQuery:
+    """Keep the moving-average tables current from the topic, and optionally in a database too."""
+    database = DatabaseAverages(_database(spark), args.to_table) if args.to_table else None
+    keeper = SmaTableKeeper(spark, args.output, database)
+    return keeper.start(_topic(spark, args).subscribe(), args.interval)
+
+
+@command(*_NOTICES, "topic", "queue-limit", "topic-limit", "output")
+def catch_up(spark: SparkSession, args: Args) -> None:
+    """Work off the backlog of the queue and the topic in exact batches, with a ledger."""
+    notices = Inbox(spark, args.notices, NOTICE_SCHEMA, args.inbox_format).read()
+    Backlog(spark, QUEUE, args.output, args.queue_limit).work_off(notices)
+    Backlog(spark, TOPIC, args.output, args.topic_limit).work_off(_topic(spark, args).read())
+
+
+@command("topic", "requests", "inbox-format", "finish", *_STREAM)
+def serve(spark: SparkSession, args: Args) -> None:
+    """Answer a stream of requests from the moving averages as they stood at each one's time."""
+    service = LiveLookups(spark, args.output)
+    requests = _inbox(spark, args, args.requests, REQUEST_SCHEMA)
+    service.start(_topic(spark, args).subscribe(), requests, args.interval).awaitTermination()
+    if args.finish:
+        service.finish()
+
+
 @command(*_NOTICES, *_STREAM)
 def monitor(spark: SparkSession, args: Args) -> StreamingQuery:
     """Keep a manifest of the announced CSV files."""
@@ -152,12 +184,10 @@ def sweep(spark: SparkSession, args: Args) -> None:
     FilePublisher(_buckets(spark, args), _topic(spark, args), args.output).sweep(args.load)
 
 
-@command(*_BUCKETS, *_STREAM)
-def discover(spark: SparkSession, args: Args) -> None:
+@command(*_BUCKETS, "output", "interval")
+def discover(spark: SparkSession, args: Args) -> StreamingQuery:
     """Ingest each new CSV file in a folder tree, without notices."""
-    watcher = FolderWatcher(_buckets(spark, args), args.output)
-    with watcher.buckets.bulk_listing():
-        watcher.start(args.interval, **dict(args.source_option)).awaitTermination()
+    return FolderWatcher(_buckets(spark, args), args.output).start(args.interval)
 
 
 @command(*_NOTICES, *_STREAM)
@@ -197,6 +227,16 @@ def backfill(spark: SparkSession, args: Args) -> None:
     backfill_sma_tables(_buckets(spark, args), args.output)
 
 
+@command(*_BUCKETS, "files", "load", "output")
+def rewrites(spark: SparkSession, args: Args) -> None:
+    """Carry rewritten files into the moving-average tables; without --files, start from all."""
+    job = FileAverages(spark, args.output)
+    if args.files:
+        job.apply(_buckets(spark, args), spark.read.parquet(args.files), args.load)
+    else:
+        job.rebuild(_buckets(spark, args))
+
+
 @command(*_BUCKETS, "database", "output")
 def store(spark: SparkSession, args: Args) -> None:
     """Load the CSV files into the typed stock table."""
@@ -253,6 +293,13 @@ def lookup(spark: SparkSession, args: Args) -> None:
     rows.write.json(args.output, ignoreNullFields=False)
 
 
+@command("table", "symbol", "period", "output")
+def lookup_in_database(spark: SparkSession, args: Args) -> None:
+    """Write one stock's moving averages from the database tables as JSON lines."""
+    rows = DatabaseAverages(_database(spark), args.table).lookup(args.symbol, args.period)
+    rows.write.json(args.output, ignoreNullFields=False)
+
+
 @command("requests", "tables", "output")
 def answer(spark: SparkSession, args: Args) -> None:
     """Answer a table of lookup requests."""

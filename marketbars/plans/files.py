@@ -1,32 +1,44 @@
 """Queries over the CSV files that were uploaded to the buckets."""
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketbars.jobs.csv_loads import backfill_sma_tables, build_stock_reports, file_bars
+from marketbars.jobs.file_rewrites import FileAverages
 from marketbars.jobs.stock_table import StockTable
 from marketbars.operators import uploads
 from marketbars.operators.csv_rows import text_rows
 from marketbars.operators.delivery import compare_sources
 from marketbars.operators.messages import decode_messages, message_bars
+from marketbars.operators.notifications import filter_csv
 from marketbars.plans.common import (
     CALENDAR_MEANS_SQL,
     FIELDS_SQL,
     FILE_BARS_SQL,
     FILE_ROWS_SQL,
     FIRST_UPLOADS_SQL,
+    HISTORY_SQL,
     IS_COMPLETE_SQL,
     MESSAGE_ROWS_SQL,
     PERIODS_SQL,
     SMA_TABLES_SQL,
+    STACKED_SQL,
     csv_buckets,
     topic_messages,
 )
 from marketbars.plans.notifications import ITEMS_SQL, file_manifest
-from marketbars.runtime import new_folder
-from marketbars.schema import BAR_ORDER, FILE_KEY, MAX_SYMBOL_LENGTH, TEXT_COLUMNS
+from marketbars.runtime import materialize, new_folder
+from marketbars.schema import (
+    BAR_ORDER,
+    FILE_KEY,
+    MAX_SYMBOL_LENGTH,
+    PERIODS,
+    SMA_COLUMNS,
+    TEXT_COLUMNS,
+)
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.dataset import read_for_parsing, read_table
 from marketbars.sources.replay import replay_notices, replay_uploads
@@ -205,6 +217,42 @@ GROUP BY ALL HAVING count(DISTINCT upload_no) = 1
 """
 
 
+def apply_file_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the rewritten CSV files into tables built from their first versions; gives the changes."""
+    buckets, job = csv_buckets(spark, data_dir), FileAverages(spark, new_folder(spark, "averages"))
+    job.rebuild(buckets)
+    objects = filter_csv(bucket_objects(spark, data_dir))
+    firsts = uploads.first_uploads(objects).select("version_id")
+    rewrites = materialize(uploads.last_uploads(objects).join(firsts, "version_id", "anti"))
+    buckets.upload(rewrites)
+    job.apply(replace(buckets, tags=rewrites), rewrites, load="rewrites")
+    return job.tables.changes("rewrites")
+
+
+REWRITTEN_AVERAGES_SQL = f"""
+WITH files AS (
+    SELECT *, row_number() OVER (file ORDER BY uploaded_at, version_id) = 1 AS is_old,
+        row_number() OVER (file ORDER BY uploaded_at DESC, version_id DESC) = 1 AS is_new
+    FROM bucket_objects WHERE lower(object_key) LIKE '%.csv'
+    WINDOW file AS (PARTITION BY bucket, object_key)
+), {FILE_ROWS_SQL}, states AS (
+    SELECT {FIELDS_SQL}, bool_or(is_old) AS in_old, bool_or(is_new) AS in_new
+    FROM file_rows JOIN files USING (version_id) WHERE {IS_COMPLETE_SQL} GROUP BY ALL
+), bars AS (SELECT {FIELDS_SQL} FROM states WHERE in_new), {STACKED_SQL}, histories AS (
+    SELECT *, list(hash({FIELDS_SQL})) OVER (
+        {HISTORY_SQL.replace("BY symbol", "BY is_new, symbol")} ROWS {max(PERIODS)} PRECEDING) AS past
+    FROM (SELECT *, unnest([false, true]) AS is_new FROM states) WHERE IF(is_new, in_new, in_old)
+), changes AS (
+    SELECT period, {FIELDS_SQL}, in_old, in_new
+    FROM (SELECT *, unnest({list(PERIODS)}) AS period FROM histories) GROUP BY ALL
+    HAVING in_old != in_new OR count(DISTINCT IF(len(past) < period, [], past[-period:])) > 1
+)
+SELECT period, {FIELDS_SQL}, {", ".join(SMA_COLUMNS)},
+    CASE WHEN NOT in_old THEN 'inserted' WHEN in_new THEN 'updated' ELSE 'deleted' END AS action
+FROM changes LEFT JOIN stacked USING (period, {FIELDS_SQL})
+"""
+
+
 def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per stock that no bar was lost or altered between the CSV files and the topic."""
     return compare_sources(

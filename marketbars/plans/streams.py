@@ -1,5 +1,6 @@
 """Queries that play the recorded topic through a streaming job, with a restart after each wave."""
 
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,12 @@ from marketbars.plans.common import (
     side_sql,
 )
 from marketbars.plans.notifications import ITEMS_SQL
-from marketbars.runtime import new_folder
+from marketbars.runtime import new_folder, union_all
 from marketbars.schema import WIDE_SMA_COLUMNS
 from marketbars.sources.dataset import read_table
 from marketbars.sources.replay import replay_messages, replay_uploads_with_notices
 from marketbars.streaming.archive import TopicArchive
+from marketbars.streaming.backlog import QUEUE, TOPIC, Backlog
 from marketbars.streaming.chain import SmaTableKeeper
 from marketbars.streaming.clean_bars import CleanBars
 from marketbars.streaming.live_averages import CrossoverAlerts, LiveAverages
@@ -54,6 +56,41 @@ def topic_to_sma_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 TOPIC_AVERAGES_SQL = f"WITH {MESSAGE_BARS_SQL}, {SMA_TABLES_SQL}"
 
 
+def catch_up_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the queue and the topic a fifth at a time, with a pause; gives the batches' ledger."""
+    output, ledgers = new_folder(spark, "backlog"), []
+    for source, table in ((QUEUE, "queue_messages"), (TOPIC, "bar_messages")):
+        messages = read_table(spark, data_dir, table)
+        backlog = Backlog(spark, source, output, max(math.ceil(messages.count() / 5), 10))
+        backlog.work_off(messages, last_batch=2)
+        backlog.work_off(messages)
+        ledgers.append(backlog.ledger.read())
+    return union_all(ledgers)
+
+
+_BATCH_NO_SQL = """1 + (row_number() OVER (ORDER BY {}) - 1)
+    // greatest((count(*) OVER () + 4) // 5, 10) AS batch_no"""
+BACKLOG_LEDGER_SQL = f"""
+WITH {ITEMS_SQL}, {MESSAGE_ROWS_SQL},
+queue AS (SELECT *, {_BATCH_NO_SQL.format("sent_at, notice_id")} FROM queue_messages),
+topic AS (SELECT *, {_BATCH_NO_SQL.format("published_at, message_id")} FROM bar_messages),
+batches AS (
+    SELECT source, batch_no::INT AS batch_no, count(*) AS n_messages,
+        min(sent_at) AS first_at, max(sent_at) AS last_at
+    FROM (SELECT 'queue' AS source, batch_no, sent_at FROM queue
+        UNION ALL SELECT 'topic', batch_no, published_at FROM topic)
+    GROUP BY ALL
+), firsts AS (
+    SELECT 'queue' AS source, min(batch_no) AS batch_no
+    FROM listings JOIN queue USING (notice_id) GROUP BY bucket, object_key
+    UNION ALL
+    SELECT 'topic', min(batch_no) FROM arrivals JOIN topic USING (message_id) GROUP BY {FIELDS_SQL}
+)
+SELECT batches.*, count(firsts.batch_no) AS n_new
+FROM batches LEFT JOIN firsts USING (source, batch_no) GROUP BY ALL
+"""
+
+
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the topic into a table of typed, complete bars, each once."""
     return _after_replay(CleanBars, spark, data_dir).read()

@@ -63,6 +63,11 @@ def test_backfill_then_rebuild_a_range_then_answer_requests(spark, tmp_path, run
         "quarantine --topic @topic",
         "clean --topic @topic --lateness-days 2",
         "settled-averages --topic @topic --finish",
+        "keep-averages --topic @topic",
+        "rewrites --buckets @buckets --load first",
+        "serve --topic @topic --requests @requests --finish",
+        "catch-up --notices @notices --inbox-format json --topic @topic"
+        " --queue-limit 10 --topic-limit 15",
         *(f"{name} --topic @topic" for name in TOPIC_CONSUMERS),
     ],
     ids=lambda command: command.split()[0],
@@ -73,6 +78,28 @@ def test_a_job_completes_a_table_or_a_batch(spark, tmp_path, run, command):
     assert [*tmp_path.glob("out/**/_SUCCESS"), *tmp_path.glob("out/checkpoint/commits/0")]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("discover", "raw_rows"),
+        ("backfill", "averages"),
+        (f"store --database market_{uuid.uuid4().hex}", ""),
+        ("stock-reports", "bars"),
+        ("sweep --topic @topic --load first", "recovered"),
+    ],
+    ids=lambda words: words.split(" ")[0],
+)
+def test_no_file_is_hidden_by_its_name(spark, tmp_path, run, command, table):
+    names = ["ok.csv", "_x.csv", "_inbox/y.csv", ".z/q.csv"]
+    for name in names:
+        (tmp_path / "plain/b" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "plain/b" / name).write_bytes(csv_file([bar(name, 0, 1)]))
+    run(f"{command} --buckets @plain --output @out")
+    reader = spark.read.schema("symbol STRING, object_key STRING")
+    rows = reader.parquet(f"{tmp_path}/out/{table}", recursiveFileLookup=True).collect()
+    assert {row.symbol or row.object_key for row in rows} == set(names)
+
+
 def test_republishing_under_one_name_sends_the_bars_once(spark, tmp_path, run):
     for _ in range(2):
         run("republish --bars @bars --topic @topic --load replay")
@@ -89,6 +116,8 @@ def test_database_jobs_take_their_connection_from_the_settings(spark, tmp_path,
         load = "--first 2024-01-20 --last 2024-01-31 --load-id 1"
         run(f"averages-to-database --bars @bars --table sma {load}")
         assert DatabaseAverages(database).read().count() == 9
+        run("lookup-in-database --table sma --symbol A --period 20 --output @answer")
+    assert spark.read.json(f"{tmp_path}/answer").count() == 3
     assert spark.read.parquet(f"{tmp_path}/copy/*").count() == 22
 
 

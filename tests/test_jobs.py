@@ -8,7 +8,8 @@ import pytest
 
 from marketbars.jobs.csv_loads import backfill_sma_tables, build_stock_reports
 from marketbars.jobs.current_bars import CurrentBars
-from marketbars.jobs.database_sync import DatabaseAverages, storable_averages
+from marketbars.jobs.database_sync import DatabaseAverages, export_stock_table, storable_averages
+from marketbars.jobs.file_rewrites import FileAverages
 from marketbars.jobs.lookup_service import answer_requests
 from marketbars.jobs.quarantine import sort_messages
 from marketbars.jobs.sma_tables import SmaTables
@@ -17,6 +18,7 @@ from marketbars.jobs.stock_table import StockTable
 from marketbars.operators.moving_averages import moving_averages, stack_periods
 from marketbars.operators.series import Series
 from marketbars.plans.common import topic_messages
+from marketbars.schema import FILE_FIELDS
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.database import embedded_database
 from tests.compare import assert_same_rows
@@ -50,7 +52,7 @@ def test_loads_of_late_bars_leave_the_tables_equal_to_a_rebuild(spark, folder):
 def test_a_repair_that_stopped_between_two_tables_is_completed(spark, folder, monkeypatch):
     tables = SmaTables(spark, folder)
     tables.rebuild(bar_frame(spark, HISTORY[1:]))
-    monkeypatch.setattr(tables.tables[200], "upsert", fail)
+    monkeypatch.setattr(tables.counts, "upsert", fail)
     with pytest.raises(RuntimeError, match="stopped"):
         tables.add(bar_frame(spark, HISTORY[:1]), "load")
     with pytest.raises(RuntimeError, match="run it again first"):
@@ -155,3 +157,31 @@ def test_database_loads_add_up_can_be_repeated_and_serve_exact_lookups(spark, ca
         assert (tables.lookup("A", 50).count(), tables.lookup("A ", 50).count()) == (60, 1)
         tables.lookup("A", 50).explain()
         assert "EqualTo(symbol,A)" in capsys.readouterr().out
+        indexes = {"bar_key": True, "symbol": False, "load_id": False, "shard": False}
+        assert database.indexed_columns("sma_50") == indexes
+
+
+def test_the_stock_table_in_a_database_has_its_key_and_no_other_column(spark):
+    stored = bar_frame(spark, HISTORY[:9]).selectExpr("*", "bigint(close) AS bar_id")
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            export_stock_table(stored, database, "stock")
+        assert database.indexed_columns("stock") == {"id": True}
+        assert (len(database.table("stock").columns), database.table("stock").count()) == (9, 9)
+
+
+def test_rewritten_files_leave_the_tables_equal_to_a_rebuild(spark, tmp_path):
+    (bucket := tmp_path / "in/b").mkdir(parents=True)
+    buckets, job = Buckets(spark, str(tmp_path / "in")), FileAverages(spark, str(tmp_path / "out"))
+    (bucket / "rewritten.csv").write_bytes(csv_file(HISTORY))
+    (bucket / "copy.csv").write_bytes(csv_file(HISTORY[400:410]))
+    job.rebuild(buckets)
+
+    # More bars in a row are withdrawn than the longest mean covers.
+    remaining = [*HISTORY[:300], *HISTORY[700:1500], *HISTORY[1535:], bar("A", 1200, 99)]
+    (bucket / "rewritten.csv").write_bytes(csv_file(remaining))
+    for load in ("first", "first", "again"):
+        job.apply(buckets, frame(spark, [("b", "rewritten.csv")], FILE_FIELDS), load)
+    assert_same_rows(job.tables.read(), full_rebuild(spark, remaining + HISTORY[400:410]))
+    assert job.tables.changes("again").isEmpty()
+    assert job.tables.counts.read().selectExpr("sum(n_bars)").first()[0] == len(remaining) + 10

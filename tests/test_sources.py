@@ -7,7 +7,7 @@ import pytest
 from marketbars import runtime
 from marketbars.operators.csv_rows import text_rows, typed_rows
 from marketbars.schema import BAR_FIELDS, FILE_FIELDS
-from marketbars.sources import tables
+from marketbars.sources import file_io, tables
 from marketbars.sources.buckets import Buckets
 from marketbars.sources.database import Database, embedded_database, session_database
 from marketbars.sources.tables import ParquetTable
@@ -126,6 +126,17 @@ def test_a_plain_folder_tree_is_read_with_tags_and_a_default_symbol(spark, tmp_p
     }
 
 
+def test_a_tree_is_listed_completely_when_tasks_hand_folders_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_io, "FOLDERS_PER_TASK", 1)
+    keys = {f"{a}/_{b}/.{c}/x.csv" for a in "abc" for b in "de" for c in "fg"}
+    for key in keys:
+        put(tmp_path, f"b/{key}", b"x")
+    listed = Buckets(spark, str(tmp_path)).csv_files().collect()
+    assert sorted(file.object_key for file in listed) == sorted(keys)
+    with pytest.raises(FileNotFoundError):
+        Buckets(spark, str(tmp_path / "nowhere")).csv_files()
+
+
 def test_a_notice_cannot_name_a_file_outside_the_buckets(spark, tmp_path):
     put(tmp_path, "outside.csv", b"x")
     put(tmp_path, "root/b/inside.csv", b"xy")

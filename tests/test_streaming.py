@@ -1,23 +1,37 @@
 """The streaming jobs batch by batch, and after failures that make Spark replay a batch."""
 
+import os
+import time
 from datetime import timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketbars.jobs.database_sync import DatabaseAverages
+from marketbars.jobs.sma_tables import SmaTables
 from marketbars.plans import files, notifications, streams
 from marketbars.plans.common import csv_buckets, topic_messages
+from marketbars.sources import folders, inbox
 from marketbars.sources.buckets import Buckets
-from marketbars.sources.dataset import MESSAGE_SCHEMA, NOTICE_SCHEMA, UPLOAD_LOG_SCHEMA
+from marketbars.sources.database import embedded_database
+from marketbars.sources.dataset import (
+    MESSAGE_SCHEMA,
+    NOTICE_SCHEMA,
+    REQUEST_SCHEMA,
+    UPLOAD_LOG_SCHEMA,
+)
 from marketbars.sources.inbox import Inbox
 from marketbars.sources.replay import even_cuts, replay_messages, replay_notices
 from marketbars.sources.tables import ParquetTable
 from marketbars.sources.topics import FolderTopic
+from marketbars.streaming import backlog
+from marketbars.streaming.archive import TopicArchive
 from marketbars.streaming.chain import SmaTableKeeper, UploadChain
 from marketbars.streaming.clean_bars import CleanBars
 from marketbars.streaming.file_feed import BucketInventory, FilePublisher, FolderWatcher
 from marketbars.streaming.live_averages import CrossoverAlerts, LiveAverages
+from marketbars.streaming.live_lookups import LiveLookups
 from marketbars.streaming.monitoring import SilentStocks, UploadNoticeMatch
 from marketbars.streaming.serving import LiveCalendarReport
 from marketbars.streaming.settled_averages import SettledAverages
@@ -41,6 +55,10 @@ def finished(query):
     return query
 
 
+def age(path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture
 def topic(spark, folder) -> FolderTopic:
     return FolderTopic(spark, f"{folder}/topic")
@@ -108,6 +126,106 @@ def test_a_replayed_batch_changes_nothing(spark, odd_dir, folder, crashing_once,
     assert_same_rows(job.read(), run_sql(sql, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [
+        pytest.param(LiveAverages, streams.LIVE_AVERAGES_SQL, id="live"),
+        pytest.param(SettledAverages, streams.SETTLED_AVERAGES_SQL, id="settled"),
+        pytest.param(CrossoverAlerts, streams.CROSSOVER_ALERTS_SQL, id="alerts"),
+        pytest.param(SilentStocks, streams.SILENCES_SQL, id="silences"),
+    ],
+)
+def test_one_file_per_batch_gives_the_same_rows(spark, odd_dir, folder, job_type, sql):
+    topic = FolderTopic(spark, f"{folder}/topic", {"maxFilesPerTrigger": "1"})
+    topic.publish(topic_messages(spark, odd_dir))
+    job = job_type(spark, folder)
+    assert finished(job.start(topic.subscribe())).lastProgress["batchId"] >= 7
+    if job_type is SettledAverages:
+        job.finish()
+    assert_same_rows(job.read(), run_sql(sql, odd_dir))
+
+
+def test_a_subscriber_never_sees_a_load_that_died(spark, folder, topic, monkeypatch):
+    messages = message_frame(spark, [bar("A", number, 1) for number in range(20)])
+    with monkeypatch.context() as patch:
+        # The load ends with all its files written, but without its last step.
+        patch.setattr(folders, "rename", lambda *_: None)
+        topic.publish(messages, "load")
+    topic.publish(messages, "load")
+    archive = TopicArchive(spark, folder)
+    finished(archive.start(topic.subscribe()))
+    assert_same_rows(archive.read(), messages)
+
+
+def test_an_inbox_bounds_its_batches_and_takes_files_of_any_age(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inbox, "FILES_PER_BATCH", 2)
+    messages = Inbox(spark, str(tmp_path / "in"), MESSAGE_SCHEMA, "json")
+    archive, stream = TopicArchive(spark, str(tmp_path / "out")), messages.stream()
+    for numbers, days in (((0, 1, 2), 0), ((3, 4, 5), 30)):
+        for number in numbers:
+            (tmp_path / f"in/{number}.json").write_text(f'{{"message_id": {number}}}')
+            age(tmp_path / f"in/{number}.json", days)
+        batches = finished(archive.start(stream)).recentProgress
+        assert [batch["numInputRows"] for batch in batches] == [2, 1]
+    assert archive.read().count() == 6
+
+
+def test_a_backlog_is_taken_in_exact_batches_across_a_pause_and_a_failure(spark, folder, monkeypatch):
+    monkeypatch.setattr(backlog, "_LEAST_FILE_ROWS", 3)
+    messages = message_frame(spark, [bar("A", number % 10, 1) for number in range(23)])
+    job = backlog.Backlog(spark, backlog.TOPIC, folder, batch_limit=7)
+    job.work_off(messages, last_batch=1)
+    assert job.ledger.read().count() == 1
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.ledger, "append", None)
+        job.work_off(messages)
+    job.work_off(messages)
+    ledger = job.ledger.read().select("batch_no", "n_messages", "first_at", "n_new")
+    starts = [START + timedelta(minutes=minutes) for minutes in (0, 7, 14, 21)]
+    assert_same_rows(ledger, list(zip((1, 2, 3, 4), (7, 7, 7, 2), starts, (7, 3, 0, 0))))
+    assert job.items.read().count() == 10
+    with pytest.raises(ValueError, match="another batch limit"):
+        backlog.Backlog(spark, backlog.TOPIC, folder, batch_limit=8).work_off(messages)
+
+
+def test_live_lookups_wait_for_the_feed_and_the_feed_waits_for_them(spark, folder, topic):
+    service, calls = LiveLookups(spark, folder), Inbox(spark, f"{folder}/calls", REQUEST_SCHEMA)
+
+    def answers_after_asking_at(*minutes: int) -> dict:
+        route = "/Pull20DaysMovingAverage"
+        rows = [(n, START + timedelta(minutes=n), None, route, "A") for n in minutes]
+        calls.deliver(frame(spark, rows, REQUEST_SCHEMA))
+        finished(service.start(topic.subscribe(), calls.stream()))
+        return {row.request_id: row[3:] for row in service.read().collect()}
+
+    # A bar a minute; at minute 300 a resent one, and at minute 301 a late one.
+    bars = [*(bar("A", number, number) for number in range(300)), bar("A", 0, 0), bar("A", 290, 300)]
+    topic.publish(message_frame(spark, bars[:300]))
+    expected = {5: (6, day(5), None), 19: (20, day(19), 9.5), 299: (300, day(299), 289.5)}
+    assert answers_after_asking_at(5) == {5: expected[5]}
+    assert answers_after_asking_at(19, 299).keys() == {5, 19}
+    topic.publish(message_frame(spark, bars[300:], first_id=300))
+    assert answers_after_asking_at(301) == expected
+    service.finish()
+    assert service.read().where("request_id = 301").collect()[0][3:] == (301, day(299), 290.5)
+
+
+def test_a_database_follows_the_stream_through_a_late_bar_and_a_replay(spark, tmp_path, send):
+    bars = [*(bar("A", close, close) for close in range(60)), bar("A ", 1, 1), bar("a", 1, 1)]
+    rebuilt = SmaTables(spark, str(tmp_path / "rebuilt"))
+    rebuilt.rebuild(bar_frame(spark, bars))
+    with embedded_database(spark) as database:
+        keeper = SmaTableKeeper(spark, str(tmp_path / "out"), DatabaseAverages(database))
+        send(keeper, *bars[:10], *bars[11:], bar("A", 5, float("inf")), bar("X" * 21, 0, 1))
+        upsert = keeper.database.upsert
+        keeper.database.upsert = lambda rows: upsert(rows) or 1 / 0
+        with pytest.raises(StreamingQueryException, match="division by zero"):
+            send(keeper, bars[10], bars[20])
+        keeper.database.upsert = upsert
+        send(keeper)
+        assert_same_rows(keeper.database.read(), rebuilt.read())
+
+
 def test_the_whole_chain_survives_failures(spark, odd_dir, folder, topic, crashing_once):
     chain = UploadChain(csv_buckets(spark, odd_dir), topic, folder)
     replay_notices(notifications.deliveries(spark, odd_dir), crashing_once(chain.start))
@@ -165,6 +283,19 @@ def test_a_watched_folder_gives_each_csv_file_once_and_ignores_rewrites(spark, t
     assert_same_rows(watcher.raw_rows.read().select("object_key", "symbol"), expected)
 
 
+def test_a_watched_file_is_read_once_whatever_its_age(spark, tmp_path, crashing_once):
+    (bucket := tmp_path / "in/prices").mkdir(parents=True)
+    buckets = Buckets(spark, str(tmp_path / "in"))
+    watcher = FolderWatcher(buckets, str(tmp_path / "out"), files_per_load=1)
+    for wave, ages in enumerate([{"a": 30}, {"b": 0}, {"a": 0, "old": 10, "older": 30}]):
+        for name, days in ages.items():
+            (bucket / f"{name}.csv").write_bytes(csv_file([bar(f"{name} {wave}", 0, 1)]))
+            age(bucket / f"{name}.csv", days)
+        finished(crashing_once(watcher.start)())
+    symbols = sorted(row.symbol for row in watcher.raw_rows.read().collect())
+    assert symbols == ["a 0", "b 1", "old 2", "older 2"]
+
+
 def test_a_late_creation_notice_does_not_revive_a_removed_object(spark, folder, queue):
     inventory = BucketInventory(spark, folder)
     events = [
