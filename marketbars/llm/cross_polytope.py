@@ -3,7 +3,9 @@
 See Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015).
 """
 
+import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -12,6 +14,7 @@ from marketbars.llm.words import GOLDEN, mix
 # Short vectors are padded this far, since few coordinates allow only few different rotations.
 _LEAST_WIDTH = 64
 _ROUNDS = 3
+_TRIAL_PAIRS = 1_000
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -29,19 +32,37 @@ class CrossPolytope:
 
     A hash rotates the vector and names the nearest signed axis. A table's bucket combines
     ``hashes`` of them, so each further hash makes buckets 128 or more times smaller. A vector also
-    enters the buckets that it missed most narrowly, ``probes`` per table in all. The defaults find
-    over 99.9% of the pairs at a cosine of 0.95 in 64 dimensions.
+    enters the buckets that it missed most narrowly, ``probes`` per table in all.
     """
 
-    tables: int = 10
-    hashes: int = 3
+    tables: int
+    hashes: int
     probes: int = 4
     seed: int = 0
 
+    @classmethod
+    def tuned(cls, n_vectors: int, length: int, cosine: float, miss_rate: float) -> Self:
+        """Hashing that misses a pair at this cosine with about this chance, at any size.
+
+        There are enough hashes that a vector meets about one unrelated vector per table at most.
+        What a table finds depends only on the angle, so it is measured on random pairs.
+        """
+        rivals = max(n_vectors, 1) * cls.probes**2
+        one_table = cls(1, max(2, math.ceil(math.log(rivals, 2 * _width(length)))))
+        random = np.random.default_rng(0)
+        frames, _ = np.linalg.qr(random.standard_normal((_TRIAL_PAIRS, _width(length), 2)))
+        pairs = frames[:, :, 0], frames @ [cosine, math.sqrt(1 - cosine**2)]
+        own, other = map(one_table.buckets, pairs)
+        n_found = (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).sum()
+        if not n_found:
+            raise ValueError(f"a cosine of {cosine} is too low to be found by hashing")
+        tables = math.log(miss_rate) / math.log1p(-n_found / (_TRIAL_PAIRS + 1))
+        return cls(math.ceil(tables), one_table.hashes)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """All buckets of each row, table by table. Vectors of different lengths share none."""
         n_vectors, length = vectors.shape
-        width = max(_LEAST_WIDTH, 1 << (length - 1).bit_length())
+        width = _width(length)
         columns = np.zeros((width, n_vectors), np.float32)
         columns[:length] = vectors.T
         lots = np.arange(self.tables * self.hashes * _ROUNDS * width, dtype=np.uint64)
@@ -62,6 +83,10 @@ class CrossPolytope:
         return np.hstack((best, best + np.take_along_axis(swaps, closest, axis=1)))
 
 
+def _width(length: int) -> int:
+    return max(_LEAST_WIDTH, 1 << (length - 1).bit_length())
+
+
 def _rotate(columns: np.ndarray, rounds: np.ndarray) -> np.ndarray:
     """A pseudo-random rotation: rounds of random sign flips, each followed by the transform."""
     for lots in rounds:

@@ -31,22 +31,24 @@ _MARGIN = 1e-9
 
 
 def embedding_groups(
-    embeddings: DataFrame,
-    threshold: float = 0.95,
-    hashing: CrossPolytope = CrossPolytope(),
-    block_rows: int = 1_000,
+    embeddings: DataFrame, threshold: float = 0.95, miss_rate: float = 1e-5, block_rows: int = 1_000
 ) -> DataFrame:
     """One row per ``vec_id``, with ``n_links``, ``component_id`` and ``kept``.
 
     Vectors that share a bucket are linked if their cosine, in double precision, reaches
-    ``threshold``. ``n_links`` counts a vector's direct links. The component is named after the
-    smallest id that links lead to, and that vector is kept. An ``embedding`` that is null, empty or
-    zero, or has a null or non-finite component, is linked with nothing; nor are vectors of
-    different lengths. Rows that repeat an id are one vector, the greatest usable one. Rows without
-    an id get no row.
+    ``threshold``. At every size, a pair just at the threshold shares none with a chance of about
+    ``miss_rate``. ``n_links`` counts a vector's direct links. The component is named after the
+    smallest id that links lead to, and that vector is kept.
+
+    An ``embedding`` that is null, empty or zero, or has a null or non-finite component, is linked
+    with nothing; nor are vectors of different lengths. Rows that repeat an id are one vector, the
+    greatest usable one. Rows without an id get no row, and an empty table gives none.
     """
     items = _with_originals(embeddings)
-    vectors = _hash(items.where("id = original AND vector IS NOT NULL"), hashing)
+    originals = items.where("id = original AND vector IS NOT NULL")
+    n_vectors, longest = originals.agg(F.count("*"), F.max(F.size("vector"))).first()
+    hashing = CrossPolytope.tuned(n_vectors, longest or 1, threshold, miss_rate)
+    vectors = _hash(originals, hashing)
     members = candidates.shared_buckets(vectors)
     half_angle_cosine = ((1 + threshold) / 2) ** 0.5 + _MARGIN
     hub_links = _close_pairs(candidates.hub_pairs(members), vectors, half_angle_cosine)

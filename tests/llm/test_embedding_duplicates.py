@@ -31,13 +31,17 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     np.testing.assert_allclose(hadamard(np.eye(16)), matrix / 4)
 
 
-@pytest.mark.parametrize(("length", "recall"), [(10, 0.999), (64, 0.999), (384, 0.98)])
-def test_recall_at_the_very_threshold(length, recall):
-    random = np.random.default_rng(0)
-    vectors = unit(random.standard_normal((2000, length)))
-    own, other = map(CrossPolytope().buckets, (vectors, turned(random, vectors, 0.95)))
-    assert (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= recall
-    assert (own[1:, :, None] == own[:-1, None, :]).any(axis=(1, 2)).mean() < 0.05
+@pytest.mark.parametrize(
+    ("n_vectors", "length", "cosine"),
+    [(500, 10, 0.95), (10**5, 64, 0.95), (10**9, 64, 0.95), (10**4, 200, 0.95), (500, 64, 0.8)],
+)
+def test_recall_at_the_very_threshold_holds_at_every_size(n_vectors, length, cosine):
+    random, hashing = np.random.default_rng(1), CrossPolytope.tuned(n_vectors, length, cosine, 1e-5)
+    vectors = unit(random.standard_normal((1000, length)))
+    own, other = map(hashing.buckets, (vectors, turned(random, vectors, cosine)))
+    assert (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= 0.999
+    unrelated = (own[1:, :, None] == own[:-1, None, :]).any(axis=(1, 2)).mean()
+    assert unrelated * n_vectors <= hashing.tables
 
 
 def test_every_link_is_counted_once_across_tables_and_tiles(spark):
@@ -80,7 +84,8 @@ def test_odd_rows(spark):
     rows += [(22, [3e300, 4e300]), (23, [3e-300, 4e-300]), *[(24, [3.0, 4.0])] * 2, (24, None)]
     rows += [(25, [1.0] * 5000), (26, [1.0] * 4999 + [2.0])]
     expected = [(n, 0, n, True) for n in (*range(12), 20, 21)]
-    expected += [(n, 2, 22, n == 22) for n in (22, 23, 24)] + [(25, 1, 25, True), (26, 1, 25, False)]
+    expected += [(n, 2, 22, n == 22) for n in (22, 23, 24)]
+    expected += [(25, 1, 25, True), (26, 1, 25, False)]
     assert_same_rows(embedding_groups(with_clashing_columns(frame(spark, rows, SCHEMA))), expected)
 
 
