@@ -5,6 +5,8 @@ works on all that the stage before it kept. Every stage passes further columns t
 their names, and turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbars.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from marketbars.llm.near_duplicates import drop_near_duplicates
 from marketbars.llm.personal_data import mask_personal_data
 from marketbars.llm.quality import QualityModel
 from marketbars.llm.queries import MIN_QUALITY, SOURCE_WEIGHTS, is_held_out, read_corpus_table
-from marketbars.runtime import materialize
+from marketbars.runtime import new_folder, scratch_space
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +66,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents; each result is written as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        # A stage's sketches and indexes are removed as soon as its result is written.
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Write the mix of a folder of corpus tables, in the session that Spark's settings describe."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix, in the order of its positions")
+    args = parser.parse_args()
+    builder = SparkSession.builder.appName("corpus pipeline")
+    spark = builder.config("spark.ui.enabled", False).getOrCreate()
+    with scratch_space(spark):
+        run(spark, args.data).orderBy("position").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

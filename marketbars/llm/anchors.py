@@ -92,6 +92,8 @@ def _card(text: str, start: int, end: int, floor: int) -> Parsed:
     """A whole chain of digits that is a card number, or else the card numbers inside it."""
     chain = _DIGIT_CHAIN.match(text, start)
     digits = _digits(chain[0])
+    if len(digits) < 14:
+        return chain.end(), []
     if 16 <= len(digits) <= 19 and passes_luhn(digits):
         return chain.end(), [("card", *chain.span())]
     groups, spans = list(_DIGITS.finditer(text, *chain.span())), []

@@ -26,6 +26,8 @@ def contamination(
     of a window, their total length ``n_hit``, and the sorted ids of the ``items`` that occur. With
     ``slop``, an occurrence may be interrupted by that many words. Null texts have no words on
     either side. An item without an id hits words but is not listed; a repeated id is listed once.
+    Texts of any length are read whole and other columns are ignored. An empty benchmark hits
+    nothing, and an empty index gives no rows.
     """
     found = index.search(benchmark_windows(benchmark, window_words), slop)
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?"
     r"|<(script|style|title|textarea)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)"
+    r"""(?P<rest>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*))?""")
@@ -22,8 +23,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CONTAINERS = frozenset("article body center div html main section td".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 head header hgroup hr li menu nav ol p pre summary table tbody tfoot th "
-    "thead tr ul".split()
+    "form h1 h2 h3 h4 h5 h6 head header hgroup hr li menu nav ol p pre summary table tbody tfoot "
+    "th thead tr ul".split()
 )
 # The open blocks that a start tag ends by itself; every block also ends a paragraph.
 _ENDS = {
@@ -181,7 +182,8 @@ class Page:
         names = {part.lower() for part in _NAME_PART.findall(own_labels)}
         is_article = tag in _ARTICLE_NAMES or bool(names & _ARTICLE_NAMES)
         marks = (names & _NOISE_NAMES) | ({tag} & _NOISE_TAGS)
-        if self._depths["article"] or is_article:
+        # The header of an article holds its title; only that of the page is noise.
+        if self._depths["article"] or self._depths["main"] or names & (_ARTICLE_NAMES - {"main"}):
             marks.discard("header")
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         is_link = tag == "a" and "href" in attributes

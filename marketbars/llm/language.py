@@ -34,8 +34,9 @@ class LanguageModel:
     def train(cls, docs: DataFrame, dimensions: int = 2048, max_languages: int = 1000) -> Self:
         """Bundle every ``text`` into the prototype of its ``lang``.
 
-        Rows without a language or a letter teach nothing, and repeated rows count each time. The
-        model travels with every task, so more than ``max_languages`` languages are refused.
+        Rows without a language or a letter teach nothing, so neither does an empty table. Repeated
+        rows count each time, and other columns are ignored. The model travels with every task, so
+        more than ``max_languages`` languages are refused.
         """
 
         def bundle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +71,8 @@ class LanguageModel:
     def identify(self, text: Column | str) -> Column:
         """The nearest prototype's ``lang``, with its cosine (0 at least) as ``score``.
 
-        A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-        model knows no language. A tie goes to the language that sorts first.
+        The whole text counts, however long. One that is null or has no letter is ``und`` with score
+        0, as is every text if the model knows no language. A tie goes to the first language.
         """
         return text_function(self._nearest, "lang STRING, score DOUBLE")(text)
 
@@ -86,8 +87,9 @@ class LanguageModel:
 
 def letter_bits(code_points: np.ndarray, dimensions: int) -> np.ndarray:
     """The random vector of each letter, with a set bit for -1. It depends on the letter alone."""
-    seeds = (code_points.astype(np.uint64)[:, None] << 32) + np.arange(dimensions, dtype=np.uint64)
-    return (mix(seeds * GOLDEN) >> 63).astype(np.uint8)
+    places = np.arange(dimensions // 64 + 1, dtype=np.uint64)
+    hashed = mix(((code_points.astype(np.uint64)[:, None] << 32) + places) * GOLDEN)
+    return np.unpackbits(hashed.astype("<u8").view(np.uint8), axis=1, count=dimensions)
 
 
 def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:

@@ -34,7 +34,7 @@ def canonical_lines(text: Column | str) -> Column:
 
 
 def license_digests(known: DataFrame) -> DataFrame:
-    """The ``licenses`` that go with each canonical ``digest`` of rows of ``license`` and ``text``."""
+    """The ``licenses`` of each canonical ``digest``, from rows of ``license`` and ``text``."""
     units = known.select("license", _unwrapped(canonical_lines("text")).alias("unit"))
     by_digest = units.where("unit != ''").groupBy(F.sha2("unit", 256).alias("digest"))
     return by_digest.agg(F.sort_array(F.collect_set("license")).alias("licenses"))
@@ -45,8 +45,9 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     The scope is the entire ``text``, a ``paragraph`` or a ``line``. ``known`` has rows of a
     ``license`` and one of its texts, by default ``known_licenses``; a text under two licences gives
-    both. Null and empty texts match nothing. Rows that share an id, null included, are reported
-    together.
+    both. Texts of any length are read whole; null and empty ones match nothing, and so does an
+    empty table. Rows that share an id, null included, are reported together. Other columns are
+    ignored.
     """
     digests = license_digests(known_licenses(docs.sparkSession) if known is None else known)
     texts = derive(docs.select("doc_id", "text"), {"lines": canonical_lines("text")}, drop=["text"])
@@ -59,8 +60,8 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     units = cut.select("doc_id", "depth", F.explode("units").alias("unit"))
     digested = units.select("doc_id", "depth", F.sha2(_unwrapped("unit"), 256).alias("digest"))
 
-    matches = join_lookup(digested, digests, ["digest"]).withColumn("license", F.explode("licenses"))
-    widest = matches.groupBy("doc_id", "license").agg(F.min(F.struct("depth", "digest")).alias("at"))
+    found = join_lookup(digested, digests, ["digest"]).withColumn("license", F.explode("licenses"))
+    widest = found.groupBy("doc_id", "license").agg(F.min(F.struct("depth", "digest")).alias("at"))
     scope = F.lit(list(scopes))[F.col("at.depth")].alias("scope")
     return widest.select("doc_id", "license", scope, "at.digest")
 

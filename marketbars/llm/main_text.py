@@ -47,8 +47,11 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, markup and reader
     comments are left out. Character references are decoded, and single spaces separate words and
-    blocks. The text is empty if the HTML is null or holds no article. A page that has none of its
-    host's ``paths`` (by default voted by these pages), or no host, is read at its own best container.
+    blocks, however long the page is. The text is empty if the HTML is null or holds no article.
+
+    A page that has none of its host's ``paths`` (by default voted by these pages), or no host, is
+    read at its own best container. Every row gives one, whether its id is null or repeated, so an
+    empty table gives none. Other columns are ignored.
     """
 
     def extract(sources: pa.Array, winners: pa.Array) -> pa.Array:

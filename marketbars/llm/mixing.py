@@ -31,7 +31,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix of ``docs``: each document's place in its queue, and the draws that it takes."""
+    """A planned mix of ``docs``: each document's place in its queue, and the draws taken."""
 
     docs: DataFrame
     seed: int
@@ -53,7 +53,8 @@ class Mix:
         without a positive weight is not drawn. Null is a source like any other. A document is drawn
         at most ``max_epochs`` times, and never if its text is null or has no word. Rows that agree
         in id, source and text are one document, also if the id is null. Draws that finish together
-        go in the order of their sources. The same rows and ``seed`` always give the same mix.
+        go in the order of their sources. The same rows and ``seed`` always give the same mix,
+        whatever other columns they have, and an empty table gives an empty one.
         """
         size = F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("long")
         described = docs.select("doc_id", _queue(), _lot(seed), size.alias("size"))
@@ -92,7 +93,8 @@ class Mix:
         The position is the number of words before the draw, so it orders the mix. Columns of these
         two names are replaced.
         """
-        rows = self.docs.drop("epoch", "position").select(_lot(self.seed), F.struct("*").alias("row"))
+        docs = self.docs.drop("epoch", "position")
+        rows = docs.select(_lot(self.seed), F.struct("*").alias("row"))
         copy = F.row_number().over(Window.partitionBy("lot").orderBy("lot"))
         once = rows.withColumn("copy", copy).where("copy = 1")
         return once.join(self.draws, "lot").select("row.*", "epoch", "position")

@@ -59,8 +59,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is named after the smallest id that links lead to, and that document is kept. A
-    text that is null or has no word is linked with nothing. Rows that repeat an id are one document,
-    with the text that has most shingles. Rows without an id get no row.
+    text counts as a whole, however long; one that is null or has no word is linked with nothing.
+    Rows that repeat an id are one document, with the text that has most shingles. Rows without an
+    id get no row, and an empty table gives none. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").alias("id"), whole_text("text").alias("text"))
     texts = texts.where("id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))

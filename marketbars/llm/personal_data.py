@@ -1,8 +1,8 @@
 """Finding and masking personal data by anchor expansion.
 
 One Aho-Corasick pass finds the anchors: at-signs, digits, schemes and cue words. A small parser for
-each anchor then expands it to the boundaries of a value and validates that. No parser looks at a
-stretch twice, so the time is linear in the text, whatever it holds.
+each anchor then expands it to the boundaries of a value and validates that. A parser goes on where
+it left off, so the time is linear in the text, however long it is and whatever it holds.
 """
 
 from collections import defaultdict
@@ -36,9 +36,9 @@ def personal_spans(text: Column | str) -> Column:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """Replace the personal data in every ``text`` with a tag such as ``[EMAIL]``.
 
-    Overlapping spans become one tag, that of the first. All rows and columns stay. A row without
-    personal data, a null text included, is untouched; in the others ``n_chars`` follows the text,
-    if there is such a column.
+    Overlapping spans become one tag, that of the first. All rows, repeated or not, and all columns
+    stay. A row without personal data, a null or empty text included, is untouched; in the others
+    ``n_chars`` follows the text, if there is such a column. An empty table stays empty.
     """
 
     def mask(texts: pa.Array) -> pa.Array:

@@ -60,7 +60,10 @@ class QualityModel:
         return cls(BoostedTrees.fit(samples, examples["quality"].to_numpy(), boosting))
 
     def score(self, text: Column | str) -> Column:
-        """A score from 0 to 1 that depends on the text alone. A null text scores as an empty one."""
+        """A score from 0 to 1 that depends on the whole text, however long, and on nothing else.
+
+        So equal texts tie, whatever their rows hold besides. A null text scores as an empty one.
+        """
         trees = self.trees
         return text_function(lambda texts: pa.array(trees.chances(_samples(texts))), "DOUBLE")(text)
 

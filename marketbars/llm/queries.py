@@ -1,7 +1,8 @@
 """Ready-made queries over a folder of corpus tables, each taking ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,7 +94,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a mix as large as the corpus takes of every document, if sources weigh 1, 2, 3 in turn."""
+    """What a mix as large as the corpus takes of every document; sources weigh 1, 2, 3 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return Mix.plan(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).shares()
 
@@ -133,7 +134,8 @@ WITH RECURSIVE
 words AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS w FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 4, 1) + 1), lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
+        range(1, greatest(len(w) - 4, 1) + 1),
+        lambda i: array_to_string(w[i:i + 4], ' '))) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 common AS (
@@ -160,7 +162,8 @@ words AS (
     FROM texts),
 windows AS (
     SELECT DISTINCT item_id, least(len(w), 10) AS width, unnest(list_transform(
-        range(1, greatest(len(w) - 9, 1) + 1), lambda i: array_to_string(w[i:i + 9], ' '))) AS phrase
+        range(1, greatest(len(w) - 9, 1) + 1),
+        lambda i: array_to_string(w[i:i + 9], ' '))) AS phrase
     FROM words WHERE doc_id IS NULL AND len(w) > 0),
 passages AS (
     SELECT doc_id, unnest(range(1, len(w) - width + 2)) AS start, unnest(list_transform(

@@ -15,11 +15,12 @@ def with_totals_before(
 
     The rows are sorted into ranges and written down, which fixes the ranges for good. A total is
     the sum within the row's range plus that of the earlier ranges. Those sums are one row per
-    partition, so they can be broadcast.
+    partition, so one window can add them up and they can be broadcast.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order)
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy(F.col("_range") < 0).orderBy("_range").rowsBetween(*earlier)
+    across = Window.orderBy("_range").rowsBetween(*earlier)
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(*earlier)
 
     sums = ranged.groupBy("_range").agg(*(F.sum(of).alias(name) for name, of in amounts.items()))

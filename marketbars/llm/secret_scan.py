@@ -165,7 +165,7 @@ class SecretFilter:
         return cls(dictionary, forest.fit(examples))
 
     def judge(self, findings: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add or replace each finding's ``score``, and ``is_secret`` if that reaches the threshold."""
+        """Set each finding's ``score``, and ``is_secret`` if that is at least the threshold."""
         rows = findings.drop("score", "is_secret")
         if self.forest is None:
             scored = rows.withColumn("score", F.lit(1.0))
@@ -176,7 +176,11 @@ class SecretFilter:
         return scored.withColumn("is_secret", F.col("score") >= threshold)
 
     def scan(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The place and verdict of every candidate, without any text that could leak it further."""
+        """The place and verdict of every candidate, without any text that could leak it further.
+
+        Whole texts are scanned, however long; ``find_candidates`` says how null and repeated rows
+        count. An empty table gives no rows, and other columns are ignored.
+        """
         judged = self.judge(find_candidates(docs), threshold)
         return judged.select("doc_id", "path", "start", "end", "score", "is_secret")
 

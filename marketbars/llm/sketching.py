@@ -70,7 +70,7 @@ def fingerprints(sets: Sets) -> np.ndarray:
 def parities(sets: Sets) -> np.ndarray:
     """A bitmap per set in which every element flips one bit.
 
-    Common elements cancel, so two sets differ in at least as many elements as their bitmaps in bits.
+    Common elements cancel, so sets differ in at least as many elements as their bitmaps in bits.
     """
     bits = mix(sets.values) % (64 * PARITY_WORDS)
     bitmaps = np.zeros((len(sets.sizes), PARITY_WORDS), np.uint64)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.made_up import frame
 
+DOCS = "doc_id BIGINT, text STRING"
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "id key row size score count bucket original segment place host paths lot queue weight label "
@@ -30,7 +32,7 @@ def prose(random: Random, count: int, **settings) -> str:
 
 def text_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents numbered from 0."""
-    return frame(spark, enumerate(texts), "doc_id BIGINT, text STRING")
+    return frame(spark, enumerate(texts), DOCS)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

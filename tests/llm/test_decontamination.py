@@ -10,7 +10,7 @@ from marketbars.llm.decontamination import contamination, drop_contaminated
 from marketbars.llm.phrase_index import PhraseIndex
 from marketbars.llm.postings import Postings, pack_positions
 from tests.compare import assert_same_rows
-from tests.llm.corpus import run_corpus_sql, text_frame, with_clashing_columns, words
+from tests.llm.corpus import DOCS, run_corpus_sql, text_frame, with_clashing_columns, words
 from tests.made_up import frame
 
 BENCHMARK = "item_id BIGINT, text STRING"
@@ -41,7 +41,8 @@ def test_phrase_and_proximity_matches_across_segments_and_blocks(spark, folder,
     random = Random(slop)
     texts = [random.choices("aaaabbcde", k=random.randint(0, 40)) for _ in range(120)]
     phrases = [random.choices("aaabbcdef", k=random.randint(1, 6)) for _ in range(50)]
-    PhraseIndex.build(text_frame(spark, map(" ".join, texts)), f"{folder}/index", segment_bytes=3000)
+    docs = text_frame(spark, map(" ".join, texts))
+    PhraseIndex.build(docs, f"{folder}/index", segment_bytes=3000)
     asked = frame(spark, enumerate(phrases), "phrase_id BIGINT, terms ARRAY<STRING>")
     found = PhraseIndex.open(spark, f"{folder}/index").search(asked, slop, block_phrases=30)
     expected = [
@@ -61,7 +62,8 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def odd_benchmark(spark):
-    items = [(1, TWELVE), (1, TWELVE), (2, "Twelve, Éclair!"), (None, "nameless"), (3, None), (4, "?")]
+    items = [(1, TWELVE), (1, TWELVE), (2, "Twelve, Éclair!")]
+    items += [(None, "nameless"), (3, None), (4, "?")]
     return with_clashing_columns(frame(spark, items, BENCHMARK))
 
 
@@ -76,7 +78,7 @@ def test_odd_rows(spark, odd_benchmark):
         (6, f"{long} {TWELVE}"),
         *[(None, "nameless")] * 2,
     ]
-    index = PhraseIndex.build(with_clashing_columns(frame(spark, rows, "doc_id BIGINT, text STRING")))
+    index = PhraseIndex.build(with_clashing_columns(frame(spark, rows, DOCS)))
     assert contamination(index, odd_benchmark).orderBy("doc_id").collect() == [
         *[(None, 1, [(0, 1)], 1, [])] * 2,
         (1, 0, [], 0, []),
@@ -92,7 +94,7 @@ def test_each_row_is_dropped_for_its_own_text(spark, odd_benchmark):
     padded = TWELVE.replace("six", "six and")
     clean = [(1, "fine"), (1, "fine"), (None, "fine"), (2, None)]
     rows = [*clean, (1, TWELVE), (None, TWELVE), (3, padded)]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id BIGINT, text STRING"))
+    docs = with_clashing_columns(frame(spark, rows, DOCS))
     kept = drop_contaminated(docs, odd_benchmark)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [*clean, (3, padded)])

@@ -58,7 +58,8 @@ def test_any_script_is_learned_and_texts_without_letters_are_undetermined(spark,
 
 def test_a_long_text_is_judged_as_a_whole(spark, model):
     random = Random(2)
-    text = " ".join(words(random, 30_000, ALPHABETS["la"]) + words(random, 300_000, ALPHABETS["el"]))
+    opening, rest = words(random, 30_000, ALPHABETS["la"]), words(random, 300_000, ALPHABETS["el"])
+    text = " ".join(opening + rest)
     first, second = identify(spark, model, text, text)
     assert first == second and first.lang == "el"
 

@@ -6,7 +6,7 @@ from marketbars.llm import queries
 from marketbars.llm.known_licenses import ALL_RIGHTS_RESERVED, TEXTS, known_licenses
 from marketbars.llm.licenses import find_licenses, license_digests
 from tests.compare import assert_same_rows
-from tests.llm.corpus import text_frame, with_clashing_columns
+from tests.llm.corpus import DOCS, text_frame, with_clashing_columns
 from tests.made_up import frame
 
 MIT, BSD = dict(TEXTS)["MIT"], dict(TEXTS)["BSD-3-Clause"]
@@ -50,10 +50,10 @@ def test_the_notices_of_the_sample_are_found_without_python(spark, sample_dir, c
         "All rights reserved.": ALL_RIGHTS_RESERVED,
         "Released under the MIT License.": "MIT",
     }
-    expected = [
-        (doc.doc_id, ",".join(name for line, name in notices.items() if line in doc.text.split("\n")))
-        for doc in queries.read_corpus_table(spark, sample_dir, "documents").collect()
-    ]
+    expected = []
+    for doc in queries.read_corpus_table(spark, sample_dir, "documents").collect():
+        stated = {notices[line] for line in doc.text.split("\n") if line in notices}
+        expected.append((doc.doc_id, ",".join(sorted(stated))))
     found = queries.document_licenses(spark, sample_dir)
     found.explain()
     assert "Python" not in capsys.readouterr().out and any(names for _, names in expected)
@@ -62,8 +62,9 @@ def test_the_notices_of_the_sample_are_found_without_python(spark, sample_dir, c
 
 def test_odd_rows_with_a_catalogue_of_ones_own(spark):
     known = frame(spark, [("A", "Do as you like"), ("B", "do as you like!"), ("C", "?")], KNOWN)
-    rows = [(1, None), (2, ""), *[(None, "DO AS YOU LIKE")] * 2, (3, "x\n" * 300_000 + "Do as you like")]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id BIGINT, text STRING"))
+    rows = [(1, None), (2, ""), *[(None, "DO AS YOU LIKE")] * 2]
+    rows.append((3, "x\n" * 300_000 + "Do as you like"))
+    docs = with_clashing_columns(frame(spark, rows, DOCS))
     expected = [(None, "A", "text"), (None, "B", "text"), (3, "A", "line"), (3, "B", "line")]
     assert_same_rows(find_licenses(docs, known).drop("digest"), expected)
     assert find_licenses(docs, frame(spark, [], KNOWN)).collect() == []

@@ -79,7 +79,8 @@ def test_the_sample_comes_near_its_targets_without_python(spark, sample_dir, cap
     shares = queries.source_mix(spark, sample_dir)
     shares.explain()
     assert "Python" not in capsys.readouterr().out
-    per_source = shares.groupBy("source", "target").agg(F.sum("taken"), F.max("size"), F.max("n_draws"))
+    figures = (F.sum("taken"), F.max("size"), F.max("n_draws"))
+    per_source = shares.groupBy("source", "target").agg(*figures)
     for _, target, taken, longest, most_draws in per_source.collect():
         assert abs(taken - target) <= longest and most_draws <= 3
 
@@ -88,7 +89,8 @@ def test_odd_rows_and_weights(spark):
     long = "w\xa0w\t" * 500_000
     rows = [(1, "a", None), (2, "a", " \n"), *[(None, "a", "x y")] * 2, (None, "a", "z z z")]
     rows += [(3, None, long), (4, "unweighted", "x"), (5, "negative", "x")]
-    weights = [("a", 1.0), ("a", 1.0), (None, 1.0), ("negative", -1.0), ("absent", 9.0), ("a", None)]
+    weights = [("a", 1.0), ("a", 1.0), (None, 1.0)]
+    weights += [("negative", -1.0), ("absent", 9.0), ("a", None)]
     docs = with_clashing_columns(frame(spark, rows, SCHEMA)).withColumn("epoch", F.lit("old"))
     mix = Mix.plan(docs, frame(spark, weights, WEIGHTS), budget=600_000, max_epochs=2)
     assert_same_rows(

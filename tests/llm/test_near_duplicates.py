@@ -14,7 +14,14 @@ from marketbars.llm.words import text_shingles
 from marketbars.operators import joins
 from marketbars.runtime import GROUP_ROWS_SETTING
 from tests.compare import assert_same_rows
-from tests.llm.corpus import components, run_corpus_sql, text_frame, with_clashing_columns, words
+from tests.llm.corpus import (
+    DOCS,
+    components,
+    run_corpus_sql,
+    text_frame,
+    with_clashing_columns,
+    words,
+)
 from tests.made_up import frame
 
 
@@ -43,7 +50,8 @@ def overlapping_sets(n_pairs: int, common: int, own: int):
 @pytest.mark.parametrize(("common", "own"), [(1, 1), (8, 1), (800, 100)])
 def test_sketches_fill_up_and_concentrate_around_the_similarity(common, own):
     sketches = similarity_sketches(overlapping_sets(300, common, own), 128)
-    agreement, similarity = (sketches[::2] == sketches[1::2]).mean(axis=1), common / (common + 2 * own)
+    agreement = (sketches[::2] == sketches[1::2]).mean(axis=1)
+    similarity = common / (common + 2 * own)
     assert (sketches != EMPTY).all()
     assert agreement.mean() == pytest.approx(similarity, abs=0.01)
     assert agreement.var() < 1.15 * similarity * (1 - similarity) / 128
@@ -116,7 +124,7 @@ def test_odd_rows(spark):
         (14, "one two"),
         (None, "one two"),
     ]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id BIGINT, text STRING"))
+    docs = with_clashing_columns(frame(spark, rows, DOCS))
     sizes = [0, 0, 0, 0, 1, 1, 1, 1, 1, 1, 1, 249_996, 249_996, 249_996, 2]
     roots = [0, 1, 2, 3, 4, 4, 6, 7, 8, 9, 9, 11, 11, 13, 14]
     expected = [(n, sizes[n], root, n == root) for n, root in enumerate(roots)]
@@ -125,7 +133,7 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     rows = [(3, "a b"), (1, "A B"), (1, "A B"), (2, None), (4, "c"), (4, "c d"), (None, "a b")]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id BIGINT, text STRING"))
+    docs = with_clashing_columns(frame(spark, rows, DOCS))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], rows[3], rows[5], rows[6]])

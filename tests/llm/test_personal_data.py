@@ -89,7 +89,9 @@ def test_look_alikes_are_left_alone(text):
     assert values_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "@", "a@", "9", "1.", "1 ", "+1", "a:", "://a", "a%40", "tel "])
+@pytest.mark.parametrize(
+    "unit", ["a", "@", "a@", "9", "1.", "1 ", "+1", "a:", "://a", "a%40", "tel "]
+)
 def test_endless_runs_take_linear_time_and_hide_nothing_behind_them(unit):
     assert values_in(unit * 60_000 + " ; kim@example.org")[0] == ("email", "kim@example.org")
 

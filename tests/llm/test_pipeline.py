@@ -1,4 +1,4 @@
-"""The pipeline on a corpus with planted cases. Its texts and addresses are made up for the tests."""
+"""The pipeline on planted cases. All texts and addresses are made up for the tests."""
 
 from random import Random
 
@@ -67,7 +67,9 @@ def test_every_stage_does_its_part_and_nothing_else(spark, planted_dir):
     assert position <= sum(len(row.text.split()) for row in after["personal_data"])
 
 
-def test_empty_tables_give_an_empty_mix(spark, folder):
+def test_empty_tables_give_an_empty_mix_from_the_command_line(spark, folder, monkeypatch):
     write_tables(spark, folder)
-    mixed = corpus_pipeline.run(spark, folder)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", folder, f"{folder}/mix"])
+    corpus_pipeline.main()
+    mixed = spark.read.parquet(f"{folder}/mix")
     assert mixed.collect() == [] and mixed.columns[-2:] == ["epoch", "position"]

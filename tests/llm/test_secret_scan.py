@@ -46,15 +46,18 @@ def labelled_findings(random: Random, count: int) -> list[tuple]:
 @pytest.fixture(scope="module")
 def secret_filter(spark) -> SecretFilter:
     rows = labelled_findings(Random(0), 600)
-    rows += [rows[0], (None, None, "changeme", None, False), (None,) * 5, ("a", "b", "c", "d", None)]
+    rows += [rows[0], (None, None, "changeme", None, False)]
+    rows += [(None,) * 5, ("a", "b", "c", "d", None)]
     return SecretFilter.train(with_clashing_columns(frame(spark, rows, FINDINGS)))
 
 
 def test_candidates_come_with_their_place_and_neighbours(spark):
-    text = "é𝒳 pwd: 'hunter2!' see https://a.example AWS_SECRET_ACCESS_KEY=abc123 QUJDREVGR0hJSktMTQ== ."
+    text = "é𝒳 pwd: 'hunter2!' see https://a.example "
+    text += "AWS_SECRET_ACCESS_KEY=abc123 QUJDREVGR0hJSktMTQ== ."
     found = find_candidates(frame(spark, [(1, "a", text)], DOCS)).orderBy("start").collect()
     values = ["hunter2!", "AWS_SECRET_ACCESS_KEY", "abc123", "QUJDREVGR0hJSktMTQ=="]
-    assert [row.candidate for row in found] == [text[row.start : row.end] for row in found] == values
+    assert [row.candidate for row in found] == values
+    assert [text[row.start : row.end] for row in found] == values
     for row in found:
         assert text[: row.start].endswith(row.before) and text[row.end :].startswith(row.after)
     assert (found[2].before, found[3].after) == ("AWS_SECRET_ACCESS_KEY=", " .")
@@ -79,7 +82,8 @@ def test_features_by_hand(spark):
 
 def test_held_out_findings_are_judged_right(spark, secret_filter):
     unseen = frame(spark, labelled_findings(Random(1), 400), FINDINGS)
-    judged = secret_filter.judge(with_clashing_columns(unseen.withColumn("truth", unseen.is_secret)))
+    unseen = unseen.withColumn("truth", unseen.is_secret)
+    judged = secret_filter.judge(with_clashing_columns(unseen))
     assert judged.where("is_secret = truth AND features = 'features'").count() >= 392
 
 
@@ -91,10 +95,9 @@ def test_a_scan_of_odd_rows_runs_without_python(spark, secret_filter, capsys):
     scanned = secret_filter.scan(with_clashing_columns(frame(spark, rows, DOCS)))
     scanned.explain()
     assert not re.search("Python|Pandas|InArrow", capsys.readouterr().out)
-    assert_same_rows(
-        scanned.select("doc_id", "start", "end", "is_secret"),
-        [(3, 7, 31, False), (None, 9, 33, True), (4, 2_000_009, 2_000_033, True), (5, 0, 100_000, False)],
-    )
+    expected = [(3, 7, 31, False), (None, 9, 33, True)]
+    expected += [(4, 2_000_009, 2_000_033, True), (5, 0, 100_000, False)]
+    assert_same_rows(scanned.select("doc_id", "start", "end", "is_secret"), expected)
     assert secret_filter.scan(frame(spark, [], DOCS)).collect() == []
 
 
