@@ -44,12 +44,9 @@ class FileAverages:
             files = materialize(files.select(*FILE_KEY).distinct())
             now = _held_bars(buckets.pieces(buckets.look_up(files)))
             before = join_lookup(self.holdings.read(before=load), files, FILE_KEY, "semi")
-            states = [now.withColumn(ACTION, F.lit(INSERTED)), before.withColumn(ACTION, F.lit(DELETED))]
-            only_one = F.when(F.count("*") == 1, F.max(ACTION)).alias(ACTION)
-            changes = union_all(states).groupBy(*_HOLDING).agg(only_one).dropna(subset=ACTION)
-            changes = materialize(changes)
+            changes = materialize(_differences(before, now))
 
-            # A bar is withdrawn if its holders before, plus those gained, less those lost, are none.
+            # A bar is withdrawn if its former holders, plus the gained, less the lost, are none.
             lost = changes.where(F.col(ACTION) == DELETED).select(*BAR_FIELDS).distinct()
             others = self.holdings.read(before=load, near=lost)
             holders = union_all([join_lookup(others, lost, BAR_FIELDS, "semi"), changes])
@@ -62,3 +59,10 @@ class FileAverages:
 
 def _held_bars(pieces: DataFrame) -> DataFrame:
     return drop_incomplete(typed_rows(pieces)).select(*_HOLDING).distinct()
+
+
+def _differences(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The holdings that only one side has, with the ``action`` that turns before into now."""
+    sides = (before.withColumn(ACTION, F.lit(DELETED)), now.withColumn(ACTION, F.lit(INSERTED)))
+    if_alone = F.when(F.count("*") == 1, F.max(ACTION)).alias(ACTION)
+    return union_all(sides).groupBy(*_HOLDING).agg(if_alone).dropna(subset=ACTION)

@@ -140,5 +140,5 @@ class SmaTables:
         """Update the ``counts`` of the months in which the bars lie."""
         gains = month_counts(bars, gained).withColumn("is_changed", F.lit(True))
         by_month = union_all([counts, gains]).groupBy(*MONTH_KEY)
-        totals = by_month.agg(F.sum("n_bars").alias("n_bars"), F.max("is_changed").alias("is_changed"))
-        self.counts.upsert(totals.where("is_changed"), load)
+        totals = by_month.agg(F.expr("sum(n_bars) AS n_bars"), F.expr("any(is_changed) AS changed"))
+        self.counts.upsert(totals.where("changed"), load)

@@ -20,7 +20,7 @@ _CLOSE = BAR_ORDER.index("close")
 
 
 def last_bars(bars: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The last ``count`` bars per key, with their ``place`` from the end; limited ahead of the shuffle."""
+    """The last ``count`` bars per key, which Spark already picks ahead of the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, BAR_ORDER)))
     return bars.withColumn("place", place).where(F.col("place") <= count)
 

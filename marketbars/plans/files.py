@@ -20,7 +20,6 @@ from marketbars.plans.common import (
     FILE_BARS_SQL,
     FILE_ROWS_SQL,
     FIRST_UPLOADS_SQL,
-    HISTORY_SQL,
     IS_COMPLETE_SQL,
     MESSAGE_ROWS_SQL,
     PERIODS_SQL,
@@ -218,7 +217,7 @@ GROUP BY ALL HAVING count(DISTINCT upload_no) = 1
 
 
 def apply_file_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the rewritten CSV files into tables built from their first versions; gives the changes."""
+    """Carry rewritten CSV files into the tables of their first versions; gives the changed rows."""
     buckets, job = csv_buckets(spark, data_dir), FileAverages(spark, new_folder(spark, "averages"))
     job.rebuild(buckets)
     objects = filter_csv(bucket_objects(spark, data_dir))
@@ -240,7 +239,7 @@ WITH files AS (
     FROM file_rows JOIN files USING (version_id) WHERE {IS_COMPLETE_SQL} GROUP BY ALL
 ), bars AS (SELECT {FIELDS_SQL} FROM states WHERE in_new), {STACKED_SQL}, histories AS (
     SELECT *, list(hash({FIELDS_SQL})) OVER (
-        {HISTORY_SQL.replace("BY symbol", "BY is_new, symbol")} ROWS {max(PERIODS)} PRECEDING) AS past
+        PARTITION BY is_new, symbol ORDER BY {FIELDS_SQL} ROWS {max(PERIODS)} PRECEDING) AS past
     FROM (SELECT *, unnest([false, true]) AS is_new FROM states) WHERE IF(is_new, in_new, in_old)
 ), changes AS (
     SELECT period, {FIELDS_SQL}, in_old, in_new

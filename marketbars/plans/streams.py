@@ -57,7 +57,7 @@ TOPIC_AVERAGES_SQL = f"WITH {MESSAGE_BARS_SQL}, {SMA_TABLES_SQL}"
 
 
 def catch_up_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off the queue and the topic a fifth at a time, with a pause; gives the batches' ledger."""
+    """Work off the queue and the topic a fifth at a time, with a pause; gives their ledger."""
     output, ledgers = new_folder(spark, "backlog"), []
     for source, table in ((QUEUE, "queue_messages"), (TOPIC, "bar_messages")):
         messages = read_table(spark, data_dir, table)

@@ -146,7 +146,8 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame with a DDL schema, which the optimizer knows to be empty."""
-    return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))").where("false")
+    columns = f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))"
+    return spark.range(0).selectExpr(columns).where("false")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -97,7 +97,7 @@ class Database:
             if loaded == expected:
                 return
             log.warning("load %s of %s has %d rows instead of %d", load_id, name, loaded, expected)
-        raise RuntimeError(f"load {load_id} of {name} did not end with {expected} rows") from failure
+        raise RuntimeError(f"load {load_id} of {name} never had its {expected} rows") from failure
 
     def upsert(self, rows: DataFrame, name: str, design: TableDesign) -> None:
         """Let rows take the place of those with their keys, all at once or not at all.
@@ -120,7 +120,8 @@ class Database:
             name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             name = name.lower() if catalog.storesLowerCaseIdentifiers() else name
             schema, _, table = name.rpartition(".")
-            found = catalog.getIndexInfo(connection.getCatalog(), schema or None, table, False, True)
+            place = (connection.getCatalog(), schema or None, table)
+            found = catalog.getIndexInfo(*place, False, True)
             while found.next():
                 columns[found.getString("COLUMN_NAME")] = not found.getBoolean("NON_UNIQUE")
             return columns

@@ -69,6 +69,10 @@ class OrderedInbox:
         """Whether a load of this name has landed."""
         return bool(folders.matching(self.spark, self._loads, f"*.{checked_name(load)}"))
 
+    def is_unused(self) -> bool:
+        """Whether no load has landed yet."""
+        return folders.last_name(self.spark, self._loads, "*.*") is None
+
     def deliver(self, rows: DataFrame, load: str | None = None, is_sorted: bool = False) -> None:
         """Land rows, unless a load of this name is there. Sorted ones need no shuffle."""
         if load is None or not self.has(load):
@@ -83,7 +87,8 @@ class OrderedInbox:
             raise ValueError(f"{batch_rows} rows cannot fill {n_files} files")
         if not self.has(load):
             numbered = number_rows(rows, self.order, "_position", start=0)
-            filed = numbered.selectExpr(*rows.columns, f"_position * {n_files} DIV {batch_rows} file")
+            file = f"_position * {n_files} DIV {batch_rows} AS file"
+            filed = numbered.selectExpr(*rows.columns, file)
             self._land(filed.repartition(n_files, "file").write.partitionBy("file"), load)
 
     def read(self) -> DataFrame:

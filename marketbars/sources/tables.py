@@ -118,7 +118,8 @@ class ParquetTable:
         for at, loads in kept.items():
             if len(loads) > COMPACTION_INTERVAL:
                 sizes = [folders.size_in_bytes(self.spark, f"{self.path}/{n}/{at}") for n in loads]
-                first = next((n for n, own in enumerate(sizes) if own <= 4 * sum(sizes[n + 1 :])), 0)
+                joins_in = (n for n, size in enumerate(sizes) if size <= 4 * sum(sizes[n + 1 :]))
+                first = next(joins_in, 0)
                 kept[at], (tails if first else whole)[at] = loads[:first], loads[first:]
         if whole or tails:
             settled = self._merged(whole).withColumn(ACTION, F.lit(INSERTED))

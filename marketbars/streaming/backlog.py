@@ -63,7 +63,7 @@ class Backlog:
     def work_off(self, messages: DataFrame, last_batch: int | None = None) -> None:
         """Run until nothing waits, or pause after the batch with the number ``last_batch``."""
         load = f"batches-of-{self.batch_limit}"
-        if self.ledger.last_load() and not self.spool.has(load):
+        if not (self.spool.is_unused() or self.spool.has(load)):
             raise ValueError(f"the backlog in {self.folder} was begun with another batch limit")
         n_files = min(self.batch_limit // _LEAST_FILE_ROWS + 1, _MAX_FILES)
         with scratch_space(self.spark):

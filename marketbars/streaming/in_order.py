@@ -1,8 +1,8 @@
 """Following each stock through a stream, bar by bar, with its recent bars as state.
 
 A bar is accepted if its date is later than that of every earlier message of its stock. Only the
-first message of a stock and date can be, so the others are thinned out ahead of the shuffle and
-the calendar bounds what a task holds, however busy a stock is.
+first message of a stock and date can be, so an input partition sends on no other, and the calendar
+bounds what a task holds, however busy a stock is.
 """
 
 import warnings
@@ -44,7 +44,7 @@ def follow_all_bars(
     fields: str,
     is_usable: Column | None = None,
 ) -> DataFrame:
-    """Like ``follow_stocks`` on the usable bars, plus a row for every new bar; see ``split_batch``."""
+    """Like ``follow_stocks`` on the usable bars, plus a row per new bar; see ``split_batch``."""
     marked = bars.withColumn("is_usable", F.lit(True) if is_usable is None else is_usable)
     marked = marked.select(*BAR_FIELDS, *ARRIVAL_ORDER, "is_usable")
     thinned = thin_and_mark(marked, BAR_FIELDS, ARRIVAL_ORDER, group=[*DAY_KEY, "is_usable"])
@@ -52,7 +52,8 @@ def follow_all_bars(
     # filter has to stay above it.
     shared = thinned.repartition(*BAR_FIELDS)
     firsts = derive(shared, {"leads": F.col("is_first") & F.col("is_usable")}).where("leads")
-    accepted = _follow(firsts.select(*BAR_FIELDS, *ARRIVAL_ORDER), measures, depth, describe, fields)
+    firsts = firsts.select(*BAR_FIELDS, *ARRIVAL_ORDER)
+    accepted = _follow(firsts, measures, depth, describe, fields)
     new = shared.dropDuplicates(list(BAR_FIELDS))
     return union_all([accepted.withColumn("is_accepted", F.lit(True)), new])
 
@@ -81,8 +82,8 @@ def _follow(
             yield pd.concat([new, pd.DataFrame(columns, index=new.index)], axis=1)
 
     # Dates and times travel as integers, which pandas can hold for any year and time zone.
-    integers = {"trade_date": F.unix_date("trade_date"), "published_at": F.unix_micros("published_at")}
-    numeric = firsts.withColumns(integers)
+    in_days = firsts.withColumn("trade_date", F.unix_date("trade_date"))
+    numeric = in_days.withColumn("published_at", F.unix_micros("published_at"))
     schema = ", ".join([*(f"{name} {kind}" for name, kind in numeric.dtypes), fields])
     return (
         numeric.groupBy("symbol")

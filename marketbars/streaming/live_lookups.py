@@ -43,9 +43,8 @@ class LiveLookups:
         self, messages: DataFrame, requests: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         bars = typed_messages(messages).selectExpr(*_BAR, "unix_micros(published_at) AS time")
-        asked = validate_requests(requests).selectExpr(
-            "request_id", "period", "status", "stockname AS symbol", "unix_micros(requested_at) time"
-        )
+        described = ("stockname AS symbol", "unix_micros(requested_at) AS time")
+        asked = validate_requests(requests).selectExpr("request_id", "period", "status", *described)
         return for_each_batch(union_all([bars, asked]), self._advance, self.output, interval)
 
     def finish(self, load: str = "end-of-input") -> None:
@@ -94,7 +93,8 @@ class LiveLookups:
         found = answers_at(bars, requests.where(F.col("status") == OK).drop("status"))
         with_spent = join_lookup(requests, self.spent.read(before=load), ["symbol"], "left")
         answers = with_spent.join(found, "request_id", "left")
-        self.answers.append(answers.withColumn("n_rows", F.expr("n_rows + ifnull(n_spent, 0)")), load)
+        n_rows = F.col("n_rows") + F.zeroifnull("n_spent")
+        self.answers.append(answers.withColumn("n_rows", n_rows), load)
 
     def _let_go(self, bars: DataFrame, request_time: int, load: str) -> None:
         """Hold the bars that can still enter a mean, and just count the others."""

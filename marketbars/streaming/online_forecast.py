@@ -19,7 +19,7 @@ from marketbars.models.least_squares import LeastSquares, prediction
 from marketbars.models.price_models import MIN_TRAINING_EXAMPLES
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.messages import message_bars
-from marketbars.runtime import materialize, union_all
+from marketbars.runtime import union_all
 from marketbars.schema import BAR_SCHEMA, PERIODS
 from marketbars.sources.tables import ParquetTable
 from marketbars.streaming.in_order import follow_all_bars, last_means, split_batch
@@ -63,7 +63,8 @@ class OnlineForecast:
 
     def _advance(self, batch: DataFrame, load: str) -> None:
         bars, others = split_batch(batch.withColumn("day", utc_day(F.col("published_at"))))
-        taught = bars.groupBy("day").agg(*_FIT.moments("weight"), F.count("move").alias("n_examples"))
+        n_examples = F.count("move").alias("n_examples")
+        taught = bars.groupBy("day").agg(*_FIT.moments("weight"), n_examples)
         days = union_all([self.moments.read(before=load), taught])
         totals = (F.sum(name).alias(name) for name in _TOTALS)
         self.moments.replace(days.groupBy("day").agg(*totals), load)

@@ -1,4 +1,4 @@
-"""Inputs that are rare but legal. The messages and notices are deliberately twisted for the tests."""
+"""Rare inputs. The messages and notices are made up and deliberately twisted for the tests."""
 
 import json
 import math

@@ -30,7 +30,7 @@ def backfilled(spark, folder) -> SmaTables:
 
 @pytest.fixture
 def bucket_of(spark) -> dict[str, int]:
-    buckets = dict(spark.sql("SELECT col1, pmod(hash(col1), 8) FROM VALUES 'A', 'B', 'C'").collect())
+    buckets = dict(spark.sql("SELECT col1, pmod(hash(col1), 8) FROM VALUES 'A', 'B'").collect())
     assert buckets["A"] != buckets["B"]
     return buckets
 
@@ -58,12 +58,14 @@ def test_a_lookup_prunes_every_scan_after_an_upsert(spark, backfilled, bucket_of
     found = reopened.lookup("A", 50)
     pushed = re.findall(r"PushedFilters: .*", plan_of(found))
     assert len(pushed) == 2 and all("EqualTo(symbol,A)" in filters for filters in pushed)
-    assert partitions(found.inputFiles()) == {(50, year, bucket_of["A"]) for year in (2024, 2025, 2026)}
+    own = {(50, year, bucket_of["A"]) for year in (2024, 2025, 2026)}
+    assert partitions(found.inputFiles()) == own
     assert found.count() == N_DAYS + 1
 
 
 def test_the_work_of_a_load_stays_flat_after_a_thousand(spark, tmp_path, monkeypatch):
-    table, row = ParquetTable(spark, str(tmp_path), SCHEMA, ["name"]), frame(spark, [(0, 0, 0)], SCHEMA)
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["name"])
+    row = frame(spark, [(0, 0, 0)], SCHEMA)
     resolve, calls = folders.resolve, []
     monkeypatch.setattr(folders, "resolve", lambda *path: calls.append(path) or resolve(*path))
 
@@ -90,7 +92,7 @@ def test_partitions_are_compacted_one_by_one_and_names_outlive_folders(spark, fo
         table.upsert(frame(spark, changes, f"{SCHEMA}, action STRING"), f"load-{number}")
 
     # The small changes were merged with each other, and the large base was not rewritten.
-    loads = {file.removeprefix(f"file://{folder}/").split(".")[1] for file in table.read().inputFiles()}
+    loads = {re.search(r"/\d{10}\.(\w+)", file)[1] for file in table.read().inputFiles()}
     assert loads == {"replace", "upsert"} and len(table.superseded_folders()) == 3
     for path in table.superseded_folders():
         shutil.rmtree(path)

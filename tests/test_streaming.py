@@ -170,7 +170,7 @@ def test_an_inbox_bounds_its_batches_and_takes_files_of_any_age(spark, tmp_path,
     assert archive.read().count() == 6
 
 
-def test_a_backlog_is_taken_in_exact_batches_across_a_pause_and_a_failure(spark, folder, monkeypatch):
+def test_a_backlog_has_exact_batches_across_a_pause_and_a_failure(spark, folder, monkeypatch):
     monkeypatch.setattr(backlog, "_LEAST_FILE_ROWS", 3)
     messages = message_frame(spark, [bar("A", number % 10, 1) for number in range(23)])
     job = backlog.Backlog(spark, backlog.TOPIC, folder, batch_limit=7)
@@ -199,7 +199,7 @@ def test_live_lookups_wait_for_the_feed_and_the_feed_waits_for_them(spark, folde
         return {row.request_id: row[3:] for row in service.read().collect()}
 
     # A bar a minute; at minute 300 a resent one, and at minute 301 a late one.
-    bars = [*(bar("A", number, number) for number in range(300)), bar("A", 0, 0), bar("A", 290, 300)]
+    bars = [*(bar("A", n, n) for n in range(300)), bar("A", 0, 0), bar("A", 290, 300)]
     topic.publish(message_frame(spark, bars[:300]))
     expected = {5: (6, day(5), None), 19: (20, day(19), 9.5), 299: (300, day(299), 289.5)}
     assert answers_after_asking_at(5) == {5: expected[5]}

@@ -81,7 +81,8 @@ def test_a_split_is_found_but_a_tenfold_print_is_none(spark):
 
 
 def test_a_split_on_the_second_or_the_newest_day_is_reported_as_unconfirmed(spark):
-    bars = [bar("A", n, 1)._replace(close=close) for n, close in enumerate([8.0, 4.0, 4.0, 4.0, 1.0])]
+    unadjusted = [8.0, 4.0, 4.0, 4.0, 1.0]
+    bars = [bar("A", n, 1)._replace(close=close) for n, close in enumerate(unadjusted)]
     expected = [("A", day(1), 4.0, 2.0, False), ("A", day(4), 1.0, 4.0, False)]
     assert_same_rows(price_events.splits(loaded(spark, bars)), expected)
 
