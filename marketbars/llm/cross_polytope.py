@@ -44,7 +44,7 @@ class CrossPolytope:
     def tuned(cls, n_vectors: int, length: int, cosine: float, miss_rate: float) -> Self:
         """Hashing that misses a pair at this cosine with about this chance, at any size.
 
-        There are enough hashes that a vector meets about one unrelated vector per table at most.
+        There are enough hashes that a vector meets only a few unrelated ones in each table.
         What a table finds depends only on the angle, so it is measured on random pairs.
         """
         rivals = max(n_vectors, 1) * cls.probes**2
