@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbars.operators.cleaning import day_by_day, drop_incomplete, is_complete, symbol_fits
+from marketbars.operators.joins import join_lookup
 from marketbars.operators.numbering import number_rows
 from marketbars.schema import BAR_FIELDS, BAR_ORDER, LOAD_ORDER, PRICES
 
@@ -72,7 +73,7 @@ def gaps(stored: DataFrame, trading_days: DataFrame) -> DataFrame:
     # A bar far outside the calendar counts as lying just outside, which leaves the same gaps.
     before, after = open_days.selectExpr("min(trade_date) - 1", "max(trade_date) + 1").first()
     clamped = F.least(F.greatest("trade_date", F.lit(before)), F.lit(after))
-    missing = (
+    between = (
         drop_incomplete(stored)
         .select("symbol", clamped.alias("trade_date"))
         .distinct()
@@ -80,9 +81,8 @@ def gaps(stored: DataFrame, trading_days: DataFrame) -> DataFrame:
         .where("step > 1")
         .selectExpr("symbol", "trade_date", "explode(sequence(1, step - 1)) AS days_later")
         .selectExpr("symbol", "date_add(trade_date, days_later) AS trade_date")
-        # The calendar has at most one row per date, whatever the number of bars.
-        .join(F.broadcast(open_days), "trade_date")
     )
+    missing = join_lookup(between, open_days, ["trade_date"])
     return (
         missing.withColumn("run", F.col("day_no") - F.row_number().over(day_by_day()))
         .groupBy("symbol", "run")

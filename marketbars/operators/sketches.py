@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketbars.functions.calendar import CALENDAR_KEYS, SECOND_MICROS, whole_units
 from marketbars.functions.numbers import is_finite
 from marketbars.operators.calendar_reports import PERIOD_KEY, by_level, with_calendar
+from marketbars.operators.joins import join_lookup
 
 # A KLL sketch of this size misplaces a quantile by about 0.15% of the rows.
 QUANTILE_SKETCH_SIZE = 2_000
@@ -57,8 +58,7 @@ def heavy_names(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def publish_delays(bars: DataFrame, trading_days: DataFrame) -> DataFrame:
     """Per month, the seconds from the market's close until a day's bars were published."""
-    # The calendar has at most one row per date, whatever the number of bars.
-    dated = bars.join(F.broadcast(trading_days), "trade_date")
+    dated = join_lookup(bars, trading_days, ["trade_date"])
     delay = whole_units(F.unix_micros("published_at") - F.unix_micros("closes_at"), SECOND_MICROS)
     percents = (50, 95, 99)
     shares = [percent / 100 for percent in percents]
