@@ -8,7 +8,7 @@ _MAX_NAME_LENGTH = 180
 # Patterns and replacements that turn a URL-encoded key into a path that any file system can hold.
 _PATH_RULES = (
     (r"\*", "%2A"),
-    # Spark does not list names that start with a dot or an underscore.
+    # The names . and .. mean something else, and many tools hide what starts with . or _.
     ("(^|/)([._])", "$1~$2"),
     # Marking the folders that have a dot, and the files that have none, keeps the two apart.
     (r"(?<=^|/)([^/]*\.[^/]*)?/", "$1~/"),

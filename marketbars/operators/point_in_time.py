@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketbars.operators.joins import join_lookup
 from marketbars.operators.numbering import number_rows
 from marketbars.runtime import group_row_limit, union_all
 from marketbars.schema import BAR_ORDER, PERIODS
@@ -47,7 +48,8 @@ def answers_at(bars: DataFrame, questions: DataFrame, depth: int = max(PERIODS))
         fields = pa.struct({name: pa.type_for_alias(kind) for name, kind in kinds.items()})
         return pa.Table.from_struct_array(pa.array(answers, fields))
 
-    in_days = bars.withColumn("trade_date", F.unix_date("trade_date"))
+    asked_for = join_lookup(bars, questions.select("symbol").distinct(), ["symbol"], "semi")
+    in_days = asked_for.withColumn("trade_date", F.unix_date("trade_date"))
     events = union_all([in_days.select("symbol", "time", *BAR_ORDER), questions])
     events = number_rows(events, ["symbol", "time", "request_id", *BAR_ORDER], "position")
     block = f"position DIV {group_row_limit(bars.sparkSession)} AS block"

@@ -80,9 +80,9 @@ def replay_uploads_with_notices(uploads: DataFrame, notices: DataFrame, job: Str
     cuts = even_cuts(uploads, "uploaded_at")
     logged = in_waves(uploads.select("version_id", "uploaded_at"), "uploaded_at", cuts)
     with scratch_space(spark):
-        log = Inbox(spark, new_folder(spark, "uploads"), UPLOAD_LOG_SCHEMA)
-        queue = Inbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA)
-        for uploaded, sent in zip(logged, in_waves(spread(notices, WAVES), "sent_at", cuts)):
+        log = OrderedInbox(spark, new_folder(spark, "uploads"), UPLOAD_LOG_SCHEMA, ["uploaded_at"])
+        queue = OrderedInbox(spark, new_folder(spark, "queue"), NOTICE_SCHEMA, ["sent_at"])
+        for uploaded, sent in zip(logged, in_waves(notices, "sent_at", cuts)):
             log.deliver(uploaded)
             queue.deliver(sent)
             job(log.stream(), queue.stream()).awaitTermination()

@@ -1,14 +1,17 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from marketbars.runtime import GROUP_ROWS_SETTING, SHARED_FOLDER_SETTING
-from tests.odd_market import write_odd_market
+from tests.odd_market import ODD_GROUP_ROWS, write_odd_market
 
 pytest.register_assert_rewrite("tests.compare")
 
+LINUX = sys.platform == "linux"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.default.parallelism", "8")
         .config("spark.driver.memory", "4g")
+        # Without native libraries Hadoop starts a process for every file; this makes that cheaper.
+        .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK" * LINUX)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -66,7 +71,7 @@ def setting(spark):
 def data_dir(request, setting) -> str:
     """The sample tables, then the odd ones with a limit that makes their longer histories split."""
     if request.param == "odd":
-        setting(GROUP_ROWS_SETTING, 400)
+        setting(GROUP_ROWS_SETTING, ODD_GROUP_ROWS)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

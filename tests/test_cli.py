@@ -116,6 +116,9 @@ def test_database_jobs_take_their_connection_from_the_settings(spark, tmp_path,
         load = "--first 2024-01-20 --last 2024-01-31 --load-id 1"
         run(f"averages-to-database --bars @bars --table sma {load}")
         assert DatabaseAverages(database).read().count() == 9
+        run("republish --bars @bars --topic @topic --load all")
+        run("keep-averages --topic @topic --to-table live --output @out")
+        assert DatabaseAverages(database, "live").read().count() == 66
         run("lookup-in-database --table sma --symbol A --period 20 --output @answer")
     assert spark.read.json(f"{tmp_path}/answer").count() == 3
     assert spark.read.parquet(f"{tmp_path}/copy/*").count() == 22
