@@ -15,6 +15,8 @@ from marketbars.llm.words import GOLDEN, mix
 _LEAST_WIDTH = 64
 _ROUNDS = 3
 _TRIAL_PAIRS = 1_000
+# A vector is shipped to every bucket that it shares, so a chance meeting must be rare in a table.
+_CHANCE_MEETINGS = 0.01
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -44,10 +46,10 @@ class CrossPolytope:
     def tuned(cls, n_vectors: int, length: int, cosine: float, miss_rate: float) -> Self:
         """Hashing that misses a pair at this cosine with about this chance, at any size.
 
-        There are enough hashes that a vector meets only a few unrelated ones in each table.
+        There are enough hashes that a vector hardly ever shares a bucket with an unrelated one.
         What a table finds depends only on the angle, so it is measured on random pairs.
         """
-        rivals = max(n_vectors, 1) * cls.probes**2
+        rivals = max(n_vectors, 1) * cls.probes**2 / _CHANCE_MEETINGS
         one_table = cls(1, max(2, math.ceil(math.log(rivals, 2 * _width(length)))))
         random = np.random.default_rng(0)
         frames, _ = np.linalg.qr(random.standard_normal((_TRIAL_PAIRS, _width(length), 2)))

@@ -42,7 +42,7 @@ def test_recall_at_the_very_threshold_holds_at_every_size(n_vectors, length, cos
     assert (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() >= 0.999
     _, sizes = np.unique(own, return_counts=True)
     chance_to_meet = (sizes * (sizes - 1)).sum() / (len(own) * (len(own) - 1)) / hashing.tables
-    assert chance_to_meet * n_vectors < 20
+    assert chance_to_meet * n_vectors < 2
 
 
 def test_every_link_is_counted_once_across_tables_and_tiles(spark):
