@@ -42,7 +42,7 @@ class PhraseIndex:
     rows: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 8 << 20) -> Self:
+    def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = 4 << 20) -> Self:
         """Index every word of every row, in a new folder at ``path`` or in the shared folder.
 
         Each row is a document of its own, even if its ``doc_id`` is null or repeated. A null text
