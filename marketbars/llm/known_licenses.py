@@ -1,11 +1,15 @@
 """The licences that a scan knows unless it is given others, under their SPDX identifiers."""
 
 import json
+import re
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbars.runtime import union_all
+
 # Spellings that do not change a licence, each with the one that stands for both.
 EQUIVALENT_SPELLINGS = {
     "acknowledgement": "acknowledgment",
@@ -23,6 +27,13 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# The words before and after each place where a licence's own text names its holder.
+HOLDER_PLACES = {
+    "neither the name of": "nor the names of",
+    "software is provided by": "as is",
+    "no event shall": "be liable",
+}
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # Each family of licences, with its versions and the names that notices give it.
@@ -101,6 +112,11 @@ _BSD_NO_ENDORSEMENT = """
 endorse or promote products derived from this software without specific prior written permission.
 """
 
+_BSD_NO_ENDORSEMENT_BY_AUTHOR = """
+3. The name of the author may not be used to endorse or promote products derived from this software
+without specific prior written permission.
+"""
+
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -137,6 +153,7 @@ TEXTS = (
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", _APACHE_GRANT + _APACHE_DISCLAIMER),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT_BY_AUTHOR + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     ("GPL-2.0-or-later", _GPL_GRANT.format(2)),
     ("GPL-3.0-or-later", _GPL_GRANT.format(3)),
@@ -146,17 +163,44 @@ TEXTS = (
 # What may stand above a full text.
 _HEADINGS = ("", "{0} License", "The {0} License", "The {0} License ({0})")
 
+# What ``licenses.license_digests`` gives for the published texts of the long licences. A second
+# digest is that of the text up to "END OF TERMS AND CONDITIONS", without the advice on applying it.
+LONG_TEXT_DIGESTS = (
+    ("Apache-2.0", "6143bef1d1029e4b1164eb0883da072914e5829c61c7fe5315220d8aab1a5ee6"),
+    ("Apache-2.0", "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9"),
+    ("Artistic-1.0-Perl", "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2"),
+    ("CC0-1.0", "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336"),
+    ("GFDL-1.2", "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de"),
+    ("GFDL-1.3", "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723"),
+    ("GPL-1.0", "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49"),
+    ("GPL-1.0", "84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1"),
+    ("GPL-2.0", "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f"),
+    ("GPL-2.0", "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119"),
+    ("GPL-3.0", "2fe58acda8859c9d9cf46f53ea713acce089c9fab234ea62bec59dbef9594004"),
+    ("GPL-3.0", "6cb36c69867724c4fbfe3314d04fae28caef34f601a4ec822ab1aab1637f447d"),
+    ("LGPL-2.0", "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62"),
+    ("LGPL-2.0", "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93"),
+    ("LGPL-2.1", "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb"),
+    ("LGPL-2.1", "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40"),
+    ("LGPL-3.0", "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d"),
+    ("MPL-1.1", "90ce8e1de72be68222d3db3d1dbfcbb01d60b78240cba0ff2820298c4f177fb9"),
+    ("MPL-2.0", "587e4f5477ae060cc4e54ab6063bb2e9c4f8d27e0bc521a20e8f9694d24fc6bc"),
+)
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Rows of a ``license`` and a ``text`` that grants it: full texts, headers and notices."""
+    """Rows of a ``license`` and a ``text`` that grants it, or the ``digest`` of a long one."""
     texts = [(ALL_RIGHTS_RESERVED, "All rights reserved.")]
     for (name, text), heading, reserved in product(TEXTS, _HEADINGS, ("", "All rights reserved.")):
-        texts.append((name, f"{heading.format(name)}\n{reserved}\n{text}"))
+        # Clauses may have bullets instead of numbers, and bullets are mere punctuation.
+        for clauses in sorted({text, re.sub(r"(?m)^\d\. ", "", text)}):
+            texts.append((name, f"{heading.format(name)}\n{reserved}\n{clauses}"))
 
     lead_ins = ["SPDX-License-Identifier:", "License:", *map(" ".join, product(*_LEAD_INS))]
     notices = _table(spark, _names()).withColumn("lead_in", F.explode(F.lit(lead_ins)))
     notices = notices.select("license", F.concat_ws(" ", "lead_in", "text").alias("text"))
-    return _table(spark, texts).unionByName(notices)
+    digests = _table(spark, LONG_TEXT_DIGESTS).toDF("license", "digest")
+    return union_all([_table(spark, texts), notices, digests])
 
 
 def _names() -> list[tuple[str, str]]:
@@ -173,7 +217,7 @@ def _names() -> list[tuple[str, str]]:
     return names
 
 
-def _table(spark: SparkSession, rows: list[tuple[str, str]]) -> DataFrame:
+def _table(spark: SparkSession, rows: Sequence[tuple[str, str]]) -> DataFrame:
     """The rows as one literal in the plan, so that no Python worker has to serve them."""
     pairs = F.explode(F.from_json(F.lit(json.dumps(rows)), "ARRAY<ARRAY<STRING>>")).alias("pair")
     listed = spark.range(1, numPartitions=1).select(pairs)

@@ -1,30 +1,36 @@
 """Licence scans by canonical digests.
 
-Texts are brought into a form in which case, punctuation, layout, copyright lines and equivalent
-spellings make no difference. Their digests are then joined with those of known licence texts and
-notices. Only whole units match, so a sentence that mentions or denies a licence is no finding.
-Everything is done with DataFrame functions.
+Texts are brought into a form in which case, punctuation, layout, copyright lines, the holder's
+name and equivalent spellings make no difference. Their digests are then joined with those of known
+licence texts and notices. Only whole units match, so a sentence that mentions or denies a licence
+is no finding. Everything is done with DataFrame functions.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.llm.known_licenses import EQUIVALENT_SPELLINGS, known_licenses
+from marketbars.llm.known_licenses import EQUIVALENT_SPELLINGS, HOLDER_PLACES, known_licenses
 from marketbars.operators.columns import derive
 from marketbars.operators.joins import join_lookup
 
 # A line that names a holder, up to any "all rights reserved". The sign, year or blank to be filled
-# tells it from a wrapped line of a licence that happens to begin with the word.
+# tells it from a wrapped line of a licence that happens to begin with the word. The first line of a
+# text needs none of them.
 _COPYRIGHT_LINE = (
-    r"(?md)^[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|[©\d\[<{:])|©|\(c\)\h*+(?:\d|copyright))"
+    r"(?md)^(?:\A[^\p{L}\p{N}]*+copyright\h|"
+    r"[^\p{L}\p{N}\n(©]*+(?:copyright\h*+(?:\(c\)|[©\d\[<{:])|©|\(c\)\h*+(?:\d|copyright)))"
     r".*?(?=all rights reserved|$)"
 )
+_LONGEST_HOLDER = 120
 
 
 def canonical_lines(text: Column | str) -> Column:
     """The text as lines of lower-case letters and digits, in one spelling and without holders."""
     lines = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
     lines = F.replace(F.regexp_replace(lines, _COPYRIGHT_LINE, ""), F.lit("&"), F.lit("and"))
+    for before, after in HOLDER_PLACES.items():
+        named = f"(?s){before} .{{1,{_LONGEST_HOLDER}}}?{after}".replace(" ", r"\W++")
+        lines = F.regexp_replace(lines, named, f"{before} the holder {after}")
     # Without its blanks, "under a GPL" would read like "under AGPL".
     lines = F.regexp_replace(lines, r"(under\s+)an?(?=\s)", "$1the")
     lines = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", "")
@@ -34,10 +40,15 @@ def canonical_lines(text: Column | str) -> Column:
 
 
 def license_digests(known: DataFrame) -> DataFrame:
-    """The ``licenses`` of each canonical ``digest``, from rows of ``license`` and ``text``."""
+    """The ``licenses`` of each canonical ``digest``, from rows of ``license`` and ``text``.
+
+    If there is a column ``digest``, a row may give that in place of its text.
+    """
     units = known.select("license", _unwrapped(canonical_lines("text")).alias("unit"))
-    by_digest = units.where("unit != ''").groupBy(F.sha2("unit", 256).alias("digest"))
-    return by_digest.agg(F.sort_array(F.collect_set("license")).alias("licenses"))
+    digests = units.where("unit != ''").select("license", F.sha2("unit", 256).alias("digest"))
+    if "digest" in known.columns:
+        digests = digests.union(known.select("license", "digest").dropna(subset="digest"))
+    return digests.groupBy("digest").agg(F.sort_array(F.collect_set("license")).alias("licenses"))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:

@@ -1,9 +1,18 @@
 """Licence scans. The copyright holders are made up for the tests."""
 
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from marketbars.llm import queries
-from marketbars.llm.known_licenses import ALL_RIGHTS_RESERVED, TEXTS, known_licenses
+from marketbars.llm.known_licenses import (
+    ALL_RIGHTS_RESERVED,
+    LONG_TEXT_DIGESTS,
+    TEXTS,
+    known_licenses,
+)
 from marketbars.llm.licenses import find_licenses, license_digests
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCS, text_frame, with_clashing_columns
@@ -12,6 +21,17 @@ from tests.made_up import frame
 MIT, BSD = dict(TEXTS)["MIT"], dict(TEXTS)["BSD-3-Clause"]
 KNOWN = "license STRING, text STRING"
 
+# Where Debian and its relatives keep the published texts, and the files not named as in SPDX.
+PUBLISHED = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Artistic-1.0-Perl": "Artistic",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-3.0": "LGPL-3",
+}
+
 
 def test_only_changes_of_substance_hide_a_licence(spark):
     header = textwrap.indent(dict(TEXTS)["GPL-3.0-or-later"].strip(), "# ")
@@ -38,6 +58,36 @@ def test_only_changes_of_substance_hide_a_licence(spark):
     assert_same_rows(find_licenses(text_frame(spark, cases)).drop("digest"), expected)
 
 
+def test_a_licence_may_name_its_holder_and_use_bullets(spark):
+    named = BSD.replace("the copyright holder nor", "Example\nWidgets, Inc. nor")
+    named = named.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WIDGETS")
+    cases = {
+        re.sub(r"(?m)^\d\.", " *", BSD): "BSD-3-Clause",
+        re.sub(r"(?m)^\d\.", "-", dict(TEXTS)["BSD-2-Clause"]): "BSD-2-Clause",
+        textwrap.indent(textwrap.fill(named, 30), " * "): "BSD-3-Clause",
+        MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "KIM EXAMPLE"): "MIT",
+        f"Copyright Kim Example and other contributors\n{MIT}": "MIT",
+        f"{MIT}Copyright holders may withdraw this permission.": None,
+        named.replace("are permitted", "are not permitted"): None,
+        MIT.replace("BE LIABLE", "GO UNPAID"): None,
+    }
+    expected = [(n, name, "text") for n, name in enumerate(cases.values()) if name]
+    assert_same_rows(find_licenses(text_frame(spark, cases)).drop("digest"), expected)
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
+def test_long_licences_are_known_with_or_without_their_appendix(spark):
+    texts, expected = [], []
+    for name in dict(LONG_TEXT_DIGESTS):
+        text = (PUBLISHED / FILE_NAMES.get(name, name)).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        expected += [(len(texts), name), (len(texts) + 1, name)]
+        texts += [text, terms.upper().replace("\n", "\r\n"), text.replace(" not ", " ")]
+    found = find_licenses(text_frame(spark, texts)).where("scope = 'text'").collect()
+    assert sorted((row.doc_id, row.license) for row in found) == expected
+    assert {(row.license, row.digest) for row in found} == set(LONG_TEXT_DIGESTS)
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     assert license_digests(known_licenses(spark)).where("size(licenses) > 1").collect() == []
 
