@@ -6,6 +6,10 @@ licence texts and notices. Only whole units match, so a sentence that mentions o
 is no finding. Everything is done with DataFrame functions.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +30,18 @@ _LONGEST_HOLDER = 120
 
 def canonical_lines(text: Column | str) -> Column:
     """The text as lines of lower-case letters and digits, in one spelling and without holders."""
-    lines = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
-    lines = F.replace(F.regexp_replace(lines, _COPYRIGHT_LINE, ""), F.lit("&"), F.lit("and"))
+    lines = _rewrite(F.lower(text), r"\r\n?", "\n", cues=["\r"])
+    lines = _rewrite(lines, _COPYRIGHT_LINE, "", cues=["copyright", "©", "(c)"])
+    lines = _rewrite(lines, "&", "and", cues=["&"])
     for before, after in HOLDER_PLACES.items():
         named = f"(?s){before} .{{1,{_LONGEST_HOLDER}}}?{after}".replace(" ", r"\W++")
-        lines = F.regexp_replace(lines, named, f"{before} the holder {after}")
+        longest_word = max(before.split(), key=len)
+        lines = _rewrite(lines, named, f"{before} the holder {after}", cues=[longest_word])
     # Without its blanks, "under a GPL" would read like "under AGPL".
-    lines = F.regexp_replace(lines, r"(under\s+)an?(?=\s)", "$1the")
+    lines = _rewrite(lines, r"(under\s+)an?(?=\s)", "$1the", cues=["under"])
     lines = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", "")
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        lines = F.replace(lines, F.lit(variant), F.lit(spelling))
+        lines = _rewrite(lines, variant, spelling, cues=[variant])
     return lines
 
 
@@ -69,7 +75,7 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     }
     cut = texts.select("doc_id", F.posexplode(F.array(*scopes.values())).alias("depth", "units"))
     units = cut.select("doc_id", "depth", F.explode("units").alias("unit"))
-    digested = units.select("doc_id", "depth", F.sha2(_unwrapped("unit"), 256).alias("digest"))
+    digested = derive(units, {"digest": F.sha2(_unwrapped("unit"), 256)}, drop=["unit"])
 
     found = join_lookup(digested, digests, ["digest"]).withColumn("license", F.explode("licenses"))
     widest = found.groupBy("doc_id", "license").agg(F.min(F.struct("depth", "digest")).alias("at"))
@@ -77,5 +83,16 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return widest.select("doc_id", "license", scope, "at.digest")
 
 
+def _rewrite(text: Column, pattern: str, replacement: str, cues: Sequence[str]) -> Column:
+    """Replace a pattern whose every match holds one of the ``cues``, which are cheaper to seek."""
+
+    def rewritten(value: Column) -> Column:
+        has_cue = reduce(or_, map(value.contains, cues))
+        return F.when(has_cue, F.regexp_replace(value, pattern, replacement)).otherwise(value)
+
+    # As the element of an array the text is computed once, however often it is named.
+    return F.transform(F.array(text), rewritten)[0]
+
+
 def _unwrapped(lines: Column | str) -> Column:
     return F.replace(lines, F.lit("\n"), F.lit(""))
