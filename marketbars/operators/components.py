@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbars.operators.joins import join_lookup
+from marketbars.operators.joins import join_lookup, with_group_figures
 from marketbars.runtime import materialize
 
 
@@ -25,20 +25,16 @@ def component_roots(links: DataFrame, within: Sequence[str]) -> DataFrame:
     return links
 
 
-def _smallest_neighbours(links: DataFrame, within: Sequence[str]) -> DataFrame:
-    return links.groupBy(*within, "node").agg(F.min("root").alias("smallest"))
-
-
 def _large_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    smallest = _smallest_neighbours(links, within).withColumnRenamed("node", "root")
+    smallest = links.groupBy(*within, "node").agg(F.min("root")).toDF(*within, "root", "smallest")
     joined = join_lookup(links, smallest, [*within, "root"], "left")
     return joined.selectExpr(*within, "node", "coalesce(smallest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame, within: Sequence[str]) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of those."""
-    joined = join_lookup(links, _smallest_neighbours(links, within), [*within, "node"])
+    joined = with_group_figures(links, [*within, "node"], smallest=F.min("root"))
     moved = ("IF(root = smallest, node, root) AS node", "smallest AS root")
     return joined.selectExpr(*within, *moved).distinct()
 

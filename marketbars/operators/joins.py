@@ -27,23 +27,31 @@ def join_lookup(
     heaviest keys are salted in proportion to their number, and only those keys are replicated.
     The salt is a hash of the row, so a task that is run again sends every row the same way.
     """
-    spark, keys = rows.sparkSession, list(keys)
+    keys = list(keys)
     lookup = materialize(lookup)
     if _is_small(lookup, max_broadcast_bytes):
         return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how, rows.groupBy(*keys).agg(_salts_needed(rows)))
 
-    needed = F.least(F.ceil(F.count("*") / group_row_limit(spark)), F.lit(MAX_SALTS))
-    weights = rows.groupBy(*keys).agg(needed.alias("_salts")).where("_salts > 1")
-    heavy = F.broadcast(materialize(weights.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)))
-    salts = F.coalesce("_salts", F.lit(1))
-    lot = F.xxhash64(*rows.columns)
-    # Rows with a null key match nothing, so they can go anywhere.
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    own_salt = F.when(has_key, F.pmod(lot, salts)).otherwise(lot)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = rows.join(heavy, keys, "left").withColumn("_salt", own_salt).drop("_salts")
-    replicated = lookup.join(heavy, keys, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+
+def with_group_figures(
+    rows: DataFrame, keys: Sequence[str], having: str = "true", **figures: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, and keep the groups whose figures meet ``having``.
+
+    Unlike a window, this never brings a large group together in one task. It joins as
+    ``join_lookup`` does, but the pass that computes the figures also finds the heavy keys. Rows
+    with a null key belong to no group and are left out.
+    """
+    keys = list(keys)
+    named = (figure.alias(name) for name, figure in figures.items())
+    groups = rows.groupBy(*keys).agg(*named, _salts_needed(rows))
+    # A heavy group that is not kept still reaches the join, so it needs its salts too.
+    groups = materialize(groups.where(f"({having}) OR _salts > 1"))
+    lookup = groups.where(having).drop("_salts")
+    if _is_small(groups, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(lookup), keys)
+    return _salted_join(rows, lookup, keys, "inner", groups.select(*keys, "_salts"))
 
 
 def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
@@ -61,3 +69,25 @@ def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
 
 def _is_small(written: DataFrame, max_bytes: int) -> bool:
     return materialized_bytes(written) <= max_bytes and written.count() <= MAX_BROADCAST_ROWS
+
+
+def _salts_needed(rows: DataFrame) -> Column:
+    needed = F.ceil(F.count("*") / group_row_limit(rows.sparkSession))
+    return F.least(needed, F.lit(MAX_SALTS)).alias("_salts")
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, needs: DataFrame
+) -> DataFrame:
+    """A shuffled join that spreads each key over as many ``_salts`` as ``needs`` gives it."""
+    heaviest = needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)
+    heavy = F.broadcast(materialize(heaviest))
+    salts = F.coalesce("_salts", F.lit(1))
+    lot = F.xxhash64(*rows.columns)
+    # Rows with a null key match nothing, so they can go anywhere.
+    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    own_salt = F.when(has_key, F.pmod(lot, salts)).otherwise(lot)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted = rows.join(heavy, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    replicated = lookup.join(heavy, keys, "left").withColumn("_salt", every_salt).drop("_salts")
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
