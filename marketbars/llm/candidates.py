@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.components import component_roots
-from marketbars.operators.joins import join_lookup
+from marketbars.operators.joins import join_lookup, with_group_figures
 from marketbars.runtime import materialize
 
 
@@ -18,15 +18,15 @@ def shared_buckets(items: DataFrame) -> DataFrame:
     An item's ``centrality`` is the total size of those buckets.
     """
     entries = items.select("id", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
+    shared = with_group_figures(entries, ["bucket"], having="count > 1", count=F.count("*"))
     centrality = F.sum("count").over(Window.partitionBy("id")).alias("centrality")
-    return materialize(join_lookup(entries, sizes, ["bucket"]).select("id", "bucket", centrality))
+    return materialize(shared.select("id", "bucket", centrality))
 
 
 def hub_pairs(members: DataFrame) -> DataFrame:
     """Pair each ``id`` with the ``other`` item that is the centre of most of its buckets."""
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "id")).alias("centre"))
-    by_item = join_lookup(members, centres, ["bucket"]).repartition("id")
+    centre = F.max(F.struct("centrality", "id"))
+    by_item = with_group_figures(members, ["bucket"], centre=centre).repartition("id")
     hub = F.max(F.struct("count", "centre"))["centre"]["id"].alias("other")
     return by_item.groupBy("id", "centre").count().groupBy("id").agg(hub).where("id != other")
 

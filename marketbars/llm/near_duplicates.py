@@ -7,7 +7,8 @@
    their documents could reach the threshold, so the pairs of a bucket are never listed.
 5. The verified links are joined into components.
 
-Only the texts of step 3 are ever shuffled. Shingles are compared by 64-bit hashes.
+Texts that share no bucket are shuffled at most once, and only if the others are too many to pick by
+a broadcast of their ids. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from marketbars.llm import candidates
 from marketbars.llm.batches import portions, text_batches, to_lists, whole_text
 from marketbars.llm.sketching import PARITY_WORDS, Banding, fingerprints, parities
 from marketbars.llm.words import text_shingles
-from marketbars.operators.joins import join_lookup, without_keys
+from marketbars.operators.joins import join_lookup, with_group_figures, without_keys
 from marketbars.runtime import materialize
 
 # Near copies compress some twenty times, so texts are broadcast only from a much smaller file.
@@ -172,13 +173,14 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Similarity Joins for Near Duplicate Detection" (2008).
     """
     occurrences = sets.select("id", "family", F.explode("shingles").alias("shingle"))
-    shared = occurrences.groupBy("shingle").agg(
-        F.count("*").alias("frequency"),
-        F.bit_xor(F.xxhash64("id")).alias("token"),
-        (F.min("family") != F.max("family")).alias("is_shared"),
+    tokens = with_group_figures(
+        occurrences,
+        ["shingle"],
+        having="is_shared",
+        frequency=F.count("*"),
+        token=F.bit_xor(F.xxhash64("id")),
+        is_shared=F.min("family") != F.max("family"),
     )
-    shared = shared.where("is_shared").drop("is_shared")
-    tokens = join_lookup(occurrences.drop("family"), shared, ["shingle"])
     counted = tokens.groupBy("id", "frequency", "token").count()
     commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "token")
     reaches = counted.select("id", "token", F.sum("count").over(commonest_first).alias("reach"))
