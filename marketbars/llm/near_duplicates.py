@@ -113,7 +113,11 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch({**known, "high": high, "low": low, "buckets": buckets})
 
     added = "size BIGINT, high BIGINT, low BIGINT, buckets ARRAY<BIGINT>"
-    sketched = texts.mapInArrow(sketch, f"{texts.drop('text').schema.toDDL()}, {added}")
+    schema = f"{texts.drop('text').schema.toDDL()}, {added}"
+    sketched = materialize(texts.mapInArrow(sketch, schema))
+    # Counting ids is far cheaper than shuffling their sketches, which only repeated ids call for.
+    if sketched.groupBy("id").count().where("count > 1").isEmpty():
+        return sketched
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("size"), "text_hash"))
     return materialize(sketched.withColumn("place", place).where("place = 1").drop("place"))
 
