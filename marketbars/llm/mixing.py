@@ -20,6 +20,8 @@ from marketbars.llm.running_totals import with_totals_before
 from marketbars.operators.joins import join_lookup
 from marketbars.runtime import materialize
 
+_HALVES = ["high", "low"]
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
@@ -94,10 +96,12 @@ class Mix:
         two names are replaced.
         """
         docs = self.docs.drop("epoch", "position")
-        rows = docs.select(_lot(self.seed), F.struct("*").alias("row"))
-        copy = F.row_number().over(Window.partitionBy("lot").orderBy("lot"))
+        # A struct key would be cast for the join, which would shuffle every text a second time.
+        rows = docs.select(_lot(self.seed), F.struct("*").alias("row")).select("lot.*", "row")
+        draws = self.draws.select("lot.*", "epoch", "position")
+        copy = F.row_number().over(Window.partitionBy(*_HALVES).orderBy(*_HALVES))
         once = rows.withColumn("copy", copy).where("copy = 1")
-        return once.join(self.draws, "lot").select("row.*", "epoch", "position")
+        return once.join(draws, _HALVES).select("row.*", "epoch", "position")
 
 
 def _queue() -> Column:
@@ -108,7 +112,7 @@ def _queue() -> Column:
 def _lot(seed: int) -> Column:
     """128 hashed bits that shuffle the documents and tell them apart."""
     parts = [F.xxhash64(name) for name in ("doc_id", "source", "text")]
-    halves = (F.xxhash64(F.lit(seed), F.lit(half), *parts).alias(half) for half in ("high", "low"))
+    halves = (F.xxhash64(F.lit(seed), F.lit(half), *parts).alias(half) for half in _HALVES)
     return F.struct(*halves).alias("lot")
 
 

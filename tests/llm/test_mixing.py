@@ -107,6 +107,13 @@ def test_odd_rows_and_weights(spark):
     assert sorted(row.epoch for row in drawn.select("epoch").collect()) == [0, 0, 0, 1, 1]
 
 
+def test_the_texts_are_shuffled_once(spark, setting, plan_of):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = spark.range(20).selectExpr("id AS doc_id", "'a' AS source", "'word ' || id AS text")
+    steps = plan_of(Mix.plan(docs, cyclic_weights(docs, [1])).documents()).split("\n\n")
+    assert sum(") Exchange\n" in step and "row#" in step for step in steps) == 1
+
+
 def test_an_empty_table(spark):
     docs = frame(spark, [], SCHEMA)
     mix = Mix.plan(docs, cyclic_weights(docs, (1,)))
