@@ -25,7 +25,7 @@ def clipped_means(rows: DataFrame) -> DataFrame:
     An ordinary stock's year is clipped in one go. A long history never meets in one task: each
     pass over it is an aggregation of its own.
     """
-    short, long, _ = split_by_length(rows, clean_bars)
+    short, long, *_ = split_by_length(rows, clean_bars)
     parts = ((short, _clip_in_memory), (long, _clip_in_passes))
     return union_all(clip(_values(bars)) for bars, clip in parts if bars is not None)
 
