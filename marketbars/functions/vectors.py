@@ -1,24 +1,37 @@
 """Matrix arithmetic on one batch or tile of yearly return vectors, inside a task.
 
 A tile has a row per stock: ``symbol``, ``days``, ``moves``, ``signature``, and the flags
-``is_left`` and ``is_right``. Each stock on the left is compared with each one on the right.
+``is_left`` and ``is_right``. Each stock on the left is compared with each one on the right. A tile
+comes as a stream of Arrow batches, and only one copy of its vectors is kept, in small blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import combinations_with_replacement, product
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 DAYS_PER_YEAR = 366
 HYPERPLANE_SEED = 0
-_STRIPE_ROWS = 500
+_BLOCK_ROWS = 500
 
 
-def dense(days: pd.Series, moves: pd.Series) -> np.ndarray:
+class _Block(NamedTuple):
+    """Vectors on the same sides of a tile; its stocks from number ``start`` on."""
+
+    start: int
+    matrix: np.ndarray
+    is_left: bool
+    is_right: bool
+
+
+def dense(days: pa.ListArray, moves: pa.ListArray) -> np.ndarray:
     """A matrix with a row per stock and a column per day of the year; missing days are 0."""
     matrix = np.zeros((len(days), DAYS_PER_YEAR))
-    rows = np.repeat(np.arange(len(days)), days.map(len))
-    matrix[rows, np.concatenate(list(days)) - 1] = np.concatenate(list(moves))
+    rows = np.repeat(np.arange(len(days)), days.value_lengths().to_numpy())
+    matrix[rows, days.flatten().to_numpy() - 1] = moves.flatten().to_numpy()
     return matrix
 
 
@@ -29,44 +42,63 @@ def signatures(matrix: np.ndarray, bits: int, bands: int) -> np.ndarray:
     return np.column_stack([side @ (1 << np.arange(bits, dtype=np.int32)) for side in sides])
 
 
-def similar_pairs(tile: pd.DataFrame, threshold: float, band: int) -> pd.DataFrame:
+def similar_pairs(
+    tile: Iterable[pa.RecordBatch], threshold: float, band: int
+) -> Iterator[pa.RecordBatch]:
     """The tile's qualifying pairs, except those that already shared a bucket in an earlier band."""
-    tile = tile.sort_values("symbol")
-    symbols, earlier = tile["symbol"].to_numpy(), np.stack(tile["signature"])[:, :band]
-    found = []
-    for first, second, cosines in _qualifying(tile, threshold):
+    stocks, ranks, blocks = _read(tile)
+    symbols = stocks["symbol"]
+    earlier = stocks["signature"].flatten().to_numpy().reshape(len(stocks), -1)[:, :band]
+    for first, second, cosines in _qualifying(blocks, ranks, threshold):
         is_new = np.ones(len(first), bool)
         for buckets in earlier.T:
             is_new &= buckets[first] != buckets[second]
-        pairs = {"symbol_a": symbols[first], "symbol_b": symbols[second], "similarity": cosines}
-        found.append(pd.DataFrame(pairs)[is_new])
-    return pd.concat(found)
+        pairs = [symbols.take(first[is_new]), symbols.take(second[is_new]), cosines[is_new]]
+        yield pa.record_batch(pairs, ["symbol_a", "symbol_b", "similarity"])
 
 
-def spanning_links(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
+def spanning_links(tile: Iterable[pa.RecordBatch], threshold: float) -> pa.RecordBatch:
     """A link from each stock to the smallest one that the tile's qualifying pairs lead it to."""
-    tile = tile.sort_values("symbol")
-    symbols, roots = tile["symbol"].to_numpy(), np.arange(len(tile))
-    for first, second, _ in _qualifying(tile, threshold):
+    stocks, ranks, blocks = _read(tile)
+    symbols, roots = stocks["symbol"], np.arange(len(stocks))
+    for first, second, _ in _qualifying(blocks, ranks, threshold):
         while (apart := roots[first] != roots[second]).any():
             ends = roots[first[apart]], roots[second[apart]]
             np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
             while (roots != roots[roots]).any():
                 roots = roots[roots]
-    return pd.DataFrame({"node": symbols, "root": symbols[roots]})[roots != np.arange(len(tile))]
-
-
-def _qualifying(tile: pd.DataFrame, threshold: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Stripe by stripe: the lower and higher row numbers of the pairs, and their cosines."""
-    matrix = dense(tile["days"], tile["moves"])
-    is_right = tile["is_right"].to_numpy()
-    left, right = np.flatnonzero(tile["is_left"]), np.flatnonzero(is_right)
-    columns = matrix[right].T
-    for start in range(0, max(len(left), 1), _STRIPE_ROWS):
-        stripe = left[start : start + _STRIPE_ROWS]
-        cosines = matrix[stripe] @ columns
-        # A stock that is on both sides meets only the later ones, so that no pair comes twice.
-        once = ~is_right[stripe, None] | (stripe[:, None] < right)
-        row, column = np.nonzero(once & (cosines >= threshold))
-        ends = stripe[row], right[column]
-        yield np.minimum(*ends), np.maximum(*ends), cosines[row, column]
+    links = pa.record_batch({"node": symbols, "root": symbols.take(roots)})
+    return links.filter(roots != np.arange(len(stocks)))
+
+
+def _read(tile: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray, list[_Block]]:
+    """The stocks sorted by symbol, the place among them of each vector, and the vectors."""
+    parts, blocks, start = [], [], 0
+    for batch in tile:
+        left, right = np.array(batch["is_left"]), np.array(batch["is_right"])
+        for is_left, is_right in product((True, False), repeat=2):
+            rows = np.flatnonzero((left == is_left) & (right == is_right))
+            for at in range(0, len(rows), _BLOCK_ROWS):
+                part = batch.take(rows[at : at + _BLOCK_ROWS])
+                blocks.append(_Block(start, dense(part["days"], part["moves"]), is_left, is_right))
+                parts.append(part.drop_columns(["days", "moves"]))
+                start += len(part)
+    stocks = pa.concat_batches(parts)
+    order = pc.sort_indices(stocks["symbol"]).to_numpy()
+    return stocks.take(order), np.argsort(order), blocks
+
+
+def _qualifying(
+    blocks: list[_Block], ranks: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For two blocks at a time: the lower and higher ranks of the pairs, and their cosines."""
+    for one, other in combinations_with_replacement(blocks, 2):
+        if (one.is_left and other.is_right) or (one.is_right and other.is_left):
+            cosines = one.matrix @ other.matrix.T
+            qualifies = cosines >= threshold
+            # Within one block a stock meets only the later ones, so that no pair comes twice.
+            qualifies = np.triu(qualifies, 1) if one is other else qualifies
+            if qualifies.any():
+                row, column = np.nonzero(qualifies)
+                ends = ranks[one.start + row], ranks[other.start + column]
+                yield np.minimum(*ends), np.maximum(*ends), cosines[row, column]

@@ -4,16 +4,17 @@ The caller chooses the method, and it is the same at every size. An exact search
 one bucket. An approximate one lets random hyperplanes sort the stocks into buckets, several times
 over, so that similar stocks almost surely share one (Charikar, "Similarity Estimation Techniques
 from Rounding Algorithms", 2002). Buckets are cut into tiles of bounded size, and a tile's true
-cosines are one matrix product. Only the pairs that qualify leave a task.
+cosines are matrix products of small blocks. Only the pairs that qualify leave a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,9 +89,8 @@ def similar_pairs(stocks: DataFrame, search: Search = NEARLY_ALL) -> DataFrame:
     stocks = _signed(materialize(stocks), search)
     members = _bucket_members(stocks).withColumn("is_core", F.lit(False))
 
-    def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        year, band, *_ = key
-        return vectors.similar_pairs(tile, search.threshold, band).assign(year=year)
+    def compare(tile: Iterable[pa.RecordBatch], band: int) -> Iterable[pa.RecordBatch]:
+        return vectors.similar_pairs(tile, search.threshold, band)
 
     schema = "year INT, symbol_a STRING, symbol_b STRING, similarity DOUBLE"
     return _per_tile(_tiles(members, search), stocks, compare, schema)
@@ -107,8 +107,8 @@ def linked_groups(stocks: DataFrame, search: Search = ALL) -> DataFrame:
     members = _bucket_members(stocks)
 
     def links(tiles: DataFrame) -> DataFrame:
-        def compare(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-            return vectors.spanning_links(tile, search.threshold).assign(year=key[0])
+        def compare(tile: Iterable[pa.RecordBatch], band: int) -> Iterable[pa.RecordBatch]:
+            return [vectors.spanning_links(tile, search.threshold)]
 
         schema = "year INT, node STRING, root STRING"
         return _per_tile(tiles, stocks.drop("signature"), compare, schema)
@@ -135,7 +135,8 @@ def _signed(stocks: DataFrame, search: Search) -> DataFrame:
 
     @F.pandas_udf("ARRAY<INT>")
     def signature(days: pd.Series, moves: pd.Series) -> pd.Series:
-        return pd.Series(list(vectors.signatures(vectors.dense(days, moves), bits, bands)))
+        matrix = vectors.dense(pa.array(days), pa.array(moves))
+        return pd.Series(list(vectors.signatures(matrix, bits, bands)))
 
     return materialize(stocks.withColumn("signature", signature("days", "moves")))
 
@@ -164,6 +165,13 @@ def _tiles(members: DataFrame, search: Search) -> DataFrame:
 
 
 def _per_tile(tiles: DataFrame, stocks: DataFrame, compare: Callable, schema: str) -> DataFrame:
+    def on_tile(
+        key: tuple[pa.Scalar, ...], tile: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        year, band, *_ = key
+        for found in compare(tile, band.as_py()):
+            yield found.add_column(0, "year", pa.repeat(year, len(found)))
+
     placed = tiles.selectExpr(
         *_BUCKET,
         "symbol",
@@ -173,7 +181,7 @@ def _per_tile(tiles: DataFrame, stocks: DataFrame, compare: Callable, schema: st
         "chunk >= partner AS is_right",
     )
     grouped = placed.join(stocks, _STOCK).groupBy(*_BUCKET, "left_chunk", "right_chunk")
-    return grouped.applyInPandas(compare, schema)
+    return grouped.applyInArrow(on_tile, schema)
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
