@@ -1,8 +1,8 @@
 """Following each stock through a stream, bar by bar, with its recent bars as state.
 
 A bar is accepted if its date is later than that of every earlier message of its stock. Only the
-first message of a stock and date can be, so an input partition sends on no other, and the calendar
-bounds what a task holds, however busy a stock is.
+first message of a stock and date can be, so a portion of the input sends on no other, and the
+calendar bounds what a task holds, however busy a stock is.
 """
 
 import warnings

@@ -1,6 +1,7 @@
 """Removing repeats from a stream without sending every copy of a busy key to one task.
 
-Spark's stateful operators have no partial step ahead of their shuffle. These are such steps.
+Spark's stateful operators have no partial step ahead of their shuffle. These are such steps. They
+work through a partition in portions of bounded size, so a key can leave it once per portion.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -10,12 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+# A portion ends once it is found to have this many different keys.
+PORTION_KEYS = 25_000
+
 
 def thin_out(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Keep, in every input partition, only the first row of each key in ``order``."""
+    """Keep, in every portion of the input, only the first row of each key in ``order``."""
 
     def thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for firsts in _partition_firsts(batches, keys, order):
+        for firsts in _portion_firsts(batches, keys, order):
             yield from firsts.to_batches()
 
     return rows.mapInArrow(thin_partition, rows.schema)
@@ -27,7 +31,7 @@ def thin_and_mark(
     """Like ``thin_out``, and add ``is_first``: whether a row also leads its coarser ``group``."""
 
     def thin_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for firsts in _partition_firsts(batches, keys, order):
+        for firsts in _portion_firsts(batches, keys, order):
             yield from firsts.append_column("is_first", [_leads(firsts, group)]).to_batches()
 
     schema = StructType([*rows.schema, StructField("is_first", BooleanType())])
@@ -39,10 +43,10 @@ def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return thin_out(rows, keys).dropDuplicates(list(keys))
 
 
-def _partition_firsts(
+def _portion_firsts(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], order: Sequence[str]
-) -> list[pa.Table]:
-    """The first row of each key as one table in ``order``; no table if there are no batches."""
+) -> Iterator[pa.Table]:
+    """Per portion of the batches, the first row of each key as one table in ``order``."""
 
     def firsts(tables: list[pa.Table]) -> pa.Table:
         rows = pa.concat_tables(tables)
@@ -55,7 +59,10 @@ def _partition_firsts(
         # Thinning whenever the rows have doubled keeps the time linear and the memory small.
         if sum(map(len, held)) >= 2 * len(held[0]):
             held = [firsts(held)]
-    return [firsts(held)] if held else []
+            if len(held[0]) >= PORTION_KEYS:
+                yield held.pop()
+    if held:
+        yield firsts(held)
 
 
 def _leads(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:

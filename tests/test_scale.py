@@ -118,6 +118,16 @@ def test_a_busy_stock_sends_its_state_one_row_per_date_and_partition(spark):
     assert firsts == {29_997, 29_998, 29_999, 59_997, 59_998, 59_999}
 
 
+def test_thinning_lets_go_of_a_large_partition_in_portions_and_loses_no_first_row(spark):
+    rows = spark.range(400_000, numPartitions=1).selectExpr("id * (id % 2) key", "0 day", "-id at")
+    marked = thin_and_mark(rows, ["key"], ["at"], group=["day"])
+    figures = ("count_if(key > 0)", "count_if(key = 0)", "count_if(is_first)")
+    earliest = ("min(IF(key = 0, at, NULL))", "min(IF(is_first, at, NULL))")
+    n_single, n_copies, n_portions, *firsts = marked.selectExpr(*figures, *earliest).first()
+    assert (n_single, *firsts) == (200_000, -399_998, -399_999)
+    assert 4 <= n_copies == n_portions <= 8
+
+
 def test_components_join_a_long_chain(spark):
     order = np.random.default_rng(0).permutation(200).tolist()
     links = [(1, max(pair), min(pair)) for pair in zip(order, order[1:])] + [(2, 9, 5)]
