@@ -50,15 +50,19 @@ class Histories(NamedTuple):
 
 
 def split_by_length(
-    rows: DataFrame, prepare: Change, weights: DataFrame | None = None
+    rows: DataFrame,
+    prepare: Change,
+    weights: DataFrame | None = None,
+    prepare_long: Change | None = None,
 ) -> Histories:
     """Tell the long histories from the short ones, and ``prepare`` both.
 
     Short histories are shuffled by stock first, so ``prepare`` can group them without another
     shuffle. ``weights`` spares the counting pass: rows of ``symbol`` and ``n_bars`` that add up to
     at least each stock's rows. If too many histories are long to list, all are treated as long.
+    ``prepare_long`` takes over for the long ones, where ``prepare`` would bring a stock together.
     """
-    spark = rows.sparkSession
+    spark, prepare_long = rows.sparkSession, prepare_long or prepare
     weights = rows.selectExpr("symbol", "1 AS n_bars") if weights is None else weights
     lengths = weights.dropna(subset="symbol").groupBy("symbol").agg(F.sum("n_bars").alias("length"))
     long_symbol = F.when(F.col("length") > group_row_limit(spark), F.col("symbol"))
@@ -69,10 +73,10 @@ def split_by_length(
         return Histories(prepare(rows.repartition(short_tasks, "symbol")), None, short_rows, 0)
     log.info("splitting long histories, such as those of %s", sorted(long_lengths)[:10])
     if len(long_lengths) > MAX_LISTED_SYMBOLS:
-        return Histories(None, prepare(rows), 0, lengths.agg(F.sum("length")).first()[0])
+        return Histories(None, prepare_long(rows), 0, lengths.agg(F.sum("length")).first()[0])
     is_long = F.col("symbol").isin(list(long_lengths))
     short = rows.where(~is_long).repartition(short_tasks, "symbol")
-    long = prepare(rows.where(is_long))
+    long = prepare_long(rows.where(is_long))
     return Histories(prepare(short), long, short_rows, sum(long_lengths.values()))
 
 
@@ -88,10 +92,14 @@ class Series:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, prepare: Change = clean_bars, weights: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        prepare: Change = clean_bars,
+        weights: DataFrame | None = None,
+        prepare_long: Change | None = None,
     ) -> Series:
         """The distinct complete bars among typed rows; see ``split_by_length`` for the options."""
-        short, long, short_rows, long_rows = split_by_length(rows, prepare, weights)
+        short, long, short_rows, long_rows = split_by_length(rows, prepare, weights, prepare_long)
         tasks = tasks_for(rows.sparkSession, long_rows)
         long = None if long is None else _with_positions(long, tasks)
         return cls(short, long, tasks, short_rows + long_rows)

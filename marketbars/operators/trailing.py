@@ -1,14 +1,19 @@
 """Sums and means over a row and the rows just before it."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketbars.schema import MEASURES, PERIODS, sma_column
 
 _FRAME_ROWS = 10
 _GROWTH = 5
+_DEPTH = "_depth"
 
 
 def trailing_sums(
@@ -21,9 +26,7 @@ def trailing_sums(
     all over the same sort. Nothing is subtracted, as it would be with a running total, so a huge
     or infinite value cannot disturb the sums that do not cover it.
     """
-    widths = [1]
-    while (wider := max(_FRAME_ROWS, widths[-1] * _GROWTH)) <= max(spans):
-        widths.append(wider)
+    widths = _widths(max(spans))
     results = {span: list(_pieces(span, widths)) for span in spans}
     rungs = {width: list(_pieces(width, [width // _GROWTH])) for width in widths[2:]}
     lagged = {piece for pieces in (*results.values(), *rungs.values()) for piece in pieces}
@@ -62,9 +65,7 @@ def trailing_means(
     inclusive: bool = False,
 ) -> DataFrame:
     """Add ``<measure>_sma_<period>``: the mean of ``period`` rows, or one more if inclusive."""
-    if not periods or min(periods) < 1:
-        raise ValueError(f"periods must be positive, got {periods!r}")
-    spans = {period: period + 1 if inclusive else period for period in periods}
+    spans = _spans(periods, inclusive)
     values = {measure: F.col(measure).cast("double") for measure in measures}
     means = (
         f"{measure}_sum_{span} / {span} AS {sma_column(measure, period)}"
@@ -75,6 +76,73 @@ def trailing_means(
     return summed.selectExpr(*rows.columns, *means)
 
 
+def batched_means(
+    rows: DataFrame,
+    window: WindowSpec,
+    periods: Sequence[int] = PERIODS,
+    measures: Sequence[str] = MEASURES,
+    inclusive: bool = False,
+) -> DataFrame:
+    """The ``trailing_means`` of measures that are never null, added up on whole Arrow batches.
+
+    The additions and their order are the same, and so are the results. This is the cheaper way to
+    many means, but a later window would have to shuffle and sort again. A task holds one batch and
+    the last rows before it.
+    """
+    spans = _spans(periods, inclusive)
+    longest = max(spans.values())
+    added = (StructField(sma_column(name, n), DoubleType()) for n in spans for name in measures)
+    schema = StructType([*rows.schema, *added])
+
+    def add_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = np.zeros((len(measures), longest))
+        for batch in batches:
+            new = [batch[measure].to_numpy() for measure in measures]
+            values, depths = np.hstack([values[:, -longest:], new]), batch[_DEPTH].to_numpy()
+            # A sum that reaches into the history before its own is masked.
+            means = (
+                pa.array(total / span, mask=depths < span)
+                for span, totals in _last_sums(values, list(spans.values()), len(batch)).items()
+                for total in totals
+            )
+            yield pa.record_batch([*batch.drop_columns(_DEPTH).columns, *means], schema.names)
+
+    # The window leaves the rows of a history together and in order.
+    return rows.withColumn(_DEPTH, F.row_number().over(window)).mapInArrow(add_means, schema)
+
+
+def _last_sums(values: np.ndarray, spans: Sequence[int], count: int) -> dict[int, np.ndarray]:
+    """Per span, the sums that end in each of the last ``count`` columns."""
+    widths, sums = _widths(max(spans)), {1: values}
+
+    def total(pieces: Iterable[tuple[int, int]], length: int) -> np.ndarray:
+        result = np.zeros((len(values), length))
+        for width, back in pieces:
+            result += sums[width][:, -back - length : -back or None]
+        return result
+
+    with np.errstate(invalid="ignore", over="ignore"):
+        for narrow, width in pairwise(widths):
+            pieces = list(_pieces(width, [narrow]))
+            # A window's frame adds its rows oldest first.
+            sums[width] = total(pieces[::-1] if narrow == 1 else pieces, len(values.T) - width + 1)
+        return {span: total(_pieces(span, widths), count) for span in spans}
+
+
+def _spans(periods: Sequence[int], inclusive: bool) -> dict[int, int]:
+    if not periods or min(periods) < 1:
+        raise ValueError(f"periods must be positive, got {periods!r}")
+    return {period: period + 1 if inclusive else period for period in periods}
+
+
+def _widths(longest: int) -> list[int]:
+    """How many rows the partial sums cover, each built from those before it."""
+    widths = [1]
+    while (wider := max(_FRAME_ROWS, widths[-1] * _GROWTH)) <= longest:
+        widths.append(wider)
+    return widths
+
+
 def _pieces(span: int, widths: Sequence[int]) -> Iterator[tuple[int, int]]:
     """Cover a span with as few partial sums as possible: the width of each and how far back."""
     covered = 0

@@ -5,7 +5,7 @@ each stock has a watermark of its own, the newest date among its bars, and a bus
 any number of bars waiting. So they wait in a table, with the last released bars before them.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from marketbars.operators.delivery import deadline
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.messages import message_bars
 from marketbars.operators.series import Series
-from marketbars.operators.trailing import trailing_means
+from marketbars.operators.trailing import batched_means
 from marketbars.runtime import in_parallel, materialize, scratch_space, symbol_buckets, union_all
 from marketbars.schema import (
     ARRIVAL_ORDER,
@@ -51,54 +51,55 @@ class SettledAverages:
     def finish(self, load: str = "end-of-input") -> None:
         """Release the bars that still wait. Call it when the stream has stopped for good."""
         with scratch_space(self.spark):
-            self._release(self.held.read(before=load).withColumn("is_final", F.lit(True)), load)
+            held = materialize(self.held.read(before=load)).withColumn("is_final", F.lit(True))
+            self._release(Series.of(held, lambda bars: bars), load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _advance(self, messages: DataFrame, load: str) -> None:
-        arrived = materialize(messages.withColumn("arrival", F.struct(*ARRIVAL_ORDER)))
+        arrived = materialize(messages)
         stocks = materialize(arrived.select("symbol").distinct())
         nearby = self.held.read(before=load, near=stocks)
         held = materialize(join_lookup(nearby, stocks, ["symbol"], "semi"))
-        days = materialize(self._days(arrived, held))
-        in_time = F.expr("deadline IS NULL OR arrival < deadline")
-        kept = join_lookup(arrived, days, DAY_KEY).where(in_time)
-        affected = join_lookup(held, days.select("symbol", "newest").distinct(), ["symbol"])
+        # The held bars have no arrival, which sorts them before all messages.
+        bars = union_all([arrived, held])
+        self._release(Series.of(bars, self._in_time, prepare_long=self._in_time_by_day), load)
+
+    def _in_time(self, bars: DataFrame) -> DataFrame:
+        """The kept bars of stocks that fit a task, found in the shuffle that the means need too."""
+        by_arrival = Window.partitionBy("symbol").orderBy(*ARRIVAL_ORDER)
+        whole = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        newest = F.max("trade_date")
+        dated = bars.withColumns({"seen": newest.over(by_arrival), "newest": newest.over(whole)})
+        return self._kept(dated, F.datediff("seen", "trade_date") < self.lateness_days)
+
+    def _in_time_by_day(self, bars: DataFrame) -> DataFrame:
+        """The kept bars of busy stocks, by the ``deadline``: the arrival that closed their date."""
+        bars = bars.withColumn("arrival", F.struct(*ARRIVAL_ORDER))
+        firsts = bars.groupBy(*DAY_KEY).agg(F.min("arrival").alias("first"))
+        days = firsts.select(
+            *DAY_KEY,
+            deadline("first", self.lateness_days).alias("deadline"),
+            F.max("trade_date").over(Window.partitionBy("symbol")).alias("newest"),
+        )
+        is_in_time = F.expr("deadline IS NULL OR arrival < deadline")
+        return self._kept(join_lookup(bars, days, DAY_KEY), is_in_time)
+
+    def _kept(self, bars: DataFrame, is_in_time: Column) -> DataFrame:
+        """Once, each bar that was held or is in time; its stock's ``newest`` date may settle it."""
         is_final = F.datediff("newest", "trade_date") >= self.lateness_days
-        self._release(union_all([kept, affected]).withColumn("is_final", is_final), load, days)
-
-    def _days(self, arrived: DataFrame, held: DataFrame) -> DataFrame:
-        """Per date of a stock with new bars: its ``deadline``, the first arrival that closed it.
-
-        The held bars count as one row on their newest date, with an arrival before all others.
-        """
-        earliest = F.struct(*(F.lit(None).alias(name) for name in ARRIVAL_ORDER))
-        n_bars = F.count("*").alias("n_bars")
-        new = arrived.groupBy(*DAY_KEY).agg(F.min("arrival").alias("first"), n_bars)
-        old = held.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"), n_bars)
-        return (
-            union_all([new, old.withColumn("first", earliest)])
-            .groupBy(*DAY_KEY)
-            .agg(F.min("first").alias("first"), F.sum("n_bars").alias("n_bars"))
-            .select(
-                *DAY_KEY,
-                "n_bars",
-                deadline("first", self.lateness_days).alias("deadline"),
-                F.max("trade_date").over(Window.partitionBy("symbol")).alias("newest"),
-            )
+        copies = bars.where(is_in_time | F.col("is_released").isNotNull()).groupBy(*BAR_FIELDS)
+        return copies.agg(
+            F.bool_or(is_final).alias("is_final"), F.bool_or("is_released").alias("is_released")
         )
 
-    def _release(self, bars: DataFrame, load: str, weights: DataFrame | None = None) -> None:
+    def _release(self, bars: Series, load: str) -> None:
         """Append the bars that have become final, and hold those that later means will need."""
 
-        def merge_copies(rows: DataFrame) -> DataFrame:
-            is_released = F.bool_or("is_released").alias("is_released")
-            return rows.groupBy(*BAR_FIELDS, "is_final").agg(is_released)
-
         def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
             is_spent = F.lead("is_final", _REACH, False).over(window)
-            return trailing_means(rows.withColumn("is_spent", is_spent), window)
+            return batched_means(rows.withColumn("is_spent", is_spent), window)
 
         # Only a bar that was held before says whether it is released.
         is_new = F.col("is_released").isNull()
@@ -108,7 +109,7 @@ class SettledAverages:
             .when(F.col("is_spent"), DELETED)
             .otherwise(UPDATED)
         )
-        series = Series.of(bars, merge_copies, weights).slide(step, before=_REACH, after=_REACH)
+        series = bars.slide(step, before=_REACH, after=_REACH)
         changed = materialize(series.rows().where(is_due | is_new | F.col("is_spent")))
         held = changed.withColumn(ACTION, action).withColumn("is_released", F.col("is_final"))
         in_parallel(
