@@ -20,9 +20,12 @@ from marketbars.operators.revisions import (
 )
 from marketbars.operators.series import Series
 from marketbars.runtime import in_parallel, materialize, scratch_space, symbol_buckets, union_all
-from marketbars.schema import BAR_FIELDS, PERIODS, SMA_SCHEMA
+from marketbars.schema import BAR_FIELDS, MEASURES, PERIODS, SMA_COLUMNS, SMA_SCHEMA
 from marketbars.sources.tables import ACTION, DELETED, INSERTED, UPDATED, ParquetTable
 
+# Measures and means repeat too seldom within a file to repay the building of a dictionary.
+_PLAIN_NUMBERS = {f"parquet.enable.dictionary#{name}": False for name in (*MEASURES, *SMA_COLUMNS)}
+
 
 class SmaTables:
     """The period tables in ``folder``, and their number of bars per stock and month.
@@ -45,6 +48,7 @@ class SmaTables:
             f"period INT, {SMA_SCHEMA}",
             key=("period", *BAR_FIELDS),
             partition_by={"sma": "period", "year": "year(trade_date)", **symbol_buckets(spark)},
+            options=_PLAIN_NUMBERS,
         )
         self.counts = ParquetTable(
             spark, f"{folder}/month_counts", MONTH_COUNTS_SCHEMA, MONTH_KEY, symbol_buckets(spark)

@@ -14,7 +14,7 @@ from marketbars.operators.cleaning import clean_bars, drop_incomplete
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.moving_averages import moving_averages
 from marketbars.operators.series import Series
-from marketbars.operators.trailing import trailing_means
+from marketbars.operators.trailing import batched_means
 from marketbars.runtime import materialize, union_all
 from marketbars.schema import BAR_FIELDS, PERIODS
 from marketbars.sources.tables import DELETED, INSERTED, UPDATED
@@ -70,7 +70,7 @@ def revised_averages(
         return rows.groupBy(*BAR_FIELDS).agg((F.count("is_stored") == 0).alias("is_new"), *carried)
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return trailing_means(_look_back(rows, window, "new"), window, periods)
+        return batched_means(_look_back(rows, window, "new"), window, periods)
 
     def action(period: int) -> Column:
         is_revised = _covers("new", period) | (_covers("gone", period) if gone else F.lit(False))
@@ -138,4 +138,9 @@ def _months_in_reach(months: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def _in_months(bars: DataFrame, months: DataFrame) -> DataFrame:
-    return join_lookup(_with_month(bars), months, MONTH_KEY).select(*bars.columns)
+    """Consecutive months are looked up as one stretch, which leaves about a row per stock."""
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("month"))
+    runs = months.withColumn("stretch", F.add_months("month", -place)).groupBy("symbol", "stretch")
+    ends = runs.agg(F.min("month").alias("_since"), F.last_day(F.max("month")).alias("_until"))
+    joined = join_lookup(bars, ends.drop("stretch"), ["symbol"])
+    return joined.where("trade_date BETWEEN _since AND _until").select(*bars.columns)

@@ -9,13 +9,13 @@ import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import product
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketbars.runtime import default_settings, no_rows
+from marketbars.runtime import default_settings, no_rows, union_all
 from marketbars.sources import folders
 from marketbars.sources.journal import Journal
 
@@ -25,6 +25,11 @@ ACTION = "action"
 INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 COMPACTION_INTERVAL = 16
+# From this size on, a read spares the rows that no upsert touched a shuffle, as long as the touched
+# ones are a small share, and the digests of their keys few enough to broadcast.
+MIN_SIFTED_BYTES = 64 << 20
+MAX_SIFTED_SHARE = 0.05
+MAX_SIFTED_KEYS = 2_000_000
 _VERSION = "_version"
 # Listing this many folders takes less time than starting a job for it.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 512}
@@ -182,16 +187,28 @@ class ParquetTable:
         return {at: loads[::-1] for at, loads in newest_first.items()}
 
     def _merged(self, pieces: Pieces, where: Column | None = None) -> DataFrame:
-        where = F.lit(True) if where is None else where
+        is_whole, where = where is None, F.lit(True) if where is None else where
         rows = self._scan(pieces).where(where)
         if upserts := _upserts({at: loads[1:] for at, loads in pieces.items()}):
             changed = self._scan(upserts).where(where & (F.col(ACTION) != INSERTED))
             newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
             same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.key)
             outdated = F.expr(f"{same_key} AND old.{_VERSION} < new.{_VERSION}")
-            rows = rows.alias("old").join(newest.alias("new"), outdated, "anti")
+            untouched = []
+            if is_whole and self._is_large(pieces) and _are_few(changed, among=rows):
+                digest = F.xxhash64(*self.key)
+                touched = F.broadcast(changed.select(digest.alias("_digest")))
+                untouched = [rows.join(touched, digest == F.col("_digest"), "anti")]
+                rows = rows.join(touched, digest == F.col("_digest"), "semi")
+            current = rows.alias("old").join(newest.alias("new"), outdated, "anti")
+            rows = union_all([*untouched, current])
         return rows.where(~F.col(ACTION).eqNullSafe(DELETED))
 
+    def _is_large(self, pieces: Pieces) -> bool:
+        loads = {load for loads in pieces.values() for load in loads}
+        sizes = (folders.size_in_bytes(self.spark, f"{self.path}/{load}") for load in loads)
+        return any(size >= MIN_SIFTED_BYTES for size in accumulate(sizes))
+
     def _scan(self, pieces: Pieces) -> DataFrame:
         schema = f"{self.schema}, {ACTION} STRING, {_VERSION} BIGINT"
         paths = [f"{self.path}/{load}/{at}" for at, loads in pieces.items() for load in loads]
@@ -201,6 +218,10 @@ class ParquetTable:
             return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
+def _are_few(changed: DataFrame, among: DataFrame) -> bool:
+    return changed.count() <= min(MAX_SIFTED_KEYS, MAX_SIFTED_SHARE * among.count())
+
+
 def _upserts(pieces: Pieces) -> Pieces:
     found = {at: [n for n in loads if n.split(".")[1] == "upsert"] for at, loads in pieces.items()}
     return {at: loads for at, loads in found.items() if loads}

@@ -6,14 +6,18 @@ from random import Random
 import pytest
 from pyspark.sql import Window
 
+from marketbars.jobs.sma_tables import SmaTables
 from marketbars.operators import joins
 from marketbars.operators.messages import message_bars
+from marketbars.operators.moving_averages import moving_averages, stack_periods
+from marketbars.operators.series import Series
 from marketbars.operators.trailing import batched_means, trailing_means
 from marketbars.runtime import GROUP_ROWS_SETTING
 from marketbars.schema import BAR_FIELDS
+from marketbars.sources import tables
 from marketbars.streaming.settled_averages import SettledAverages
 from tests.compare import assert_same_rows
-from tests.made_up import bar, bar_frame, message_frame
+from tests.made_up import bar, bar_frame, frame, message_frame
 
 
 @pytest.fixture
@@ -46,3 +50,26 @@ def test_only_a_busy_stock_looks_up_its_deadlines(spark, folder, setting, only_s
     job._advance(message_bars(message_frame(spark, sent)), "batch")
     job.finish()
     assert_same_rows(job.read().select(*BAR_FIELDS), kept)
+
+
+def test_a_load_finds_its_stored_bars_by_stretches_of_months(spark, folder, only_small_lookups):
+    old = [bar(name, 7 * week, week) for name in "AB" for week in range(150)]
+    new = [bar(name, n, 1) for name in "AB" for n in (150, 900)]
+    stored = SmaTables(spark, folder, [20])
+    stored.rebuild(bar_frame(spark, old))
+    stored.add(bar_frame(spark, new), "late")
+    rebuilt = moving_averages(Series.of(bar_frame(spark, old + new)), [20]).rows()
+    assert_same_rows(stored.read(), stack_periods(rebuilt, [20]))
+
+
+def test_a_large_table_merges_only_the_rows_that_upserts_touch(spark, folder, monkeypatch, plan_of):
+    monkeypatch.setattr(tables, "MIN_SIFTED_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_SIFTED_SHARE", 1)
+    schema = "a INT, b INT, amount INT"
+    table = tables.ParquetTable(spark, folder, schema, ["a", "b"])
+    # The first two keys have the same digest.
+    table.replace(frame(spark, [(1, None, 0), (None, 1, 0), (2, 2, 0), (3, 3, 0)], schema))
+    changes = [(1, None, 5, "updated"), (2, 2, None, "deleted"), (4, 4, 6, "inserted")]
+    table.upsert(frame(spark, changes, f"{schema}, action STRING"))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(table.read())
+    assert_same_rows(table.read(), [(1, None, 5), (None, 1, 0), (3, 3, 0), (4, 4, 6)])
