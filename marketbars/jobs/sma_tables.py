@@ -19,6 +19,7 @@ from marketbars.operators.revisions import (
     revised_averages,
 )
 from marketbars.operators.series import Series
+from marketbars.operators.trailing import batched_means
 from marketbars.runtime import in_parallel, materialize, scratch_space, symbol_buckets, union_all
 from marketbars.schema import BAR_FIELDS, MEASURES, PERIODS, SMA_COLUMNS, SMA_SCHEMA
 from marketbars.sources.tables import ACTION, DELETED, INSERTED, UPDATED, ParquetTable
@@ -73,7 +74,7 @@ class SmaTables:
         """Replace the tables' content by the averages of the distinct complete bars in ``rows``."""
         load = f"rebuild-{uuid.uuid4().hex}"
         with scratch_space(self.spark):
-            averaged = moving_averages(Series.of(rows), self.periods).rows()
+            averaged = moving_averages(Series.of(rows), self.periods, means=batched_means).rows()
             self.averages.replace(stack_periods(averaged, self.periods), load)
             self.counts.replace(month_counts(self.read_period(min(self.periods))), load)
 

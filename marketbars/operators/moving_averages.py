@@ -15,15 +15,16 @@ def moving_averages(
     periods: Sequence[int] = PERIODS,
     measures: Sequence[str] = MEASURES,
     inclusive: bool = False,
+    means: Callable[..., DataFrame] = trailing_means,
 ) -> Series:
     """Add ``<measure>_sma_<period>``, the mean over the bar and the ``period - 1`` before it.
 
     With ``inclusive`` it covers the bar and ``period`` earlier ones. Bars with too little history
-    stay, with null averages.
+    stay, with null averages. As ``means``, ``batched_means`` is faster where no window follows.
     """
 
     def step(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return trailing_means(rows, window, periods, measures, inclusive)
+        return means(rows, window, periods, measures, inclusive)
 
     return series.slide(step, before=max(periods, default=0))
 

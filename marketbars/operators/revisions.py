@@ -92,13 +92,15 @@ def averages_between(
     if first > last:
         raise ValueError(f"the range {first} to {last} is empty")
     complete = drop_incomplete(rows).where(F.col("trade_date") <= last)
-    months = month_counts(complete.select("symbol", "trade_date").distinct())
+    n_days = F.expr("bit_count(bit_or(shiftleft(1L, day(trade_date)))) AS n_bars")
+    months = _with_month(complete).groupBy(*MONTH_KEY).agg(n_days, F.count("*").alias("n_rows"))
     months = months.withColumn("wanted", F.col("month") >= first.replace(day=1))
     months = _months_in_reach(months, before=max(periods) - 1, after=0)
     (earliest,) = months.agg(F.min("month")).first()
-    # Copies go before the join, which could not spread them over tasks.
-    recent = clean_bars(complete.where(F.col("trade_date") >= F.lit(earliest)))
-    averaged = moving_averages(Series.of(materialize(_in_months(recent, months))), periods).rows()
+    # The rows keep columns such as their ids, by which a salted join spreads the copies of a bar.
+    recent = _in_months(complete.where(F.col("trade_date") >= F.lit(earliest)), months)
+    series = Series.of(recent, clean_bars, months.selectExpr("symbol", "n_rows AS n_bars"))
+    averaged = moving_averages(series, periods, means=batched_means).rows()
     return averaged.where(F.col("trade_date") >= first)
 
 
@@ -123,7 +125,9 @@ def _with_month(bars: DataFrame) -> DataFrame:
 def _months_in_reach(months: DataFrame, before: int, after: int) -> DataFrame:
     """The ``wanted`` months, and those with one of this many bars before or after such a month."""
     totals = months.repartition("symbol").groupBy(*MONTH_KEY)
-    totals = totals.agg(F.sum("n_bars").alias("n_bars"), F.bool_or("wanted").alias("wanted"))
+    counts = [name for name in months.columns if name not in (*MONTH_KEY, "wanted")]
+    sums = (F.sum(name).alias(name) for name in counts)
+    totals = totals.agg(*sums, F.bool_or("wanted").alias("wanted"))
     forwards = Window.partitionBy("symbol").orderBy("month")
     backwards = Window.partitionBy("symbol").orderBy(F.desc("month"))
     end, start = F.col("end"), F.col("end") - F.col("n_bars")
@@ -133,7 +137,7 @@ def _months_in_reach(months: DataFrame, before: int, after: int) -> DataFrame:
         totals.withColumn("end", F.sum("n_bars").over(forwards))
         .withColumn("in_reach", (since_wanted < after) | (until_wanted < before))
         .where("in_reach")
-        .select(*MONTH_KEY, "n_bars")
+        .select(*MONTH_KEY, *counts)
     )
 
 

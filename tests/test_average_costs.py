@@ -10,6 +10,7 @@ from marketbars.jobs.sma_tables import SmaTables
 from marketbars.operators import joins
 from marketbars.operators.messages import message_bars
 from marketbars.operators.moving_averages import moving_averages, stack_periods
+from marketbars.operators.revisions import averages_between
 from marketbars.operators.series import Series
 from marketbars.operators.trailing import batched_means, trailing_means
 from marketbars.runtime import GROUP_ROWS_SETTING
@@ -17,7 +18,7 @@ from marketbars.schema import BAR_FIELDS
 from marketbars.sources import tables
 from marketbars.streaming.settled_averages import SettledAverages
 from tests.compare import assert_same_rows
-from tests.made_up import bar, bar_frame, frame, message_frame
+from tests.made_up import bar, bar_frame, day, frame, message_frame
 
 
 @pytest.fixture
@@ -73,3 +74,10 @@ def test_a_large_table_merges_only_the_rows_that_upserts_touch(spark, folder, mo
     table.upsert(frame(spark, changes, f"{schema}, action STRING"))
     assert "BroadcastHashJoin LeftSemi" in plan_of(table.read())
     assert_same_rows(table.read(), [(1, None, 5), (None, 1, 0), (3, 3, 0), (4, 4, 6)])
+
+
+def test_a_date_range_needs_no_shuffled_join_and_copies_hide_no_history(spark, only_small_lookups):
+    rows = bar_frame(spark, [bar(name, n, n) for name in "AB" for n in range(500)] * 3)
+    whole = moving_averages(Series.of(rows), [200]).rows()
+    expected = whole.where(whole.trade_date.between(day(400), day(450)))
+    assert_same_rows(averages_between(rows, day(400), day(450), [200]), expected)
