Reread fewer bars in serve_live_lookups

Symptom: serve_live_lookups read 36.5 million rows for 1.2 million messages and 100,000 requests, and an answer could count dropped bars twice.
Evidence: Each batch rescanned its events for clocks, dates and stocks, joined its bars with themselves to find those to drop, and range-sorted every asked stock and read that four times. The counts of dropped bars were read while another thread wrote them.
Fix: Work from small per-stock summaries made once per batch: the clocks and dates, the sizes, the oldest bar still needed, and the earlier counts, which are read before any writer starts. Only busy stocks are range-sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1519 -> 1621 s, shuffle 6.37 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 7.96 -> 6.45 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 218 -> 152 MB; at 6 GB of input CPU 7344 -> 5331 s, shuffle 38.18 -> 21.60 GB, spill 0.00 -> 0.00 GB, read 48.83 -> 39.21 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 604 -> 612 MB; with hot keys, at 1 GB of input CPU 1730 -> 1340 s, shuffle 6.24 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 6.45 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 218 -> 169 MB.

@@ -1,22 +1,23 @@
 """A stock's moving averages as they stood at given instants, however late its bars arrived.
 
-The last bars of a set follow from the last bars of its parts. So a stock's bars and questions are
-cut into blocks by time, and each block starts from a short summary of the earlier ones. A busy
-stock is thus spread over many tasks.
+The last bars of a set follow from the last bars of its parts. So a busy stock's bars and questions
+are cut into blocks by time, and each block starts from a short summary of the earlier ones. It is
+thus spread over many tasks. Any other stock is one block as it is.
 """
 
-from bisect import insort
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.numbering import number_rows
-from marketbars.runtime import group_row_limit, union_all
+from marketbars.runtime import group_row_limit, materialize, union_all
 from marketbars.schema import BAR_ORDER, PERIODS
 
+BEFORE_ALL_TIME = -(2**63)
 _CLOSE = BAR_ORDER.index("close")
 
 
@@ -26,35 +27,51 @@ def last_bars(bars: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return bars.withColumn("place", place).where(F.col("place") <= count)
 
 
-def answers_at(bars: DataFrame, questions: DataFrame, depth: int = max(PERIODS)) -> DataFrame:
+def answers_at(
+    bars: DataFrame,
+    questions: DataFrame,
+    depth: int = max(PERIODS),
+    weights: DataFrame | None = None,
+) -> DataFrame:
     """Answer each question from its stock's distinct bars whose ``time`` is not after its own.
 
     A question has a ``request_id``, ``symbol``, ``time`` and a ``period`` of at most ``depth``.
     Its answer is the number of those bars, the last one's date, and the mean close of the period.
+    ``weights`` spares a counting pass: rows of ``symbol`` and ``n_bars`` that add up to the bars.
     """
 
     def answer_block(events: pa.Table) -> pa.Table:
-        recent, n_rows, answers = [], 0, []
-        for event in events.sort_by("position").to_pylist():
-            if event["request_id"] is None:
-                n_rows += event["n_bars"]
-                insort(recent, tuple(event[name] for name in BAR_ORDER))
-                del recent[:-depth]
-                continue
-            closes = [bar[_CLOSE] for bar in recent[-event["period"] :]]
-            mean = sum(closes) / len(closes) if len(closes) == event["period"] else None
-            answers.append((event["request_id"], n_rows, recent[-1][0] if recent else None, mean))
+        events = events.sort_by("time")
+        known = events.filter(events["request_id"].is_null())
+        asked = events.filter(events["request_id"].is_valid())
+        arrivals = list(zip(*(known[name].to_numpy().tolist() for name in BAR_ORDER)))
+        totals = np.append(0, known["n_bars"].to_numpy()).cumsum().tolist()
+        ends = np.searchsorted(known["time"].to_numpy(), asked["time"].to_numpy(), side="right")
+        recent, answers = [], []
+        ids, periods = asked["request_id"].to_pylist(), asked["period"].to_pylist()
+        for request_id, period, start, end in zip(ids, periods, [0, *ends], ends):
+            if start < end:
+                recent = sorted(recent + arrivals[start:end])[-depth:]
+            closes = [bar[_CLOSE] for bar in recent[-period:]]
+            mean = sum(closes) / len(closes) if len(closes) == period else None
+            answers.append((request_id, totals[end], recent[-1][0] if recent else None, mean))
         kinds = {"request_id": "int64", "n_rows": "int64", "day": "int32", "mean": "double"}
         fields = pa.struct({name: pa.type_for_alias(kind) for name, kind in kinds.items()})
         return pa.Table.from_struct_array(pa.array(answers, fields))
 
-    asked_for = join_lookup(bars, questions.select("symbol").distinct(), ["symbol"], "semi")
-    in_days = asked_for.withColumn("trade_date", F.unix_date("trade_date"))
+    weights = bars.selectExpr("symbol", "1 AS n_bars") if weights is None else weights
+    in_days = bars.withColumn("trade_date", F.unix_date("trade_date"))
     events = union_all([in_days.select("symbol", "time", *BAR_ORDER), questions])
-    events = number_rows(events, ["symbol", "time", "request_id", *BAR_ORDER], "position")
-    block = f"position DIV {group_row_limit(bars.sparkSession)} AS block"
-    events = events.selectExpr("symbol", "position", block, "request_id", "period", *BAR_ORDER)
-    blocks = union_all([events.withColumn("n_bars", F.lit(1)), _summaries(events, depth)])
+    events = (
+        join_lookup(events, _asked_stocks(questions, weights), ["symbol"], "left")
+        .withColumn("time", F.coalesce("time", F.lit(BEFORE_ALL_TIME)))
+        .where("request_id IS NOT NULL OR time <= last_asked")
+        .select("symbol", "time", "request_id", "period", *BAR_ORDER, "is_busy")
+    )
+    whole = events.where("is_busy IS NOT TRUE").drop("is_busy").withColumn("block", F.lit(0))
+    cut = _in_blocks(events.where("is_busy").drop("is_busy"))
+    counted = union_all([whole, cut]).withColumn("n_bars", F.lit(1))
+    blocks = union_all([counted, _summaries(cut, depth)])
     answered = blocks.groupBy("symbol", "block").applyInArrow(
         answer_block, "request_id BIGINT, n_rows BIGINT, day INT, mean DOUBLE"
     )
@@ -62,6 +79,26 @@ def answers_at(bars: DataFrame, questions: DataFrame, depth: int = max(PERIODS))
     return answered.selectExpr("request_id", "n_rows", *named)
 
 
+def _asked_stocks(questions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per stock with a question: the time of its last one, and whether one block is too few."""
+    time = F.coalesce("time", F.lit(BEFORE_ALL_TIME)).alias("time")
+    asked = questions.select("symbol", time, F.lit(1).alias("n_bars"))
+    is_busy = F.sum("n_bars") > group_row_limit(questions.sparkSession)
+    return (
+        union_all([asked, weights.select("symbol", "n_bars")])
+        .groupBy("symbol")
+        .agg(F.max("time").alias("last_asked"), is_busy.alias("is_busy"))
+        .where("last_asked IS NOT NULL")
+    )
+
+
+def _in_blocks(events: DataFrame) -> DataFrame:
+    """Add each event's ``block``. They are written down first, as a range sort reads them twice."""
+    order = ["symbol", "time", "request_id", *BAR_ORDER]
+    block = f"position DIV {group_row_limit(events.sparkSession)} AS block"
+    return number_rows(materialize(events), order, "position").selectExpr(*events.columns, block)
+
+
 def _summaries(events: DataFrame, depth: int) -> DataFrame:
     """Each block's last bars, copied to the stock's later blocks. One of them counts for all."""
     keys = ["symbol", "block"]

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketbars.operators.cleaning import drop_incomplete
+from marketbars.operators.cleaning import drop_incomplete, is_complete
 from marketbars.operators.joins import join_lookup
 from marketbars.operators.lookups import OK, RESPONSE_SCHEMA, validate_requests
 from marketbars.operators.messages import typed_messages
-from marketbars.operators.point_in_time import answers_at, last_bars
+from marketbars.operators.point_in_time import BEFORE_ALL_TIME, answers_at, last_bars
 from marketbars.runtime import in_parallel, materialize, scratch_space, symbol_buckets, union_all
-from marketbars.schema import BAR_FIELDS, BAR_SCHEMA, PERIODS
+from marketbars.schema import BAR_FIELDS, BAR_ORDER, BAR_SCHEMA, PERIODS
 from marketbars.sources.tables import ACTION, DELETED, INSERTED, ParquetTable
 from marketbars.streaming.runner import for_each_batch
 
 _BAR = list(BAR_FIELDS)
 _WAITING_SCHEMA = "request_id BIGINT, period INT, status INT, symbol STRING, time BIGINT"
-_BEFORE_ALL_TIME = -(2**63)
+_SPAN = "unix_date(trade_date) DIV 64"
 
 
 class LiveLookups:
@@ -35,7 +35,7 @@ class LiveLookups:
         self.answers = table("answers", RESPONSE_SCHEMA)
         self.waiting = table("waiting_requests", _WAITING_SCHEMA)
         self.clocks = table("clocks", "feed BIGINT, requests BIGINT")
-        self.seen = table("seen_bars", BAR_SCHEMA, _BAR, {"span": "unix_date(trade_date) DIV 64"})
+        self.seen = table("seen_bars", BAR_SCHEMA, _BAR, {"span": _SPAN})
         self.held = table("held_bars", f"{BAR_SCHEMA}, time BIGINT", _BAR, symbol_buckets(spark))
         self.spent = table("spent_counts", "symbol STRING, n_spent BIGINT", ["symbol"])
 
@@ -51,7 +51,8 @@ class LiveLookups:
         """Answer the requests that still wait. Call it when the streams have stopped for good."""
         with scratch_space(self.spark):
             waiting = self.waiting.read(before=load)
-            self._answer(waiting, self._held_for(waiting, load), load)
+            bars = materialize(self._held_for(waiting, load))
+            self._answer(waiting, bars, self.spent.read(before=load), load)
             self.waiting.replace(waiting.where("false"), load)
 
     def read(self) -> DataFrame:
@@ -59,53 +60,77 @@ class LiveLookups:
 
     def _advance(self, events: DataFrame, load: str) -> None:
         events = materialize(events)
-        feed_time, request_time = self._move_clocks(events, load)
-        requests = union_all([self.waiting.read(before=load), events.dropna(subset="request_id")])
-        due = requests.where(F.col("time") < feed_time)
+        outline = materialize(_outline(events))
+        feed_time, request_time = self._move_clocks(outline, load)
+        waiting, is_due = self.waiting.read(before=load), F.col("time") < feed_time
+        requests = union_all([waiting, events.where("request_id IS NOT NULL")])
 
         firsts = drop_incomplete(events).groupBy(*_BAR).agg(F.min("time").alias("time"))
-        seen = self.seen.read(before=load, near=drop_incomplete(events))
+        seen = self.seen.read(before=load, near=outline.where("trade_date IS NOT NULL"))
         new = firsts.join(seen, _BAR, "anti").withColumn("is_new", F.lit(True))
-        bars = materialize(union_all([new, self._held_for(union_all([events, due]), load)]))
+        held = self._held_for(union_all([outline, waiting.where(is_due)]), load)
+        bars = materialize(union_all([new, held]))
+        bars = bars.withColumn("is_passed", F.col("time") <= request_time)
+        counts = (F.count("*").alias("n_bars"), F.count_if("is_passed").alias("n_passed"))
+        sizes = materialize(bars.groupBy("symbol").agg(*counts))
+        # One of the steps below writes this table, so it is read before they start.
+        spent = materialize(self.spent.read(before=load))
         in_parallel(
             events.sparkSession,
-            lambda: self._answer(due, bars, load),
-            lambda: self._let_go(bars, request_time, load),
+            lambda: self._answer(requests.where(is_due), bars, spent, load, sizes),
+            lambda: self._let_go(bars, sizes, spent, load),
             lambda: self.seen.append(bars.where("is_new"), load),
-            lambda: self.waiting.replace(requests.where(F.col("time") >= feed_time), load),
+            lambda: self.waiting.replace(requests.where(~is_due), load),
         )
         self.seen.compact_if_due()
 
-    def _move_clocks(self, events: DataFrame, load: str) -> tuple[int, int]:
+    def _move_clocks(self, outline: DataFrame, load: str) -> tuple[int, int]:
         """The latest times that the feed and the requests have reached."""
-        times = ("IF(request_id IS NULL, time, NULL) feed", "nvl2(request_id, time, NULL) requests")
-        both = union_all([self.clocks.read(before=load), events.selectExpr(*times)])
+        both = union_all([self.clocks.read(before=load), outline])
         self.clocks.replace(both.selectExpr("max(feed) feed", "max(requests) requests"), load)
         reached = self.clocks.read().first()
-        return tuple(_BEFORE_ALL_TIME if time is None else time for time in reached)
+        return tuple(BEFORE_ALL_TIME if time is None else time for time in reached)
 
     def _held_for(self, rows: DataFrame, load: str) -> DataFrame:
         stocks = materialize(rows.select("symbol").dropna().distinct())
         return join_lookup(self.held.read(before=load, near=stocks), stocks, ["symbol"], "semi")
 
-    def _answer(self, requests: DataFrame, bars: DataFrame, load: str) -> None:
+    def _answer(
+        self,
+        requests: DataFrame,
+        bars: DataFrame,
+        spent: DataFrame,
+        load: str,
+        sizes: DataFrame | None = None,
+    ) -> None:
         requests = requests.select(*self.waiting.columns)
-        found = answers_at(bars, requests.where(F.col("status") == OK).drop("status"))
-        with_spent = join_lookup(requests, self.spent.read(before=load), ["symbol"], "left")
+        questions = requests.where(F.col("status") == OK).drop("status")
+        found = answers_at(bars, questions, weights=sizes)
+        with_spent = join_lookup(requests, spent, ["symbol"], "left")
         answers = with_spent.join(found, "request_id", "left")
         n_rows = F.col("n_rows") + F.zeroifnull("n_spent")
         self.answers.append(answers.withColumn("n_rows", n_rows), load)
 
-    def _let_go(self, bars: DataFrame, request_time: int, load: str) -> None:
+    def _let_go(self, bars: DataFrame, sizes: DataFrame, spent: DataFrame, load: str) -> None:
         """Hold the bars that can still enter a mean, and just count the others."""
-        is_passed = F.col("time") <= request_time
-        needed = last_bars(bars.where(is_passed), ["symbol"], max(PERIODS)).select(*_BAR, "place")
-        is_spent = is_passed & F.col("place").isNull()
-        judged = materialize(bars.join(needed, _BAR, "left").withColumn("is_spent", is_spent))
-        changes = judged.where("is_spent = (is_new IS NULL)")
+        depth, bar = max(PERIODS), F.struct(*BAR_ORDER)
+        needed = last_bars(bars.where("is_passed").select(*_BAR), ["symbol"], depth)
+        oldest = needed.where(F.col("place") == depth).select("symbol", bar.alias("oldest_needed"))
+        is_spent = F.col("is_passed") & F.coalesce(bar < F.col("oldest_needed"), F.lit(False))
+        judged = join_lookup(bars.where("time IS NOT NULL"), oldest, ["symbol"], "left")
+        changes = judged.withColumn("is_spent", is_spent).where("is_spent = (is_new IS NULL)")
         action = F.when(F.col("is_spent"), DELETED).otherwise(INSERTED)
         self.held.upsert(changes.withColumn(ACTION, action), load)
 
-        spent = judged.where("is_spent").groupBy("symbol").count()
-        totals = spent.join(self.spent.read(before=load), "symbol", "left")
-        self.spent.upsert(totals.withColumn("n_spent", F.expr("count + ifnull(n_spent, 0)")), load)
+        totals = sizes.where(F.col("n_passed") > depth).join(spent, "symbol", "left")
+        n_spent = F.zeroifnull("n_spent") + F.col("n_passed") - depth
+        self.spent.upsert(totals.withColumn("n_spent", n_spent), load)
+
+
+def _outline(events: DataFrame) -> DataFrame:
+    """Per stock and span of dates: a date in it, and the latest time in each of the two streams."""
+    return events.groupBy("symbol", F.expr(f"{_SPAN} AS span")).agg(
+        F.min(F.when(is_complete(), F.col("trade_date"))).alias("trade_date"),
+        F.expr("max(IF(request_id IS NULL, time, NULL)) AS feed"),
+        F.expr("max(nvl2(request_id, time, NULL)) AS requests"),
+    )
