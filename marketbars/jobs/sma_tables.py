@@ -50,6 +50,7 @@ class SmaTables:
             key=("period", *BAR_FIELDS),
             partition_by={"sma": "period", "year": "year(trade_date)", **symbol_buckets(spark)},
             options=_PLAIN_NUMBERS,
+            revisions_apart=True,
         )
         self.counts = ParquetTable(
             spark, f"{folder}/month_counts", MONTH_COUNTS_SCHEMA, MONTH_KEY, symbol_buckets(spark)

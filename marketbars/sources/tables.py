@@ -31,6 +31,8 @@ MIN_SIFTED_BYTES = 64 << 20
 MAX_SIFTED_SHARE = 0.05
 MAX_SIFTED_KEYS = 2_000_000
 _VERSION = "_version"
+_REVISES = "revises"
+_REVISIONS = f"/{_REVISES}=true"
 # Listing this many folders takes less time than starting a job for it.
 _LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": 512}
 
@@ -44,7 +46,8 @@ class ParquetTable:
     ``partition_by`` names integer SQL expressions over the key. A stored table keeps the ones that
     it has until its content is replaced. The writing methods return False if a load of that name
     was there already; a load without a name is always written. A table has one writer at a time.
-    ``options`` go to Spark's Parquet writer.
+    ``options`` go to Spark's Parquet writer. With ``revisions_apart``, an upsert's updated and
+    deleted rows get files of their own, so readers need not search its inserted rows for them.
     """
 
     def __init__(
@@ -55,6 +58,7 @@ class ParquetTable:
         key: Sequence[str] = (),
         partition_by: Mapping[str, str] | None = None,
         options: Mapping[str, object] | None = None,
+        revisions_apart: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -62,6 +66,7 @@ class ParquetTable:
         self.key = list(key)
         self.partition_by = dict(partition_by or {})
         self.options = dict(options or {})
+        self.revisions_apart = revisions_apart
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.journal = Journal(spark, f"{path}/_journal")
 
@@ -153,17 +158,23 @@ class ParquetTable:
         version = len(self.journal)
         layout = self.partition_by if mode == "replace" else self._layout()
         folder = f"{version:010}.{mode}.{load or ''}.{uuid.uuid4().hex}"
+        is_divided = self.revisions_apart and mode == "upsert"
+        levels = layout | ({_REVISES: f"{ACTION} != '{INSERTED}'"} if is_divided else {})
+        if levels:
+            placed = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in levels.items()))
+            rows = placed.sortWithinPartitions(*levels, *self.key)
         if _VERSION not in rows.columns:
             rows = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        if layout:
-            placed = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
-            rows = placed.sortWithinPartitions(*layout, *self.key)
         writer = rows.write.options(**self.options)
-        writer.parquet(f"{self.path}/{folder}", partitionBy=list(layout))
+        writer.parquet(f"{self.path}/{folder}", partitionBy=list(levels))
 
-        found = folders.matching(self.spark, f"{self.path}/{folder}", "*=*/" * len(layout))
-        partitions = [path.partition(folder)[2].strip("/") for path in found]
+        found = folders.matching(self.spark, f"{self.path}/{folder}", "*=*/" * len(levels))
+        leaves = [path.partition(folder)[2].strip("/") for path in found]
+        partitions = sorted({at.rpartition("/")[0] for at in leaves}) if is_divided else leaves
         written = {"folder": folder, "layout": layout, "partitions": partitions}
+        if is_divided:
+            revisions = (at for at in leaves if f"/{at}".endswith(_REVISIONS))
+            written["revised"] = [at.rpartition("/")[0] for at in revisions]
         self.journal.add(version, {"name": load, **written, "kept": kept})
         log.info("%s is at version %d after the %s %s", self.path, version, mode, load or "")
         return True
@@ -188,22 +199,37 @@ class ParquetTable:
 
     def _merged(self, pieces: Pieces, where: Column | None = None) -> DataFrame:
         is_whole, where = where is None, F.lit(True) if where is None else where
-        rows = self._scan(pieces).where(where)
-        if upserts := _upserts({at: loads[1:] for at, loads in pieces.items()}):
-            changed = self._scan(upserts).where(where & (F.col(ACTION) != INSERTED))
+        revisions = self._revisions(pieces)
+        revised = {at.removesuffix(_REVISIONS) for at in revisions}
+        # Partitions without revisions pass by the merge, unless a condition leaves it little work.
+        settled = {at: pieces[at] for at in pieces if is_whole and revised and at not in revised}
+        rows = self._scan({at: pieces[at] for at in pieces if at not in settled}).where(where)
+        if revisions:
+            changed = self._scan(revisions).where(where & (F.col(ACTION) != INSERTED))
             newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
             same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.key)
             outdated = F.expr(f"{same_key} AND old.{_VERSION} < new.{_VERSION}")
-            untouched = []
-            if is_whole and self._is_large(pieces) and _are_few(changed, among=rows):
+            untouched = [self._scan(settled)] if settled else []
+            if is_whole and self._is_large(pieces) and _are_few(changed, among=[rows, *untouched]):
                 digest = F.xxhash64(*self.key)
                 touched = F.broadcast(changed.select(digest.alias("_digest")))
-                untouched = [rows.join(touched, digest == F.col("_digest"), "anti")]
+                untouched.append(rows.join(touched, digest == F.col("_digest"), "anti"))
                 rows = rows.join(touched, digest == F.col("_digest"), "semi")
             current = rows.alias("old").join(newest.alias("new"), outdated, "anti")
             rows = union_all([*untouched, current])
         return rows.where(~F.col(ACTION).eqNullSafe(DELETED))
 
+    def _revisions(self, pieces: Pieces) -> Pieces:
+        """The pieces, or the folders within them, whose rows may take the place of earlier ones."""
+        upserts, found = _upserts({at: loads[1:] for at, loads in pieces.items()}), {}
+        for load in sorted({load for loads in upserts.values() for load in loads}):
+            entry = self.journal.entry(int(load.partition(".")[0]))
+            within = _REVISIONS if "revised" in entry else ""
+            for at in entry.get("revised", entry["partitions"]):
+                if load in upserts.get(at, ()):
+                    found.setdefault(at + within, []).append(load)
+        return found
+
     def _is_large(self, pieces: Pieces) -> bool:
         loads = {load for loads in pieces.values() for load in loads}
         sizes = (folders.size_in_bytes(self.spark, f"{self.path}/{load}") for load in loads)
@@ -218,8 +244,9 @@ class ParquetTable:
             return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def _are_few(changed: DataFrame, among: DataFrame) -> bool:
-    return changed.count() <= min(MAX_SIFTED_KEYS, MAX_SIFTED_SHARE * among.count())
+def _are_few(changed: DataFrame, among: Sequence[DataFrame]) -> bool:
+    count, totals = changed.count(), accumulate(rows.count() for rows in among)
+    return count <= MAX_SIFTED_KEYS and any(count <= MAX_SIFTED_SHARE * total for total in totals)
 
 
 def _upserts(pieces: Pieces) -> Pieces:

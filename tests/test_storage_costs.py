@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -63,6 +64,49 @@ def test_a_lookup_prunes_every_scan_after_an_upsert(spark, backfilled, bucket_of
     assert found.count() == N_DAYS + 1
 
 
+def test_new_days_are_read_in_one_scan_and_a_late_bar_merges_only_its_partitions(
+    spark, backfilled, bucket_of, plan_of, monkeypatch
+):
+    backfilled.add(bar_frame(spark, [bar(name, N_DAYS, 1) for name in "ABC"]), "day")
+    plan = plan_of(backfilled.read())
+    assert plan.count("Location:") == 1 and "Exchange" not in plan
+
+    backfilled.add(bar_frame(spark, [bar("A", N_DAYS + 1, 1), bar("B", 30, 2)]), "late")
+    scan, scanned = backfilled.averages._scan, Counter()
+
+    def counting_files(pieces):
+        rows = scan(pieces)
+        scanned.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(backfilled.averages, "_scan", counting_files)
+    assert backfilled.read().count() == 3 * (3 * N_DAYS + 5)
+    twice = [file for file, times in scanned.items() if times > 1]
+    assert partitions(twice) == {(period, 2024, bucket_of["B"]) for period in backfilled.periods}
+    assert spark.read.parquet(*twice).where("action = 'inserted'").isEmpty()
+
+
+@pytest.mark.parametrize("layout", [None, {"at": "part"}])
+def test_revisions_apart_mix_with_other_loads_and_keep_odd_rows(spark, folder, monkeypatch, layout):
+    monkeypatch.setattr(tables, "COMPACTION_INTERVAL", 4)
+    monkeypatch.setattr(tables, "MIN_SIFTED_BYTES", 0)
+    monkeypatch.setattr(tables, "MAX_SIFTED_SHARE", 1)
+    kept = [*[(1, 1, 0)] * 2, (None, None, 2), (0, 1, 0), (0, 1, 2)]
+    loads = [
+        [(*row, "inserted") for row in [*kept[:2], (None, None, 0), (0, 0, 0), (0, 1, 0)]],
+        [(0, 0, None, "deleted")],
+        [(None, None, 2, "updated"), (0, 0, 2, "inserted"), (0, 1, 2, None)],
+        [],
+        [(0, 0, None, "deleted")],
+    ]
+    for number, rows in enumerate(loads):
+        key, is_apart = ["part", "name"], number != 1
+        table = ParquetTable(spark, folder, SCHEMA, key, layout, revisions_apart=is_apart)
+        table.upsert(frame(spark, rows, f"{SCHEMA}, action STRING"), f"load-{number}")
+    assert_same_rows(table.read(before="load-4"), [*kept, (0, 0, 2)])
+    assert_same_rows(table.read(), kept)
+
+
 def test_the_work_of_a_load_stays_flat_after_a_thousand(spark, tmp_path, monkeypatch):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, ["name"])
     row = frame(spark, [(0, 0, 0)], SCHEMA)
